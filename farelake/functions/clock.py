@@ -50,6 +50,11 @@ def floor_time(time: Column, length: timedelta) -> Column:
     return slot_start(slot_number(time, length), length)
 
 
+def backwards(time: Column) -> Column:
+    """A value that falls as the time rises, to sort latest first."""
+    return _epoch() - time
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

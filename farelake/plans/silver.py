@@ -11,6 +11,8 @@ from farelake.operators.merge import keep_first, upsert
 from farelake.plans.bronze import BUS
 from farelake.schemas import AUDIT_COLUMNS, SILVER
 
+CARD = "card_number_var"
+
 # The order of a card's or a gate's taps; the id settles equal times.
 TAP_ORDER = ("waktu_transaksi", "uuid")
 
@@ -18,9 +20,9 @@ TAP_ORDER = ("waktu_transaksi", "uuid")
 UPDATABLE_COLUMNS = ("lokasi_standardized", "is_pelanggan", *AUDIT_COLUMNS)
 
 
-def is_success(status: Column | str = "status_var") -> Column:
+def is_success() -> Column:
     """True for status ``S`` exactly, and null for an unknown status."""
-    return (F.col(status) if isinstance(status, str) else status) == "S"
+    return F.col("status_var") == "S"
 
 
 def copy_precedence() -> list[Column]:
@@ -53,3 +55,8 @@ def merge_taps(stored: DataFrame, offered: DataFrame) -> DataFrame:
 def successful(taps: DataFrame, *required: str) -> DataFrame:
     """The flagged taps, of those that have a value in every ``required`` column."""
     return with_values(taps, "is_pelanggan", *required).where("is_pelanggan")
+
+
+def card_taps(taps: DataFrame, *required: str) -> DataFrame:
+    """The successful taps that can be placed in a card's history."""
+    return successful(taps, CARD, "waktu_transaksi", *required)

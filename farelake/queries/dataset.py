@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.analytics.trips import complete_trips
 from farelake.plans.bronze import BUS, SHELTER, Feed, conform_feed, union_feeds
 from farelake.plans.dimensions import Dimensions, tidy_assignments, tidy_routes, tidy_shelters
 from farelake.plans.silver import clean_taps, standardize
@@ -70,6 +71,10 @@ class Dataset:
         """Every row of the shelter feed, in the shape of clean taps and with its terminal."""
         return standardize(conform_feed(SHELTER, self.table("shelter_taps"), keep_terminal=True))
 
+    def trips(self) -> DataFrame:
+        """The complete trips in the shelter feed."""
+        return complete_trips(self.shelter_taps())
+
     def shelters(self) -> DataFrame:
         """The tidied shelter dimension."""
         return tidy_shelters(self.table("shelter_corridors"))

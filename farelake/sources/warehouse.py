@@ -186,9 +186,15 @@ class Warehouse:
         return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{f}" for f in folders))
 
 
-def days_of(rows: DataFrame, column: Column | str) -> set[str]:
-    """The day partitions that a date or time column falls into: as many as the calendar has."""
-    return {day for (day,) in rows.select(_day_label(column)).distinct().collect()}
+def days_of(rows: DataFrame, *columns: Column | str) -> set[str]:
+    """The day partitions that date or time columns fall into: no more than the calendar has."""
+    labels = rows.select(F.explode(F.array(*map(_day_label, columns))))
+    return {day for (day,) in labels.distinct().collect()}
+
+
+def falls_on(column: Column | str, days: Collection[str]) -> Column:
+    """True where a date or time belongs to one of the day partitions."""
+    return _day_label(column).isin(sorted(days))
 
 
 def _day_label(column: Column | str) -> Column:
