@@ -50,6 +50,11 @@ class Staged:
         """The number of rows written."""
         return self.measured.get("rows", 0)
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that gain rows or are named to lose them."""
+        return {*self.folders.values(), *(self.replacing or ())}
+
 
 class Warehouse:
     """The tables under one root folder, as of opening it or the last publish or refresh."""
