@@ -63,6 +63,10 @@ class Dataset:
         """The clean taps of both feeds, one row per id."""
         return clean_taps(union_feeds(self.feeds(), keep_terminal))
 
+    def next_taps(self) -> DataFrame:
+        """The clean taps of the following run."""
+        return clean_taps(union_feeds(self.next_feeds()))
+
     def bus_taps(self) -> DataFrame:
         """Every row of the bus feed, in the shape of clean taps."""
         return standardize(conform_feed(BUS, self.table("bus_taps")))

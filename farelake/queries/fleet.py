@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import fleet, locations
+from farelake.analytics import bus_runs, fleet, locations
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset, scratch_warehouse
 
@@ -108,3 +108,9 @@ named AS (SELECT y, x, min([to_y, to_x]) AS corner FROM reach GROUP BY ALL)
 SELECT corner[1] AS lat_cell, corner[2] AS lon_cell, count(DISTINCT (y, x)) AS cells,
     count(*) AS taps, avg(p_latitude_flo) AS latitude, avg(p_longitude_flo) AS longitude
 FROM placed JOIN named USING (y, x) GROUP BY ALL"""
+
+
+def bus_run_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus's day split into runs along its route, with their loads and headways."""
+    data = Dataset(spark, data_dir)
+    return bus_runs.reconstruct_runs(data.bus_taps(), data.assignments())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farelake.analytics import feed_quality, locations
 from farelake.operators.columns import union_all
 from farelake.plans.bronze import SOURCE_TABLES, union_feeds
-from farelake.plans.silver import clean_taps
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset
 from farelake.schemas import BUS_SOURCE, SHELTER_SOURCE, Table
@@ -121,7 +120,7 @@ SOURCE_RUN_DIFF_SQL = " UNION ALL ".join(
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the corrections of the second run that Silver ignores, and the revenue at stake."""
     data = Dataset(spark, data_dir)
-    return feed_quality.ignored_corrections(data.taps(), clean_taps(union_feeds(data.next_feeds())))
+    return feed_quality.ignored_corrections(data.taps(), data.next_taps())
 
 
 IGNORED_CORRECTIONS_SQL = f"""

@@ -73,6 +73,9 @@ def as_bool(text: str) -> str:
     return f"coalesce(lower(trim({text}, ' ')) NOT IN ('false', 'f', 'no', 'n', '0'), true)"
 
 
+PARSERS = {"timestamp_ntz": as_time, "double": as_number, "int": as_int, "boolean": as_bool}
+
+
 def seconds_between(earlier: str, later: str) -> str:
     """The time between two timestamps in whole seconds, towards minus infinity."""
     return f"floor((epoch_us({later}) - epoch_us({earlier})) / 1e6)::BIGINT"
