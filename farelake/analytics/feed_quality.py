@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import whole_seconds
+from farelake.functions.clock import interval, whole_seconds
 from farelake.functions.parsing import is_beyond_int
 from farelake.functions.text import empty_to_null
 from farelake.operators.checks import key_violations, over_limit
@@ -140,5 +141,24 @@ def ingest_lag(landed: DataFrame) -> DataFrame:
     return counts.join(percentiles, day, "left").drop("value_count")
 
 
+def clock_faults(landed: DataFrame) -> DataFrame:
+    """Readers with the days on which they sent impossible tap times, which land on wrong days.
+
+    A clock runs *ahead* if a tap is dated after its own arrival, and was *reset* if a tap is dated
+    over a year before it. Days are those of arrival. The rows need their ``terminal_name_var``.
+    """
+    lead = F.col("waktu_transaksi") - F.col("insert_on_dtm")
+    is_ahead = lead > interval(timedelta(0))
+    readers = with_values(landed, "waktu_transaksi", "insert_on_dtm").groupBy(
+        "sumber", "lokasi_var", "terminal_name_var", F.to_date("insert_on_dtm").alias("arrival_day")
+    )
+    return readers.agg(
+        F.count("*").alias("taps"),
+        F.count_if(is_ahead).alias("ahead_taps"),
+        whole_seconds(F.max(F.when(is_ahead, lead))).alias("max_ahead_seconds"),
+        F.count_if(-lead > interval(timedelta(days=365))).alias("reset_taps"),
+    ).where("ahead_taps + reset_taps > 0")
+
+
 def _differs(name: str, one: str = "old", other: str = "new") -> Column:
     return F.expr(f"{one}.{name} IS DISTINCT FROM {other}.{name}")

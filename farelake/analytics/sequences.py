@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.ordered import previous, with_ordered
+from farelake.operators.ordered import with_row_before
 from farelake.plans.silver import TAP_ORDER
 
 
@@ -16,6 +16,5 @@ def with_previous_tap(taps: DataFrame, keys: Sequence[str], *columns: str) -> Da
 
     Both are null for a key's first tap.
     """
-    before = previous(F.struct("waktu_transaksi", *columns))
-    paired = with_ordered(taps, keys, TAP_ORDER, previous=before)
+    paired = with_row_before(taps, keys, TAP_ORDER, "previous", ["waktu_transaksi", *columns])
     return paired.withColumn("elapsed", F.expr("waktu_transaksi - previous.waktu_transaksi"))

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import interval, is_weekend, slot_number, slot_start, whole_seconds
-from farelake.operators.ordered import following, previous, running_min, with_ordered
+from farelake.operators.ordered import (
+    following,
+    previous,
+    running_min,
+    with_ordered,
+    with_row_before,
+)
 from farelake.operators.quantiles import exact_percentiles
 from farelake.plans.silver import CARD, TAP_ORDER, card_taps
 from farelake.schemas import Table
@@ -32,6 +38,8 @@ TRIPS = Table(
     key=("trip_id",),
 )
 
+_SIDE = ("uuid", "waktu_transaksi", "gate_in_boo", "lokasi_var", "fare_int")
+
 
 def gate_taps(shelter_taps: DataFrame) -> DataFrame:
     """The successful shelter taps that are complete enough to be paired."""
@@ -40,7 +48,7 @@ def gate_taps(shelter_taps: DataFrame) -> DataFrame:
 
 def pair_taps(shelter_taps: DataFrame) -> DataFrame:
     """The trip table: every gate tap once, in a ``trip``, as ``no_exit`` or as ``no_entry``."""
-    tap = F.struct("uuid", "waktu_transaksi", "gate_in_boo", "lokasi_var", "fare_int")
+    tap = F.struct(*_SIDE)
     neighbours = with_ordered(
         gate_taps(shelter_taps), [CARD], TAP_ORDER, before=previous(_step()), after=following(tap)
     )
@@ -55,9 +63,9 @@ def pair_taps(shelter_taps: DataFrame) -> DataFrame:
 
 def complete_trips(shelter_taps: DataFrame) -> DataFrame:
     """Only the rows of kind ``trip``, found with less work than by :func:`pair_taps`."""
-    tap = F.struct("uuid", "waktu_transaksi", "gate_in_boo", "lokasi_var", "fare_int")
-    sides = with_ordered(gate_taps(shelter_taps), [CARD], TAP_ORDER, exit=following(tap))
-    return _trip_rows(sides.where(_is_trip(tap, F.col("exit"))).withColumn("entry", tap))
+    sides = with_row_before(gate_taps(shelter_taps), [CARD], TAP_ORDER, "entry", _SIDE)
+    sides = sides.withColumn("exit", F.struct(*_SIDE))
+    return _trip_rows(sides.where(_is_trip(F.col("entry"), F.col("exit"))))
 
 
 def duration() -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,7 @@ from farelake.jobs.silver import merge_silver
 from farelake.plans.bronze import Feed
 from farelake.plans.run import Run
 from farelake.schemas import SILVER, WAREHOUSE_TABLES
+from farelake.session import in_parallel
 from farelake.sources.warehouse import Warehouse
 
 
@@ -37,8 +40,11 @@ def run_daily(
     a finished one.
     """
     warehouse.create_missing(WAREHOUSE_TABLES)
-    load_bronze(warehouse, stored_feeds(warehouse) if feeds is None else feeds, run)
-    refresh_dimensions(warehouse, dimension_files, run)
+    extracts = [
+        partial(load_bronze, warehouse, stored_feeds(warehouse) if feeds is None else feeds, run),
+        partial(refresh_dimensions, warehouse, dimension_files, run),
+    ]
+    in_parallel(warehouse.spark, call, extracts)
     merge_silver(warehouse, run, enforce=SILVER.text_limits if strict else ())
     merge_gold(warehouse, run, strict=strict)
     export_reports(warehouse, export_dir, run)

@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.jobs.accounting import publish_stage
 from farelake.plans.dimensions import Dimensions, tidy_assignments, tidy_routes, tidy_shelters
 from farelake.plans.run import Run
 from farelake.schemas import ASSIGNMENTS, ROUTES, SHELTERS, Table
-from farelake.session import in_parallel, observed
+from farelake.session import in_parallel
 from farelake.sources.csv_files import read_csv
-from farelake.sources.warehouse import Warehouse
+from farelake.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,20 +30,24 @@ class DimensionFiles:
 
 def refresh_dimensions(warehouse: Warehouse, files: DimensionFiles, run: Run) -> dict[str, int]:
     """Replace all three dimensions together; return their sizes and the unreadable dates."""
+    dates = Observation()
 
-    def fields(path: str, table: Table) -> DataFrame:
-        return read_csv(warehouse.spark, path, table, required=tuple(table.columns))
+    def tidy_and_count_dates(fields: DataFrame) -> DataFrame:
+        unreadable = F.count_if("unreadable_date").alias("unreadable_dates")
+        return tidy_assignments(fields).observe(dates, unreadable)
 
-    assignments, dates = observed(
-        tidy_assignments(fields(files.assignments, ASSIGNMENTS)),
-        unreadable_dates=F.count_if("unreadable_date"),
-    )
     loads = {
-        "routes": (ROUTES, tidy_routes(fields(files.routes, ROUTES))),
-        "shelter_corridors": (SHELTERS, tidy_shelters(fields(files.shelters, SHELTERS))),
-        "bus_assignments": (ASSIGNMENTS, assignments),
+        "routes": (files.routes, ROUTES, tidy_routes),
+        "shelter_corridors": (files.shelters, SHELTERS, tidy_shelters),
+        "bus_assignments": (files.assignments, ASSIGNMENTS, tidy_and_count_dates),
     }
-    staged = in_parallel(warehouse.spark, lambda load: warehouse.stage(*load), loads.values())
+
+    def stage(name: str) -> Staged:
+        path, table, tidy = loads[name]
+        fields = read_csv(warehouse.spark, path, table, required=tuple(table.columns))
+        return warehouse.stage(table, tidy(fields))
+
+    staged = in_parallel(warehouse.spark, stage, loads)
     counts = {name: change.rows for name, change in zip(loads, staged)}
     publish_stage(warehouse, run, staged, counts)
     if unreadable := dates.get["unreadable_dates"]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,15 +94,18 @@ def merge_gold(
             raise RunRefused(f"Gold refuses run {run.id}: {violations}", findings)
         log.warning("run %s quarantines: %s", run.id, violations)
 
-    def stage(report: Report) -> tuple[Staged, Staged]:
-        table, groups = report.table, judged[report]
-        merged = upsert(warehouse.read(table), groups.where("reason IS NULL"), table.key)
-        return (
-            warehouse.stage(table, merged),
-            warehouse.stage_run(table.quarantine(), groups.where("reason IS NOT NULL"), run.id),
-        )
+    def stage_merged(report: Report) -> Staged:
+        table, storable = report.table, judged[report].where("reason IS NULL")
+        return warehouse.stage(table, upsert(warehouse.read(table), storable, table.key))
 
-    warehouse.publish(*(change for pair in in_parallel(spark, stage, reports) for change in pair))
+    def stage_quarantine(report: Report) -> Staged:
+        table = report.table.quarantine()
+        if findings[report].is_clean:
+            return Staged(table, replacing=[run.id])
+        return warehouse.stage_run(table, judged[report].where("reason IS NOT NULL"), run.id)
+
+    writes = [partial(stage, r) for r in reports for stage in (stage_merged, stage_quarantine)]
+    warehouse.publish(*in_parallel(spark, call, writes))
     return findings
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import union_all
-from farelake.operators.skew import HotKeys, min_slice_rows, salted_join
+from farelake.operators.skew import HotKeys, min_hot_rows, salted_join, shuffle_partitions
 from farelake.session import checkpoint, checkpoint_measured
 
 # A path's cost and its number of edges share one integer, so that ``min`` orders by both.
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges, measured = checkpoint_measured(both_ways(edges), size=F.count("*"))
     while measured["size"] or not merges:
-        is_large = measured["size"] > min_slice_rows(edges.sparkSession)
+        is_large = measured["size"] > min_hot_rows(edges.sparkSession)
         hubs = HotKeys.find(edges, ["target"]) if is_large else HotKeys()
         merges.append(checkpoint(_lowest_nearby(edges, hubs, seed=len(merges))))
         for end in ("source", "target"):
@@ -87,6 +87,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not measured["longest"]:
             break
         head = paths.where(edge_count == reach).toDF("source", "via", "head")
+        # The join multiplies its input, so the partitions must not be merged for being small.
+        head = head.repartition(shuffle_partitions(edges.sparkSession), "via")
         extended = head.join(paths.toDF("via", "target", "tail"), "via").where("source <> target")
         options = paths.union(extended.selectExpr("source", "target", "head + tail"))
         paths = options.groupBy("source", "target").agg(F.min("length").alias("length"))

@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], few_copies: bool = False
+) -> DataFrame:
     """Keep the first row of each key.
 
-    Spark applies the limit on both sides of the shuffle, so a hot key sends one row per task.
+    Spark applies a rank limit on both sides of the shuffle, so a hot key sends one row per task.
+    Where ``few_copies`` rules out hot keys, the sort before the shuffle is saved.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    copies = Window.partitionBy(*key).orderBy(*order)
+    if few_copies:
+        is_first = F.lag(F.lit(False), default=True).over(copies)
+    else:
+        is_first = F.row_number().over(copies) == 1
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def upsert(

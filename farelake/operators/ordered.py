@@ -3,7 +3,7 @@
 A plain window sorts each group in one task, which a shared staff card or a hub shelter would
 swamp. :func:`with_ordered` cuts hot groups into contiguous slices, evaluates the window inside
 each slice, and passes one summary row per slice on to its neighbours. Where no group is hot the
-plan is a plain window.
+plan is a plain window. :func:`with_row_before` is a cheaper form for the most common case.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ class OrderedFunction:
 
 
 def previous(value: Column) -> OrderedFunction:
-    """The nearest earlier value that is not null. A struct never is, so it gives the row before."""
+    """The nearest earlier value that is not null."""
     return _nearest(value, "lag", F.max_by)
 
 
 def following(value: Column) -> OrderedFunction:
-    """The nearest later value that is not null."""
+    """The nearest later value that is not null. A struct never is, so it gives the next row."""
     return _nearest(value, "lead", F.min_by)
 
 
@@ -86,7 +86,7 @@ def with_ordered(
 
     sliced = _with_slice(valued, cuts, keys, order)
     own = _within_slices(sliced, rows.columns, keys, order, functions)
-    carried = _across_slices(sliced.where("_slice IS NOT NULL"), keys, order, functions)
+    carried = _across_slices(sliced.where("_is_hot"), keys, order, functions)
     # One row per slice, so no more than twice the number of cuts.
     both = own.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_slice_id"), "left")
     combined = [
@@ -96,16 +96,44 @@ def with_ordered(
     return both.select(*rows.columns, *combined)
 
 
+def with_row_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add a struct with some ``columns`` of the group's row before, null for its first row.
+
+    ``order`` must be unique within a group. The row at each cut is copied to the head of the next
+    slice, so the slices need nothing from each other and ``rows`` is evaluated only once.
+    """
+    cuts = cut_points(rows, keys, order)
+    before = F.lag(F.struct(*columns))
+    if cuts is None:
+        return rows.withColumn(name, before.over(Window.partitionBy(*keys).orderBy(*order)))
+    copies = F.expr("explode(IF(_is_cut, array(0, 1), array(0)))")
+    return (
+        _with_slice(rows, cuts, keys, order)
+        .withColumn("_copy", copies)
+        .withColumn("_slice", F.expr("_slice + _copy"))
+        .withColumn(name, before.over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+        .where("_copy = 0")
+        .select(*rows.columns, name)
+    )
+
+
 def _with_slice(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``_slice``, the number of cuts before the row, by binary search; null if not hot."""
+    """Add ``_slice``, the number of cuts before the row, and the flags ``_is_hot`` and ``_is_cut``.
+
+    It is a binary search with one projection per step, which stays inside generated code. Do not
+    filter on its result: pushing that filter down would multiply the steps out.
+    """
+    position = f"struct({', '.join(order)})"
     found = rows.join(F.broadcast(cuts), key_hash(keys) == F.col("_key_hash"), "left")
-    found = found.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    position, known = F.struct(*order), F.col("_slice")
+    found = found.selectExpr("*", "_cuts IS NOT NULL AS _is_hot", "0 AS _slice")
     for bit in reversed(range(slice_count(rows.sparkSession).bit_length())):
-        is_past = F.get("_cuts", known + (2**bit - 1)) < position
-        found = found.withColumn("_slice", F.when(is_past, known + 2**bit).otherwise(known))
+        is_past = f"get(_cuts, _slice + {2**bit - 1}) < {position}"
+        found = found.withColumn("_slice", F.expr(f"_slice + IF({is_past}, {2**bit}, 0)"))
+    found = found.withColumn("_is_cut", F.expr(f"get(_cuts, _slice) = {position}"))
     return found.drop("_key_hash", "_cuts")
 
 

@@ -1,8 +1,9 @@
 """Finding hot keys, and joins that withstand them.
 
-A key is hot if it holds more rows than a *slice*: a quarter of an average shuffle partition. Hot
-keys are found in a sample whose size follows the number of shuffle partitions and not the data, so
-the list of them is always small enough to collect and to broadcast. The sample decides only how
+A key is hot if it holds half as many rows as an average shuffle partition, or more. Its rows are
+then divided into *slices*, each so small that the partitions stay even wherever the slices land.
+Hot keys are found in a sample whose size follows the number of shuffle partitions and not the data,
+so the list of them is always small enough to collect and to broadcast. The sample decides only how
 work is spread; results do not depend on it.
 """
 
@@ -16,25 +17,33 @@ from pyspark.sql import functions as F
 
 from farelake.session import checkpoint_measured
 
-MIN_SLICE_SETTING = "spark.farelake.minSliceRows"
+MIN_HOT_ROWS_SETTING = "spark.farelake.minHotKeyRows"
 BROADCAST_SETTING = "spark.farelake.maxBroadcastBytes"
 
-_DEFAULT_MIN_SLICE_ROWS = 4096
+_DEFAULT_MIN_HOT_ROWS = 20_000
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+_SLICES_PER_PARTITION = 16
+_HOT_SLICES = _SLICES_PER_PARTITION // 2
+_SAMPLES_PER_SLICE = 8
+# Salts are dealt to whole partitions, so it takes more of them to make the shares even.
+_SALTS_PER_SLICE = 4
 
 
-def slice_count(spark: SparkSession) -> int:
-    """The number of slices that a whole frame is worth, and so the most hot keys it can have."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, and at least one per core."""
+    fixed = int(spark.conf.get("spark.sql.shuffle.partitions"))
     adaptive = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") or 0)
-    return _SLICES_PER_PARTITION * max(partitions, adaptive, spark.sparkContext.defaultParallelism)
+    return max(fixed, adaptive, spark.sparkContext.defaultParallelism)
+
+
+def slice_count(spark: SparkSession) -> int:
+    """The number of slices that a whole frame is worth."""
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def min_slice_rows(spark: SparkSession) -> int:
+def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is not worth splitting, whatever its share."""
-    return int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -51,10 +60,9 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     position = F.struct(*order).alias("_position")
     sample, per_slice = _sample(rows, keys, F.xxhash64(order[-1]), position)
     place = F.row_number().over(Window.partitionBy("_key_hash").orderBy("_position"))
-    cuts = sample.withColumn("_place", place).where(F.col("_place") % per_slice == 0)
-    return _pinned(
-        cuts.groupBy("_key_hash").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    )
+    cuts = sample.withColumn("_place", place).where(f"_place % {per_slice} = 0")
+    cuts = cuts.groupBy("_key_hash").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    return _pinned(cuts.where(f"size(_cuts) >= {_HOT_SLICES}"))
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ class HotKeys:
         draw = F.xxhash64(row_id or F.monotonically_increasing_id())
         sample, per_slice = _sample(rows, keys, draw)
         sizes = sample.groupBy("_key_hash").agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
-        return cls(_pinned(sizes.where("_slices > 1")))
+        return cls(_pinned(sizes.where(f"_slices >= {_HOT_SLICES}")))
 
     def __bool__(self) -> bool:
         return self.slices is not None
@@ -99,8 +107,9 @@ def salted_join(
     hot = HotKeys.find(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, list(keys), how)
-    one_salt = F.spark_partition_id() % F.col("_slices")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    salts = f"IF(_slices = 1, 1, _slices * {_SALTS_PER_SLICE})"
+    one_salt = F.expr(f"spark_partition_id() % {salts}")
+    every_salt = F.expr(f"explode(sequence(0, {salts} - 1))")
     facts = hot.with_slices(facts, keys).withColumn("_salt", one_salt).drop("_slices")
     lookup = hot.with_slices(lookup, keys).withColumn("_salt", every_salt).drop("_slices")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
@@ -126,12 +135,12 @@ def _sample(
     The rows are thinned and thrown into a fixed number of urns, and each urn keeps one of them.
     That takes one pass and no count.
     """
-    smallest = min_slice_rows(rows.sparkSession)
+    smallest = max(min_hot_rows(rows.sparkSession) // _HOT_SLICES, 1)
     per_slice = min(_SAMPLES_PER_SLICE, smallest)
     urns = per_slice * slice_count(rows.sparkSession)
     row = F.struct(key_hash(keys).alias("_key_hash"), *details)
     drawn = rows.select(draw.alias("_draw"), row.alias("_row"))
-    thinned = drawn.where(F.col("_draw") % (smallest // per_slice) == 0)
+    thinned = drawn.where(f"_draw % {smallest // per_slice} = 0")
     ticket = F.xxhash64("_draw", "_row")
     kept = thinned.groupBy(F.pmod(ticket, F.lit(urns))).agg(F.min_by("_row", ticket).alias("_row"))
     return kept.select("_row.*"), per_slice

@@ -98,7 +98,7 @@ def _walker(keys: Sequence[str], measures: Sequence[str], length: int) -> Callab
         differs = [pc.not_equal(spans[name][1:], spans[name][:-1]).to_numpy() for name in names]
         return np.append(True, np.any(differs, axis=0))
 
-    def merge(spans: pa.Table) -> tuple[pa.Table, int]:
+    def merge(spans: pa.Table, carried: int) -> tuple[pa.Table, int]:
         new_key = changes(spans, keys)
         times = spans["first"].cast(pa.int64()).to_numpy()
         # One rising clock for the whole batch, on which different keys lie over a window apart.
@@ -106,6 +106,7 @@ def _walker(keys: Sequence[str], measures: Sequence[str], length: int) -> Callab
         clock = np.cumsum(steps)
 
         opens = (steps > length) | changes(spans, ["_cycle"])
+        opens[:carried] = True
         found = np.flatnonzero(opens)
         while found.size:
             found = np.unique(np.searchsorted(clock, clock[found] + length, side="right"))
@@ -126,7 +127,8 @@ def _walker(keys: Sequence[str], measures: Sequence[str], length: int) -> Callab
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         still_open: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
-            merged, closed = merge(pa.Table.from_batches([*still_open, batch]))
+            spans = pa.Table.from_batches([*still_open, batch])
+            merged, closed = merge(spans, carried=len(spans) - len(batch))
             yield from merged[:closed].to_batches()
             still_open = merged[closed:].to_batches()
         yield from still_open

@@ -30,9 +30,9 @@ def copy_precedence() -> list[Column]:
     return [F.asc_nulls_last("insert_on_dtm"), F.asc("sumber")]
 
 
-def dedup_earliest(taps: DataFrame) -> DataFrame:
-    """Keep one copy of each tap."""
-    return keep_first(taps, SILVER.key, copy_precedence())
+def dedup_earliest(taps: DataFrame, unique_per_feed: bool = False) -> DataFrame:
+    """Keep one copy of each tap, which is cheaper if ids are known to be unique within a feed."""
+    return keep_first(taps, SILVER.key, copy_precedence(), few_copies=unique_per_feed)
 
 
 def standardize(taps: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def standardize(taps: DataFrame) -> DataFrame:
     return taps.withColumns({"lokasi_standardized": location, "is_pelanggan": is_success()})
 
 
-def clean_taps(taps: DataFrame) -> DataFrame:
+def clean_taps(taps: DataFrame, unique_per_feed: bool = False) -> DataFrame:
     """Silver's rows for taps in the common shape, with all their other columns still present."""
-    return standardize(dedup_earliest(taps))
+    return standardize(dedup_earliest(taps, unique_per_feed))
 
 
 def merge_taps(stored: DataFrame, offered: DataFrame) -> DataFrame:

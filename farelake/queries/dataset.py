@@ -7,6 +7,8 @@
 ``routes``, ``shelter_corridors``,         the text fields of the three dimension files
 ``bus_assignments``
 =========================================  =====================================================
+
+In the four typed tables ``uuid`` is the primary key. Nothing else is taken for granted.
 """
 
 from __future__ import annotations
@@ -61,11 +63,11 @@ class Dataset:
 
     def taps(self, keep_terminal: bool = False) -> DataFrame:
         """The clean taps of both feeds, one row per id."""
-        return clean_taps(union_feeds(self.feeds(), keep_terminal))
+        return clean_taps(union_feeds(self.feeds(), keep_terminal), unique_per_feed=True)
 
     def next_taps(self) -> DataFrame:
         """The clean taps of the following run."""
-        return clean_taps(union_feeds(self.next_feeds()))
+        return clean_taps(union_feeds(self.next_feeds()), unique_per_feed=True)
 
     def bus_taps(self) -> DataFrame:
         """Every row of the bus feed, in the shape of clean taps."""

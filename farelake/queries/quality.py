@@ -168,6 +168,24 @@ FROM (SELECT *, {sql.seconds_between("waktu_transaksi", "insert_on_dtm")} AS del
 WHERE tanggal IS NOT NULL GROUP BY 1, 2"""
 
 
+def reader_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buses and gates whose clocks ran ahead or were reset, per day, for maintenance."""
+    feeds = Dataset(spark, data_dir).feeds()
+    return feed_quality.clock_faults(union_feeds(feeds, keep_terminal=True))
+
+
+READER_CLOCK_FAULTS_SQL = f"""
+SELECT sumber, lokasi_var, terminal_name_var, insert_on_dtm::DATE AS arrival_day,
+    count(waktu_transaksi) AS taps, count(*) FILTER (waktu_transaksi > insert_on_dtm) AS ahead_taps,
+    max({sql.seconds_between("insert_on_dtm", "waktu_transaksi")})
+        FILTER (waktu_transaksi > insert_on_dtm) AS max_ahead_seconds,
+    count(*) FILTER (waktu_transaksi < insert_on_dtm - INTERVAL 365 DAY) AS reset_taps
+FROM (
+    SELECT 'BUS' AS sumber, no_body_var AS lokasi_var, * FROM bus_taps
+    UNION ALL BY NAME SELECT 'HALTE' AS sumber, shelter_name_var AS lokasi_var, * FROM shelter_taps)
+GROUP BY 1, 2, 3, 4 HAVING ahead_taps > 0 OR reset_taps > 0"""
+
+
 def tap_route_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean tap with the routes that the route report gives it, and how often."""
     data = Dataset(spark, data_dir)

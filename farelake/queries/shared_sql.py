@@ -14,7 +14,8 @@ SILVER_COLUMNS = """uuid, sumber, waktu_transaksi, tanggal, lokasi_var, lokasi_s
     status_var, is_pelanggan, free_service_boo"""
 
 VALID_POSITION = """(p_latitude_flo BETWEEN -90 AND 90 AND p_longitude_flo BETWEEN -180 AND 180
-    AND NOT (p_latitude_flo = 0 AND p_longitude_flo = 0))"""
+    AND NOT (p_latitude_flo = 0 AND p_longitude_flo = 0)
+    AND isfinite(p_latitude_flo + p_longitude_flo))"""
 
 
 def trimmed(text: str) -> str:

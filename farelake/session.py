@@ -16,18 +16,20 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What the command line sets. Results never depend on these; they only save time.
+SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def build_session(app_name: str = "farelake") -> SparkSession:
     """Return a session for the command line; master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -25,12 +25,14 @@ class Database:
     """A JDBC connection that every executor can open.
 
     ``options`` are passed on to Spark's JDBC source, for instance ``user`` and ``password``.
-    ``connections`` is how many tasks may talk to the database at a time.
+    ``connections`` is how many tasks may talk to the database at a time. ``doubles_as_text`` is for
+    databases whose floating-point type refuses NaN and infinity.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    doubles_as_text: bool = False
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
@@ -45,12 +47,14 @@ class Database:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-        return cls(f"jdbc:derby:memory:farelake{uuid.uuid4().hex};create=true")
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", doubles_as_text=True)
 
     def replace_rows(self, table: Table, rows: DataFrame) -> None:
         """Empty the table, keeping its definition, and load it; an absent table is created."""
         (key,) = table.key
-        writer = conform(rows, table.types).repartition(self.connections, key).write
+        as_text = table.columns_of_type("double") if self.doubles_as_text else []
+        types = table.types | dict.fromkeys(as_text, "string")
+        writer = conform(rows, types).repartition(self.connections, key).write
         writer.options(
             truncate=True,
             batchsize=_ROWS_PER_REQUEST,

@@ -95,6 +95,12 @@ class Warehouse:
         wanted = [folder for folder in stored if partitions is None or stored[folder] in partitions]
         return self._scan(table, wanted)
 
+    def days_holding(self, table: Table, keys: DataFrame) -> set[str]:
+        """The days with a row whose key occurs in ``keys``; only key and day columns are read."""
+        if not self.partitions(table):
+            return set()
+        return days_of(self.read(table).join(keys, list(table.key), "semi"), table.day_column)
+
     def preview(self, staged: Staged, partitions: Collection[str] | None = None) -> DataFrame:
         """What :meth:`read` will return once the staged rows are published."""
         after = self._folders_after(staged)

@@ -14,7 +14,7 @@ from farelake.plans.bronze import BUS, SHELTER, SOURCE_TABLES, Feed, union_feeds
 from farelake.plans.run import Run
 from farelake.plans.silver import standardize
 from farelake.schemas import Table
-from farelake.sources.warehouse import Staged, Warehouse, days_of
+from farelake.sources.warehouse import Staged, Warehouse
 
 _PROGRESS = "stream_batches"
 
@@ -44,6 +44,8 @@ class LiveTable:
         Runs a batch ``every`` interval, such as ``"15 minutes"``, or else stops once the files that
         are there have been processed. Refresh the warehouse to see what has been published.
         """
+        if missing := [feed.name for feed in self.feeds if feed not in inboxes]:
+            raise ValueError(f"{self.table.name} also needs the feed {', '.join(missing)}")
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         streams = {
             feed: warehouse.spark.readStream.schema(SOURCE_TABLES[feed].ddl)
@@ -80,7 +82,6 @@ def stage_best_rows(
     Only days that hold a stored row of an incoming key are rewritten; other days are added to.
     """
     incoming = conform(incoming, table.types)
-    keys = incoming.select(*table.key).distinct()
-    contested = days_of(warehouse.read(table).join(keys, list(table.key), "semi"), table.day_column)
+    contested = warehouse.days_holding(table, incoming.select(*table.key).distinct())
     candidates = warehouse.read(table, contested).unionByName(incoming)
     return warehouse.stage(table, keep_first(candidates, table.key, precedence), contested)
