@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import week_start
-from farelake.operators.columns import union_all, with_values
+from farelake.operators.columns import stack_labelled, with_values
 from farelake.operators.ordered import running_sum, with_ordered
 from farelake.plans.dimensions import LOCATION, Dimensions, shelter_corridors
 from farelake.plans.silver import CARD, card_taps, successful
@@ -24,7 +24,7 @@ RIDER_SKETCHES = Table(
     "shelter_rider_sketches",
     {"shelter_name_var": "string", "tanggal": "date", "cards": "binary"},
     key=("shelter_name_var", "tanggal"),
-    day_column="tanggal",
+    partition_day="trunc(tanggal, 'month')",
 )
 
 
@@ -85,9 +85,7 @@ def heavy_keys(keys: Mapping[str, DataFrame], places: int = 20) -> DataFrame:
     The counts are exact. A frequent-items sketch would see only the few keys above its noise, and
     leave the other places empty. Each task passes on just its own leaders to be ranked.
     """
-    values = union_all(
-        column.toDF("key_value").withColumn("kind", F.lit(kind)) for kind, column in keys.items()
-    )
+    values = stack_labelled("kind", {kind: own.toDF("key_value") for kind, own in keys.items()})
     counts = with_values(values, "key_value").groupBy("kind", "key_value").count()
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("count"), "key_value"))
     leaders = counts.withColumn("place", place).where(F.col("place") <= places)

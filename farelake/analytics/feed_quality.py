@@ -12,7 +12,7 @@ from farelake.functions.clock import interval, whole_seconds
 from farelake.functions.parsing import is_beyond_int
 from farelake.functions.text import empty_to_null
 from farelake.operators.checks import key_violations, over_limit
-from farelake.operators.columns import sum_or_zero, union_all, with_values
+from farelake.operators.columns import stack_labelled, sum_or_zero, with_values
 from farelake.operators.quantiles import exact_percentiles
 from farelake.plans.bronze import BUS, SHELTER
 from farelake.schemas import Table
@@ -21,12 +21,8 @@ from farelake.session import local_frame
 
 def broken_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
     """The null and repeated values of named single-column keys; empty text counts as null."""
-    stacked = union_all(
-        values.toDF("key").select(
-            F.lit(name).alias("table_name"), empty_to_null(F.col("key")).alias("key_value")
-        )
-        for name, values in keys.items()
-    )
+    stacked = stack_labelled("table_name", {name: own.toDF("key") for name, own in keys.items()})
+    stacked = stacked.withColumn("key_value", empty_to_null(F.col("key")))
     return key_violations(stacked, ["table_name", "key_value"])
 
 

@@ -98,7 +98,7 @@ def discover_stops(
     dense = cells.where((F.col("taps") >= min_taps) & (F.col("taps") * one_in >= overall["taps"]))
     dense = dense.withColumn("node", F.col("lat_cell") * row + F.col("lon_cell"))
     itself_and_beyond = F.array(*(F.col("node") + step for step in (0, 1, row - 1, row, row + 1)))
-    touching = dense.select(F.col("node").alias("source"), F.explode(itself_and_beyond).alias("node"))
+    touching = dense.select("node", F.explode(itself_and_beyond)).toDF("source", "node")
     touching = touching.join(dense, "node", "semi").withColumnRenamed("node", "target")
 
     stops = dense.join(connected_components(touching), "node").groupBy("component")

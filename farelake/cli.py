@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from farelake.jobs.accounting import RunRefused
 from farelake.jobs.bronze import database_feeds
+from farelake.jobs.compaction import compact
 from farelake.jobs.daily import run_daily
 from farelake.jobs.dimensions import DimensionFiles
 from farelake.jobs.export import export_reports
 from farelake.jobs.incremental import refresh_card_type_report
+from farelake.jobs.inventory import layer_totals
 from farelake.jobs.seed import seed_sources, validate_records
 from farelake.plans.bronze import BUS, SHELTER, SOURCE_TABLES, Feed
 from farelake.plans.run import Run
@@ -95,6 +97,17 @@ def _stream(options: Namespace) -> None:
     stream.awaitTermination()
 
 
+def _status(options: Namespace) -> None:
+    """Show the rows, successful taps and revenue that each layer holds per run."""
+    _deliver(layer_totals(_warehouse(options)).orderBy("etl_run_id", "layer"), options)
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite the days that are spread over many small files."""
+    for table, days in compact(_warehouse(options)).items():
+        log.info("%s: rewrote %d days", table, days)
+
+
 def _sql(options: Namespace) -> None:
     """Run Spark SQL over the warehouse tables."""
     warehouse = _warehouse(options)
@@ -133,6 +146,7 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     daily.add_argument("--jdbc-url", help="read the source tables from this database")
     daily.add_argument("--connections", type=int, default=Database.connections)
+    add(_compact, "warehouse")
     add(_refresh, "warehouse", "run-id")
     add(_export, "warehouse", "run-id", "export-dir")
 
@@ -147,7 +161,7 @@ def _parser() -> ArgumentParser:
     sql, query = add(_sql, "warehouse"), add(_query, "data")
     sql.add_argument("statement")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    for has_result in (sql, query):
+    for has_result in (add(_status, "warehouse"), sql, query):
         has_result.add_argument("--output", help="write all rows as Parquet to this new folder")
         has_result.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     add(_list)

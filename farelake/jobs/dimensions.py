@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.jobs.accounting import publish_stage
 from farelake.plans.dimensions import Dimensions, tidy_assignments, tidy_routes, tidy_shelters
 from farelake.plans.run import Run
-from farelake.schemas import ASSIGNMENTS, ROUTES, SHELTERS, Table
+from farelake.schemas import ASSIGNMENTS, ROUTES, SHELTERS
 from farelake.session import in_parallel
 from farelake.sources.csv_files import read_csv
 from farelake.sources.warehouse import Staged, Warehouse

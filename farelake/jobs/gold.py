@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from farelake.jobs.accounting import RunRefused
 from farelake.jobs.dimensions import stored_dimensions
 from farelake.operators.checks import NULL_KEY, REPEATED_KEY
-from farelake.operators.columns import conform, union_all
 from farelake.operators.merge import upsert
 from farelake.plans import gold
 from farelake.plans.dimensions import Dimensions
@@ -48,17 +47,6 @@ BY_FARE = Report(
 BY_ROUTE = Report("route", ROUTE_REPORT, "output_by_route.csv", gold.daily_by_route)
 REPORTS = (BY_CARD_TYPE, BY_FARE, BY_ROUTE)
 
-_STACKED_REPORTS = {
-    "report": "string",
-    "tanggal": "date",
-    "group_value": "string",
-    "gate_in_boo": "boolean",
-    "route_name": "string",
-    "jumlah_pelanggan": "bigint",
-    "total_amount": "bigint",
-    "etl_run_id": "string",
-}
-
 
 @dataclass(frozen=True)
 class GoldFindings:
@@ -109,17 +97,6 @@ def merge_gold(
     return findings
 
 
-def stored_reports(warehouse: Warehouse) -> DataFrame:
-    """All three reports in one frame, with the card type, fare or route code as ``group_value``."""
-
-    def labelled(report: Report) -> DataFrame:
-        _, group, _ = report.table.key
-        labels = {"report": F.lit(report.name), "group_value": F.col(group)}
-        return conform(warehouse.read(report.table).withColumns(labels), _STACKED_REPORTS)
-
-    return union_all(map(labelled, REPORTS))
-
-
 def _offer(
     report: Report, taps: DataFrame, dimensions: Dimensions, run: Run
 ) -> tuple[DataFrame, GoldFindings]:

@@ -19,14 +19,14 @@ from farelake.session import checkpoint
 from farelake.sources.warehouse import Staged, Warehouse, days_of
 
 CURRENT_BY_CARD_TYPE = Table(
-    "current_by_card_type", CARD_TYPE_REPORT.columns, CARD_TYPE_REPORT.key, day_column="tanggal"
+    "current_by_card_type", CARD_TYPE_REPORT.columns, CARD_TYPE_REPORT.key, partition_day="tanggal"
 )
 
 
 def refresh_card_type_report(warehouse: Warehouse, run: Run) -> set[str]:
     """Bring the report up to date with a run that Silver has merged; return the rewritten days."""
     touched = warehouse.read(SILVER).where(F.col("etl_run_id") == run.id)
-    days = days_of(touched, SILVER.day_column)
+    days = days_of(touched, SILVER.partition_day)
     staged = stage_days(warehouse, CURRENT_BY_CARD_TYPE, warehouse.read(SILVER, days), days, run)
     warehouse.publish(staged)
     return set(staged.replacing)
@@ -51,8 +51,8 @@ def stage_days(
         )
     )
     changes = compared.where("differs")
-    changed_days = days_of(changes, report.day_column)
+    changed_days = days_of(changes, report.partition_day)
     if not changed_days:
         return Staged(report, replacing=())
-    remaining = compared.where("jumlah_pelanggan > 0").join(changes, report.day_column, "semi")
+    remaining = compared.where("jumlah_pelanggan > 0").join(changes, report.partition_day, "semi")
     return warehouse.stage(report, remaining, changed_days)

@@ -15,9 +15,9 @@ from farelake.sources.warehouse import Staged, Warehouse, days_of
 def stage_folded(
     warehouse: Warehouse, table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> Staged:
-    """Fold partial summaries into the stored ones of their days; other days are not read."""
+    """Fold partial summaries into the stored ones of their partitions; others are not read."""
     partial = checkpoint(partial)
-    days = days_of(partial, table.day_column)
+    days = days_of(partial, table.partition_day)
     return warehouse.stage(table, merge(warehouse.read(table, days).unionByName(partial)), days)
 
 

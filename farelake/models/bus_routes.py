@@ -14,12 +14,14 @@ from farelake.operators.skew import lookup_join
 from farelake.plans.dimensions import with_route_in_force
 from farelake.session import checkpoint
 
-# Grids of about 55 m, 220 m and 900 m: the fine one knows stops, the coarse one neighbourhoods.
-CELLS_PER_DEGREE = (2000, 500, 125)
+# Cells of about 55 m know single stops; blocks of 4 and 16 cells a side know neighbourhoods.
+CELLS_PER_DEGREE = 2000
+_BLOCK_SIDES = [1, 4, 16]
 
 # The share of a cell that a route is granted where it was never seen.
 _UNSEEN_SHARE = 0.02
-_CELL = ["grid", "lat_cell", "lon_cell"]
+_AXES = ["lat_cell", "lon_cell"]
+_CELL = ["side", *_AXES]
 
 
 def infer_routes(bus_taps: DataFrame, assignments: DataFrame, cutoff: date) -> DataFrame:
@@ -30,12 +32,16 @@ def infer_routes(bus_taps: DataFrame, assignments: DataFrame, cutoff: date) -> D
     common route if it visited only unknown cells.
     """
     placed = positioned(with_values(bus_taps, *BUS_DAY))
-    placed = placed.withColumn("grid", F.explode(F.lit(list(CELLS_PER_DEGREE))))
-    cells = (F.floor(F.col(degrees) * F.col("grid")) for degrees in POSITION)
-    visits = placed.select(*BUS_DAY, "grid", *cells).toDF(*BUS_DAY, *_CELL).distinct()
-    visits = checkpoint(with_route_in_force(checkpoint(visits), assignments))
-    training = with_values(visits, "route_code").where(F.col("tanggal") < cutoff)
-    later = visits.where(F.col("tanggal") >= cutoff).withColumnRenamed("route_code", "assigned_route")
+    cells = (F.floor(F.col(degrees) * CELLS_PER_DEGREE) for degrees in POSITION)
+    visits = checkpoint(placed.select(*BUS_DAY, *cells).toDF(*BUS_DAY, *_AXES).distinct())
+    visits = (
+        checkpoint(with_route_in_force(visits, assignments))
+        .withColumn("side", F.explode(F.lit(_BLOCK_SIDES)))
+        .withColumns({axis: F.floor(F.col(axis) / F.col("side")) for axis in _AXES})
+    )
+    is_training = F.col("tanggal") < cutoff
+    training = with_values(visits, "route_code").where(is_training)
+    later = visits.where(~is_training).withColumnRenamed("route_code", "assigned_route")
 
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*_CELL))
     evidence = training.groupBy(*_CELL, "route_code").count()

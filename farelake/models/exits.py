@@ -28,7 +28,7 @@ def predict_exits(trips: DataFrame, cutoff: date) -> DataFrame:
     returns = training.selectExpr(
         CARD, "destination AS origin", "origin AS destination", "0 AS went", "1 AS came"
     )
-    returns = returns.join(flows.select("destination").distinct(), "destination", "semi")
+    returns = lookup_join(returns, flows.select("destination").distinct(), ["destination"])
     habits = _tally(training.select(*returns.columns).union(returns), [CARD, "origin"])
 
     personal = _favourite(habits, [CARD, "origin"], "personal")

@@ -31,7 +31,8 @@ def rider_segments(taps: DataFrame, segments: int = 5) -> DataFrame:
     shares = (F.avg(habit.cast("int")).alias(name) for name, habit in habits.items())
     cards = checkpoint(card_taps(taps).where("gate_in_boo").groupBy(CARD).agg(*shares))
 
-    points = cards.groupBy(*habits).count().withColumn("features", array_to_vector(F.array(*habits)))
+    features = array_to_vector(F.array(*habits))
+    points = cards.groupBy(*habits).count().withColumn("features", features)
     points, measured = checkpoint_measured(points, size=F.count("*"))
     if measured["size"] < 2:
         return cards.withColumn("segment", F.lit(0))

@@ -25,43 +25,41 @@ def score_taps(taps: DataFrame, cutoff: date) -> DataFrame:
     errors. A logistic regression weighs the balance against the earlier failure rates of the two.
     The taps need their ``terminal_name_var``.
     """
-    lacks_funds = (F.col("balance_before_int") < F.col("fare_int")).eqNullSafe(True)
-    described = with_values(taps, "status_var", "tanggal").select(
-        "uuid",
-        "tanggal",
+    is_training = F.col("tanggal") < cutoff
+    brand = ascii_upper(strip_white_space(F.col("card_type_var")))
+    # Training taps lose their ids and so merge into tallies, while each later tap stays a row.
+    tallies = with_values(taps, "status_var", "tanggal").groupBy(
+        F.when(~is_training, F.col("uuid")).alias("uuid"),
+        is_training.alias("is_training"),
         F.struct("sumber", "lokasi_var", "terminal_name_var").alias("reader"),
-        F.coalesce(ascii_upper(strip_white_space(F.col("card_type_var"))), F.lit("")).alias("brand"),
-        lacks_funds.alias("lacks_funds"),
+        F.coalesce(brand, F.lit("")).alias("brand"),
+        F.expr("(balance_before_int < fare_int) IS TRUE").alias("lacks_funds"),
         (~F.col("is_pelanggan")).alias("failed"),
     )
-    training = described.where(F.col("tanggal") < cutoff)
-    tallies = training.groupBy("reader", "brand", "lacks_funds", "failed").count()
-    tallies = tallies.withColumn("on_record", ~F.col("lacks_funds"))
+    tallies = tallies.count().withColumn("on_record", F.expr("is_training AND NOT lacks_funds"))
     tallies, network = checkpoint_measured(tallies, **_record())
     base_rate = (network["failures"] + 1) / (network["taps"] + 2)
 
-    def with_records(rows: DataFrame) -> DataFrame:
-        for owner in ("reader", "brand"):
-            record = (total.alias(f"{owner}_{name}") for name, total in _record().items())
-            rows = lookup_join(rows, tallies.groupBy(owner).agg(*record), [owner], "left")
-        return rows
+    rows = tallies
+    for owner in ("reader", "brand"):
+        record = (total.alias(f"{owner}_{name}") for name, total in _record().items())
+        rows = lookup_join(rows, tallies.groupBy(owner).agg(*record), [owner])
 
-    reader, brand = _failure_rate("reader", base_rate), _failure_rate("brand", base_rate)
+    reader_rate, brand_rate = _failure_rate("reader", base_rate), _failure_rate("brand", base_rate)
     on_bus = F.col("reader.sumber") == BUS.name
-    features = [F.col("lacks_funds"), on_bus, F.log(reader + brand), F.log(brand)]
-    probability = fit_probability(with_records(tallies), "failed", features)
-    scored = described.where(F.col("tanggal") >= cutoff).withColumn("on_record", F.lit(False))
-    return with_records(scored).select("uuid", "failed", probability.alias("probability"))
+    features = [F.col("lacks_funds"), on_bus, F.log(reader_rate + brand_rate), F.log(brand_rate)]
+    probability = fit_probability(rows.where("is_training"), "failed", features)
+    return rows.where("NOT is_training").select("uuid", "failed", probability.alias("probability"))
 
 
 def _record() -> dict[str, Column]:
-    """Taps and failures, without those for which lacking funds are to blame."""
+    """Training taps and failures, without those for which lacking funds are to blame."""
     taps = F.when(F.col("on_record"), F.col("count"))
     return {"taps": sum_or_zero(taps), "failures": sum_or_zero(F.when(F.col("failed"), taps))}
 
 
 def _failure_rate(owner: str, base_rate: float) -> Column:
     """The smoothed rate over all other training taps, so that no tap predicts its own outcome."""
-    taps = F.expr(f"coalesce({owner}_taps, 0) - int(on_record)")
-    failures = F.expr(f"coalesce({owner}_failures, 0) - int(on_record AND failed)")
+    taps = F.expr(f"{owner}_taps - int(on_record)")
+    failures = F.expr(f"{owner}_failures - int(on_record AND failed)")
     return (failures + _PRIOR_FAILURES) / (taps + _PRIOR_FAILURES / base_rate)

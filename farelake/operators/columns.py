@@ -35,6 +35,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack named frames, with each one's name in a leading ``label`` column."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one condition is; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

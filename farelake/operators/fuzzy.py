@@ -51,5 +51,6 @@ def _ways(max_distance: int) -> Column:
 
 
 def _piece(text: Column, segment: Column, segments: int, shift: Column) -> Column:
-    start, end = ((F.col("length") * edge / segments).cast("int") for edge in (segment, segment + 1))
+    start = (F.col("length") * segment / segments).cast("int")
+    end = (F.col("length") * (segment + 1) / segments).cast("int")
     return text.substr(start + shift + 1, end - start)

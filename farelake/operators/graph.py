@@ -93,8 +93,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         options = paths.union(extended.selectExpr("source", "target", "head + tail"))
         paths = options.groupBy("source", "target").agg(F.min("length").alias("length"))
         reach *= 2
-    cost = F.expr(f"length DIV {_EDGE_COUNT_RANGE}")
-    return paths.select("source", "target", cost.alias("cost"), edge_count.cast("int").alias("edges"))
+    cost = F.expr(f"length DIV {_EDGE_COUNT_RANGE}").alias("cost")
+    return paths.select("source", "target", cost, edge_count.cast("int").alias("edges"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.analytics import feed_quality, locations
-from farelake.operators.columns import union_all
+from farelake.operators.columns import stack_labelled
 from farelake.plans.bronze import SOURCE_TABLES, union_feeds
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset
@@ -45,10 +44,11 @@ GROUP BY 1, 2 HAVING key_value IS NULL OR count(*) > 1"""
 def column_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the tap files, the values too long or too large for its declared type."""
     data = Dataset(spark, data_dir)
-    return union_all(
-        _labelled(feed_quality.column_limits(data.table(name), table), table_name=name)
+    checks = {
+        name: feed_quality.column_limits(data.table(name), table)
         for name, table in _TAP_FILES.items()
-    )
+    }
+    return stack_labelled("table_name", checks)
 
 
 def _beyond_limit(table: Table, column: str) -> str:
@@ -71,10 +71,8 @@ COLUMN_LIMIT_CHECK_SQL = " UNION ALL ".join(
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and skew of every column of both feeds."""
     data = Dataset(spark, data_dir)
-    return union_all(
-        _labelled(feed_quality.column_profile(data.table(name)), table_name=name)
-        for name in _TAP_TABLES
-    )
+    profiles = {name: feed_quality.column_profile(data.table(name)) for name in _TAP_TABLES}
+    return stack_labelled("table_name", profiles)
 
 
 FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -93,10 +91,8 @@ def source_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taps that are new, gone or changed between the source tables of two runs."""
     data = Dataset(spark, data_dir)
     before, after = data.feeds(), data.next_feeds()
-    return union_all(
-        _labelled(feed_quality.source_diff(before[feed], after[feed]), sumber=feed.name)
-        for feed in before
-    )
+    diffs = {feed.name: feed_quality.source_diff(before[feed], after[feed]) for feed in before}
+    return stack_labelled("sumber", diffs)
 
 
 def _changed_columns(table: Table) -> str:
@@ -278,7 +274,3 @@ def shelter_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed shelter that each unknown or misspelt name in the feed most likely means."""
     data = Dataset(spark, data_dir)
     return locations.shelter_name_suggestions(data.shelter_taps(), data.shelters())
-
-
-def _labelled(rows: DataFrame, **labels: str) -> DataFrame:
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

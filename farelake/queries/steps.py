@@ -90,7 +90,8 @@ def normalize_body_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_BODY_NUMBER_SQL = f"""
 SELECT uuid, no_body_var, {sql.letters("no_body_var")} AS letter_prefix,
-    {sql.digits("no_body_var")} AS digit_block, {sql.body_code("no_body_var")} AS lokasi_standardized
+    {sql.digits("no_body_var")} AS digit_block,
+    {sql.body_code("no_body_var")} AS lokasi_standardized
 FROM bus_taps"""
 
 

@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 from farelake.jobs.accounting import RunRefused
 from farelake.jobs.bronze import database_feeds, load_bronze
 from farelake.jobs.export import export_reports
-from farelake.jobs.gold import (
-    BY_CARD_TYPE,
-    BY_FARE,
-    BY_ROUTE,
-    REPORTS,
-    Report,
-    merge_gold,
-    stored_reports,
-)
+from farelake.jobs.gold import BY_CARD_TYPE, BY_FARE, BY_ROUTE, REPORTS, Report, merge_gold
 from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report
+from farelake.jobs.inventory import report_rows
 from farelake.jobs.seed import validate_records
 from farelake.jobs.silver import merge_silver
-from farelake.operators.columns import union_all
+from farelake.operators.columns import stack_labelled, union_all
 from farelake.plans.bronze import BUS, SOURCE_TABLES, Feed
 from farelake.plans.run import Run
 from farelake.queries import shared_sql as sql
@@ -217,7 +210,7 @@ def gold_merge_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _through_gold(data, Run(FIRST_RUN))
     _through_silver(warehouse, data.next_feeds(), second)
     merge_gold(warehouse, second)
-    return stored_reports(warehouse)
+    return report_rows(warehouse)
 
 
 GOLD_MERGE_NEXT_RUN_SQL = f"WITH {sql.SECOND_GOLD} SELECT * FROM gold"
@@ -289,12 +282,9 @@ def export_reports_csv(
     run = Run(FIRST_RUN, loaded_at)
     warehouse = _through_gold(Dataset(spark, data_dir), run)
     export = export_reports(warehouse, scratch_folder(spark, "exports"), run)
-    return union_all(
-        read_csv_records(spark, f"{export}/{report.file_name}").select(
-            F.lit(report.file_name).alias("file_name"), "line_no", "line"
-        )
-        for report in REPORTS
-    )
+    names = [report.file_name for report in REPORTS]
+    records = {name: read_csv_records(spark, f"{export}/{name}") for name in names}
+    return stack_labelled("file_name", records)
 
 
 def _csv_field(text: str) -> str:

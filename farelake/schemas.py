@@ -18,14 +18,15 @@ _VARCHAR = re.compile(r"varchar\((\d+)\)")
 class Table:
     """A table's name, typed columns, key and layout.
 
-    A ``varchar(n)`` column is stored as a plain string; the jobs check its limit. ``day_column``
-    names the date or time by whose calendar day the table is partitioned, if it is.
+    A ``varchar(n)`` column is stored as a plain string; the jobs check its limit. ``partition_day``
+    is the date or time, as SQL, under whose calendar day each row is filed. Summary tables, whose
+    days would make tiny files, use the first day of the week or month.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
-    day_column: str | None = None
+    partition_day: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -47,6 +48,10 @@ class Table:
         """The names of the columns with the given Spark type."""
         return [name for name, own in self.types.items() if own == kind]
 
+    def only(self, *names: str) -> dict[str, str]:
+        """Some of the columns, to declare another table with."""
+        return {name: self.columns[name] for name in names}
+
     def as_text(self) -> Table:
         """The same columns as unparsed text, the way a CSV file holds them."""
         return Table(self.name, dict.fromkeys(self.columns, "string"))
@@ -132,7 +137,7 @@ SILVER = Table(
         **AUDIT_COLUMNS,
     },
     key=("uuid",),
-    day_column="tanggal",
+    partition_day="tanggal",
 )
 
 CARD_TYPE_REPORT = _report("cube_by_card_type", "card_type_var", card_type_var="varchar(30)")

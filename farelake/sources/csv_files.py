@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import conform
-from farelake.operators.ordered import running_sum, with_ordered
 from farelake.schemas import Table
 from farelake.session import observed
 
 RECORDS_PER_PIECE = 250_000
 
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-_PIECE_NAME = r"part-(\d+)-.*c(\d+)\.csv"
+_PIECE_NAME = r"part-(\d+)-(.*)-c(\d+)\.csv"
 
 
 class MissingColumns(ValueError):
@@ -71,23 +70,21 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
     ``line_no`` 0 is the header and ``line`` is a record's text without its line end.
     """
-    name = F.col("_metadata.file_name")
     pieces = spark.read.text(folder, wholetext=True).select(
-        F.lit(folder).alias("folder"),
-        F.regexp_extract(name, _PIECE_NAME, 1).cast("long").alias("task"),
-        F.regexp_extract(name, _PIECE_NAME, 2).cast("long").alias("piece"),
-        name.alias("name"),
-        F.regexp_extract_all("value", F.lit(_RECORD), 1).alias("records"),
+        "_metadata.file_name", F.regexp_extract_all("value", F.lit(_RECORD), 1).alias("records")
     )
-    size = F.size("records") - 1
-    pieces = with_ordered(
-        pieces,
-        ["folder"],
-        ["task", "piece", "name"],
-        small_groups=True,
-        piece_no=running_sum(F.lit(1)),
-        records_so_far=running_sum(size),
+    sizes = pieces.select(
+        "file_name",
+        F.regexp_extract("file_name", _PIECE_NAME, 1).cast("long").alias("task"),
+        F.regexp_extract("file_name", _PIECE_NAME, 2).alias("job"),
+        F.regexp_extract("file_name", _PIECE_NAME, 3).cast("long").alias("piece"),
+        (F.size("records") - 1).alias("size"),
     )
-    offset = F.col("records_so_far") - size
-    lines = pieces.select("piece_no", offset.alias("offset"), F.posexplode("records"))
-    return lines.where("pos > 0 OR piece_no = 1").selectExpr("offset + pos AS line_no", "col AS line")
+    in_order = Window.partitionBy("job").orderBy("task", "piece")
+    offsets = sizes.select(
+        "file_name",
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        (F.sum("size").over(in_order) - F.col("size")).alias("offset"),
+    )
+    lines = pieces.join(offsets, "file_name").select("is_first", "offset", F.posexplode("records"))
+    return lines.where("pos > 0 OR is_first").selectExpr("offset + pos AS line_no", "col AS line")

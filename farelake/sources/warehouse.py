@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,12 +79,15 @@ class Warehouse:
             self._tables, self._notes = catalog["tables"], catalog["notes"]
 
     def tables(self) -> list[Table]:
-        """Every existing table with the columns that it was stored with."""
-        return [Table(name, entry["columns"]) for name, entry in self._tables.items()]
+        """Every existing table with the columns and layout that it was stored with."""
+        return [
+            Table(name, entry["columns"], tuple(entry["key"]), entry["partition_day"])
+            for name, entry in self._tables.items()
+        ]
 
-    def partitions(self, table: Table) -> set[str]:
-        """The days or run ids for which the table has stored files."""
-        return set(self._folders(table.name).values())
+    def partitions(self, table: Table) -> Counter[str]:
+        """The days or run ids for which the table has files, and in how many folders."""
+        return Counter(self._folders(table.name).values())
 
     def notes(self, topic: str) -> dict[str, Any]:
         """The facts that jobs published under a topic, along with their tables."""
@@ -99,7 +103,8 @@ class Warehouse:
         """The days with a row whose key occurs in ``keys``; only key and day columns are read."""
         if not self.partitions(table):
             return set()
-        return days_of(self.read(table).join(keys, list(table.key), "semi"), table.day_column)
+        keys = keys.select(*table.key).distinct()
+        return days_of(self.read(table).join(keys, list(table.key), "semi"), table.partition_day)
 
     def preview(self, staged: Staged, partitions: Collection[str] | None = None) -> DataFrame:
         """What :meth:`read` will return once the staged rows are published."""
@@ -134,13 +139,13 @@ class Warehouse:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
         rows = conform(rows, table.types)
-        if table.day_column:
+        if table.partition_day:
             # Rebalancing gathers each day into few files, yet splits a day too large for a task.
-            rows = rows.withColumn(_DAY, _day_label(table.day_column)).hint("rebalance", _DAY)
+            rows = rows.withColumn(_DAY, _day_label(table.partition_day)).hint("rebalance", _DAY)
         rows, observation = observed(rows, rows=F.count("*"), **measures)
-        rows.write.parquet(location, partitionBy=_DAY if table.day_column else None)
+        rows.write.parquet(location, partitionBy=_DAY if table.partition_day else None)
         folders = {folder: ""}
-        if table.day_column:
+        if table.partition_day:
             days = [name for name in Folder(self.spark, location).names() if name.startswith(_DAY)]
             folders = {f"{folder}/{name}": name.removeprefix(f"{_DAY}=") for name in days}
         return Staged(table, folders, replacing, observation.get)
@@ -172,8 +177,8 @@ class Warehouse:
     def _try_publish(self, staged: Iterable[Staged], notes: Mapping[str, Mapping]) -> bool:
         tables = dict(self._tables)
         for change in staged:
-            entry = {"columns": dict(change.table.columns), "folders": self._folders_after(change)}
-            tables[change.table.name] = entry
+            folders = self._folders_after(change)
+            tables[change.table.name] = {**asdict(change.table), "folders": folders}
         all_notes = self._notes | {topic: {**self.notes(topic), **notes[topic]} for topic in notes}
         name = _catalog_name(self._version + 1)
         if self._catalogs.create_text(name, json.dumps({"tables": tables, "notes": all_notes})):
@@ -209,7 +214,8 @@ def falls_on(column: Column | str, days: Collection[str]) -> Column:
 
 
 def _day_label(column: Column | str) -> Column:
-    return F.coalesce(F.to_date(column).cast("string"), F.lit(_NO_DAY))
+    time = F.expr(column) if isinstance(column, str) else column
+    return F.coalesce(F.to_date(time).cast("string"), F.lit(_NO_DAY))
 
 
 def _catalog_name(version: int) -> str:

@@ -35,7 +35,7 @@ LIVE_ALERTS = Table(
 _GATE_TAPS = Table(
     "live_terminal_alerts_taps",
     {**_GATE, "uuid": "string", "waktu_transaksi": "timestamp_ntz", "failed": "boolean"},
-    day_column="waktu_transaksi",
+    partition_day="waktu_transaksi",
 )
 _STRETCHES = Table(
     "live_terminal_alerts_stretches",

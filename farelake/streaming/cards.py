@@ -13,7 +13,7 @@ from farelake.operators.spans import events_as_spans, sessions
 from farelake.plans.bronze import BUS
 from farelake.plans.run import Run
 from farelake.plans.silver import CARD, card_taps
-from farelake.schemas import Table
+from farelake.schemas import BRONZE, Table
 from farelake.sources.warehouse import Staged, Warehouse, days_of, falls_on
 from farelake.streaming.live_table import LiveTable, stage_best_rows
 
@@ -30,20 +30,13 @@ LIVE_SESSIONS = Table(
         "successful_rows": "bigint",
     },
     key=(CARD, "first_tap"),
-    day_column="first_tap",
+    partition_day="first_tap",
 )
 LIVE_BALANCES = Table(
     "live_card_balances",
-    {
-        CARD: "string",
-        "uuid": "string",
-        "sumber": "string",
-        "waktu_transaksi": "timestamp_ntz",
-        "lokasi_var": "string",
-        "balance_after_int": "int",
-    },
+    BRONZE.only(CARD, "uuid", "sumber", "waktu_transaksi", "lokasi_var", "balance_after_int"),
     key=(CARD,),
-    day_column="waktu_transaksi",
+    partition_day="waktu_transaksi",
 )
 
 
@@ -64,7 +57,7 @@ def _extend_sessions(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[S
     in_reach = days_of(batch, time - gap, time + gap)
     covered_day = F.explode(F.sequence(F.to_date("first_tap"), F.to_date("last_tap")))
     covering = warehouse.read(LIVE_SESSIONS).withColumn("day", covered_day)
-    days = days_of(covering.where(falls_on("day", in_reach)), LIVE_SESSIONS.day_column)
+    days = days_of(covering.where(falls_on("day", in_reach)), LIVE_SESSIONS.partition_day)
 
     stored = warehouse.read(LIVE_SESSIONS, days).toDF(*batch.columns)
     merged = sessions(stored.unionByName(batch), CARD, SESSION_GAP)

@@ -31,7 +31,7 @@ LIVE_CORRIDOR_HOURS = Table(
         "late_taps": "bigint",
     },
     key=("corridor_code", "hour_start"),
-    day_column="hour_start",
+    partition_day="trunc(date(hour_start), 'month')",
 )
 LIVE_SHELTER_LOAD = Table(
     "live_shelter_load",
@@ -42,7 +42,7 @@ LIVE_SHELTER_LOAD = Table(
         "exits": "bigint",
     },
     key=("shelter_name_var", "window_start"),
-    day_column="window_start",
+    partition_day="trunc(date(window_start), 'week')",
 )
 
 

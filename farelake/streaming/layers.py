@@ -22,11 +22,9 @@ LIVE_BY_CARD_TYPE = Table(
 )
 _COUNTED_TAPS = Table(
     "live_by_card_type_taps",
-    {
-        name: LIVE_TAPS.columns[name]
-        for name in ("uuid", "sumber", "insert_on_dtm", "is_pelanggan", "fare_int")
-        + CARD_TYPE_REPORT.key
-    },
+    LIVE_TAPS.only(
+        "uuid", "sumber", "insert_on_dtm", "is_pelanggan", "fare_int", *CARD_TYPE_REPORT.key
+    ),
     SILVER.key,
     "tanggal",
 )
@@ -45,8 +43,8 @@ def _upsert_taps(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Stage
 def _update_report(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
     """Recount the days that gained a tap or may have lost one to a better copy."""
     taps = stage_best_rows(warehouse, _COUNTED_TAPS, batch, copy_precedence())
-    days = taps.partitions
-    return [taps, stage_days(warehouse, LIVE_BY_CARD_TYPE, warehouse.preview(taps, days), days, run)]
+    recounted = warehouse.preview(taps, taps.partitions)
+    return [taps, stage_days(warehouse, LIVE_BY_CARD_TYPE, recounted, taps.partitions, run)]
 
 
 BRONZE_INGEST = LiveTable(BRONZE, lambda taps: taps.select(*COMMON_SHAPE), _land)

@@ -82,6 +82,6 @@ def stage_best_rows(
     Only days that hold a stored row of an incoming key are rewritten; other days are added to.
     """
     incoming = conform(incoming, table.types)
-    contested = warehouse.days_holding(table, incoming.select(*table.key).distinct())
+    contested = warehouse.days_holding(table, incoming)
     candidates = warehouse.read(table, contested).unionByName(incoming)
     return warehouse.stage(table, keep_first(candidates, table.key, precedence), contested)

@@ -29,12 +29,12 @@ LIVE_TRANSFERS = Table(
         "tanggal": "date",
     },
     key=("shelter_uuid",),
-    day_column="tanggal",
+    partition_day="tanggal",
 )
 _ENTRIES = Table(
     "live_transfers_entries",
-    {name: BRONZE.types[name] for name in ("uuid", "sumber", CARD, "waktu_transaksi", "lokasi_var")},
-    day_column="waktu_transaksi",
+    BRONZE.only("uuid", "sumber", CARD, "waktu_transaksi", "lokasi_var"),
+    partition_day="waktu_transaksi",
 )
 
 
@@ -44,8 +44,8 @@ def match_transfers(entries: DataFrame) -> DataFrame:
     Of bus entries at the same time the smallest id counts. The bus feed's copy of the shelter entry
     itself does not count, so every bus entry carries the next best one along.
     """
-    latest_first = ["age", "is_bus", "uuid"]
-    entries = entries.withColumns({"age": backwards(F.col("waktu_transaksi")), "is_bus": BUS.sent()})
+    time, latest_first = F.col("waktu_transaksi"), ["age", "is_bus", "uuid"]
+    entries = entries.withColumns({"age": backwards(time), "is_bus": BUS.sent()})
     ride = F.struct("uuid", "waktu_transaksi", "lokasi_var")
     rides = with_ordered(entries.where("is_bus"), [CARD], latest_first, next_best=following(ride))
 
@@ -53,7 +53,7 @@ def match_transfers(entries: DataFrame) -> DataFrame:
     timeline = union_all([checkpoint(rides), entries.where("NOT is_bus")])
     offered = with_ordered(timeline, [CARD], latest_first, offer=following(offer))
     partner = F.expr("IF(offer.best.uuid = uuid, offer.next_best, offer.best)")
-    gap = F.col("waktu_transaksi") - partner.waktu_transaksi
+    gap = time - partner.waktu_transaksi
     return offered.where(~F.col("is_bus") & (gap <= interval(TRANSFER_TIME))).select(
         F.col("uuid").alias("shelter_uuid"),
         partner.uuid.alias("bus_uuid"),
@@ -76,7 +76,8 @@ def _rematch(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
     days = days_of(batch, time, time + interval(TRANSFER_TIME))
     with_eves = days | days_of(batch, F.date_sub(F.to_date(time), 1))
     transfers = match_transfers(warehouse.preview(logged, with_eves))
-    return [logged, warehouse.stage(LIVE_TRANSFERS, transfers.where(falls_on("tanggal", days)), days)]
+    transfers = transfers.where(falls_on("tanggal", days))
+    return [logged, warehouse.stage(LIVE_TRANSFERS, transfers, days)]
 
 
 BUS_TO_SHELTER_TRANSFERS = LiveTable(LIVE_TRANSFERS, _entries, _rematch)

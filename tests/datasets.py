@@ -102,7 +102,9 @@ def write_dimension_files(folder: Path) -> DimensionFiles:
 
 
 _SHELTERS = ["Hub", "Quay", "Mill", 'The "Old", Fort', "Zoé", "😀 Park", "￮ Lane", "Far Field"]
+_UNLISTED_SHELTERS = ["", "hub ", "Qauy", "Zoe", "A very long name indeed"]
 _BUSES = ["HOT100", "ABC1234", "ABC1239", "abc123_x", "QX7", "LONE55"]
+_RESET_CLOCKS = [datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 59, 1)]
 _STEPS = [0, 0, 1, 5, 6, 60, 61, 300, 900, 2700, 3600, 10_800]
 _JUNK_FIELDS = {
     "uuid": [None, "", " ", "twin", "twin", "x" * 37],
@@ -153,7 +155,7 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list]:
         ],
         "shelter_corridors": [
             *((name, rng.choice(codes[:5]), "Line") for name in 2 * _SHELTERS[:-1]),
-            (" Hub ", " two", ""),
+            ("\u2003Hub ", " two", ""),
             ("Far Field", "lost", None),
             ("Unused", "1", "Line"),
             (" ", "1", "Line"),
@@ -184,10 +186,10 @@ def _awkward_taps(rng: random.Random, ids: Sequence[str]) -> list[dict]:
         shelter = skewed(*_SHELTERS)
         balance, fare = rng.choice([0, 3200, 6400, 9600]), skewed(3200, 0, 800, -3200)
         row = {
-            "waktu_transaksi": rarely(time, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 59, 1)),
+            "waktu_transaksi": rarely(time, *_RESET_CLOCKS),
             "armada_id_var": "AR1",
             "no_body_var": rarely(skewed(*_BUSES), "", "qx 7", "ABC-123", " HOT100"),
-            "shelter_name_var": rarely(shelter, "", "hub ", "Qauy", "Zoe", "A very long name indeed"),
+            "shelter_name_var": rarely(shelter, *_UNLISTED_SHELTERS),
             "terminal_name_var": skewed("Gate 1", "Gate 1", "Gate 2", ""),
             "card_number_var": skewed("000", "", "0", *(f"c{number}" for number in range(12))),
             "card_type_var": skewed("Blue", "blue\xa0", "", "Náv", 'a,"b"', "x\ny", "😀", "￮"),
@@ -202,5 +204,6 @@ def _awkward_taps(rng: random.Random, ids: Sequence[str]) -> list[dict]:
             "free_service_boo": rng.random() < 0.2,
             "insert_on_dtm": time + timedelta(seconds=rng.choice([-90.5, -0.25, 0, 7, 86_400])),
         }
-        rows.append({"uuid": uuid} | {name: rarely(value, value, None) for name, value in row.items()})
+        with_nulls = {name: rarely(value, value, None) for name, value in row.items()}
+        rows.append({"uuid": uuid, **with_nulls})
     return rows

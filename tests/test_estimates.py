@@ -71,7 +71,8 @@ def test_corridor_overlap_lists_every_pair(spark, data_dir):
         WHERE status_var = 'S' AND card_number_var IS NOT NULL GROUP BY 1"""
     cards = {corridor: set(numbers) for corridor, numbers in sql_rows(exact, data_dir)}
     assert rows_of(estimates.approx_corridor_overlap(spark, data_dir)) == [
-        (a, b, len(cards[a] | cards[b]), len(cards[a] & cards[b])) for a, b in combinations(cards, 2)
+        (a, b, len(cards[a] | cards[b]), len(cards[a] & cards[b]))
+        for a, b in combinations(cards, 2)
     ]
 
 

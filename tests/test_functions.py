@@ -42,7 +42,7 @@ def test_keys_lose_every_kind_of_white_space_and_nothing_else(evaluate):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators]
     expected = {f"{space}0 5{space}": "0 5" for space in spaces}
-    expected |= {"​05": "​05", "\x1c5": "\x1c5", " \t": None, "": None, None: None}
+    expected |= {"\u200b05": "\u200b05", "\x1c5": "\x1c5", " \t": None, "": None, None: None}
     assert evaluate(text.strip_key, expected) == expected
 
 
@@ -115,9 +115,7 @@ def test_whole_seconds_go_towards_minus_infinity(evaluate):
 
 
 def test_a_degree_along_the_equator_is_111_km_also_across_the_date_line(evaluate):
-    zero = F.lit(0.0)
-    found = evaluate(
-        lambda east: geo.distance_km(zero, F.lit(179.5), zero, east), [178.5, -179.5, None], "double"
-    )
+    zero, start, ends = F.lit(0.0), F.lit(179.5), [178.5, -179.5, None]
+    found = evaluate(lambda end: geo.distance_km(zero, start, zero, end), ends, "double")
     degree = pytest.approx(111.19493)
     assert found == {178.5: degree, -179.5: degree, None: None}

@@ -17,7 +17,8 @@ from tests.compare import rows_of, sql_rows
 def test_components_span_long_chains_and_large_stars(spark, as_if_large):
     chain = random.Random(1).sample(range(300), 300)
     star = range(1000, 1300)
-    edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star[1:]), (-1, -1), (-2, -3), (-3, -2)]
+    edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star[1:])]
+    edges += [(-1, -1), (-2, -3), (-3, -2)]
     members = defaultdict(list)
     frame = local_frame(spark, edges, "source int, target int")
     for node, component in rows_of(graph.connected_components(frame)):

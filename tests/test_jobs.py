@@ -8,11 +8,13 @@ import pytest
 from farelake.jobs import gold as gold_job
 from farelake.jobs.accounting import RunRefused, row_counts
 from farelake.jobs.bronze import load_bronze
+from farelake.jobs.compaction import compact
 from farelake.jobs.daily import run_daily
 from farelake.jobs.dimensions import DimensionFiles, refresh_dimensions, stored_dimensions
 from farelake.jobs.export import current_export
-from farelake.jobs.gold import BY_CARD_TYPE, BY_ROUTE, GoldFindings, merge_gold, stored_reports
+from farelake.jobs.gold import BY_CARD_TYPE, BY_ROUTE, GoldFindings, merge_gold
 from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report
+from farelake.jobs.inventory import layer_totals, report_rows
 from farelake.jobs.seed import SeedCounts, rejected_table, seed_sources
 from farelake.jobs.silver import SilverFindings, merge_silver
 from farelake.plans.bronze import BUS, SHELTER, Feed
@@ -100,7 +102,8 @@ def test_one_unusable_file_leaves_both_source_tables(warehouse, tmp_path):
 def test_dimensions_are_tidied_and_replaced_whole(warehouse, files):
     refresh_dimensions(warehouse, files, Run("1"))
     counts = refresh_dimensions(warehouse, files, Run("2"))
-    assert counts == {"routes": 4, "shelter_corridors": 2, "bus_assignments": 4, "unreadable_dates": 1}
+    assert counts.pop("unreadable_dates") == 1
+    assert counts == {"routes": 4, "shelter_corridors": 2, "bus_assignments": 4}
     assert rows_of(stored_dimensions(warehouse).assignments) == [
         (date(2024, 3, 1), "ABC1234", "2"),
         (date(2024, 4, 1), "ABC1234", " 2"),
@@ -180,6 +183,16 @@ def test_a_merge_rewrites_only_days_with_resent_taps(warehouse, to_silver):
     assert stored(warehouse, SILVER, "uuid") == [("a",), ("b",), ("c",), ("late",)]
 
 
+def test_compaction_gathers_scattered_days_and_changes_no_row(warehouse, to_silver):
+    to_silver("1", bus=[tap("a"), tap("b", DAY)])
+    to_silver("2", bus=[tap("late")])
+    before = rows_of(warehouse.read(SILVER))
+    assert compact(Warehouse(warehouse.spark, warehouse.root), max_folders=1) == {SILVER.name: 1}
+    warehouse.refresh()
+    assert warehouse.partitions(SILVER) == {"2024-03-04": 1, "2024-03-05": 1}
+    assert rows_of(warehouse.read(SILVER)) == before
+
+
 def test_long_locations_are_reported_or_refuse_the_run(warehouse, to_silver):
     column, long_name = "lokasi_standardized", "😀" * 21
     loses_to_bus = tap("a", shelter_name_var=long_name)
@@ -216,13 +229,13 @@ def test_unusable_keys_are_quarantined_or_refuse_all_reports(warehouse, to_silve
     refresh_dimensions(warehouse, files, Run("1"))
     to_silver("1", shelter=[tap("a")])
     merge_gold(warehouse, Run("1"), strict=True)
-    before = rows_of(stored_reports(warehouse))
+    before = rows_of(report_rows(warehouse))
 
     to_silver("2", shelter=[tap("b", card_type_var=None), tap("c", shelter_name_var="Mill")])
     with pytest.raises(RunRefused, match="cube_by_card_type.*null key.*cube_by_route") as refusal:
         merge_gold(warehouse, Run("2"), strict=True)
     assert refusal.value.findings[BY_ROUTE] == GoldFindings(3, null_key_groups=0, repeated_keys=1)
-    assert rows_of(stored_reports(warehouse)) == before
+    assert rows_of(report_rows(warehouse)) == before
 
     merge_gold(warehouse, Run("2"))
     assert stored(warehouse, ROUTE_REPORT, "route_code", "jumlah_pelanggan") == [("2", 2)]
@@ -248,7 +261,7 @@ def test_an_incremental_refresh_rewrites_only_changed_days(warehouse, to_silver)
     ]
 
 
-def test_the_daily_run_counts_every_match_and_exports_it(spark, warehouse, dataset, files, tmp_path):
+def test_the_daily_run_counts_and_exports_every_match(spark, warehouse, dataset, files, tmp_path):
     feeds = dataset(
         bus_taps=[tap("a"), tap("b", no_body_var="ABC1234 "), tap("c", status_var="s")],
         shelter_taps=[tap("a"), tap("d"), tap("e", gate_in_boo=False, fare_int=None)],
@@ -280,7 +293,7 @@ def test_a_run_that_stops_in_gold_can_be_started_again(
         run_daily(own, Run(run_id, LOAD_TIME), files, export_dir, feeds)
 
     def visible():
-        reports = stored_reports(Warehouse(spark, warehouse.root))
+        reports = report_rows(Warehouse(spark, warehouse.root))
         counts = {count for (count,) in rows_of(reports.select("jumlah_pelanggan"))}
         return counts, exported(spark, export_dir, BY_CARD_TYPE.file_name)[1].split(",")[3]
 
@@ -299,3 +312,8 @@ def test_a_run_that_stops_in_gold_can_be_started_again(
     assert visible() == ({2}, "2")
     assert stored(warehouse, BRONZE, "etl_run_id", "uuid") == [("1", "a"), ("2", "a"), ("2", "b")]
     assert stored(warehouse, SILVER, "etl_run_id", "uuid") == [("2", "a"), ("2", "b")]
+    layers = "bronze", "gold_card_type", "gold_fare", "gold_route", "silver"
+    assert rows_of(layer_totals(Warehouse(spark, warehouse.root))) == [
+        ("bronze", "1", 1, 1, 3500),
+        *((layer, "2", 1 if "gold" in layer else 2, 2, 7000) for layer in layers),
+    ]

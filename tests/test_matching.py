@@ -58,10 +58,12 @@ def test_nearest_places_are_found_at_the_poles_and_across_the_date_line(spark):
             east = (lon + rng.uniform(-spread, spread) + 180) % 360 - 180
             yield number, lat + rng.uniform(-0.01, 0.01), east
 
-    def kilometres(*positions):
-        angles = [map(math.radians, position) for position in positions]
-        ends = [(math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)) for a, b in angles]
-        return 2 * 6371 * math.asin(math.dist(*ends) / 2)
+    def unit_vector(position):
+        lat, lon = map(math.radians, position)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    def kilometres(*ends):
+        return 2 * 6371 * math.asin(math.dist(*map(unit_vector, ends)) / 2)
 
     points, places = list(scatter(600)), list(scatter(60))
     found = with_nearest_place(

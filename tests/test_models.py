@@ -70,7 +70,8 @@ def test_failing_taps_score_higher(sample):
     assert area_under_roc(scores.failed, scores.probability) > 0.78
 
     hidden = altered_from(DEFAULT_CUTOFF, taps, is_pelanggan=False, balance_after_int=0)
-    assert_same_numbers(scored, tap_failure.score_taps(hidden, DEFAULT_CUTOFF), "uuid", "probability")
+    blind = tap_failure.score_taps(hidden, DEFAULT_CUTOFF)
+    assert_same_numbers(scored, blind, "uuid", "probability")
 
 
 def test_churning_cards_score_higher(sample):
@@ -128,7 +129,8 @@ def test_inferred_routes_mostly_agree_with_assignments(sample):
     inferred = bus_routes.infer_routes(sample.bus_taps(), sample.assignments(), DEFAULT_CUTOFF)
     expected = f"""WITH {sql.ASSIGNED}
         SELECT DISTINCT no_body_var, waktu_transaksi::DATE AS tanggal, route_code AS assigned_route
-        FROM bus_taps ASOF LEFT JOIN in_force ON no_body_var = bus AND waktu_transaksi::DATE >= since
+        FROM bus_taps
+        ASOF LEFT JOIN in_force ON no_body_var = bus AND waktu_transaksi::DATE >= since
         WHERE no_body_var IS NOT NULL AND waktu_transaksi >= {CUTOFF} AND {sql.VALID_POSITION}"""
     assert_matches_sql(inferred.drop("predicted_route"), expected, sample.folder)
     days = inferred.toPandas()
@@ -136,7 +138,9 @@ def test_inferred_routes_mostly_agree_with_assignments(sample):
     assert days.predicted_route.notna().all()
     assert (assigned.assigned_route == assigned.predicted_route).mean() > 0.8
 
-    hidden = altered_from(DEFAULT_CUTOFF, sample.assignments(), "tanggal_realisasi", rute_realisasi="X")
+    hidden = altered_from(
+        DEFAULT_CUTOFF, sample.assignments(), "tanggal_realisasi", rute_realisasi="X"
+    )
     blind = bus_routes.infer_routes(sample.bus_taps(), hidden, DEFAULT_CUTOFF)
     assert rows_of(blind.drop("assigned_route")) == rows_of(inferred.drop("assigned_route"))
 

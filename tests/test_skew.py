@@ -96,7 +96,8 @@ def test_the_row_before_is_found_across_cuts(skewed, as_if_large):
 
 def test_windows_spread_a_key_that_holds_a_third_of_the_rows(third_on_one_key):
     rows, order, number = third_on_one_key, ["time", "id"], ordered.running_sum(F.lit(1))
-    assert largest_share(ordered.with_ordered(rows, ["key"], order, small_groups=True, n=number)) > 0.4
+    unsplit = ordered.with_ordered(rows, ["key"], order, small_groups=True, n=number)
+    assert largest_share(unsplit) > 0.4
     assert largest_share(ordered.with_ordered(rows, ["key"], order, n=number)) < 0.2
     assert largest_share(ordered.with_row_before(rows, ["key"], order, "before", ["id"])) < 0.2
 
@@ -127,7 +128,8 @@ def test_a_lookup_too_large_to_broadcast_gives_the_plain_join(spark, skewed, as_
 
 
 def test_asof_join_takes_the_latest_change_at_or_before(spark, skewed, as_if_large):
-    changes = [("hot", 10, "a"), ("hot", 30, "b"), ("k1", 0, "c"), (None, 0, "d"), ("k2", None, "e")]
+    changes = [("hot", 10, "a"), ("hot", 30, "b"), ("k1", 0, "c")]
+    changes += [(None, 0, "d"), ("k2", None, "e")]
     frame = local_frame(spark, changes, "key string, time int, state string")
 
     def in_force(key, time):
@@ -151,7 +153,8 @@ def test_percentiles_are_exact(skewed, as_if_large):
 def dense_events(seed):
     """A key that hardly ever pauses, one on an exact grid, and many sparse ones."""
     rng = random.Random(seed)
-    steps = rng.choices([0, 0.000001, 0.4, 1, 7, 30, 599.999999, 600, 601], [9] * 6 + [0.2] * 3, k=2500)
+    short, long = [0, 0.000001, 0.4, 1, 7, 30], [599.999999, 600, 601]
+    steps = rng.choices(short + long, [9] * len(short) + [0.2] * len(long), k=2500)
     seconds = [("busy", second) for second in accumulate(steps)]
     seconds += [("grid", 60 * rng.randrange(300)) for _ in range(800)]
     seconds += [(f"k{rng.randrange(50)}", 150 * rng.randrange(90)) for _ in range(700)]

@@ -19,7 +19,7 @@ from tests.datasets import write_csv_file
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 OTHERS = Table("others", {"id": "bigint"})
-BY_DAY = Table("by_day", {"day": "date", "label": "string"}, day_column="day")
+BY_DAY = Table("by_day", {"day": "date", "label": "string"}, partition_day="day")
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
 ODD_TEXTS = [" a ", "a,b", 'a "b"', '"', "a\nb", "a\rb", "a\r\nb", "#a", "a\\", '\\"', "é😀", "\t"]
