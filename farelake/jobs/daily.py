@@ -35,9 +35,9 @@ def run_daily(
     ``feeds`` default to the warehouse's own source tables. With ``strict``, over-long text and
     unusable report keys fail the run instead of being reported and quarantined.
 
-    The run stops at the first stage that fails, and that stage changes nothing. Calling it again
-    with the same run id is always safe: it finishes a stopped run, and changes only load times in
-    a finished one.
+    The run stops at the first stage that fails, and that stage changes nothing. The latest run
+    can always be started again under its id: that finishes it if it had stopped, and otherwise
+    changes only load times.
     """
     warehouse.create_missing(WAREHOUSE_TABLES)
     extracts = [

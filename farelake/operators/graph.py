@@ -7,7 +7,6 @@ executor costs one pass at most.
 from __future__ import annotations
 
 import math
-from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -111,41 +110,46 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     loops = both_ways(edges).select("source").distinct().withColumn("target", F.col("source"))
     moves = checkpoint(union_all([flows, loops]))
 
-    changes = [f"(v{step + 1} - v{step})" for step in range(_STEPS_PER_PASS)]
-    products = ", ".join(f"sum({one} * {other})" for one, other in product(changes, changes))
-    latest = F.col(f"v{_STEPS_PER_PASS}")
-    visits, error = moves.where("share IS NULL").select("source", F.lit(1.0).alias("v0")), math.inf
+    latest = F.element_at("iterates", -1)
+    change = F.abs(latest - F.element_at("iterates", -2))
+    visits, start, error = moves.where("share IS NULL"), F.lit(1.0), math.inf
     while True:
-        for _ in changes:
+        visits = visits.select("source", F.array(start).alias("iterates"))
+        for _ in range(_STEPS_PER_PASS):
             visits = _next_visits(moves, visits)
-        visits, measured = checkpoint_measured(
-            visits,
-            total=F.coalesce(F.sum(latest), F.lit(1.0)),
-            change=F.expr(f"coalesce(sum(abs({changes[-1]})), 0)"),
-            products=F.expr(f"array({products})"),
-        )
-        error_before, error = error, measured["change"] / (1 - damping)
-        if error <= tolerance * measured["total"]:
-            return visits.select("source", latest / measured["total"]).toDF("node", "score")
+        visits, measured = checkpoint_measured(visits, total=F.sum(latest), change=F.sum(change))
+        total = measured["total"] or 1
+        error_before, error = error, (measured["change"] or 0) / (1 - damping)
+        if error <= tolerance * total:
+            return visits.select("source", latest / total).toDF("node", "score")
         # Plain steps always converge, so they take over whenever an extrapolation has not paid.
         has_paid = error < error_before * damping**_STEPS_PER_PASS
-        start = _extrapolated(measured["products"]) if has_paid else latest
-        visits = visits.select("source", start.alias("v0"))
+        start = _extrapolated(visits) if has_paid else latest
 
 
 def _next_visits(moves: DataFrame, visits: DataFrame) -> DataFrame:
     """Add one iterate. Each node's loop, which has no share, carries its earlier ones along."""
-    known = visits.columns[1:]
-    arrivals = moves.join(visits, "source").groupBy(F.col("target").alias("source"))
-    return arrivals.agg(
-        *(F.expr(f"max(IF(share IS NULL, {name}, NULL)) AS {name}") for name in known),
-        F.expr(f"1 + coalesce(sum(share * {known[-1]}), 0) AS v{len(known)}"),
-    )
-
-
-def _extrapolated(products: list[float]) -> Column:
-    """The mix of the iterates whose changes cancel best (reduced rank extrapolation)."""
-    matrix = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
-    regular = matrix / matrix.trace() + 1e-15 * np.eye(_STEPS_PER_PASS)
-    weights = np.linalg.solve(regular, np.ones(_STEPS_PER_PASS))
-    return sum(float(w) * F.col(f"v{step}") for step, w in enumerate(weights / weights.sum(), 1))
+    earlier = "first(IF(share IS NULL, iterates, NULL), true)"
+    inflow = "coalesce(sum(share * element_at(iterates, -1)), 0)"
+    departures = moves.join(visits.hint("shuffle_hash"), "source")
+    arrivals = departures.groupBy(F.col("target").alias("source"))
+    return arrivals.agg(F.expr(f"array_append({earlier}, 1 + {inflow}) AS iterates"))
+
+
+def _extrapolated(visits: DataFrame) -> Column:
+    """The mix of the iterates whose changes cancel best (reduced rank extrapolation).
+
+    Only the inner products of the changes are collected, one for each two steps of a pass.
+    """
+    steps = _STEPS_PER_PASS
+    one, other = F.expr(f"int(cell DIV {steps})"), F.col("cell") % steps
+
+    def change(step: Column) -> Column:
+        return F.get("iterates", step + 1) - F.get("iterates", step)
+
+    cells = visits.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(steps**2 - 1))))
+    products = sorted(cells.groupBy("cell").agg(F.sum(change(one) * change(other))).collect())
+    matrix = np.reshape([value for _, value in products], (steps, steps))
+    weights = np.linalg.solve(matrix / matrix.trace() + 1e-15 * np.eye(steps), np.ones(steps))
+    weights /= weights.sum()
+    return sum(float(weight) * F.get("iterates", step) for step, weight in enumerate(weights, 1))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import cut_points, key_hash, slice_count
+from farelake.operators.skew import cut_points, slice_count, whole_key
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -128,13 +128,13 @@ def _with_slice(
     filter on its result: pushing that filter down would multiply the steps out.
     """
     position = f"struct({', '.join(order)})"
-    found = rows.join(F.broadcast(cuts), key_hash(keys) == F.col("_key_hash"), "left")
+    found = rows.join(F.broadcast(cuts), whole_key(keys) == F.col("_key"), "left")
     found = found.selectExpr("*", "_cuts IS NOT NULL AS _is_hot", "0 AS _slice")
     for bit in reversed(range(slice_count(rows.sparkSession).bit_length())):
         is_past = f"get(_cuts, _slice + {2**bit - 1}) < {position}"
         found = found.withColumn("_slice", F.expr(f"_slice + IF({is_past}, {2**bit}, 0)"))
     found = found.withColumn("_is_cut", F.expr(f"get(_cuts, _slice) = {position}"))
-    return found.drop("_key_hash", "_cuts")
+    return found.drop("_key", "_cuts")
 
 
 def _within_slices(

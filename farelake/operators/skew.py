@@ -46,22 +46,22 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """Stand-in for a key. A collision merely splits a key that did not need it."""
-    return F.xxhash64(F.lit(0), *keys)
+def whole_key(keys: Sequence[str]) -> Column:
+    """The key columns as one value, in which null equals null."""
+    return F.struct(*keys)
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Positions that cut each hot key's ordered rows into slices; None if no key is hot.
 
-    The result has ``_key_hash`` and ``_cuts``, a sorted array of structs of the ``order`` columns.
+    The result has ``_key`` and ``_cuts``, a sorted array of structs of the ``order`` columns.
     Rows are sampled by their last order column, which should tell most rows of a key apart.
     """
     position = F.struct(*order).alias("_position")
     sample, per_slice = _sample(rows, keys, F.xxhash64(order[-1]), position)
-    place = F.row_number().over(Window.partitionBy("_key_hash").orderBy("_position"))
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_position"))
     cuts = sample.withColumn("_place", place).where(f"_place % {per_slice} = 0")
-    cuts = cuts.groupBy("_key_hash").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    cuts = cuts.groupBy("_key").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     return _pinned(cuts.where(f"size(_cuts) >= {_HOT_SLICES}"))
 
 
@@ -76,7 +76,7 @@ class HotKeys:
         """Sample ``rows``. Sampling by a ``row_id`` can be pushed below shuffles on that column."""
         draw = F.xxhash64(row_id or F.monotonically_increasing_id())
         sample, per_slice = _sample(rows, keys, draw)
-        sizes = sample.groupBy("_key_hash").agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
+        sizes = sample.groupBy("_key").agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
         return cls(_pinned(sizes.where(f"_slices >= {_HOT_SLICES}")))
 
     def __bool__(self) -> bool:
@@ -86,7 +86,7 @@ class HotKeys:
         """Add ``_slices``, which is 1 for every key that is not hot."""
         if self.slices is None:
             return rows.withColumn("_slices", F.lit(1))
-        sized = rows.join(F.broadcast(self.slices), key_hash(keys) == F.col("_key_hash"), "left")
+        sized = rows.join(F.broadcast(self.slices), whole_key(keys) == F.col("_key"), "left")
         return sized.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
 
 
@@ -138,7 +138,7 @@ def _sample(
     smallest = max(min_hot_rows(rows.sparkSession) // _HOT_SLICES, 1)
     per_slice = min(_SAMPLES_PER_SLICE, smallest)
     urns = per_slice * slice_count(rows.sparkSession)
-    row = F.struct(key_hash(keys).alias("_key_hash"), *details)
+    row = F.struct(whole_key(keys).alias("_key"), *details)
     drawn = rows.select(draw.alias("_draw"), row.alias("_row"))
     thinned = drawn.where(f"_draw % {smallest // per_slice} = 0")
     ticket = F.xxhash64("_draw", "_row")

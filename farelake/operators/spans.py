@@ -1,7 +1,7 @@
 """Grouping the events of each key into spans of time.
 
 Both operators take and return *spans*: a key, the times ``first`` and ``last``, and whole-number
-measures that are added up. A single event is a span with equal ends.
+measures that are added up. None of them is null. A single event is a span with equal ends.
 """
 
 from __future__ import annotations

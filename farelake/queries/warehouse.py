@@ -33,7 +33,7 @@ from farelake.schemas import (
 )
 from farelake.session import in_parallel, scratch_folder
 from farelake.sources.csv_files import read_csv_records
-from farelake.sources.jdbc import Database
+from farelake.sources.jdbc import session_database
 from farelake.sources.warehouse import Warehouse
 
 FIRST_RUN, SECOND_RUN = "run_1", "run_2"
@@ -74,15 +74,15 @@ SEED_FILE_VALIDATION_SQL = f"""
 WITH {sql.JUDGED_RECORDS} SELECT sumber, outcome, count(*) AS row_count FROM judged GROUP BY ALL"""
 
 
-def database_extract(
-    spark: SparkSession, data_dir: str, database: Database | None = None
-) -> DataFrame:
-    """Replace the rows of a database's two source tables and extract both feeds from there."""
-    database = database or Database.of_session(spark)
-    for feed, rows in Dataset(spark, data_dir).feeds().items():
-        database.replace_rows(SOURCE_TABLES[feed], rows)
-    warehouse = scratch_warehouse(spark)
-    load_bronze(warehouse, database_feeds(spark, database), Run(FIRST_RUN))
+def database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the rows of a database's two source tables and extract both feeds from there.
+
+    The connection is the session's ``spark.farelake.jdbc.url``.
+    """
+    warehouse, feeds = scratch_warehouse(spark), Dataset(spark, data_dir).feeds()
+    with session_database(spark) as database:
+        in_parallel(spark, lambda own: database.replace_rows(SOURCE_TABLES[own], feeds[own]), feeds)
+        load_bronze(warehouse, database_feeds(spark, database), Run(FIRST_RUN))
     return warehouse.read(BRONZE).drop("tanggal", *AUDIT_COLUMNS)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.columns import conform
@@ -34,23 +36,11 @@ class Database:
     connections: int = 8
     doubles_as_text: bool = False
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.farelake.jdbc.url``.
+    def replace_rows(self, table: Table, rows: DataFrame) -> None:
+        """Empty the table, keeping its definition, and load it; an absent table is created.
 
-        Without that setting a single-process session gets a new embedded database, which lives in
-        its own JVM and which the executors of a cluster could not reach.
+        Each connection commits on its own, so a load that fails has to be repeated.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(url)
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", doubles_as_text=True)
-
-    def replace_rows(self, table: Table, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition, and load it; an absent table is created."""
         (key,) = table.key
         as_text = table.columns_of_type("double") if self.doubles_as_text else []
         types = table.types | dict.fromkeys(as_text, "string")
@@ -74,6 +64,28 @@ class Database:
         return conform(rows, table.types)
 
 
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database named by ``spark.farelake.jdbc.url``.
+
+    Without that setting a single-process session gets an embedded database for the duration of the
+    block. It lives in the memory of the session's JVM, where no executor of a cluster could see it.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(url)
+        return
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield Database(f"{url};create=true", doubles_as_text=True)
+    finally:
+        # Derby reports a successful drop with an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
 def key_ranges(key: str, count: int) -> list[str]:
     """SQL conditions of which every row meets exactly one, whatever its key holds.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +47,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def check_each(queries: Iterable[Callable], check: Callable, subtests) -> None:
+    """Check queries as one subtest each; side by side, since tiny Spark jobs mostly wait."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        running = {query.__name__: pool.submit(check, query) for query in queries}
+    for name, outcome in running.items():
+        with subtests.test(name):
+            outcome.result()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -1,48 +1,55 @@
 """Every ready-made query against its SQL statement, and the plans that the queries run."""
 
+import inspect
+
 import pytest
 
 from farelake.queries import steps
-from farelake.queries.catalog import QUERIES, sql_of
-from tests.compare import assert_matches_sql
+from farelake.queries.catalog import QUERIES, TOPICS, sql_of
+from tests.compare import assert_matches_sql, check_each, plan_of
 
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 ALL_PAIRS_OR_ROW_WISE_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def plan_of(frame, capsys) -> str:
-    frame.explain()
-    return capsys.readouterr().out
+@pytest.fixture(params=TOPICS, ids=lambda topic: topic.__name__.rpartition(".")[2])
+def queries(request):
+    return [query for query in QUERIES.values() if inspect.getmodule(query) is request.param]
+
+
+def test_results_match_sql_on_sample_data(spark, sample_dir, queries, subtests):
+    def check(query):
+        assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+
+    check_each(filter(sql_of, queries), check, subtests)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_of(QUERIES[name]), sample_dir)
+def test_awkward_data_with_hot_keys_split(spark, awkward_dir, as_if_large, queries, subtests):
+    def check(query):
+        result = query(spark, awkward_dir)
+        plan = plan_of(result)
+        assert not [step for step in ALL_PAIRS_OR_ROW_WISE_PYTHON if step in plan]
+        if sql_of(query):
+            assert_matches_sql(result, sql_of(query), awkward_dir)
+        else:
+            result.toArrow()
 
+    check_each(queries, check, subtests)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_handles_awkward_data_with_hot_keys_split(spark, awkward_dir, as_if_large, capsys, name):
-    result, statement = QUERIES[name](spark, awkward_dir), sql_of(QUERIES[name])
-    plan = plan_of(result, capsys)
-    assert not [step for step in ALL_PAIRS_OR_ROW_WISE_PYTHON if step in plan]
-    if statement:
-        assert_matches_sql(result, statement, awkward_dir)
-    else:
-        result.toArrow()
 
+def test_empty_tables(spark, empty_dir, queries, subtests):
+    def check(query):
+        result = query(spark, empty_dir)
+        if sql_of(query):
+            assert_matches_sql(result, sql_of(query), empty_dir)
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_handles_empty_tables(spark, empty_dir, name):
-    result, statement = QUERIES[name](spark, empty_dir), sql_of(QUERIES[name])
-    if statement:
-        assert_matches_sql(result, statement, empty_dir)
-    else:
-        assert result.collect() == []
+    check_each(queries, check, subtests)
 
 
-def test_reports_read_only_the_columns_they_need(spark, sample_dir, settings, capsys):
+def test_reports_read_only_the_columns_they_need(spark, sample_dir, settings):
     settings("spark.sql.maxMetadataStringLength", 1000)
-    plan = plan_of(steps.daily_by_fare(spark, sample_dir), capsys)
+    plan = plan_of(steps.daily_by_fare(spark, sample_dir))
     assert "fare_int" in plan
     assert "card_number_var" not in plan and "no_body_var" not in plan
     assert plan.count("Exchange") == 2

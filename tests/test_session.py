@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from farelake import session
-from farelake.sources.jdbc import URL_SETTING, Database
+from farelake.sources.jdbc import URL_SETTING, session_database
 
 
 def on_a_cluster(settings):
@@ -23,8 +23,8 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names():
 def test_a_cluster_gets_nothing_that_lives_on_one_machine():
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(on_a_cluster({}))
-    with pytest.raises(RuntimeError, match=URL_SETTING):
-        Database.of_session(on_a_cluster({}))
+    with pytest.raises(RuntimeError, match=URL_SETTING), session_database(on_a_cluster({})):
+        pass
 
 
 def test_parallel_work_is_finished_before_a_failure_is_raised(spark):

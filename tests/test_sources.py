@@ -12,7 +12,7 @@ from farelake.queries.dataset import Dataset
 from farelake.schemas import BUS_SOURCE, ROUTES, WAREHOUSE_TABLES, Table
 from farelake.session import local_frame
 from farelake.sources import csv_files
-from farelake.sources.jdbc import Database
+from farelake.sources.jdbc import session_database
 from farelake.sources.warehouse import ConcurrentChange, Warehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import write_csv_file
@@ -108,12 +108,11 @@ def test_records_of_many_pieces_read_as_one_file(spark, tmp_path, monkeypatch):
     assert rows_of(csv_files.read_csv_records(spark, folder)) == list(enumerate(expected))
 
 
-def test_a_database_table_loaded_twice_reads_back_once_with_any_number_of_readers(
-    spark, awkward_dir
-):
-    database, taps = Database.of_session(spark), Dataset(spark, awkward_dir).table("bus_taps")
-    database.replace_rows(BUS_SOURCE, taps)
-    database.replace_rows(BUS_SOURCE, taps)
-    for connections in (1, 3, 20):
-        extracted = replace(database, connections=connections).read(spark, BUS_SOURCE)
-        assert_matches_sql(extracted, "FROM bus_taps", awkward_dir)
+def test_a_table_loaded_twice_reads_back_once_with_any_number_of_readers(spark, awkward_dir):
+    taps = Dataset(spark, awkward_dir).table("bus_taps")
+    with session_database(spark) as database:
+        database.replace_rows(BUS_SOURCE, taps)
+        database.replace_rows(BUS_SOURCE, taps)
+        for connections in (1, 3, 20):
+            extracted = replace(database, connections=connections).read(spark, BUS_SOURCE)
+            assert_matches_sql(extracted, "FROM bus_taps", awkward_dir)
