@@ -14,7 +14,7 @@ from farelake.operators.checks import over_limit
 from farelake.plans.run import Run
 from farelake.plans.silver import clean_taps, merge_taps
 from farelake.schemas import BRONZE, SILVER
-from farelake.sources.warehouse import Warehouse
+from farelake.sources.warehouse import Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def merge_silver(warehouse: Warehouse, run: Run, enforce: Collection[str] = ())
     offered = run.stamp(clean_taps(landed))
     _check(landed, offered, run, enforce)
 
-    days = warehouse.days_holding(SILVER, landed)
+    days = days_of(warehouse.locate(SILVER, landed), "day") if warehouse.partitions(SILVER) else ()
     rows = merge_taps(warehouse.read(SILVER, days), offered) if days else offered
     staged = warehouse.stage(SILVER, rows, days, **_measures(run, SILVER.text_limits))
 

@@ -36,13 +36,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear with its whole content at once. False if the name is taken."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._system.rename(draft, self._entry(name))
+        return self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> bool:
+        """Give an entry another name. False if that name is taken."""
+        return not self.has(new) and self._system.rename(self._entry(old), self._entry(new))
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

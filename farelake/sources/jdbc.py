@@ -79,7 +79,7 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
-        yield Database(f"{url};create=true", doubles_as_text=True)
+        yield Database(f"{url};create=true", connections=4, doubles_as_text=True)
     finally:
         # Derby reports a successful drop with an exception.
         with suppress(Py4JJavaError):

@@ -99,12 +99,10 @@ class Warehouse:
         wanted = [folder for folder in stored if partitions is None or stored[folder] in partitions]
         return self._scan(table, wanted)
 
-    def days_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        """The days with a row whose key occurs in ``keys``; only key and day columns are read."""
-        if not self.partitions(table):
-            return set()
-        keys = keys.select(*table.key).distinct()
-        return days_of(self.read(table).join(keys, list(table.key), "semi"), table.partition_day)
+    def locate(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` that are stored, each with its ``day``; no other column is read."""
+        stored = self.read(table).selectExpr(*table.key, f"{table.partition_day} AS day")
+        return stored.join(rows.select(*table.key).distinct(), list(table.key), "semi")
 
     def preview(self, staged: Staged, partitions: Collection[str] | None = None) -> DataFrame:
         """What :meth:`read` will return once the staged rows are published."""

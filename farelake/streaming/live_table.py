@@ -6,15 +6,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.operators.columns import conform
+from farelake.operators.columns import conform, union_all
 from farelake.operators.merge import keep_first
+from farelake.operators.skew import lookup_join
 from farelake.plans.bronze import BUS, SHELTER, SOURCE_TABLES, Feed, union_feeds
 from farelake.plans.run import Run
 from farelake.plans.silver import standardize
 from farelake.schemas import Table
-from farelake.sources.warehouse import Staged, Warehouse
+from farelake.session import checkpoint
+from farelake.sources.warehouse import Staged, Warehouse, days_of
 
 _PROGRESS = "stream_batches"
 
@@ -79,9 +82,19 @@ def stage_best_rows(
 ) -> Staged:
     """Upsert whole rows so that each key keeps its first in ``precedence``, whenever that arrives.
 
-    Only days that hold a stored row of an incoming key are rewritten; other days are added to.
+    Only days that hold a stored row of an incoming key are rewritten, and only those rows are
+    ranked against the incoming ones. Other days are added to.
     """
-    incoming = conform(incoming, table.types)
-    contested = warehouse.days_holding(table, incoming)
-    candidates = warehouse.read(table, contested).unionByName(incoming)
-    return warehouse.stage(table, keep_first(candidates, table.key, precedence), contested)
+    key, incoming = list(table.key), conform(incoming, table.types)
+    days: set[str] = set()
+    if warehouse.partitions(table):
+        rivals = checkpoint(warehouse.locate(table, incoming))
+        days = days_of(rivals, "day")
+    if not days:
+        return warehouse.stage(table, keep_first(incoming, key, precedence), days)
+
+    marks = rivals.select(*key, F.lit(True).alias("rival"))
+    stored = lookup_join(warehouse.read(table, days), marks, key, "left")
+    contest = conform(stored.where("rival"), table.types).unionByName(incoming)
+    rows = union_all([keep_first(contest, key, precedence), stored.where("rival IS NULL")])
+    return warehouse.stage(table, rows, days)
