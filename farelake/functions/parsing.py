@@ -82,7 +82,7 @@ def _digits(text: Column) -> Column:
 
 def _is_whole(text: Column) -> Column:
     """Decide from the digits, which is exact for numbers of any length."""
-    significant = F.length(F.rtrim(_digits(text), F.lit("0")))
+    significant = F.length(F.regexp_extract(_digits(text), r"\A\d*[1-9]", 0))
     before_point = F.length(F.regexp_extract(text, _NUMBER, 1))
     exponent = F.coalesce(F.regexp_extract(text, _NUMBER, 3).try_cast("double"), F.lit(0.0))
     return (significant == 0) | (significant - before_point <= exponent)

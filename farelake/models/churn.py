@@ -28,7 +28,7 @@ def score_cards(taps: DataFrame, cutoff: date) -> DataFrame:
     active = F.col("active")
     active_days = F.bit_count(active)
     idle_days = PERIOD_DAYS - F.length(F.bin(active))
-    spanned_days = F.length(F.rtrim(F.bin(active), F.lit("0")))
+    spanned_days = F.length(F.btrim(F.bin(active), F.lit("0")))
     missed_days = idle_days * (active_days - 1) / spanned_days
     last_week_days = F.bit_count(F.shiftright(active, PERIOD_DAYS - 7))
     features = [F.log1p(count) for count in (active_days, idle_days, missed_days, last_week_days)]

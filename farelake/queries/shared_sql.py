@@ -79,7 +79,7 @@ PARSERS = {"timestamp_ntz": as_time, "double": as_number, "int": as_int, "boolea
 
 def seconds_between(earlier: str, later: str) -> str:
     """The time between two timestamps in whole seconds, towards minus infinity."""
-    return f"floor((epoch_us({later}) - epoch_us({earlier})) / 1e6)::BIGINT"
+    return f"floor((epoch_us({later}) - epoch_us({earlier}))::DECIMAL(20) * 0.000001)::BIGINT"
 
 
 def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:

@@ -63,7 +63,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined with its own source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

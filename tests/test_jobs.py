@@ -57,7 +57,10 @@ def exported(spark, export_dir, file_name):
     return piece.read_text(encoding="utf-8").splitlines()
 
 
-def test_seeding_replaces_rows_and_quarantines_what_does_not_fit(warehouse, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_seeding_replaces_rows_and_quarantines_misfits(warehouse, tmp_path, settings, adaptive):
+    settings("spark.sql.adaptive.enabled", adaptive)
+
     def seed(*rows):
         header = sorted(BUS_SOURCE.columns)
         path = write_csv_file(tmp_path / f"{len(rows)}.csv", header, map(as_record, rows))
