@@ -81,13 +81,13 @@ def _daily(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Update the incremental card type report for the days that a finished run touched."""
-    days = refresh_card_type_report(_warehouse(options), Run(options.run_id))
+    days = refresh_card_type_report(_existing_warehouse(options), Run(options.run_id))
     log.info("rewrote %d days", len(days))
 
 
 def _export(options: Namespace) -> None:
     """Export the stored Gold reports as CSV."""
-    print(export_reports(_warehouse(options), options.export_dir, Run(options.run_id)))
+    print(export_reports(_existing_warehouse(options), options.export_dir, Run(options.run_id)))
 
 
 def _stream(options: Namespace) -> None:
@@ -99,18 +99,18 @@ def _stream(options: Namespace) -> None:
 
 def _status(options: Namespace) -> None:
     """Show the rows, successful taps and revenue that each layer holds per run."""
-    _deliver(layer_totals(_warehouse(options)).orderBy("etl_run_id", "layer"), options)
+    _deliver(layer_totals(_existing_warehouse(options)).orderBy("etl_run_id", "layer"), options)
 
 
 def _compact(options: Namespace) -> None:
     """Rewrite the days that are spread over many small files."""
-    for table, days in compact(_warehouse(options)).items():
+    for table, days in compact(_existing_warehouse(options)).items():
         log.info("%s: rewrote %d days", table, days)
 
 
 def _sql(options: Namespace) -> None:
     """Run Spark SQL over the warehouse tables."""
-    warehouse = _warehouse(options)
+    warehouse = _existing_warehouse(options)
     warehouse.register_views()
     _deliver(warehouse.spark.sql(options.statement), options)
 
@@ -172,6 +172,13 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _existing_warehouse(options: Namespace) -> Warehouse:
+    warehouse = _warehouse(options)
+    if not warehouse.tables():
+        raise SystemExit(f"there is no warehouse at {options.warehouse}")
+    return warehouse
+
+
 def _feed_paths(options: Namespace) -> dict[Feed, str]:
     paths = {BUS: options.bus, SHELTER: options.shelter}
     if not any(paths.values()):

@@ -63,16 +63,20 @@ class GoldFindings:
 
 
 def merge_gold(
-    warehouse: Warehouse, run: Run, reports: Sequence[Report] = REPORTS, strict: bool = False
+    warehouse: Warehouse,
+    run: Run,
+    reports: Sequence[Report] = REPORTS,
+    strict: bool = False,
+    taps: DataFrame | None = None,
 ) -> dict[Report, GoldFindings]:
-    """Recompute the reports, upsert them by their keys and publish them together.
+    """Recompute the reports from Silver or other clean ``taps``; upsert and publish them at once.
 
     Measures are replaced, never added to, and no group is deleted: one that has lost its last
     successful tap keeps its old values and run id. Groups with a null or repeated key go to the
     report's quarantine, or with ``strict`` refuse the run for all reports.
     """
-    spark = warehouse.spark
-    taps, dimensions = warehouse.read(SILVER), stored_dimensions(warehouse)
+    spark, dimensions = warehouse.spark, stored_dimensions(warehouse)
+    taps = warehouse.read(SILVER) if taps is None else taps
     offers = in_parallel(spark, lambda report: _offer(report, taps, dimensions, run), reports)
     judged = {report: groups for report, (groups, _) in zip(reports, offers)}
     findings = {report: found for report, (_, found) in zip(reports, offers)}

@@ -28,7 +28,14 @@ class SilverFindings:
 
 
 def merge_silver(warehouse: Warehouse, run: Run, enforce: Collection[str] = ()) -> SilverFindings:
-    """Clean the run's Bronze rows and merge them into Silver by tap id.
+    """Merge the run's Bronze rows, and no others, by the rules of :func:`merge_landed`."""
+    return merge_landed(warehouse, warehouse.read(BRONZE, [run.id]), run, enforce)
+
+
+def merge_landed(
+    warehouse: Warehouse, landed: DataFrame, run: Run, enforce: Collection[str] = ()
+) -> SilverFindings:
+    """Clean taps in the common shape and merge them into Silver by tap id.
 
     A tap without an id refuses the run before anything is written, and so does over-long text in
     a column named in ``enforce``. Other over-long text is stored whole and reported.
@@ -36,7 +43,6 @@ def merge_silver(warehouse: Warehouse, run: Run, enforce: Collection[str] = ())
     A stored tap never moves to another day. So only the days that hold a resent tap are
     rewritten; new taps are added to their days, and of all other days only the ids are read.
     """
-    landed = warehouse.read(BRONZE, [run.id])
     offered = run.stamp(clean_taps(landed))
     _check(landed, offered, run, enforce)
 
@@ -65,7 +71,7 @@ def _check(landed: DataFrame, offered: DataFrame, run: Run, enforce: Collection[
 
 
 def _measures(run: Run, columns: Collection[str]) -> dict[str, Column]:
-    offered = F.col("etl_run_id") == run.id
+    offered = run.stamped()
     too_long = over_limit({name: SILVER.text_limits[name] for name in columns})
     counts = {name: F.count_if(offered & condition) for name, condition in too_long.items()}
     return {"offered_rows": F.count_if(offered), **counts}

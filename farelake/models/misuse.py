@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,23 @@ PASS_BACK_TIME = timedelta(minutes=10)
 # Jumps longer than any city are wrong coordinates and say nothing about the card.
 _LONGEST_JUMP_KM = 100
 
-# Each kind of misuse with the events that point to it, and the occasions on which they can occur.
+
+class Sign(NamedTuple):
+    """Events that point to misuse, and the occasions on which they can occur.
+
+    ``allowance`` is the multiple of the network's rate that honest riders can reach by habit.
+    """
+
+    events: str
+    occasions: str
+    allowance: float = 1
+
+
 SIGNS = {
-    "cloned": ("impossible_moves", "taps"),
-    "shared_pass": ("passed_back", "free_entries"),
-    "tampered": ("undercharges", "taps"),
-    "overused": ("entries", "active_days"),
+    "cloned": Sign("impossible_moves", "taps"),
+    "shared_pass": Sign("passed_back", "free_entries"),
+    "tampered": Sign("undercharges", "taps"),
+    "overused": Sign("entries", "active_days", allowance=3),
 }
 
 
@@ -37,16 +49,16 @@ def score_cards(taps: DataFrame) -> DataFrame:
     whole network, and scores about minus the logarithm of its chance: an honest card rarely gets
     above 7. ``likeliest`` is null where nothing exceeds the network's rates.
     """
-    counted = {name for sign in SIGNS.values() for name in sign}
+    counted = {name for sign in SIGNS.values() for name in (sign.events, sign.occasions)}
     cards, network = checkpoint_measured(
         _count_signs(taps), **{name: sum_or_zero(name) for name in counted}
     )
 
-    def surprise(events: str, occasions: str) -> Column:
-        rate = (network[events] + 1) / (network[occasions] + 1)
-        return _poisson_excess(F.col(events), F.col(occasions) * rate)
+    def surprise(sign: Sign) -> Column:
+        rate = sign.allowance * (network[sign.events] + 1) / (network[sign.occasions] + 1)
+        return _poisson_excess(F.col(sign.events), F.col(sign.occasions) * rate)
 
-    scores = {f"{kind}_score": surprise(*sign) for kind, sign in SIGNS.items()}
+    scores = {f"{kind}_score": surprise(sign) for kind, sign in SIGNS.items()}
     highest = F.greatest(*scores)
     likeliest = F.coalesce(*(F.when(F.col(f"{kind}_score") == highest, kind) for kind in SIGNS))
     return cards.withColumns(scores).withColumns(

@@ -1,20 +1,18 @@
 """Graph algorithms over a frame of edges from ``source`` to ``target``.
 
-Edges and node values stay distributed throughout. Every loop checkpoints its state, so a lost
+Edges and node values stay distributed throughout. Every loop saves its state, so a lost
 executor costs one pass at most.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import union_all
 from farelake.operators.skew import HotKeys, min_hot_rows, salted_join, shuffle_partitions
-from farelake.session import checkpoint, checkpoint_measured
+from farelake.session import checkpoint, checkpoint_measured, materialize
 
 # A path's cost and its number of edges share one integer, so that ``min`` orders by both.
 _EDGE_COUNT_RANGE = 2**20
@@ -37,15 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes only a logarithmic number of passes (after Bögeholz and others, 2020).
     """
     merges: list[DataFrame] = []
-    edges, measured = checkpoint_measured(both_ways(edges), size=F.count("*"))
-    while measured["size"] or not merges:
-        is_large = measured["size"] > min_hot_rows(edges.sparkSession)
+    edges = materialize(both_ways(edges))
+    while (size := edges.count()) or not merges:
+        is_large = size > min_hot_rows(edges.sparkSession)
         hubs = HotKeys.find(edges, ["target"]) if is_large else HotKeys()
         merges.append(checkpoint(_lowest_nearby(edges, hubs, seed=len(merges))))
         for end in ("source", "target"):
             edges = _relabel(edges, end, merges[-1], hubs)
-        edges = edges.where("source <> target").distinct()
-        edges, measured = checkpoint_measured(edges, size=F.count("*"))
+        # A checkpoint would inherit Spark's size estimates, which grow without bound over joins.
+        edges = materialize(edges.where("source <> target").distinct())
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -112,19 +110,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     latest = F.element_at("iterates", -1)
     change = F.abs(latest - F.element_at("iterates", -2))
-    visits, start, error = moves.where("share IS NULL"), F.lit(1.0), math.inf
+    visits, start, plain_error = moves.where("share IS NULL"), F.lit(1.0), None
     while True:
         visits = visits.select("source", F.array(start).alias("iterates"))
         for _ in range(_STEPS_PER_PASS):
             visits = _next_visits(moves, visits)
         visits, measured = checkpoint_measured(visits, total=F.sum(latest), change=F.sum(change))
         total = measured["total"] or 1
-        error_before, error = error, (measured["change"] or 0) / (1 - damping)
+        error = (measured["change"] or 0) / (1 - damping)
         if error <= tolerance * total:
             return visits.select("source", latest / total).toDF("node", "score")
-        # Plain steps always converge, so they take over whenever an extrapolation has not paid.
-        has_paid = error < error_before * damping**_STEPS_PER_PASS
-        start = _extrapolated(visits) if has_paid else latest
+        # Plain steps converge at a known rate, and take over if extrapolating falls behind it.
+        plain_error = plain_error * damping**_STEPS_PER_PASS if plain_error else error
+        start = _extrapolated(visits) if error <= plain_error else latest
 
 
 def _next_visits(moves: DataFrame, visits: DataFrame) -> DataFrame:
@@ -139,7 +137,7 @@ def _next_visits(moves: DataFrame, visits: DataFrame) -> DataFrame:
 def _extrapolated(visits: DataFrame) -> Column:
     """The mix of the iterates whose changes cancel best (reduced rank extrapolation).
 
-    Only the inner products of the changes are collected, one for each two steps of a pass.
+    Only the inner products of the changes are collected, one per pair of steps.
     """
     steps = _STEPS_PER_PASS
     one, other = F.expr(f"int(cell DIV {steps})"), F.col("cell") % steps

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,5 +22,11 @@ class Run:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Set the audit columns."""
-        loaded_at = F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz")
-        return rows.withColumns({"etl_run_id": F.lit(self.id), "etl_loaded_at": loaded_at})
+        return rows.withColumns({"etl_run_id": F.lit(self.id), "etl_loaded_at": self._load_time()})
+
+    def stamped(self) -> Column:
+        """True for the rows of this try of the run, as opposed to other runs and earlier tries."""
+        return (F.col("etl_run_id") == self.id) & (F.col("etl_loaded_at") == self._load_time())
+
+    def _load_time(self) -> Column:
+        return F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz")

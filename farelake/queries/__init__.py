@@ -3,4 +3,5 @@
 Each binds a job or an analysis to the Parquet tables described in :mod:`.dataset`. Queries that
 store tables do so in a fresh warehouse inside the session's checkpoint folder. Where SQL can state
 a result, the DuckDB statement stands beside the query as ``<NAME>_SQL`` and the tests compare them.
+Statements under other names give the exact figures that an open or estimated result is held to.
 """

@@ -8,6 +8,7 @@ from farelake.analytics import estimates
 from farelake.jobs.summaries import fold_in_riders
 from farelake.plans.bronze import SHELTER, conform_feed, union_feeds
 from farelake.plans.silver import CARD
+from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset, scratch_warehouse
 
 
@@ -17,6 +18,13 @@ def approx_route_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.route_riders(data.taps(), data.dimensions())
 
 
+EXACT_ROUTE_RIDERS_SQL = f"""
+WITH {sql.CARD_TAPS}, {sql.ROUTE_PAIRS}
+SELECT route_code, date_trunc('week', tanggal)::DATE AS week_start, count(DISTINCT uuid) AS taps,
+    count(DISTINCT card_number_var) AS cards
+FROM card_taps JOIN route_pairs USING (sumber, lokasi_var) GROUP BY 1, 2"""
+
+
 def approx_riders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold two runs into stored daily summaries, and count each shelter's riders from those."""
     warehouse, data = scratch_warehouse(spark), Dataset(spark, data_dir)
@@ -25,11 +33,31 @@ def approx_riders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.riders_by_period(warehouse.read(estimates.RIDER_SKETCHES))
 
 
+EXACT_SHELTER_RIDERS_SQL = """
+SELECT shelter_name_var, period, date_trunc(period, waktu_transaksi)::DATE AS period_start,
+    count(DISTINCT card_number_var) AS cards
+FROM (
+    SELECT *, unnest(['day', 'week', 'month']) AS period
+    FROM (FROM shelter_taps UNION ALL FROM shelter_taps_next))
+WHERE shelter_name_var IS NOT NULL AND card_number_var IS NOT NULL AND waktu_transaksi IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of card balances per card type and week."""
     return estimates.balance_quantiles(Dataset(spark, data_dir).taps())
 
 
+SORTED_BALANCES_SQL = f"""
+WITH {sql.TAPS}
+SELECT card_type_var, date_trunc('week', tanggal)::DATE AS week_start,
+    list_sort(list(balance_before_int)) AS balances
+FROM taps
+WHERE is_pelanggan AND card_type_var IS NOT NULL AND tanggal IS NOT NULL
+    AND balance_before_int IS NOT NULL
+GROUP BY 1, 2"""
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty cards, buses and shelters with the most rows in the feeds."""
     data = Dataset(spark, data_dir)
@@ -58,3 +86,10 @@ def approx_corridor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of cards that each two corridors have in common."""
     data = Dataset(spark, data_dir)
     return estimates.corridor_overlap(data.shelter_taps(), data.shelters())
+
+
+CORRIDOR_CARDS_SQL = f"""
+WITH {sql.CORRIDORS}
+SELECT corridor_code, list(DISTINCT card_number_var) AS cards
+FROM shelter_taps JOIN corridors ON shelter_name_var = shelter
+WHERE status_var = 'S' AND card_number_var IS NOT NULL GROUP BY 1"""

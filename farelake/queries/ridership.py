@@ -65,6 +65,13 @@ def revenue_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.audit_sample(Dataset(spark, data_dir).taps())
 
 
+AUDIT_POPULATION_SQL = f"""
+WITH {sql.TAPS}
+SELECT uuid, tanggal, sumber, fare_int, count(*) OVER w AS stratum_taps,
+    (row_number() OVER (w ORDER BY waktu_transaksi, uuid) - 0.5) / count(*) OVER w AS position
+FROM taps WHERE is_pelanggan WINDOW w AS (PARTITION BY tanggal, sumber)"""
+
+
 def top_shelters_per_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest shelters of every corridor and week, with their share of its entries."""
     data = Dataset(spark, data_dir)

@@ -84,12 +84,24 @@ def shelter_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.flow_rank(Dataset(spark, data_dir).trips())
 
 
+SHELTER_FLOWS_SQL = f"""
+WITH {sql.TRIPS}
+SELECT origin, destination, count(*) AS trips FROM trips WHERE origin <> destination GROUP BY ALL"""
+
+
 def shelter_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least travel time between all listed shelters, also where nobody rode directly."""
     data = Dataset(spark, data_dir)
     return network.fastest_paths(data.trips(), data.shelters())
 
 
+SHELTER_LINKS_SQL = f"""
+WITH {sql.TRIPS}, {sql.LISTED_SHELTERS}
+SELECT origin, destination, {sql.nearest_rank("duration", 50)} AS seconds FROM trips
+WHERE origin <> destination AND origin IN (FROM listed) AND destination IN (FROM listed)
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
 def od_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of paired trips, scaled up to make up for missing entries and exits."""
     return network.balanced_matrix(Dataset(spark, data_dir).shelter_taps())

@@ -15,9 +15,9 @@ from farelake.jobs.gold import BY_CARD_TYPE, BY_FARE, BY_ROUTE, REPORTS, Report,
 from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report
 from farelake.jobs.inventory import report_rows
 from farelake.jobs.seed import validate_records
-from farelake.jobs.silver import merge_silver
+from farelake.jobs.silver import merge_landed, merge_silver
 from farelake.operators.columns import stack_labelled, union_all
-from farelake.plans.bronze import BUS, SOURCE_TABLES, Feed
+from farelake.plans.bronze import BUS, SOURCE_TABLES, Feed, union_feeds
 from farelake.plans.run import Run
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset, scratch_warehouse
@@ -98,18 +98,24 @@ def bronze_load_run(
     return warehouse.read(BRONZE)
 
 
+LANDED_TAPS_SQL = f"WITH {sql.TAPS} SELECT * FROM landed"
+
+
 def silver_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean one run into an empty Silver table and return the stored rows."""
     warehouse = scratch_warehouse(spark)
-    _through_silver(warehouse, Dataset(spark, data_dir).feeds(), Run(FIRST_RUN))
+    _land_and_merge(warehouse, Dataset(spark, data_dir).feeds(), Run(FIRST_RUN))
     return warehouse.read(SILVER)
 
 
+CLEAN_TAPS_SQL = f"WITH {sql.TAPS} SELECT {sql.SILVER_COLUMNS}, 'run_1' AS etl_run_id FROM taps"
+
+
 def silver_merge_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after two runs: new taps are inserted, known ones updated in part, none deleted."""
     warehouse, data = scratch_warehouse(spark), Dataset(spark, data_dir)
-    _through_silver(warehouse, data.feeds(), Run(FIRST_RUN))
-    _through_silver(warehouse, data.next_feeds(), Run(SECOND_RUN))
+    _land_and_merge(warehouse, data.feeds(), Run(FIRST_RUN))
+    _land_and_merge(warehouse, data.next_feeds(), Run(SECOND_RUN))
     return warehouse.read(SILVER).drop("etl_loaded_at")
 
 
@@ -131,9 +137,9 @@ def silver_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def attempt(run: Run) -> DataFrame:
-        load_bronze(warehouse, offers[run.id], run)
+        landed = union_feeds(offers[run.id])
         try:
-            findings, accepted = merge_silver(warehouse, run, enforce=[checked]), True
+            findings, accepted = merge_landed(warehouse, landed, run, enforce=[checked]), True
         except RunRefused as refusal:
             findings, accepted = refusal.findings, False
         return warehouse.read(SILVER).select(
@@ -208,7 +214,7 @@ def gold_merge_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports after a second run, with the groups that it emptied still in place."""
     data, second = Dataset(spark, data_dir), Run(SECOND_RUN)
     warehouse = _through_gold(data, Run(FIRST_RUN))
-    _through_silver(warehouse, data.next_feeds(), second)
+    merge_landed(warehouse, union_feeds(data.next_feeds()), second)
     merge_gold(warehouse, second)
     return report_rows(warehouse)
 
@@ -220,7 +226,7 @@ def gold_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer a second run to strict Gold tables; tell what was wrong and what they hold after."""
     data, second = Dataset(spark, data_dir), Run(SECOND_RUN)
     warehouse = _through_gold(data, Run(FIRST_RUN))
-    _through_silver(warehouse, data.next_feeds(), second)
+    merge_landed(warehouse, union_feeds(data.next_feeds()), second)
     try:
         findings, published = merge_gold(warehouse, second, strict=True), True
     except RunRefused as refusal:
@@ -261,7 +267,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card type report after two runs, refreshed only where a run changed something."""
     warehouse, data = scratch_warehouse(spark), Dataset(spark, data_dir)
     for run, feeds in ((Run(FIRST_RUN), data.feeds()), (Run(SECOND_RUN), data.next_feeds())):
-        _through_silver(warehouse, feeds, run)
+        merge_landed(warehouse, union_feeds(feeds), run)
         refresh_card_type_report(warehouse, run)
     return warehouse.read(CURRENT_BY_CARD_TYPE).drop("etl_loaded_at")
 
@@ -313,7 +319,8 @@ FROM stored_run_1 JOIN files USING (report)"""
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the card type report and look at its first ten rows with ad hoc SQL."""
-    warehouse = _through_gold(Dataset(spark, data_dir), Run(FIRST_RUN), [BY_CARD_TYPE])
+    warehouse = scratch_warehouse(spark)
+    merge_gold(warehouse, Run(FIRST_RUN), [BY_CARD_TYPE], taps=Dataset(spark, data_dir).taps())
     warehouse.register_views([CARD_TYPE_REPORT])
     return spark.sql(
         """SELECT tanggal, card_type_var, gate_in_boo, jumlah_pelanggan, total_amount
@@ -325,14 +332,14 @@ REPORT_PREVIEW_SQL = f"""
 SELECT * EXCLUDE (etl_run_id) FROM ({GOLD_BY_CARD_TYPE_SQL}) ORDER BY 1, 2, 3 LIMIT 10"""
 
 
-def _through_silver(warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], run: Run) -> None:
+def _land_and_merge(warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], run: Run) -> None:
     load_bronze(warehouse, feeds, run)
     merge_silver(warehouse, run)
 
 
 def _through_gold(data: Dataset, run: Run, reports: Sequence[Report] = REPORTS) -> Warehouse:
     warehouse = scratch_warehouse(data.spark)
-    _through_silver(warehouse, data.feeds(), run)
+    merge_landed(warehouse, union_feeds(data.feeds()), run)
     if BY_ROUTE in reports:
         tidied = data.dimensions()
         loads = {ROUTES: tidied.routes, SHELTERS: tidied.shelters, ASSIGNMENTS: tidied.assignments}

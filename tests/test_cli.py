@@ -38,3 +38,9 @@ def test_queries_are_listed_and_run_by_name(dataset, capsys):
     data = dataset(bus_taps=[tap("paid"), tap("paid again", 0.5)])
     cli.main(["query", "double_charges", "--data", data.folder])
     assert "paid again" in capsys.readouterr().out
+
+
+def test_a_mistyped_warehouse_is_not_exported_as_empty_reports(tmp_path):
+    paths = ["--warehouse", str(tmp_path / "typo"), "--export-dir", str(tmp_path / "exports")]
+    with pytest.raises(SystemExit, match="no warehouse"):
+        cli.main(["export", "--run-id", "1", *paths])

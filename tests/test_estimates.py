@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from farelake.analytics import estimates as analytics
 from farelake.analytics.ridership import audit_sample
 from farelake.queries import estimates
-from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset
+from farelake.queries.ridership import AUDIT_POPULATION_SQL
 from farelake.session import local_frame
 from tests.compare import rows_of, sql_rows
 
@@ -28,32 +28,19 @@ def assert_last_column_is_close(estimated, exact):
 
 
 def test_route_riders(spark, data_dir):
-    exact = f"""WITH {sql.CARD_TAPS}, {sql.ROUTE_PAIRS}
-        SELECT route_code, date_trunc('week', tanggal)::DATE, count(DISTINCT uuid),
-            count(DISTINCT card_number_var)
-        FROM card_taps JOIN route_pairs USING (sumber, lokasi_var) GROUP BY 1, 2"""
+    exact = estimates.EXACT_ROUTE_RIDERS_SQL
     estimated = rows_of(estimates.approx_route_riders(spark, data_dir))
     assert_last_column_is_close(estimated, sql_rows(exact, data_dir))
 
 
 def test_riders_rolled_up_from_the_summaries_of_two_runs(spark, data_dir):
-    exact = """
-        SELECT shelter_name_var, period, date_trunc(period, waktu_transaksi)::DATE,
-            count(DISTINCT card_number_var)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period
-            FROM (FROM shelter_taps UNION ALL FROM shelter_taps_next))
-        WHERE shelter_name_var IS NOT NULL AND card_number_var IS NOT NULL
-            AND waktu_transaksi IS NOT NULL
-        GROUP BY 1, 2, 3"""
+    exact = estimates.EXACT_SHELTER_RIDERS_SQL
     estimated = rows_of(estimates.approx_riders_rollup(spark, data_dir))
     assert_last_column_is_close(estimated, sql_rows(exact, data_dir))
 
 
 def test_balance_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    exact = f"""WITH {sql.TAPS}
-        SELECT card_type_var, date_trunc('week', tanggal)::DATE, list_sort(list(balance_before_int))
-        FROM taps WHERE is_pelanggan AND card_type_var IS NOT NULL AND tanggal IS NOT NULL
-            AND balance_before_int IS NOT NULL GROUP BY 1, 2"""
+    exact = estimates.SORTED_BALANCES_SQL
     groups = {(kind, week): values for kind, week, values in sql_rows(exact, data_dir)}
     estimated = rows_of(estimates.approx_balance_quantiles(spark, data_dir))
     assert len(estimated) == 6 * len(groups)
@@ -65,10 +52,7 @@ def test_balance_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_corridor_overlap_lists_every_pair(spark, data_dir):
-    exact = f"""WITH {sql.CORRIDORS}
-        SELECT corridor_code, list(DISTINCT card_number_var)
-        FROM shelter_taps JOIN corridors ON shelter_name_var = shelter
-        WHERE status_var = 'S' AND card_number_var IS NOT NULL GROUP BY 1"""
+    exact = estimates.CORRIDOR_CARDS_SQL
     cards = {corridor: set(numbers) for corridor, numbers in sql_rows(exact, data_dir)}
     assert rows_of(estimates.approx_corridor_overlap(spark, data_dir)) == [
         (a, b, len(cards[a] | cards[b]), len(cards[a] & cards[b]))
@@ -97,11 +81,7 @@ def test_summaries_stay_small_and_close_for_very_many_cards(spark):
 
 
 def test_the_audit_sample_is_an_unbiased_hundredth_of_every_stratum(spark, data_dir, as_if_large):
-    ranked = f"""WITH {sql.TAPS}
-        SELECT uuid, tanggal, sumber, fare_int, count(*) OVER w,
-            (row_number() OVER (w ORDER BY waktu_transaksi, uuid) - 0.5) / count(*) OVER w
-        FROM taps WHERE is_pelanggan WINDOW w AS (PARTITION BY tanggal, sumber)"""
-    known = {uuid: details for uuid, *details in sql_rows(ranked, data_dir)}
+    known = {uuid: details for uuid, *details in sql_rows(AUDIT_POPULATION_SQL, data_dir)}
     taps = Dataset(spark, data_dir).taps()
     sample, draws = rows_of(audit_sample(taps)), defaultdict(list)
     for day, feed, draw_no, uuid, fare, size, weight in sample:

@@ -7,7 +7,6 @@ from itertools import pairwise
 import pytest
 
 from farelake.operators import graph
-from farelake.queries import shared_sql as sql
 from farelake.queries import trips
 from farelake.session import local_frame
 from tests import brute_force
@@ -45,11 +44,7 @@ def test_page_rank_converges_with_dead_ends_cycles_and_islands(spark):
 
 
 def test_flow_rank_equals_the_exact_solution(spark, sample_dir):
-    flows = sql_rows(
-        f"""WITH {sql.TRIPS}
-        SELECT origin, destination, count(*) FROM trips WHERE origin <> destination GROUP BY ALL""",
-        sample_dir,
-    )
+    flows = sql_rows(trips.SHELTER_FLOWS_SQL, sample_dir)
     ranked = rows_of(trips.shelter_flow_rank(spark, sample_dir))
     assert {row[0]: row[3] for row in ranked} == pytest.approx(brute_force.page_rank(flows), 1e-7)
     for shelter, trips_out, trips_in, _ in ranked:
@@ -58,12 +53,6 @@ def test_flow_rank_equals_the_exact_solution(spark, sample_dir):
 
 
 def test_fastest_paths_equal_dijkstra(spark, sample_dir):
-    links = sql_rows(
-        f"""WITH {sql.TRIPS}, {sql.LISTED_SHELTERS}
-        SELECT origin, destination, {sql.nearest_rank("duration", 50)} FROM trips
-        WHERE origin <> destination AND origin IN (FROM listed) AND destination IN (FROM listed)
-        GROUP BY 1, 2 HAVING count(*) >= 2""",
-        sample_dir,
-    )
+    links = sql_rows(trips.SHELTER_LINKS_SQL, sample_dir)
     paths = rows_of(trips.shelter_fastest_paths(spark, sample_dir))
     assert paths == brute_force.shortest_paths(links)

@@ -19,9 +19,15 @@ from farelake.jobs.seed import SeedCounts, rejected_table, seed_sources
 from farelake.jobs.silver import SilverFindings, merge_silver
 from farelake.plans.bronze import BUS, SHELTER, Feed
 from farelake.plans.run import Run
-from farelake.queries import shared_sql as sql
-from farelake.queries.warehouse import bronze_load_run, silver_first_run
-from farelake.schemas import BRONZE, BUS_SOURCE, CARD_TYPE_REPORT, ROUTE_REPORT, SILVER
+from farelake.queries import warehouse as queries
+from farelake.schemas import (
+    AUDIT_COLUMNS,
+    BRONZE,
+    BUS_SOURCE,
+    CARD_TYPE_REPORT,
+    ROUTE_REPORT,
+    SILVER,
+)
 from farelake.sources.csv_files import MissingColumns
 from farelake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows_of
@@ -117,11 +123,10 @@ def test_dimensions_are_tidied_and_replaced_whole(warehouse, files):
 
 def test_bronze_holds_every_row_under_one_run_and_load_time(spark, awkward_dir):
     run_id = "manual__2024-04-15T09:30:00+00:00 {a/b}%41"
-    landed = bronze_load_run(spark, awkward_dir, run_id)
-    expected = f"WITH {sql.TAPS} SELECT *, '{run_id}' AS etl_run_id FROM landed"
-    assert_matches_sql(landed.drop("etl_loaded_at"), expected, awkward_dir)
-    ((load_time,),) = rows_of(landed.select("etl_loaded_at").distinct())
-    assert load_time is not None
+    landed = queries.bronze_load_run(spark, awkward_dir, run_id)
+    assert_matches_sql(landed.drop(*AUDIT_COLUMNS), queries.LANDED_TAPS_SQL, awkward_dir)
+    ((stored_id, load_time),) = rows_of(landed.select(*AUDIT_COLUMNS).distinct())
+    assert stored_id == run_id and load_time is not None
 
 
 def test_repeating_a_bronze_run_replaces_it_even_with_no_rows(warehouse, dataset):
@@ -141,9 +146,8 @@ def test_bronze_takes_a_feed_with_missing_and_unknown_columns(spark, warehouse):
 
 
 def test_the_first_silver_run_holds_one_clean_row_per_tap(spark, awkward_dir):
-    expected = f"WITH {sql.TAPS} SELECT {sql.SILVER_COLUMNS}, 'run_1' AS etl_run_id FROM taps"
-    silver = silver_first_run(spark, awkward_dir).where("etl_loaded_at IS NOT NULL")
-    assert_matches_sql(silver.drop("etl_loaded_at"), expected, awkward_dir)
+    silver = queries.silver_first_run(spark, awkward_dir).where("etl_loaded_at IS NOT NULL")
+    assert_matches_sql(silver.drop("etl_loaded_at"), queries.CLEAN_TAPS_SQL, awkward_dir)
 
 
 def test_the_earliest_insert_wins_unknown_times_lose_and_buses_win_ties(warehouse, to_silver):

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.bus_runs import reconstruct_runs
 from farelake.models import bus_routes, churn, demand, exits, misuse, segments, tap_failure
-from farelake.queries import shared_sql as sql
+from farelake.queries import models as queries
 from farelake.queries.dataset import Dataset
 from farelake.queries.models import DEFAULT_CHURN_CUTOFF, DEFAULT_CUTOFF
 from tests.brute_force import area_under_roc
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.datasets import MONDAY, tap
 
-CUTOFF = f"DATE '{DEFAULT_CUTOFF}'"
 DAY = 24 * 60
 
 
@@ -39,17 +38,8 @@ def assert_same_numbers(one, other, *columns):
 def test_the_demand_forecast_beats_repeating_last_week(sample):
     taps, shelters = sample.shelter_taps(), sample.shelters()
     forecast = demand.forecast_entries(taps, shelters, DEFAULT_CUTOFF)
-
-    def entries(days_earlier):
-        return f"""WITH {sql.LISTED_SHELTERS}
-            SELECT shelter AS shelter_name_var, tanggal, count(uuid) AS actual
-            FROM (SELECT shelter, {CUTOFF} + unnest(range(7))::INTEGER AS tanggal FROM listed)
-            LEFT JOIN (FROM shelter_taps WHERE status_var = 'S' AND gate_in_boo) t
-                ON t.shelter_name_var = shelter AND waktu_transaksi::DATE = tanggal - {days_earlier}
-            GROUP BY 1, 2"""
-
-    assert_matches_sql(forecast.drop("predicted"), entries(0), sample.folder)
-    rows, last_week = rows_of(forecast), sql_rows(entries(7), sample.folder)
+    assert_matches_sql(forecast.drop("predicted"), queries.ACTUAL_ENTRIES_SQL, sample.folder)
+    rows, last_week = rows_of(forecast), sql_rows(queries.WEEK_BEFORE_ENTRIES_SQL, sample.folder)
     error = sum((actual - predicted) ** 2 for _, _, actual, predicted in rows)
     assert error < 0.7 * sum((row[2] - earlier[2]) ** 2 for row, earlier in zip(rows, last_week))
 
@@ -61,9 +51,7 @@ def test_the_demand_forecast_beats_repeating_last_week(sample):
 def test_failing_taps_score_higher(sample):
     taps = sample.taps(keep_terminal=True)
     scored = tap_failure.score_taps(taps, DEFAULT_CUTOFF)
-    expected = f"""WITH {sql.TAPS} SELECT uuid, NOT is_pelanggan AS failed FROM taps
-        WHERE status_var IS NOT NULL AND tanggal >= {CUTOFF}"""
-    assert_matches_sql(scored.drop("probability"), expected, sample.folder)
+    assert_matches_sql(scored.drop("probability"), queries.TAP_OUTCOMES_SQL, sample.folder)
     scores = scored.toPandas()
     assert scores.probability.between(0, 1).all()
     assert scores.probability.mean() == pytest.approx(scores.failed.mean(), abs=0.02)
@@ -77,11 +65,7 @@ def test_failing_taps_score_higher(sample):
 def test_churning_cards_score_higher(sample):
     cutoff = DEFAULT_CHURN_CUTOFF
     scored = churn.score_cards(sample.taps(), cutoff)
-    expected = f"""WITH {sql.CARD_TAPS}
-        SELECT card_number_var, max(tanggal) < DATE '{cutoff}' AS churned FROM card_taps
-        WHERE tanggal - DATE '{cutoff}' BETWEEN -14 AND 13
-        GROUP BY 1 HAVING min(tanggal) < DATE '{cutoff}'"""
-    assert_matches_sql(scored.drop("probability"), expected, sample.folder)
+    assert_matches_sql(scored.drop("probability"), queries.CHURN_OUTCOMES_SQL, sample.folder)
     scores = scored.toPandas()
     assert scores.probability.between(0, 1).all()
     assert area_under_roc(scores.churned, scores.probability) > 0.7
@@ -92,13 +76,7 @@ def test_churning_cards_score_higher(sample):
 
 def test_five_segments_explain_most_of_the_variance(sample):
     segmented = segments.rider_segments(sample.taps())
-    expected = f"""WITH {sql.CARD_TAPS}
-        SELECT card_number_var, avg((isodow(tanggal) > 5)::INTEGER) AS weekend_share,
-            avg((hour(waktu_transaksi) < 10)::INTEGER) AS morning_share,
-            avg((hour(waktu_transaksi) >= 16)::INTEGER) AS evening_share,
-            avg((sumber = 'BUS')::INTEGER) AS bus_share
-        FROM card_taps WHERE gate_in_boo GROUP BY 1"""
-    assert_matches_sql(segmented.drop("segment"), expected, sample.folder)
+    assert_matches_sql(segmented.drop("segment"), queries.ENTRY_SHARES_SQL, sample.folder)
     cards = segmented.drop("card_number_var").toPandas().set_index("segment")
     assert set(cards.index) == set(range(5))
     within = (cards - cards.groupby("segment").transform("mean")) ** 2
@@ -107,18 +85,11 @@ def test_five_segments_explain_most_of_the_variance(sample):
 
 def test_exit_predictions_beat_the_cards_most_frequent_destination(sample):
     predicted = exits.predict_exits(sample.trips(), DEFAULT_CUTOFF)
-    later = f"SELECT entry_uuid, origin, destination FROM trips WHERE entry_time >= {CUTOFF}"
-    assert_matches_sql(predicted.drop("predicted"), f"WITH {sql.TRIPS} {later}", sample.folder)
-    habitual = f"""WITH {sql.TRIPS},
-        habits AS (
-            SELECT card_number_var, origin, destination FROM trips WHERE entry_time < {CUTOFF}
-            GROUP BY 1, 2, 3 QUALIFY 1 = row_number()
-                OVER (PARTITION BY card_number_var, origin ORDER BY count(*) DESC, destination))
-        SELECT count(*) FROM trips NATURAL JOIN habits WHERE entry_time >= {CUTOFF}"""
-    seen = f"WITH {sql.TRIPS} SELECT destination FROM trips WHERE entry_time < {CUTOFF}"
-    rows = rows_of(predicted)
-    assert sum(row[2] == row[3] for row in rows) > sql_rows(habitual, sample.folder)[0][0]
-    assert {row[3:] for row in rows} <= set(sql_rows(seen, sample.folder))
+    assert_matches_sql(predicted.drop("predicted"), queries.LATER_TRIPS_SQL, sample.folder)
+    rows, habitual = rows_of(predicted), sql_rows(queries.HABITUAL_LATER_TRIPS_SQL, sample.folder)
+    seen = sql_rows(queries.EARLIER_DESTINATIONS_SQL, sample.folder)
+    assert sum(row[2] == row[3] for row in rows) > len(habitual)
+    assert {row[3:] for row in rows} <= set(seen)
 
     hidden = altered_from(DEFAULT_CUTOFF, sample.trips(), "entry_time", destination="Nowhere")
     blind = rows_of(exits.predict_exits(hidden, DEFAULT_CUTOFF))
@@ -127,12 +98,7 @@ def test_exit_predictions_beat_the_cards_most_frequent_destination(sample):
 
 def test_inferred_routes_mostly_agree_with_assignments(sample):
     inferred = bus_routes.infer_routes(sample.bus_taps(), sample.assignments(), DEFAULT_CUTOFF)
-    expected = f"""WITH {sql.ASSIGNED}
-        SELECT DISTINCT no_body_var, waktu_transaksi::DATE AS tanggal, route_code AS assigned_route
-        FROM bus_taps
-        ASOF LEFT JOIN in_force ON no_body_var = bus AND waktu_transaksi::DATE >= since
-        WHERE no_body_var IS NOT NULL AND waktu_transaksi >= {CUTOFF} AND {sql.VALID_POSITION}"""
-    assert_matches_sql(inferred.drop("predicted_route"), expected, sample.folder)
+    assert_matches_sql(inferred.drop("predicted_route"), queries.LATER_BUS_DAYS_SQL, sample.folder)
     days = inferred.toPandas()
     assigned = days[days.assigned_route.notna()]
     assert days.predicted_route.notna().all()
@@ -168,11 +134,13 @@ def test_planted_misuse_gets_the_highest_scores(dataset):
     taps += commute("lent pass", 1)
     taps += commute("hacked", balance_after_int=10_000)
     taps += commute("swapped axes", 2, p_latitude_flo=14.2)
+    taps += [tap(f"sold/{n}", 10 * n, card_number_var="sold rides") for n in range(60)]
     scores = misuse.score_cards(dataset(bus_taps=taps).taps())
     assert rows_of(scores.where("score > 7").select("card_number_var", "likeliest")) == [
         ("copy", "cloned"),
         ("hacked", "tampered"),
         ("lent pass", "shared_pass"),
+        ("sold rides", "overused"),
     ]
 
 
