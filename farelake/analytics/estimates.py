@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import week_start
 from farelake.operators.columns import stack_labelled, with_values
-from farelake.operators.ordered import running_sum, with_ordered
 from farelake.plans.dimensions import LOCATION, Dimensions, shelter_corridors
 from farelake.plans.silver import CARD, card_taps, successful
 from farelake.schemas import Table
@@ -103,19 +102,18 @@ def corridor_overlap(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg(F.xxhash64(CARD), _SKETCH_BITS).alias("cards")
     at_shelters = successful(shelter_taps, CARD).groupBy("lokasi_var").agg(sketch)
     corridors = at_shelters.join(shelter_corridors(shelters), "lokasi_var").groupBy("corridor_code")
-    corridors = corridors.agg(F.theta_union_agg("cards", _SKETCH_BITS).alias("cards"))
-    number = running_sum(F.lit(1))
-    corridors = checkpoint(
-        with_ordered(corridors, [], ["corridor_code"], small_groups=True, number=number)
-    )
+    corridors = checkpoint(corridors.agg(F.theta_union_agg("cards", _SKETCH_BITS)))
 
-    later = corridors.where("number > 1").selectExpr(
-        "corridor_code AS corridor_b", "cards AS others", "explode(sequence(1, number - 1)) number"
+    codes = corridors.agg(F.sort_array(F.collect_set("corridor_code")).alias("codes"))
+    pairs = codes.selectExpr("codes", "posexplode(codes)").selectExpr(
+        "col AS corridor_b", "explode(slice(codes, 1, pos)) AS corridor_a"
     )
-    either = F.theta_sketch_estimate(F.theta_union("cards", "others", _SKETCH_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("cards", "others"))
-    return corridors.join(later, "number").select(
-        F.col("corridor_code").alias("corridor_a"),
+    for side in "ab":
+        pairs = pairs.join(corridors.toDF(f"corridor_{side}", f"cards_{side}"), f"corridor_{side}")
+    either = F.theta_sketch_estimate(F.theta_union("cards_a", "cards_b", _SKETCH_BITS))
+    shared = F.theta_sketch_estimate(F.theta_intersection("cards_a", "cards_b"))
+    return pairs.select(
+        "corridor_a",
         "corridor_b",
         either.alias("either_cards"),
         F.least(shared, either).alias("shared_cards"),

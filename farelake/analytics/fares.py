@@ -11,33 +11,36 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import interval
 from farelake.functions.parsing import INT_MAX
 from farelake.operators.columns import sum_or_zero, with_values
-from farelake.operators.ordered import following, running_sum, with_ordered
-from farelake.plans.silver import CARD, TAP_ORDER, card_taps
+from farelake.operators.ordered import following, with_ordered
+from farelake.plans.silver import CARD, TAP_ORDER, card_brand, card_taps
 
 LACKS_FUNDS = "F"
 
 
 def stored_value(taps: DataFrame) -> DataFrame:
-    """Per day with a balance reading, the cards seen so far and the sum of their last balances.
+    """Per brand and day with a reading, the cards seen so far and the sum of their last balances.
 
     Each card adds only its change since its previous active day, so dormant cards stay in the
-    total without being repeated for every day. The largest integer is a reader's error value.
+    total without being repeated for every day. A card keeps the brand of its first reading. The
+    largest integer is a reader's error value.
     """
+    position = F.struct(*TAP_ORDER)
     readings = card_taps(taps).where(F.col("balance_after_int") < INT_MAX)
-    closing = F.max_by("balance_after_int", F.struct(*TAP_ORDER)).cast("long").alias("closing")
-    before = F.lag("closing").over(Window.partitionBy(CARD).orderBy("tanggal"))
-    card_days = readings.groupBy(CARD, "tanggal").agg(closing).withColumn("before", before)
-    days = card_days.groupBy("tanggal").agg(
+    card_days = readings.groupBy(CARD, "tanggal").agg(
+        F.min_by("card_type_var", position).alias("card_type_var"),
+        F.max_by("balance_after_int", position).cast("long").alias("closing"),
+    )
+    of_card = Window.partitionBy(CARD).orderBy("tanggal")
+    card_days = card_days.withColumns(
+        {"brand": F.first(card_brand()).over(of_card), "before": F.lag("closing").over(of_card)}
+    )
+    days = card_days.groupBy("brand", "tanggal").agg(
         F.expr("count_if(before IS NULL) AS new_cards"),
         F.expr("sum(closing - coalesce(before, 0)) AS change"),
     )
-    return with_ordered(
-        days,
-        [],
-        ["tanggal"],
-        small_groups=True,
-        cards=running_sum(F.col("new_cards")),
-        stored_value=running_sum(F.col("change")),
+    so_far = Window.partitionBy("brand").orderBy("tanggal")
+    return days.withColumns(
+        {"cards": F.sum("new_cards").over(so_far), "stored_value": F.sum("change").over(so_far)}
     )
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.text import ascii_upper, strip_key
 from farelake.operators.columns import sum_or_zero
 from farelake.operators.sampling import stratified_sample
 from farelake.plans.dimensions import LOCATION, Dimensions
-from farelake.plans.silver import successful
+from farelake.plans.silver import card_brand, successful
 
 SUBTOTAL_COLUMNS = ("tanggal", "sumber", "card_type_var", "gate_in_boo")
 
@@ -39,9 +38,8 @@ def subtotals(taps: DataFrame) -> DataFrame:
 
 def card_type_settlement(taps: DataFrame) -> DataFrame:
     """The monthly statement of each card brand, whatever the case and padding of its name."""
-    brand = F.coalesce(ascii_upper(strip_key(F.col("card_type_var"))), F.lit("UNKNOWN"))
-    month, fare = F.trunc("tanggal", "month"), F.col("fare_int").cast("long")
-    brands = successful(taps, "tanggal").groupBy(month.alias("month_start"), brand.alias("brand"))
+    month, fare = F.trunc("tanggal", "month").alias("month_start"), F.col("fare_int").cast("long")
+    brands = successful(taps, "tanggal").groupBy(month, card_brand().alias("brand"))
     statement = brands.agg(
         F.count("*").alias("taps"),
         F.count_if("free_service_boo").alias("free_taps"),

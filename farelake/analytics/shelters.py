@@ -55,8 +55,8 @@ def silent_days(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     """
     active = with_values(_named(shelter_taps), "tanggal").select(NAME, "tanggal").distinct()
     active = checkpoint(active)
-    days = active.select("tanggal").distinct()
-    days = with_ordered(days, [], ["tanggal"], small_groups=True, number=running_sum(F.lit(1)))
+    days = active.agg(F.sort_array(F.collect_set("tanggal")).alias("days"))
+    days = days.select(F.posexplode("days")).selectExpr("col AS tanggal", "pos + 1L AS number")
     days, calendar = checkpoint_measured(days, length=F.count("*"))
 
     listed = listed_shelters(shelters)

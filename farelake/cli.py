@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from farelake.jobs.accounting import RunRefused
-from farelake.jobs.bronze import database_feeds
 from farelake.jobs.compaction import compact
 from farelake.jobs.daily import run_daily
+from farelake.jobs.database import copy_to_database, database_feeds
 from farelake.jobs.dimensions import DimensionFiles
 from farelake.jobs.export import export_reports
+from farelake.jobs.gold import REPORTS
 from farelake.jobs.incremental import refresh_card_type_report
 from farelake.jobs.inventory import layer_totals
 from farelake.jobs.seed import seed_sources, validate_records
@@ -70,11 +71,8 @@ def _validate(options: Namespace) -> None:
 
 def _daily(options: Namespace) -> None:
     """Take the source tables through Bronze, Silver and Gold to the exported reports."""
-    warehouse, feeds = _warehouse(options), None
-    if options.jdbc_url:
-        login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-        database = Database(options.jdbc_url, login, options.connections)
-        feeds = database_feeds(warehouse.spark, database)
+    warehouse = _warehouse(options)
+    feeds = database_feeds(warehouse.spark, _database(options)) if options.jdbc_url else None
     files = DimensionFiles(options.routes, options.shelters, options.assignments)
     run_daily(warehouse, Run(options.run_id), files, options.export_dir, feeds, options.strict)
 
@@ -90,6 +88,15 @@ def _export(options: Namespace) -> None:
     print(export_reports(_existing_warehouse(options), options.export_dir, Run(options.run_id)))
 
 
+def _copy(options: Namespace) -> None:
+    """Copy the Gold reports, or other tables, into a relational database."""
+    warehouse = _existing_warehouse(options)
+    stored = {table.name: table for table in warehouse.tables()}
+    if unknown := [name for name in options.tables if name not in stored]:
+        raise SystemExit(f"the warehouse has no table {', '.join(unknown)}")
+    copy_to_database(warehouse, _database(options), [stored[name] for name in options.tables])
+
+
 def _stream(options: Namespace) -> None:
     """Keep a table current from folders into which Parquet files of taps are delivered."""
     live, inboxes = LIVE_TABLES[options.table], _feed_paths(options)
@@ -145,7 +152,10 @@ def _parser() -> ArgumentParser:
     daily = add(_daily, "warehouse", "run-id", "routes", "shelters", "assignments", "export-dir")
     daily.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     daily.add_argument("--jdbc-url", help="read the source tables from this database")
-    daily.add_argument("--connections", type=int, default=Database.connections)
+    copy = add(_copy, "warehouse", "jdbc-url")
+    copy.add_argument("--tables", nargs="+", default=[report.table.name for report in REPORTS])
+    for connects in (daily, copy):
+        connects.add_argument("--connections", type=int, default=Database.connections)
     add(_compact, "warehouse")
     add(_refresh, "warehouse", "run-id")
     add(_export, "warehouse", "run-id", "export-dir")
@@ -179,6 +189,11 @@ def _existing_warehouse(options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _database(options: Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return Database(options.jdbc_url, login, options.connections)
+
+
 def _feed_paths(options: Namespace) -> dict[Feed, str]:
     paths = {BUS: options.bus, SHELTER: options.shelter}
     if not any(paths.values()):

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-# Groups: digits before the point, digits after it, exponent.
-_NUMBER = r"\A *+[+-]?(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))? *+\z"
+# The groups are the digits before and after the point.
+_NUMBER = r"\A *+[+-]?(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE][+-]?\d++)? *+\z"
 _SHORT_INTEGER = r"\A-?\d{1,9}\z"
+_NOT_ZERO = r"\A[ +\-0.]*+[1-9]"
+# No 32-bit integer has more significant digits, and of these a double loses none.
+_FEW_DIGITS = rf"(?!{_NOT_ZERO}[\d.]{{10}}[0.]*+[1-9]){_NUMBER}"
 _TIMESTAMP = r"\A *+(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})? *+\z"
 _MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _FALSE = r"(?i)\A *+(?:false|f|no|n|0) *+\z"
@@ -33,9 +36,10 @@ def parse_double(text: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """A whole 32-bit number in any decimal notation, such as ``3200``, ``3200.0`` or ``32e2``."""
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int")).when(
-        _is_whole(text), parse_double(text).try_cast("int")
-    )
+    value = text.try_cast("double")
+    underflows = (value == 0) & text.rlike(_NOT_ZERO)
+    is_whole = text.rlike(_FEW_DIGITS) & (F.rint(value) == value) & ~underflows
+    return F.when(text.rlike(_SHORT_INTEGER) | is_whole, value.try_cast("int"))
 
 
 def is_unfit_for_int(text: Column) -> Column:
@@ -48,7 +52,7 @@ def is_beyond_int(text: Column) -> Column:
     value = parse_double(text)
     # A value that differs from a bound only beyond double precision is told by its digits.
     bound = F.when(value == INT_MAX, str(INT_MAX)).when(value == INT_MIN, str(-INT_MIN))
-    digits = F.btrim(_digits(text), F.lit("0"))
+    digits = F.btrim(F.regexp_replace(text, _NUMBER, "$1$2"), F.lit("0"))
     return ~value.between(INT_MIN, INT_MAX) | (bound.isNotNull() & (digits > bound))
 
 
@@ -74,15 +78,3 @@ PARSERS = {
     "boolean": parse_bool,
     "timestamp_ntz": parse_timestamp,
 }
-
-
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, _NUMBER, "$1$2")
-
-
-def _is_whole(text: Column) -> Column:
-    """Decide from the digits, which is exact for numbers of any length."""
-    significant = F.length(F.regexp_extract(_digits(text), r"\A\d*[1-9]", 0))
-    before_point = F.length(F.regexp_extract(text, _NUMBER, 1))
-    exponent = F.coalesce(F.regexp_extract(text, _NUMBER, 3).try_cast("double"), F.lit(0.0))
-    return (significant == 0) | (significant - before_point <= exponent)

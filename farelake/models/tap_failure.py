@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.text import ascii_upper, strip_white_space
 from farelake.models.logistic import fit_probability
 from farelake.operators.columns import sum_or_zero, with_values
 from farelake.operators.skew import lookup_join
 from farelake.plans.bronze import BUS
+from farelake.plans.silver import card_brand
 from farelake.session import checkpoint_measured
 
 # A reader's or brand's own record outweighs the network's once it covers this many failures.
@@ -26,13 +26,12 @@ def score_taps(taps: DataFrame, cutoff: date) -> DataFrame:
     The taps need their ``terminal_name_var``.
     """
     is_training = F.col("tanggal") < cutoff
-    brand = ascii_upper(strip_white_space(F.col("card_type_var")))
     # Training taps lose their ids and so merge into tallies, while each later tap stays a row.
     tallies = with_values(taps, "status_var", "tanggal").groupBy(
         F.when(~is_training, F.col("uuid")).alias("uuid"),
         is_training.alias("is_training"),
         F.struct("sumber", "lokasi_var", "terminal_name_var").alias("reader"),
-        F.coalesce(brand, F.lit("")).alias("brand"),
+        card_brand().alias("brand"),
         F.expr("(balance_before_int < fare_int) IS TRUE").alias("lacks_funds"),
         (~F.col("is_pelanggan")).alias("failed"),
     )

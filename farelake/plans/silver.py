@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.text import normalize_body_number
+from farelake.functions.text import ascii_upper, normalize_body_number, strip_key
 from farelake.operators.columns import conform, with_values
 from farelake.operators.merge import keep_first, upsert
 from farelake.plans.bronze import BUS
@@ -25,6 +25,11 @@ def is_success() -> Column:
     return F.col("status_var") == "S"
 
 
+def card_brand() -> Column:
+    """The card type, whatever its case and padding; ``UNKNOWN`` where there is none."""
+    return F.coalesce(ascii_upper(strip_key(F.col("card_type_var"))), F.lit("UNKNOWN"))
+
+
 def copy_precedence() -> list[Column]:
     """Which copy of a tap counts: the earliest inserted, unknown times last, then by feed name."""
     return [F.asc_nulls_last("insert_on_dtm"), F.asc("sumber")]

@@ -12,22 +12,26 @@ from farelake.queries.dataset import Dataset
 
 
 def stored_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money that riders hold on their cards at the end of each day: the operator owes it."""
+    """The money that riders hold on the cards of each brand at the end of each day."""
     return fares.stored_value(Dataset(spark, data_dir).taps())
 
 
 STORED_VALUE_BY_DAY_SQL = f"""
 WITH {sql.CARD_TAPS},
-readings AS (FROM card_taps WHERE balance_after_int <> 2147483647),
+readings AS (
+    SELECT *, first({sql.BRAND})
+        OVER (PARTITION BY card_number_var ORDER BY waktu_transaksi, uuid) AS brand
+    FROM card_taps WHERE balance_after_int <> 2147483647),
 held AS (
-    SELECT d.tanggal, last(balance_after_int ORDER BY waktu_transaksi, uuid) AS balance,
+    SELECT brand, d.tanggal, last(balance_after_int ORDER BY waktu_transaksi, uuid) AS balance,
         min(r.tanggal) = d.tanggal AS is_new
-    FROM (SELECT DISTINCT tanggal FROM readings) d JOIN readings r ON r.tanggal <= d.tanggal
-    GROUP BY d.tanggal, card_number_var)
-SELECT tanggal, count(*) FILTER (is_new) AS new_cards,
-    (sum(balance) - lag(sum(balance), 1, 0) OVER (ORDER BY tanggal))::BIGINT AS change,
+    FROM (SELECT DISTINCT brand, tanggal FROM readings) d JOIN readings r USING (brand)
+    WHERE r.tanggal <= d.tanggal GROUP BY brand, d.tanggal, card_number_var)
+SELECT brand, tanggal, count(*) FILTER (is_new) AS new_cards,
+    (sum(balance) - lag(sum(balance), 1, 0) OVER (PARTITION BY brand ORDER BY tanggal))::BIGINT
+        AS change,
     count(*) AS cards, sum(balance)::BIGINT AS stored_value
-FROM held GROUP BY 1"""
+FROM held GROUP BY 1, 2"""
 
 
 def declined_entry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

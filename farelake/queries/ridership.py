@@ -33,9 +33,7 @@ WITH {sql.TAPS}
 SELECT *, charged - refunded AS net_amount,
     charged / nullif(sum(charged) OVER (PARTITION BY month_start), 0) AS share
 FROM (
-    SELECT date_trunc('month', tanggal)::DATE AS month_start,
-        coalesce(translate({sql.stripped("card_type_var")}, 'abcdefghijklmnopqrstuvwxyz',
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), 'UNKNOWN') AS brand,
+    SELECT date_trunc('month', tanggal)::DATE AS month_start, {sql.BRAND} AS brand,
         count(*) AS taps, count(*) FILTER (free_service_boo) AS free_taps,
         count(*) - count(fare_int) AS unpriced_taps, sum(greatest(fare_int, 0))::BIGINT AS charged,
         -sum(least(fare_int, 0))::BIGINT AS refunded

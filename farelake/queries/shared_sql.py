@@ -5,6 +5,8 @@ The constants are common table expressions; the functions return scalar expressi
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 TAP_DETAILS = """card_number_var, card_type_var, balance_before_int, fare_int, balance_after_int,
     transcode_txt, gate_in_boo, p_latitude_flo, p_longitude_flo, status_var, free_service_boo,
     insert_on_dtm"""
@@ -29,6 +31,10 @@ def stripped(text: str) -> str:
     return f"nullif({trimmed(text)}, '')"
 
 
+BRAND = f"""coalesce(
+    translate({stripped("card_type_var")}, '{ascii_lowercase}', '{ascii_uppercase}'), 'UNKNOWN')"""
+
+
 def letters(text: str) -> str:
     """The letter part of a standard body code."""
     return f"upper(left(regexp_replace({text}, '[^A-Za-z]', '', 'g'), 3))"

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.accounting import RunRefused
-from farelake.jobs.bronze import database_feeds, load_bronze
+from farelake.jobs.bronze import load_bronze
+from farelake.jobs.database import database_feeds
 from farelake.jobs.export import export_reports
 from farelake.jobs.gold import BY_CARD_TYPE, BY_FARE, BY_ROUTE, REPORTS, Report, merge_gold
 from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report

@@ -41,18 +41,17 @@ class Database:
 
         Each connection commits on its own, so a load that fails has to be repeated.
         """
-        (key,) = table.key
         as_text = table.columns_of_type("double") if self.doubles_as_text else []
-        types = table.types | dict.fromkeys(as_text, "string")
-        writer = conform(rows, types).repartition(self.connections, key).write
-        writer.options(
-            truncate=True,
-            batchsize=_ROWS_PER_REQUEST,
-            createTableColumnTypes=f"{key} VARCHAR(255)",
-        ).jdbc(self.url, table.name, mode="overwrite", properties=dict(self.options))
+        rows = conform(rows, table.types | dict.fromkeys(as_text, "string"))
+        options = {"truncate": "true", "batchsize": str(_ROWS_PER_REQUEST)}
+        # Some databases cannot compare values of their unlimited text type.
+        if text_keys := [name for name in table.columns_of_type("string") if name in table.key]:
+            options["createTableColumnTypes"] = ", ".join(f"{k} VARCHAR(255)" for k in text_keys)
+        writer = rows.repartition(self.connections, *(table.key or table.columns)).write
+        writer.jdbc(self.url, table.name, "overwrite", {**options, **self.options})
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """Read the whole table, one range of its key per connection."""
+        """Read the whole table, one range of its single key column per connection."""
         (key,) = table.key
         options = {"fetchsize": str(_ROWS_PER_REQUEST), "preferTimestampNTZ": "true"}
         rows = spark.read.jdbc(

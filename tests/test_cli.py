@@ -4,7 +4,8 @@ import pytest
 
 from farelake import cli
 from farelake.jobs.export import current_export
-from farelake.schemas import SHELTER_SOURCE
+from farelake.schemas import BUS_SOURCE, SHELTER_SOURCE
+from farelake.sources.jdbc import session_database
 from tests.compare import rows_of
 from tests.datasets import as_record, tap, write_csv_file, write_dimension_files
 
@@ -32,6 +33,22 @@ def test_files_become_reports_unless_a_strict_run_refuses_them(spark, tmp_path):
     assert rows_of(spark.read.parquet(result)) == [("Blue", 2, 3500)]
 
 
+def test_a_database_can_hold_the_sources_and_receive_the_reports(spark, tmp_path):
+    root = ["--warehouse", str(tmp_path / "warehouse")]
+    records = [as_record(tap("a"))]
+    taps = write_csv_file(tmp_path / "taps.csv", list(SHELTER_SOURCE.columns), records)
+    files = [f"--{name}={path}" for name, path in vars(write_dimension_files(tmp_path)).items()]
+    cli.main(["init", *root])
+    cli.main(["seed", *root, "--shelter", taps])
+    with session_database(spark) as database:
+        both = [*root, "--jdbc-url", database.url]
+        cli.main(["copy", *both, "--tables", BUS_SOURCE.name, SHELTER_SOURCE.name])
+        cli.main(["daily", *both, "--run-id=1", f"--export-dir={tmp_path}/exports", *files])
+        cli.main(["copy", *both])
+        report = spark.read.jdbc(database.url, "cube_by_route")
+        assert rows_of(report.select("route_code", "total_amount")) == [("2", 3500)]
+
+
 def test_queries_are_listed_and_run_by_name(dataset, capsys):
     cli.main(["list"])
     assert "double_charges" in capsys.readouterr().out

@@ -56,6 +56,7 @@ def test_integers_agree_with_exact_arithmetic(evaluate):
     tiny = "0" * 30 + "1"
     texts = {"".join(rng.choices("0012 .e+-", k=rng.randint(0, 6))) for _ in range(4000)}
     texts |= {"1e400", "1e-400", "7\n", "\t7", "٣", "1d", "NaN", "0x10", "3,200", f"1.{tiny}"}
+    texts |= {"1.234567891e9", "1.2345678911e9", "1234567891.1", "1000000000.00001", "0e-999"}
     for bound in ("2147483646", "2147483647", "2147483648", "-2147483648", "-2147483649"):
         texts |= {bound, f"{bound}.0", f"{bound}.{tiny}", f"{bound}.{'9' * 30}", f"{bound}0e-1"}
 
