@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import union_all
-from farelake.operators.skew import HotKeys, min_hot_rows, salted_join, shuffle_partitions
+from farelake.operators.skew import HotKeys, lookup_join, min_hot_rows, salted_join
 from farelake.session import checkpoint, checkpoint_measured, materialize
 
 # A path's cost and its number of edges share one integer, so that ``min`` orders by both.
@@ -84,9 +84,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not measured["longest"]:
             break
         head = paths.where(edge_count == reach).toDF("source", "via", "head")
-        # The join multiplies its input, so the partitions must not be merged for being small.
-        head = head.repartition(shuffle_partitions(edges.sparkSession), "via")
-        extended = head.join(paths.toDF("via", "target", "tail"), "via").where("source <> target")
+        # With a source's paths in one task, all but its best extensions go before the next shuffle.
+        head = head.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+        tails = paths.toDF("via", "target", "tail")
+        extended = lookup_join(head, tails, ["via"]).where("source <> target")
         options = paths.union(extended.selectExpr("source", "target", "head + tail"))
         paths = options.groupBy("source", "target").agg(F.min("length").alias("length"))
         reach *= 2

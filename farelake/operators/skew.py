@@ -29,16 +29,11 @@ _SAMPLES_PER_SLICE = 8
 _SALTS_PER_SLICE = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with, and at least one per core."""
-    fixed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adaptive = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") or 0)
-    return max(fixed, adaptive, spark.sparkContext.defaultParallelism)
-
-
 def slice_count(spark: SparkSession) -> int:
     """The number of slices that a whole frame is worth."""
-    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    fixed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") or 0)
+    return _SLICES_PER_PARTITION * max(fixed, adaptive, spark.sparkContext.defaultParallelism)
 
 
 def min_hot_rows(spark: SparkSession) -> int:
