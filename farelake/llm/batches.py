@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 
 import farelake.llm
@@ -74,6 +75,22 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[coded.indices.to_numpy()]
+
+
+def chain_hashes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The hashes of two things in a row, from the unsigned 64-bit hashes of each."""
+    mixed = earlier * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    mixed += later
+    return mixed
+
+
 class WordEncoder:
     """Encodes texts word by word, and remembers a bounded number of words between calls."""
 
@@ -94,7 +111,7 @@ class WordEncoder:
         places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = pa.array(self._encode_words(new.to_pylist()), pa.binary())
+        encoded = pa.array(self._encode_words(new.to_numpy(False).tolist()), pa.binary())
         ids = pa.concat_arrays([self._ids, encoded])
         if ids.nbytes + self._words.nbytes + new.nbytes <= self._MEMORY_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids

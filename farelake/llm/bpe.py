@@ -106,8 +106,8 @@ def _replay_merges(words: list[bytes], ranks: Ranks) -> list[list[int]]:
     """Apply the lowest-ranked merge everywhere, from the left, until none applies.
 
     A token is known by the position of its first byte. ``end`` and ``before`` link it to its
-    neighbours, and ``pending`` is the rank of merging it with the next. Index entries that no longer
-    agree with ``pending`` are out of date and skipped.
+    neighbours, and ``pending`` is the rank of merging it with the next. Index entries that no
+    longer agree with ``pending`` are out of date and skipped.
     """
     corpus = b"".join(words)
     bounds = offsets_of(list(map(len, words))).tolist()

@@ -29,7 +29,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeated; equal rows share it."""
-    return F.struct(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indexes(count: Column) -> Column:
     """The array 0, 1, ..., ``count`` - 1, which is empty unless ``count`` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -78,8 +79,8 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def join_counted(facts: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Inner join of stored ``facts`` with a stored, narrow summary of them, one row per key.
+def join_counted(facts: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or anti join of stored ``facts`` with a stored, narrow summary, one row per key.
 
     The summary's ``n_rows`` counts each key's facts. Keys that hold more than one 20,000th of all
     counted facts are broadcast, and there cannot be more than 20,000 of those. The others are too
@@ -88,8 +89,8 @@ def join_counted(facts: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     total = summary.agg(F.sum("n_rows")).first()[0] or 0
     is_heavy = F.col("n_rows") > total // _MOST_HEAVY_KEYS
     heavy = F.broadcast(summary.where(is_heavy))
-    light = facts.join(heavy, key, "left_anti").join(summary.where(~is_heavy), key)
-    return facts.join(heavy, key).unionByName(light)
+    light = facts.join(heavy, key, "left_anti").join(summary.where(~is_heavy), key, how)
+    return light if how == "left_anti" else facts.join(heavy, key).unionByName(light)
 
 
 def _quoted(name: str) -> str:

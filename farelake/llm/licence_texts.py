@@ -18,6 +18,11 @@ class Template:
     key_phrases: tuple[str, ...] = ()
     is_base: bool = False
 
+    @property
+    def mandatory(self) -> tuple[str, ...]:
+        """The phrases that a passage must hold."""
+        return self.key_phrases or (self.text,)
+
 
 # Short references to licences, then the opening words of their standard notices.
 TEMPLATES = (

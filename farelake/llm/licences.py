@@ -108,7 +108,7 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[s
         words = _words(template.text)
         rarest_first = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])
         anchors = set(rarest_first[:_ANCHORS_PER_TEMPLATE])
-        for phrase in template.key_phrases or (template.text,):
+        for phrase in template.mandatory:
             inside = _offsets_of(_words(phrase), words)
             anchors.update([offset for offset in rarest_first if offset in inside][:2])
         for offset in sorted(anchors):
@@ -132,7 +132,7 @@ def _describe(template: Template, idf: Mapping[str, float]) -> dict[str, Any]:
         "is_base": template.is_base,
         "length": len(words),
         "slack": _SLACK_WORDS if template.key_phrases else 0,
-        "phrases": [f" {' '.join(_words(one))} " for one in template.key_phrases or [template.text]],
+        "phrases": [f" {' '.join(_words(phrase))} " for phrase in template.mandatory],
         "pairs": [{"words": pair, "weight": weight / total} for pair, weight in pairs],
     }
 
@@ -158,7 +158,7 @@ def _match(words: Column, template: Column, start: Column) -> Column:
     """The template held against the words around ``start``; no score if a key phrase is absent."""
     first = F.greatest(start - template["slack"], F.lit(0))
     end = start + template["length"] + template["slack"]
-    passage = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, end - first), " "), F.lit(" "))
+    passage = F.concat_ws(" ", F.lit(""), F.slice(words, first + 1, end - first), F.lit(""))
 
     def score(text: Column) -> Column:
         found = F.filter(template["pairs"], lambda pair: text.contains(pair["words"]))

@@ -147,9 +147,8 @@ def _words_in_repeated_windows(windows: Column) -> Column:
             starts = ordered[at]["start"], ordered[at + 1]["start"]
             return F.array(*[start + step for start in starts for step in range(_WINDOW_WORDS)])
 
-        twins = F.filter(
-            indexes(F.size(ordered) - 1), lambda at: ordered[at]["words"] == ordered[at + 1]["words"]
-        )
+        places = indexes(F.size(ordered) - 1)
+        twins = F.filter(places, lambda at: ordered[at]["words"] == ordered[at + 1]["words"])
         return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_both))))
 
     placed = F.transform(windows, lambda text, at: F.struct(text.alias("words"), at.alias("start")))

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from farelake.llm import bpe, licences, quality
+from farelake.llm import bpe, licences, packing, quality, toxicity
+from farelake.llm.embedding_dedup import near_duplicate_vectors
+from farelake.llm.jaccard_join import near_duplicate_groups
 from farelake.llm.line_dedup import drop_common_lines
+from farelake.llm.repeats import remove_repeats
+from farelake.llm.wrappers import extract_main_text
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
+TOXIC_FROM_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -43,13 +51,76 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that repeat."""
+    cleaned = remove_repeats(read_table(spark, sf_dir, "documents"), min_length=200)
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten documents or more share."""
     cleaned = drop_common_lines(read_table(spark, sf_dir, "documents"), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, and the group that they put it in."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+
+
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, by three-word shingles at a similarity of 0.9."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), words=3, threshold=0.9)
+
+
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids, each with the checksum ``ids_crc32``."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir))
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def sequence_packing(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 tokens."""
+    pieces = checked_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"))
 
 
 def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     scanned = licences.scan_licences(read_table(spark, sf_dir, "documents"))
     return licences.summarize_matches(scanned)
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def is_held_out() -> Column:
+    """True for the quarter of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """The model learnt from those of the dataset's labels that are not held out."""
+    return toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    score = toxicity_model(spark, docs, sf_dir).score(F.col("text"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM_SCORE).cast("int"))
