@@ -1,8 +1,9 @@
 """Reconstructing the runs of buses from their taps alone.
 
-No table holds the shape of a route, so each is reduced to its main axis, learned from where its
-buses take taps. A run lasts while a bus keeps moving one way along that axis without a long pause.
-Loop routes therefore come out as two runs per lap.
+Each route is reduced to its main axis, learned from where its buses take taps. A run lasts until
+the bus pauses for long, or has come back a set distance from the farthest point that it reached on
+that axis. So the result does not depend on how often taps come. Loop routes come out as two runs
+per lap.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.analytics.card_audit import distance_from, is_too_far
 from farelake.analytics.fleet import BUS_DAY
 from farelake.analytics.locations import POSITION
-from farelake.functions.clock import interval, slot_number, whole_seconds
+from farelake.functions.clock import interval, slot_number, slot_start, whole_seconds
 from farelake.functions.geo import EARTH_RADIUS_KM, is_valid_position
 from farelake.operators.ordered import previous, with_ordered
 from farelake.operators.skew import lookup_join
@@ -24,95 +26,171 @@ from farelake.plans.silver import successful
 from farelake.session import checkpoint
 
 LONGEST_PAUSE = timedelta(minutes=45)
-# Smaller movements are noise in the positions.
-LEAST_MOVE_KM = 0.25
-# Positions farther from the middle of the route are wrong.
-ROUTE_RADIUS_KM = 30
 
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
+# A position is usual within this many times the distance from the middle that most stay within.
+_USUAL_SPREADS = 3
+_RELIABLE_FIXES = 3
 
 
-def reconstruct_runs(bus_taps: DataFrame, assignments: DataFrame) -> DataFrame:
+def reconstruct_runs(
+    bus_taps: DataFrame, assignments: DataFrame, turn_km: float = 0.5
+) -> DataFrame:
     """One row per bus, day and run; every successful tap with a bus and a time is in one.
 
-    ``direction`` is 1 or -1 along the route's axis, or null if the bus was not seen to move.
-    ``peak_load`` is the least number of riders on board at the fullest point that explains the
-    taps. ``headway_seconds`` is the time since the start of the day's previous run of any bus on
-    the same route and in the same direction.
+    - ``direction`` is 1 or -1 along the axis, or null if the bus moved less than ``turn_km``.
+    - ``peak_load`` is the least number on board at the fullest point that explains the taps.
+    - ``fixes`` counts the minutes with a position, and ``wrong_fixes`` those whose position was set
+      aside. A run with a direction and three fixes ``is_reliable``.
+    - ``at_middle`` is when the run passed the middle of the route. If it was not seen on both sides
+      of it, that is estimated at the route's usual pace.
+    - ``headway_seconds`` is the time there since the day's previous run of any bus on the same
+      route and in the same direction.
     """
     calls = checkpoint(with_route_in_force(_calls(bus_taps), assignments, small_groups=True))
-    runs = checkpoint(_summarise(_number_runs(_along_axis(calls))))
+    runs = checkpoint(_summarise(_number_runs(_along_axis(calls), turn_km)))
     runs = with_ordered(
-        runs,
+        _at_middle(runs, turn_km),
         ["route_code", "tanggal", "direction"],
-        ["started_at", "lokasi_var"],
-        run_before=previous(F.col("started_at")),
+        ["at_middle", "lokasi_var"],
+        run_before=previous(F.col("at_middle")),
     )
-    is_comparable = F.col("route_code").isNotNull() & F.col("direction").isNotNull()
-    headway = F.when(is_comparable, whole_seconds(F.col("started_at") - F.col("run_before")))
-    spaced = runs.withColumn("headway_seconds", headway).drop("run_before")
-    return spaced.withColumnRenamed("lokasi_var", "no_body_var")
+    elapsed = whole_seconds(F.col("at_middle") - F.col("run_before"))
+    spaced = runs.withColumn("headway_seconds", F.when(F.col("route_code").isNotNull(), elapsed))
+    return spaced.drop("run_before").withColumnRenamed("lokasi_var", "no_body_var")
 
 
 def _calls(bus_taps: DataFrame) -> DataFrame:
-    """Taps per bus and minute, at the position of one of them: at most 1,440 rows a bus and day."""
+    """Taps per bus and minute, at their median position: at most 1,440 rows a bus and day."""
     minute = slot_number(F.col("waktu_transaksi"), timedelta(minutes=1)).alias("minute")
-    draw = F.when(is_valid_position(*map(F.col, POSITION)), F.xxhash64("uuid"))
+    is_valid = is_valid_position(*map(F.col, POSITION))
     minutes = successful(bus_taps, *BUS_DAY).groupBy(*BUS_DAY, minute)
     return minutes.agg(
         F.min("waktu_transaksi").alias("first_tap"),
         F.max("waktu_transaksi").alias("last_tap"),
         F.count_if("gate_in_boo").alias("boardings"),
         F.count_if(~F.col("gate_in_boo")).alias("alightings"),
-        *(F.min_by(name, draw).alias(name) for name in POSITION),
+        *(F.percentile_approx(F.when(is_valid, F.col(name)), 0.5).alias(name) for name in POSITION),
     )
 
 
+def _with_line_figures(rows: DataFrame, **figures: Column) -> DataFrame:
+    lines = rows.groupBy("line").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return lookup_join(rows, lines, ["line"])
+
+
 def _along_axis(calls: DataFrame) -> DataFrame:
     """Add ``km``, the place on the route's principal axis. An unassigned bus has its own axis."""
     line = F.struct("route_code", F.when(F.col("route_code").isNull(), F.col("lokasi_var")))
-    calls = calls.withColumn("line", line)
     latitude, longitude = map(F.col, POSITION)
-    middles = calls.groupBy("line").agg(
-        F.percentile_approx(latitude, 0.5).alias("middle_lat"),
-        F.percentile_approx(longitude, 0.5).alias("middle_lon"),
+    calls = _with_line_figures(
+        calls.withColumn("line", line),
+        middle_lat=F.percentile_approx(latitude, 0.5),
+        middle_lon=F.percentile_approx(longitude, 0.5),
     )
     north = (latitude - F.col("middle_lat")) * _KM_PER_DEGREE
     east = (longitude - F.col("middle_lon")) * _KM_PER_DEGREE * F.cos(F.radians("middle_lat"))
-    is_near = F.hypot(east, north) <= ROUTE_RADIUS_KM
-    flat = lookup_join(calls, middles, ["line"]).withColumns(
-        {"east": F.when(is_near, east), "north": F.when(is_near, north)}
+    away = F.hypot(east, north)
+    calls = _with_line_figures(calls, spread=F.percentile_approx(away, 0.75))
+    is_usual = away <= _USUAL_SPREADS * F.col("spread")
+    x, y = F.when(is_usual, east), F.when(is_usual, north)
+    angle = F.atan2(2 * F.covar_pop(x, y), F.var_pop(x) - F.var_pop(y)) / 2
+    km = east * F.cos("angle") + north * F.sin("angle")
+    judged = _judge_positions(_with_line_figures(calls, angle=angle), is_usual)
+    return judged.withColumn("km", F.when(F.col("is_credible"), km))
+
+
+def _judge_positions(calls: DataFrame, is_usual: Column) -> DataFrame:
+    """An unusual position ``is_credible`` if the bus can have driven there from its usual ones.
+
+    That keeps the far ends of a route, however long it is and however few tap there.
+    """
+    in_day = Window.partitionBy(*BUS_DAY).orderBy("minute")
+    calls = calls.withColumn("fix", F.when(is_usual, F.struct("first_tap", *POSITION)))
+    calls = calls.withColumns(
+        {side: F.expr(f"{side}(fix) IGNORE NULLS").over(in_day) for side in ("lag", "lead")}
     )
-    angle = F.expr("atan2(2 * covar_pop(east, north), var_pop(east) - var_pop(north)) / 2")
-    placed = lookup_join(flat, flat.groupBy("line").agg(angle.alias("angle")), ["line"])
-    return placed.withColumn("km", F.expr("east * cos(angle) + north * sin(angle)"))
+    in_reach = [
+        ~is_too_far(distance_from(side), F.abs(F.col("first_tap") - F.col(f"{side}.first_tap")))
+        for side in ("lag", "lead")
+    ]
+    is_reached = F.least(*in_reach).eqNullSafe(True)
+    return calls.withColumn("is_credible", is_usual | is_reached).drop("fix", "lag", "lead")
 
 
-def _number_runs(calls: DataFrame) -> DataFrame:
-    """A pause ends a stint of service; within a stint, a change of heading ends a run."""
+def _number_runs(calls: DataFrame, turn_km: float) -> DataFrame:
+    """A pause ends a stint of service. Within a stint, runs alternate in direction at each turn."""
     in_day = Window.partitionBy(*BUS_DAY).orderBy("minute")
-    in_stint = Window.partitionBy(*BUS_DAY, "stint").orderBy("minute")
     paused = F.col("first_tap") - F.lag("last_tap").over(in_day) > interval(LONGEST_PAUSE)
-    moved = F.col("km") - F.expr("lag(km) IGNORE NULLS").over(in_stint)
-    turned = F.col("heading") != F.expr("lag(heading) IGNORE NULLS").over(in_stint)
+    calls = calls.withColumn("paused", paused)
+    calls = calls.withColumn("stint", F.count_if("paused").over(in_day))
+    details = "minute", "km", "is_credible", "first_tap", "last_tap", "boardings", "alightings"
+    stints = calls.groupBy(*BUS_DAY, "line", "stint")
+    stints = stints.agg(F.sort_array(F.collect_list(F.struct(*details))).alias("calls"))
+    stints = stints.withColumn("course", _course(F.col("calls"), turn_km))
+    turns_ahead = F.size(F.filter("course.turns", lambda turn: turn >= F.col("minute")))
+    in_order = Window.partitionBy(*BUS_DAY).orderBy("stint", F.desc("turns_ahead"))
     return (
-        calls.withColumn("paused", paused)
-        .withColumn("stint", F.count_if("paused").over(in_day))
-        .withColumn("heading", F.when(F.abs(moved) >= LEAST_MOVE_KM, F.signum(moved).cast("int")))
-        .withColumn("turned", turned)
-        .withColumn("run_no", F.count_if(F.expr("paused OR turned")).over(in_day) + 1)
+        stints.select(*BUS_DAY, "line", "stint", "course", F.inline("calls"))
+        .withColumn("turns_ahead", turns_ahead)
+        .withColumn("direction", F.expr("nullif(course.heading, 0) * (1 - turns_ahead % 2 * 2)"))
+        .withColumn("run_no", F.dense_rank().over(in_order).cast("long"))
     )
 
 
+def _course(calls: Column, turn_km: float) -> Column:
+    """The minutes in which a stint ``turns``, and the ``heading`` with which it ends.
+
+    ``low`` and ``high`` are the extremes since the heading was last taken or confirmed, and
+    ``farthest`` is the minute of that.
+    """
+
+    def state(*values: Column) -> Column:
+        names = "heading", "low", "high", "farthest", "turns"
+        return F.struct(*(value.alias(name) for name, value in zip(names, values)))
+
+    def step(so_far: Column, call: Column) -> Column:
+        km, heading = call.km, so_far.heading
+        low, high = F.least(so_far.low, km), F.greatest(so_far.high, km)
+        moved = F.when(km - low >= turn_km, 1).when(high - km >= turn_km, -1).otherwise(heading)
+        goes_on = ((heading == 1) & (km > so_far.high)) | ((heading == -1) & (km < so_far.low))
+        turns = F.when(moved * heading < 0, F.array_append(so_far.turns, so_far.farthest))
+        return F.when(
+            (moved != heading) | goes_on,
+            state(moved, km, km, call.minute, turns.otherwise(so_far.turns)),
+        ).otherwise(state(heading, low, high, so_far.farthest, so_far.turns))
+
+    unknown = F.lit(None).cast("double")
+    start = state(F.lit(0), unknown, unknown, F.lit(0).cast("long"), F.array().cast("array<long>"))
+    return F.aggregate(calls, start, step)
+
+
 def _summarise(calls: DataFrame) -> DataFrame:
     in_run = Window.partitionBy(*BUS_DAY, "run_no").orderBy("minute")
     loaded = calls.withColumn("load", F.sum(F.expr("boardings - alightings")).over(in_run))
-    return loaded.groupBy(*BUS_DAY, "run_no", "route_code").agg(
-        F.max("heading").alias("direction"),
+    return loaded.groupBy(*BUS_DAY, "run_no", "line", "line.route_code", "direction").agg(
         F.min("first_tap").alias("started_at"),
         F.max("last_tap").alias("ended_at"),
         F.round(F.max("km") - F.min("km"), 2).alias("length_km"),
         F.sum("boardings").alias("boardings"),
         F.sum("alightings").alias("alightings"),
-        F.expr("greatest(max(load), 0) - least(min(load), 0)").alias("peak_load"),
+        F.expr("greatest(max(load), 0) - least(min(load), 0) AS peak_load"),
+        F.count("km").alias("fixes"),
+        F.count_if(~F.col("is_credible")).alias("wrong_fixes"),
+        F.expr(f"direction IS NOT NULL AND count(km) >= {_RELIABLE_FIXES} AS is_reliable"),
+        F.expr("min(km) <= 0 AND max(km) >= 0 AS spans_middle"),
+        F.expr("regr_avgx(minute, km) AS mean_km"),
+        F.expr("regr_avgy(minute, km) AS mean_minute"),
+        F.expr("direction * regr_slope(minute, km) AS pace"),
     )
+
+
+def _at_middle(runs: DataFrame, turn_km: float) -> DataFrame:
+    """Paces are in minutes per kilometre, and mean nothing for a run that hardly moved."""
+    own_pace = F.when((F.col("pace") > 0) & (F.col("length_km") >= turn_km), F.col("pace"))
+    runs = _with_line_figures(runs, usual_pace=F.percentile_approx(own_pace, 0.5))
+    pace = F.coalesce(F.when(F.col("spans_middle"), own_pace), "usual_pace")
+    minute = F.col("mean_minute") - F.col("direction") * pace * F.col("mean_km")
+    second = F.round(60 * minute).cast("long")
+    timed = runs.withColumn("at_middle", slot_start(second, timedelta(seconds=1)))
+    return timed.drop("line", "spans_middle", "mean_km", "mean_minute", "pace", "usual_pace")

@@ -8,24 +8,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.analytics.feed_quality import has_reset_clock
 from farelake.functions.clock import interval
 from farelake.functions.parsing import INT_MAX
 from farelake.operators.columns import sum_or_zero, with_values
 from farelake.operators.ordered import following, with_ordered
 from farelake.plans.silver import CARD, TAP_ORDER, card_brand, card_taps
+from farelake.session import checkpoint_measured
 
 LACKS_FUNDS = "F"
+# Clocks fall back to 1970 or to 2000.
+LAST_RESET_YEAR = 2000
 
 
 def stored_value(taps: DataFrame) -> DataFrame:
-    """Per brand and day with a reading, the cards seen so far and the sum of their last balances.
+    """Per brand and service day, the cards seen so far and the sum of their last balances.
 
-    Each card adds only its change since its previous active day, so dormant cards stay in the
+    A service day has a reading of any brand, and a brand has a row for each from its first reading
+    on. Each card adds only its change since its previous active day, so dormant cards stay in the
     total without being repeated for every day. A card keeps the brand of its first reading. The
-    largest integer is a reader's error value.
+    largest integer is a reader's error value. A reading from a reset clock is dated by its arrival,
+    and cannot be placed at all if that is unknown too.
     """
-    position = F.struct(*TAP_ORDER)
-    readings = card_taps(taps).where(F.col("balance_after_int") < INT_MAX)
+    position, time = F.struct(*TAP_ORDER), F.col("waktu_transaksi")
+    was_reset = F.coalesce(has_reset_clock(), F.year(time) <= LAST_RESET_YEAR)
+    mended = F.when(was_reset, F.col("insert_on_dtm")).otherwise(time)
+    dated = taps.withColumns({"waktu_transaksi": mended, "tanggal": F.to_date(mended)})
+    readings = card_taps(dated).where(F.col("balance_after_int") < INT_MAX)
     card_days = readings.groupBy(CARD, "tanggal").agg(
         F.min_by("card_type_var", position).alias("card_type_var"),
         F.max_by("balance_after_int", position).cast("long").alias("closing"),
@@ -38,6 +47,11 @@ def stored_value(taps: DataFrame) -> DataFrame:
         F.expr("count_if(before IS NULL) AS new_cards"),
         F.expr("sum(closing - coalesce(before, 0)) AS change"),
     )
+    days, calendar = checkpoint_measured(days, days=F.collect_set(F.unix_date("tanggal")))
+    service_days = F.explode(F.lit(list(calendar["days"])).cast("array<int>")).alias("day")
+    idle = days.groupBy("brand").agg(F.min("tanggal").alias("first_day")).select("*", service_days)
+    idle = idle.where("day > unix_date(first_day)").selectExpr("brand", "date_from_unix_date(day)")
+    days = days.join(idle.toDF("brand", "tanggal"), ["brand", "tanggal"], "full").fillna(0)
     so_far = Window.partitionBy("brand").orderBy("tanggal")
     return days.withColumns(
         {"cards": F.sum("new_cards").over(so_far), "stored_value": F.sum("change").over(so_far)}

@@ -16,7 +16,7 @@ from farelake.operators.columns import stack_labelled, sum_or_zero, with_values
 from farelake.operators.quantiles import exact_percentiles
 from farelake.plans.bronze import BUS, SHELTER
 from farelake.schemas import Table
-from farelake.session import local_frame
+from farelake.session import checkpoint, local_frame
 
 
 def broken_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -122,21 +122,28 @@ def cross_feed_duplicates(bus_taps: DataFrame, shelter_taps: DataFrame) -> DataF
 
 
 def ingest_lag(landed: DataFrame) -> DataFrame:
-    """Per feed and tap day, how long rows took to reach the source."""
+    """Per feed and tap day, how long rows took to reach the source. The rows are read once."""
     day = ["sumber", "tanggal"]
     lag = whole_seconds(F.col("insert_on_dtm") - F.col("waktu_transaksi"))
     lags = with_values(landed, "waktu_transaksi").withColumn("lag", lag)
-    counts = lags.groupBy(*day).agg(
-        F.count("*").alias("taps"),
-        F.count_if(F.col("insert_on_dtm").isNull()).alias("unknown_lag"),
-        F.count_if(F.col("insert_on_dtm") < F.col("waktu_transaksi")).alias("negative_lag"),
-        F.count_if(F.to_date("insert_on_dtm") > F.col("tanggal")).alias("later_day"),
+    later_day = F.count_if(F.to_date("insert_on_dtm") > F.col("tanggal")).alias("later_day")
+    histogram = checkpoint(lags.groupBy(*day, "lag").agg(F.count("*").alias("taps"), later_day))
+    counts = histogram.groupBy(*day).agg(
+        F.sum("taps").alias("taps"),
+        F.expr("sum(IF(lag IS NULL, taps, 0)) AS unknown_lag"),
+        F.expr("sum(IF(lag < 0, taps, 0)) AS negative_lag"),
+        F.sum("later_day").alias("later_day"),
     )
     percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
-    percentiles = exact_percentiles(lags, day, "lag", percents)
+    percentiles = exact_percentiles(histogram, day, "lag", percents, weight="taps")
     return counts.join(percentiles, day, "left").drop("value_count")
 
 
+def has_reset_clock() -> Column:
+    """True for a tap that is dated over a year before it arrived."""
+    return F.col("insert_on_dtm") - F.col("waktu_transaksi") > interval(timedelta(days=365))
+
+
 def clock_faults(landed: DataFrame) -> DataFrame:
     """Readers with the days on which they sent impossible tap times, which land on wrong days.
 
@@ -152,7 +159,7 @@ def clock_faults(landed: DataFrame) -> DataFrame:
         F.count("*").alias("taps"),
         F.count_if(is_ahead).alias("ahead_taps"),
         whole_seconds(F.max(F.when(is_ahead, lead))).alias("max_ahead_seconds"),
-        F.count_if(-lead > interval(timedelta(days=365))).alias("reset_taps"),
+        F.count_if(has_reset_clock()).alias("reset_taps"),
     ).where("ahead_taps + reset_taps > 0")
 
 

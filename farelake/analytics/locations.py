@@ -137,10 +137,10 @@ def shelter_name_suggestions(
 def shelter_positions(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     """Each listed shelter at the lower medians of its readers' latitudes and longitudes."""
     readings = positioned(shelter_taps).withColumnRenamed("lokasi_var", "shelter_name_var")
+    readings = lookup_join(readings, listed_shelters(shelters), ["shelter_name_var"])
     readings = readings.unpivot("shelter_name_var", list(POSITION), "axis", "degrees")
     medians = exact_percentiles(readings, ["shelter_name_var", "axis"], "degrees", {"median": 50})
-    positions = medians.groupBy("shelter_name_var").pivot("axis", list(POSITION)).max("median")
-    return positions.join(listed_shelters(shelters), "shelter_name_var", "semi")
+    return medians.groupBy("shelter_name_var").pivot("axis", list(POSITION)).max("median")
 
 
 def nearest_shelters(

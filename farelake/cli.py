@@ -6,14 +6,18 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from farelake.jobs.accounting import RunRefused
+from farelake.jobs.archive import archive_bronze
+from farelake.jobs.backfill import backfill_route_report
 from farelake.jobs.compaction import compact
-from farelake.jobs.daily import run_daily
+from farelake.jobs.daily import run_bronze, run_daily, run_gold, run_silver
 from farelake.jobs.database import copy_to_database, database_feeds
-from farelake.jobs.dimensions import DimensionFiles
+from farelake.jobs.dimensions import DimensionFiles, refresh_dimensions
+from farelake.jobs.erasure import erase_cards
 from farelake.jobs.export import export_reports
 from farelake.jobs.gold import REPORTS
 from farelake.jobs.incremental import refresh_card_type_report
@@ -21,10 +25,11 @@ from farelake.jobs.inventory import layer_totals
 from farelake.jobs.seed import seed_sources, validate_records
 from farelake.plans.bronze import BUS, SHELTER, SOURCE_TABLES, Feed
 from farelake.plans.run import Run
+from farelake.plans.silver import CARD
 from farelake.queries.catalog import QUERIES, summary_of
-from farelake.schemas import WAREHOUSE_TABLES
+from farelake.schemas import ERASURE_REQUESTS, WAREHOUSE_TABLES
 from farelake.session import build_session
-from farelake.sources.csv_files import MissingColumns, read_csv
+from farelake.sources.csv_files import MalformedFile, MissingColumns, read_csv
 from farelake.sources.jdbc import Database
 from farelake.sources.warehouse import Warehouse
 from farelake.streaming import LIVE_TABLES
@@ -42,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (RunRefused, MissingColumns) as refusal:
+    except (RunRefused, MalformedFile, MissingColumns) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -56,7 +61,7 @@ def _init(options: Namespace) -> None:
 
 def _seed(options: Namespace) -> None:
     """Replace the source tables' rows with those of tap CSV files."""
-    seed_sources(_warehouse(options), _feed_paths(options), multiline=not options.single_line)
+    seed_sources(_warehouse(options), _feed_paths(options), not options.single_line, options.strict)
 
 
 def _validate(options: Namespace) -> None:
@@ -71,21 +76,62 @@ def _validate(options: Namespace) -> None:
 
 def _daily(options: Namespace) -> None:
     """Take the source tables through Bronze, Silver and Gold to the exported reports."""
-    warehouse = _warehouse(options)
-    feeds = database_feeds(warehouse.spark, _database(options)) if options.jdbc_url else None
-    files = DimensionFiles(options.routes, options.shelters, options.assignments)
-    run_daily(warehouse, Run(options.run_id), files, options.export_dir, feeds, options.strict)
+    run, files, feeds = Run(options.run_id), _dimension_files(options), _database_feeds(options)
+    run_daily(_warehouse(options), run, files, options.export_dir, feeds, options.strict)
+
+
+def _bronze(options: Namespace) -> None:
+    """Land the source tables as one run, and replace the dimensions."""
+    files, feeds = _dimension_files(options), _database_feeds(options)
+    run_bronze(_warehouse(options), Run(options.run_id), files, feeds)
+
+
+def _silver(options: Namespace) -> None:
+    """Merge a run that Bronze holds into Silver, without extracting again."""
+    run_silver(_existing_warehouse(options), Run(options.run_id), options.strict)
+
+
+def _gold(options: Namespace) -> None:
+    """Recompute the reports from stored Silver and the stored dimensions."""
+    run_gold(_existing_warehouse(options), Run(options.run_id), options.strict)
+
+
+def _dimensions(options: Namespace) -> None:
+    """Replace the three dimensions, and nothing else."""
+    refresh_dimensions(_warehouse(options), _dimension_files(options), Run(options.run_id))
+
+
+def _backfill(options: Namespace) -> None:
+    """Recompute the route report for a range of days with the stored dimensions."""
+    days = map(date.fromisoformat, (options.first_day, options.last_day))
+    moved = backfill_route_report(_existing_warehouse(options), Run(options.run_id), *days)
+    log.info("%d groups were added, removed or changed", moved)
+
+
+def _archive(options: Namespace) -> None:
+    """Fold the Bronze runs into the history of tap versions, and expire the old ones."""
+    expired = archive_bronze(_existing_warehouse(options), options.keep_runs)
+    log.info("expired %d runs", len(expired))
+
+
+def _erase(options: Namespace) -> None:
+    """Erase the cards in a CSV file of requests, and print the old folders left to delete."""
+    warehouse = _existing_warehouse(options)
+    requests = read_csv(warehouse.spark, options.requests, ERASURE_REQUESTS, required=(CARD,))
+    if left_over := erase_cards(warehouse, requests).left_over:
+        log.warning("the erasure is complete only when these old versions are deleted")
+        print(*left_over, sep="\n")
 
 
 def _refresh(options: Namespace) -> None:
-    """Update the incremental card type report for the days that a finished run touched."""
+    """Update the incremental card type report for the days that have changed in Silver."""
     days = refresh_card_type_report(_existing_warehouse(options), Run(options.run_id))
     log.info("rewrote %d days", len(days))
 
 
 def _export(options: Namespace) -> None:
     """Export the stored Gold reports as CSV."""
-    print(export_reports(_existing_warehouse(options), options.export_dir, Run(options.run_id)))
+    export_reports(_existing_warehouse(options), options.export_dir, Run(options.run_id))
 
 
 def _copy(options: Namespace) -> None:
@@ -130,7 +176,7 @@ def _query(options: Namespace) -> None:
 def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:28}{summary_of(query)}")
+        print(f"{name:36}{summary_of(query)}")
 
 
 def _parser() -> ArgumentParser:
@@ -149,16 +195,23 @@ def _parser() -> ArgumentParser:
     seed, validate = add(_seed, "warehouse"), add(_validate, "warehouse")
     seed.add_argument("--single-line", action="store_true", help="no field holds a line break")
 
-    daily = add(_daily, "warehouse", "run-id", "routes", "shelters", "assignments", "export-dir")
-    daily.add_argument("--strict", action="store_true", help="fail instead of quarantining")
-    daily.add_argument("--jdbc-url", help="read the source tables from this database")
+    run, files = ("warehouse", "run-id"), ("routes", "shelters", "assignments")
+    daily, bronze = add(_daily, *run, *files, "export-dir"), add(_bronze, *run, *files)
+    for checks in (seed, daily, add(_silver, *run), add(_gold, *run)):
+        checks.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    for extracts in (daily, bronze):
+        extracts.add_argument("--jdbc-url", help="read the source tables from this database")
     copy = add(_copy, "warehouse", "jdbc-url")
     copy.add_argument("--tables", nargs="+", default=[report.table.name for report in REPORTS])
-    for connects in (daily, copy):
+    for connects in (daily, bronze, copy):
         connects.add_argument("--connections", type=int, default=Database.connections)
     add(_compact, "warehouse")
-    add(_refresh, "warehouse", "run-id")
-    add(_export, "warehouse", "run-id", "export-dir")
+    add(_refresh, *run)
+    add(_export, *run, "export-dir")
+    add(_dimensions, *run, *files)
+    add(_backfill, *run, "first-day", "last-day")
+    add(_archive, "warehouse").add_argument("--keep-runs", type=int, default=1)
+    add(_erase, "warehouse", "requests")
 
     stream = add(_stream, "warehouse")
     stream.add_argument("table", choices=LIVE_TABLES)
@@ -194,6 +247,14 @@ def _database(options: Namespace) -> Database:
     return Database(options.jdbc_url, login, options.connections)
 
 
+def _database_feeds(options: Namespace) -> dict[Feed, DataFrame] | None:
+    return database_feeds(build_session(), _database(options)) if options.jdbc_url else None
+
+
+def _dimension_files(options: Namespace) -> DimensionFiles:
+    return DimensionFiles(options.routes, options.shelters, options.assignments)
+
+
 def _feed_paths(options: Namespace) -> dict[Feed, str]:
     paths = {BUS: options.bus, SHELTER: options.shelter}
     if not any(paths.values()):

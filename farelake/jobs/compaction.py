@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from farelake.sources.warehouse import Warehouse
+from farelake.sources.warehouse import PENDING, Warehouse
 
 
 def compact(warehouse: Warehouse, max_folders: int = 8) -> dict[str, int]:
     """Rewrite each day that is spread over too many folders; return the number of days per table.
 
+    Rows that streams have appended are folded in, so that readers need not settle them any more.
     No row changes. A job that publishes the same table meanwhile makes one of the two fail, which
     can then simply be started again.
     """
-    rewritten = {}
+    rewritten: dict[str, set[str]] = {}
     for table in warehouse.tables():
+        if table.precedence and PENDING in warehouse.partitions(table):
+            warehouse.publish(settled := warehouse.stage_settled(table))
+            rewritten[table.name] = settled.partitions - {PENDING}
         days = [day for day, count in warehouse.partitions(table).items() if count > max_folders]
-        if table.partition_day and days:
+        if days and (table.partition_day or days == [""]):
             warehouse.publish(warehouse.stage(table, warehouse.read(table, days), days))
-            rewritten[table.name] = len(days)
-    return rewritten
+            rewritten.setdefault(table.name, set()).update(days)
+    return {name: len(days) for name, days in rewritten.items()}

@@ -8,16 +8,17 @@ from operator import call
 
 from pyspark.sql import DataFrame
 
-from farelake.jobs.accounting import row_counts
+from farelake.jobs.accounting import RunRefused, row_counts
 from farelake.jobs.bronze import load_bronze
 from farelake.jobs.dimensions import DimensionFiles, refresh_dimensions
 from farelake.jobs.export import export_reports
 from farelake.jobs.gold import merge_gold
+from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report
 from farelake.jobs.seed import stored_feeds
 from farelake.jobs.silver import merge_silver
 from farelake.plans.bronze import Feed
 from farelake.plans.run import Run
-from farelake.schemas import SILVER, WAREHOUSE_TABLES
+from farelake.schemas import BRONZE, SILVER, WAREHOUSE_TABLES
 from farelake.session import in_parallel
 from farelake.sources.warehouse import Warehouse
 
@@ -39,13 +40,37 @@ def run_daily(
     can always be started again under its id: that finishes it if it had stopped, and otherwise
     changes only load times.
     """
+    run_bronze(warehouse, run, dimension_files, feeds)
+    run_silver(warehouse, run, strict)
+    run_gold(warehouse, run, strict)
+    export_reports(warehouse, export_dir, run)
+    return row_counts(warehouse, run.id)
+
+
+def run_bronze(
+    warehouse: Warehouse,
+    run: Run,
+    dimension_files: DimensionFiles,
+    feeds: Mapping[Feed, DataFrame] | None = None,
+) -> None:
+    """The first stage alone: land the feeds as this run, and replace the dimensions."""
     warehouse.create_missing(WAREHOUSE_TABLES)
     extracts = [
         partial(load_bronze, warehouse, stored_feeds(warehouse) if feeds is None else feeds, run),
         partial(refresh_dimensions, warehouse, dimension_files, run),
     ]
     in_parallel(warehouse.spark, call, extracts)
+
+
+def run_silver(warehouse: Warehouse, run: Run, strict: bool = False) -> None:
+    """The second stage alone: merge a run that Bronze holds, also one older than the latest."""
+    if run.id not in warehouse.partitions(BRONZE):
+        raise RunRefused(f"Bronze holds no run {run.id}", None)
     merge_silver(warehouse, run, enforce=SILVER.text_limits if strict else ())
+
+
+def run_gold(warehouse: Warehouse, run: Run, strict: bool = False) -> None:
+    """The third stage alone: the reports from stored Silver, and the incremental one if in use."""
     merge_gold(warehouse, run, strict=strict)
-    export_reports(warehouse, export_dir, run)
-    return row_counts(warehouse, run.id)
+    if warehouse.has(CURRENT_BY_CARD_TYPE):
+        refresh_card_type_report(warehouse, run)

@@ -55,6 +55,13 @@ def refresh_dimensions(warehouse: Warehouse, files: DimensionFiles, run: Run) ->
     return {**counts, **dates.get}
 
 
+def store_dimensions(warehouse: Warehouse, tidied: Dimensions) -> None:
+    """Replace all three dimensions together by rows that are tidy already."""
+    loads = {ROUTES: tidied.routes, SHELTERS: tidied.shelters, ASSIGNMENTS: tidied.assignments}
+    staged = in_parallel(warehouse.spark, lambda table: warehouse.stage(table, loads[table]), loads)
+    warehouse.publish(*staged)
+
+
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:
     """The dimensions as the last refresh left them."""
     return Dimensions(warehouse.read(ROUTES), warehouse.read(SHELTERS), warehouse.read(ASSIGNMENTS))

@@ -1,51 +1,57 @@
 """Exporting the Gold reports as CSV.
 
-Each export is a numbered folder that holds the three reports and, once they are complete, a
-``_SUCCESS`` file. The highest such folder is the current export, so readers never meet a
-half-written report or a mix of two runs.
+Each report is a folder of ordered pieces under its fixed name. All three are first written out of
+sight and only then renamed into place, so a failed export leaves the previous one as it was. The
+export that is replaced is kept under ``_earlier``, for a retention policy to expire.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.accounting import publish_stage
 from farelake.jobs.gold import REPORTS, Report
+from farelake.operators.columns import stack_labelled
 from farelake.plans.run import Run
 from farelake.schemas import Table
 from farelake.session import in_parallel
-from farelake.sources.csv_files import write_csv
+from farelake.sources.csv_files import read_csv_records, write_csv
 from farelake.sources.filesystem import Folder
 from farelake.sources.warehouse import Warehouse
 
-_COMPLETE = "_SUCCESS"
-
 
-def export_reports(warehouse: Warehouse, export_dir: str, run: Run) -> str:
-    """Make the stored reports the current export, and return its folder."""
-    spark = warehouse.spark
-    number = max(map(int, _export_names(spark, export_dir)), default=0) + 1
-    export = Folder(spark, f"{export_dir}/{number:06d}")
+def export_reports(warehouse: Warehouse, export_dir: str, run: Run) -> dict[str, int]:
+    """Replace the three exports in ``export_dir`` by the stored reports, and count their rows."""
+    exports = Folder(warehouse.spark, export_dir)
+    attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"_drafts/{attempt}"
 
     def write(report: Report) -> int:
         ordered = sort_report(warehouse.read(report.table), report.table)
-        return write_csv(ordered, f"{export.path}/{report.file_name}")
+        return write_csv(ordered, f"{exports.path}/{draft}-{report.file_name}")
+
+    written = in_parallel(warehouse.spark, write, REPORTS)
+    moves = []
+    for name in (report.file_name for report in REPORTS):
+        if exports.has(name):
+            exports.make(f"_earlier/{attempt}")
+            moves.append((name, f"_earlier/{attempt}/{name}"))
+        moves.append((f"{draft}-{name}", name))
+    _rename_all(exports, moves)
 
-    written = in_parallel(spark, write, REPORTS)
-    if not export.create_text(_COMPLETE, run.id):
-        raise OSError(f"could not mark {export.path} as complete")
     counts = {f"export_{report.name}": rows for report, rows in zip(REPORTS, written)}
     publish_stage(warehouse, run, [], counts)
-    return export.path
+    return counts
 
 
-def current_export(spark: SparkSession, export_dir: str) -> str | None:
-    """The folder of the latest complete export, if there is one."""
-    for name in sorted(_export_names(spark, export_dir), key=int, reverse=True):
-        export = Folder(spark, f"{export_dir}/{name}")
-        if export.has(_COMPLETE):
-            return export.path
-    return None
+def exported_records(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The literal records under the three fixed names: ``file_name``, ``line_no`` and ``line``."""
+    names = [report.file_name for report in REPORTS]
+    records = {name: read_csv_records(spark, f"{export_dir}/{name}") for name in names}
+    return stack_labelled("file_name", records)
 
 
 def sort_report(rows: DataFrame, table: Table) -> DataFrame:
@@ -53,5 +59,15 @@ def sort_report(rows: DataFrame, table: Table) -> DataFrame:
     return rows.orderBy(*table.key)
 
 
-def _export_names(spark: SparkSession, export_dir: str) -> list[str]:
-    return [name for name in Folder(spark, export_dir).names() if name.isdecimal()]
+def _rename_all(folder: Folder, moves: list[tuple[str, str]]) -> None:
+    """Rename entries in order, and undo them all if one fails."""
+    done: list[tuple[str, str]] = []
+    try:
+        for old, new in moves:
+            if not folder.rename(old, new):
+                raise OSError(f"could not rename {old} to {new} in {folder.path}")
+            done.append((old, new))
+    finally:
+        if len(done) < len(moves):
+            for old, new in reversed(done):
+                folder.rename(new, old)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import call
@@ -16,10 +16,10 @@ from farelake.jobs.dimensions import stored_dimensions
 from farelake.operators.checks import NULL_KEY, REPEATED_KEY
 from farelake.operators.merge import upsert
 from farelake.plans import gold
-from farelake.plans.dimensions import Dimensions
+from farelake.plans.dimensions import LOCATION, Dimensions
 from farelake.plans.run import Run
 from farelake.schemas import CARD_TYPE_REPORT, FARE_REPORT, ROUTE_REPORT, SILVER, Table
-from farelake.session import checkpoint_measured, in_parallel
+from farelake.session import checkpoint, checkpoint_measured, in_parallel
 from farelake.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,24 +27,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """A Gold report: its table, its export file and how its groups follow from clean taps."""
+    """A Gold report: its table, its export file, and the columns by which it totals the taps."""
 
     name: str
     table: Table
     file_name: str
-    groups: Callable[[DataFrame, Dimensions], DataFrame]
-
-
-BY_CARD_TYPE = Report(
-    "card_type",
-    CARD_TYPE_REPORT,
-    "output_by_card_type.csv",
-    lambda taps, dimensions: gold.daily_by_card_type(taps),
-)
-BY_FARE = Report(
-    "fare", FARE_REPORT, "output_by_tarif.csv", lambda taps, dimensions: gold.daily_by_fare(taps)
-)
-BY_ROUTE = Report("route", ROUTE_REPORT, "output_by_route.csv", gold.daily_by_route)
+    by: tuple[str, ...]
+
+    def groups(self, totals: DataFrame, dimensions: Dimensions) -> DataFrame:
+        """The report's groups, from daily totals by at least its own columns."""
+        own = gold.roll_up(totals, *self.by)
+        return gold.by_route(own, dimensions) if self.table is ROUTE_REPORT else own
+
+
+BY_CARD_TYPE = Report("card_type", CARD_TYPE_REPORT, "output_by_card_type.csv", ("card_type_var",))
+BY_FARE = Report("fare", FARE_REPORT, "output_by_tarif.csv", ("fare_int",))
+BY_ROUTE = Report("route", ROUTE_REPORT, "output_by_route.csv", tuple(LOCATION))
 REPORTS = (BY_CARD_TYPE, BY_FARE, BY_ROUTE)
 
 
@@ -73,11 +71,14 @@ def merge_gold(
 
     Measures are replaced, never added to, and no group is deleted: one that has lost its last
     successful tap keeps its old values and run id. Groups with a null or repeated key go to the
-    report's quarantine, or with ``strict`` refuse the run for all reports.
+    report's quarantine, or with ``strict`` refuse the run for all reports. The taps are read once,
+    into totals that are fine enough for every report.
     """
     spark, dimensions = warehouse.spark, stored_dimensions(warehouse)
     taps = warehouse.read(SILVER) if taps is None else taps
-    offers = in_parallel(spark, lambda report: _offer(report, taps, dimensions, run), reports)
+    totals = gold.daily_totals(taps, *(name for report in reports for name in report.by))
+    totals = checkpoint(totals) if len(reports) > 1 else totals
+    offers = in_parallel(spark, lambda report: offer(report, totals, dimensions, run), reports)
     judged = {report: groups for report, (groups, _) in zip(reports, offers)}
     findings = {report: found for report, (_, found) in zip(reports, offers)}
 
@@ -90,21 +91,29 @@ def merge_gold(
         table, storable = report.table, judged[report].where("reason IS NULL")
         return warehouse.stage(table, upsert(warehouse.read(table), storable, table.key))
 
-    def stage_quarantine(report: Report) -> Staged:
-        table = report.table.quarantine()
-        if findings[report].is_clean:
-            return Staged(table, replacing=[run.id])
-        return warehouse.stage_run(table, judged[report].where("reason IS NOT NULL"), run.id)
+    def stage_refused(report: Report) -> Staged:
+        return stage_quarantine(warehouse, report, judged[report], findings[report], run)
 
-    writes = [partial(stage, r) for r in reports for stage in (stage_merged, stage_quarantine)]
+    writes = [partial(stage, r) for r in reports for stage in (stage_merged, stage_refused)]
     warehouse.publish(*in_parallel(spark, call, writes))
     return findings
 
 
-def _offer(
-    report: Report, taps: DataFrame, dimensions: Dimensions, run: Run
+def stage_quarantine(
+    warehouse: Warehouse, report: Report, judged: DataFrame, findings: GoldFindings, run: Run
+) -> Staged:
+    """Stage the offered groups that the report cannot hold, in place of the run's earlier ones."""
+    table = report.table.quarantine()
+    if findings.is_clean:
+        return Staged(table, replacing=[run.id])
+    return warehouse.stage_run(table, judged.where("reason IS NOT NULL"), run.id)
+
+
+def offer(
+    report: Report, totals: DataFrame, dimensions: Dimensions, run: Run
 ) -> tuple[DataFrame, GoldFindings]:
-    judged = gold.judge_groups(report.groups(taps, dimensions), report.table.key)
+    """The report's stamped groups, each with the ``reason`` why it cannot be stored, or null."""
+    judged = gold.judge_groups(report.groups(totals, dimensions), report.table.key)
     judged, measured = checkpoint_measured(
         judged,
         offered_groups=F.count("*"),

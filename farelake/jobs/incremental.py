@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from farelake.operators.columns import with_values
 from farelake.plans.gold import MEASURES, daily_by_card_type
 from farelake.plans.run import Run
@@ -22,23 +19,29 @@ CURRENT_BY_CARD_TYPE = Table(
     "current_by_card_type", CARD_TYPE_REPORT.columns, CARD_TYPE_REPORT.key, partition_day="tanggal"
 )
 
+_SEEN = "refreshed_from"
+
 
 def refresh_card_type_report(warehouse: Warehouse, run: Run) -> set[str]:
-    """Bring the report up to date with a run that Silver has merged; return the rewritten days."""
-    touched = warehouse.read(SILVER).where(F.col("etl_run_id") == run.id)
-    days = days_of(touched, SILVER.partition_day)
-    staged = stage_days(warehouse, CURRENT_BY_CARD_TYPE, warehouse.read(SILVER, days), days, run)
-    warehouse.publish(staged)
+    """Bring the report up to date with Silver, and return the days that were rewritten.
+
+    The report remembers which of Silver's folders it has seen, and recounts every day whose folders
+    differ. It therefore does not matter how many runs were merged since the last refresh.
+    """
+    current = warehouse.folders(SILVER)
+    seen = warehouse.notes(_SEEN).get(CURRENT_BY_CARD_TYPE.name, {})
+    days = {day for _, day in current.items() ^ seen.items()}
+    staged = _stage_days(warehouse, days, run)
+    warehouse.publish(staged, notes={_SEEN: {CURRENT_BY_CARD_TYPE.name: current}})
     return set(staged.replacing)
 
 
-def stage_days(
-    warehouse: Warehouse, report: Table, taps: DataFrame, days: Collection[str], run: Run
-) -> Staged:
-    """Recompute some days from all their clean ``taps`` and stage those that come out different.
+def _stage_days(warehouse: Warehouse, days: Collection[str], run: Run) -> Staged:
+    """Recount some days and stage those that come out different.
 
     A group keeps its audit columns unless it is new or a measure has changed.
     """
+    report, taps = CURRENT_BY_CARD_TYPE, warehouse.read(SILVER, days)
     fresh = run.stamp(with_values(daily_by_card_type(taps), *report.key)).alias("new")
     stored = warehouse.read(report, days).alias("old")
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in MEASURES)

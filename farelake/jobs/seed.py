@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.jobs.erasure import keeping_erased
 from farelake.operators.columns import union_all
 from farelake.plans.bronze import SOURCE_TABLES, Feed
 from farelake.plans.seed import accepted_rows, judge_records, refused_records
 from farelake.schemas import Table
 from farelake.session import in_parallel, materialize
-from farelake.sources.csv_files import read_csv
+from farelake.sources.csv_files import MALFORMED_TEXT, parse_csv
 from farelake.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,10 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SeedCounts:
-    """What became of the records of one file."""
+    """What became of the records of one file. The malformed are among the rejected."""
 
     loaded: int
     rejected: int
+    malformed: int = 0
 
     @property
     def read(self) -> int:
@@ -34,25 +36,32 @@ class SeedCounts:
 
 
 def seed_sources(
-    warehouse: Warehouse, files: Mapping[Feed, str], multiline: bool = True
+    warehouse: Warehouse, files: Mapping[Feed, str], multiline: bool = True, strict: bool = False
 ) -> dict[Feed, SeedCounts]:
     """Replace the rows of each feed's source table with the acceptable records of its file.
 
-    The rest goes to the table's quarantine. If any file fails to load, no table changes.
+    The rest goes to the table's quarantine, records with the wrong number of fields as their text.
+    With ``strict`` one of those refuses the file, as an unclosed quote always does. If any file
+    fails to load, no table changes.
     """
 
-    def stage_file(feed: Feed) -> tuple[Staged, Staged]:
+    def stage_file(feed: Feed) -> tuple[list[Staged], SeedCounts]:
         table = SOURCE_TABLES[feed]
-        records = read_csv(warehouse.spark, files[feed], table, table.key, multiline)
-        judged = materialize(judge_records(records, table))
-        return (
-            warehouse.stage(table, accepted_rows(judged, table)),
-            warehouse.stage(rejected_table(feed), refused_records(judged)),
-        )
+        parsed = parse_csv(warehouse.spark, files[feed], table, table.key, multiline, strict)
+        judged = materialize(judge_records(parsed.records, table))
+        malformed = parsed.malformed.withColumn("reason", F.lit("malformed"))
+        refused = union_all([refused_records(judged), malformed])
+        loads = {table: accepted_rows(judged, table), rejected_table(feed): refused}
+
+        def stage(target: Table) -> Staged:
+            return warehouse.stage(target, keeping_erased(warehouse, target, loads[target]))
+
+        good, bad = in_parallel(warehouse.spark, stage, loads)
+        return [good, bad], SeedCounts(good.rows, bad.rows, parsed.malformed_rows)
 
-    staged = in_parallel(warehouse.spark, stage_file, files)
-    warehouse.publish(*(change for pair in staged for change in pair))
-    counts = {feed: SeedCounts(good.rows, bad.rows) for feed, (good, bad) in zip(files, staged)}
+    outcomes = in_parallel(warehouse.spark, stage_file, files)
+    warehouse.publish(*(change for changes, _ in outcomes for change in changes))
+    counts = {feed: count for feed, (_, count) in zip(files, outcomes)}
     for feed, count in counts.items():
         log.info("%s: read %d records and loaded %d", files[feed], count.read, count.loaded)
     return counts
@@ -77,7 +86,8 @@ def validate_records(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) ->
 
 def rejected_table(feed: Feed) -> Table:
     """The quarantine that holds, as text, the refused records of the feed's latest file."""
-    return SOURCE_TABLES[feed].as_text().quarantine()
+    fields = SOURCE_TABLES[feed].as_text()
+    return Table(fields.name, {**fields.columns, MALFORMED_TEXT: "string"}).quarantine()
 
 
 def stored_feeds(warehouse: Warehouse) -> dict[Feed, DataFrame]:

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from farelake.jobs.accounting import RunRefused, publish_stage
 from farelake.operators.checks import over_limit
+from farelake.operators.columns import union_all
+from farelake.operators.merge import update_known
+from farelake.operators.skew import Lookup
 from farelake.plans.run import Run
-from farelake.plans.silver import clean_taps, merge_taps
+from farelake.plans.silver import UPDATABLE_COLUMNS, clean_taps
 from farelake.schemas import BRONZE, SILVER
 from farelake.sources.warehouse import Warehouse, days_of
 
@@ -41,13 +44,13 @@ def merge_landed(
     a column named in ``enforce``. Other over-long text is stored whole and reported.
 
     A stored tap never moves to another day. So only the days that hold a resent tap are
-    rewritten; new taps are added to their days, and of all other days only the ids are read.
+    rewritten; new taps are added to their days, and of all other days only the ids are read. The
+    stored rows pass by the few columns that can change, and are not shuffled while those are small.
     """
     offered = run.stamp(clean_taps(landed))
     _check(landed, offered, run, enforce)
 
-    days = days_of(warehouse.locate(SILVER, landed), "day") if warehouse.partitions(SILVER) else ()
-    rows = merge_taps(warehouse.read(SILVER, days), offered) if days else offered
+    rows, days = _merged(warehouse, offered) if warehouse.partitions(SILVER) else (offered, ())
     staged = warehouse.stage(SILVER, rows, days, **_measures(run, SILVER.text_limits))
 
     findings = _findings(staged.measured)
@@ -57,6 +60,16 @@ def merge_landed(
     return findings
 
 
+def _merged(warehouse: Warehouse, offered: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The new taps with all rows of the days that hold a resent one, and those days."""
+    known = warehouse.read(SILVER).select("uuid", "tanggal")
+    resent = Lookup.measure(known.join(offered.select("uuid", *UPDATABLE_COLUMNS), "uuid"))
+    days = days_of(resent.rows, "tanggal")
+    updates = resent.side().drop("tanggal")
+    updated = update_known(warehouse.read(SILVER, days), updates, SILVER.key)
+    return union_all([updated, offered.join(updates, "uuid", "anti")]), days
+
+
 def _check(landed: DataFrame, offered: DataFrame, run: Run, enforce: Collection[str]) -> None:
     """Cleaning leaves every id once, so a null is all that can be wrong with the key."""
     has_null_key = not landed.where("uuid IS NULL").isEmpty()

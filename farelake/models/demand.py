@@ -18,19 +18,26 @@ _NAME = "shelter_name_var"
 
 
 def forecast_entries(
-    shelter_taps: DataFrame, shelters: DataFrame, cutoff: date, days: int = 7
+    shelter_taps: DataFrame,
+    shelters: DataFrame,
+    cutoff: date,
+    days: int = 7,
+    outage_share: float = 0.5,
 ) -> DataFrame:
     """Each listed shelter's ``predicted`` and ``actual`` entries for the days from the cutoff on.
 
     The forecast is the shelter's mean over earlier days of the same kind, weekday or weekend, with
     recent days weighing more and days without entries counting as 0.
+
+    A day on which the whole network has less than ``outage_share`` of its typical entries is taken
+    for an outage or the work of a wrong clock, and is not learnt from. 0 learns from every day.
     """
     entries = successful(shelter_taps, "tanggal").where("gate_in_boo")
     daily = entries.groupBy(F.col("lokasi_var").alias(_NAME), "tanggal")
     daily = checkpoint(daily.agg(F.count("*").alias("actual")))
     history = daily.where(F.col("tanggal") < cutoff)
-    weighted = history.join(_day_weights(history), "tanggal").groupBy(_NAME, "weekend")
-    levels = weighted.agg(F.sum(F.col("actual") * F.col("weight")).alias("predicted"))
+    weighted = history.join(_day_weights(history, outage_share), "tanggal")
+    levels = weighted.groupBy(_NAME, "weekend").agg(F.expr("sum(actual * weight) AS predicted"))
 
     ahead = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1))))
     return (
@@ -44,17 +51,16 @@ def forecast_entries(
     )
 
 
-def _day_weights(history: DataFrame) -> DataFrame:
+def _day_weights(history: DataFrame, outage_share: float) -> DataFrame:
     """Weights that add up to 1 over the normal days of each kind.
 
-    A day with under half the entries of a typical one is an outage or the work of a wrong clock.
     Typical is the day of the average entry, which any number of near-empty days cannot drag down.
     """
     kind, day, total = Window.partitionBy("weekend"), F.col("tanggal"), F.col("total")
     totals = history.groupBy(day, is_weekend(day).alias("weekend"))
     totals = totals.agg(F.sum("actual").cast("double").alias("total"))
     typical = F.sum(total * total).over(kind) / F.sum(total).over(kind)
-    normal = totals.withColumn("typical", typical).where("total >= typical / 2")
+    normal = totals.withColumn("typical", typical).where(total >= outage_share * F.col("typical"))
     age = F.datediff(F.max(day).over(kind), day)
     faded = normal.withColumn("weight", F.pow(F.lit(0.5), age / HALF_LIFE_DAYS))
     share = F.col("weight") / F.sum("weight").over(kind)

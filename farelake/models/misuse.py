@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.analytics.card_audit import charge_gap, distance_from, is_too_far
+from farelake.analytics.card_audit import charge_gap, is_too_far
 from farelake.analytics.locations import POSITION
 from farelake.functions.clock import interval
-from farelake.functions.geo import is_valid_position
+from farelake.functions.geo import distance_km, is_valid_position
 from farelake.operators.columns import sum_or_zero
 from farelake.operators.ordered import previous, with_ordered
 from farelake.plans.silver import CARD, TAP_ORDER, card_taps
@@ -19,9 +19,6 @@ from farelake.session import checkpoint_measured
 
 PASS_BACK_TIME = timedelta(minutes=10)
 
-# Jumps longer than any city are wrong coordinates and say nothing about the card.
-_LONGEST_JUMP_KM = 100
-
 
 class Sign(NamedTuple):
     """Events that point to misuse, and the occasions on which they can occur.
@@ -78,21 +75,35 @@ def _count_signs(taps: DataFrame) -> DataFrame:
         last_fix=previous(F.when(has_position, F.struct(time, *POSITION))),
         last_free_entry=previous(F.when(enters_free, time)),
     )
-    history = history.withColumn("jump_km", F.when(has_position, distance_from("last_fix")))
-    jump = F.col("jump_km")
-    impossible = is_too_far(jump, time - F.col("last_fix.waktu_transaksi"))
+    history = history.withColumn("jump_km", F.when(has_position, _least_jump_km("last_fix")))
+    impossible = is_too_far(F.col("jump_km"), time - F.col("last_fix.waktu_transaksi"))
     soon_again = time - F.col("last_free_entry") <= interval(PASS_BACK_TIME)
     return history.groupBy(CARD).agg(
         F.count("*").alias("taps"),
         F.count_if(F.expr("tanggal IS DISTINCT FROM last_day")).alias("active_days"),
         F.count_if("gate_in_boo").alias("entries"),
         F.count_if(enters_free).alias("free_entries"),
-        F.count_if(impossible & (jump <= _LONGEST_JUMP_KM)).alias("impossible_moves"),
+        F.count_if(impossible).alias("impossible_moves"),
         F.count_if(enters_free & soon_again).alias("passed_back"),
         F.count_if(charge_gap() < 0).alias("undercharges"),
     )
 
 
+def _least_jump_km(other_tap: str) -> Column:
+    """The distance to another tap, however long, unless a reader's swapped axes explain it.
+
+    Readers also lose signs, so the nearest of the position's eight mirror images counts.
+    """
+    here, there = list(map(F.col, POSITION)), [F.col(other_tap)[name] for name in POSITION]
+    images = [
+        (north * latitude, east * longitude)
+        for latitude, longitude in (here, here[::-1])
+        for north in (1, -1)
+        for east in (1, -1)
+    ]
+    return F.least(*(distance_km(*there, *image) for image in images))
+
+
 def _poisson_excess(observed: Column, expected: Column) -> Column:
     """The log-likelihood ratio of a raised rate against the expected one; 0 without an excess."""
     ratio = observed * F.log(observed / expected) - (observed - expected)

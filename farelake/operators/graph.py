@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.columns import union_all
 from farelake.operators.skew import HotKeys, lookup_join, min_hot_rows, salted_join
-from farelake.session import checkpoint, checkpoint_measured, materialize
+from farelake.session import checkpoint, checkpoint_measured, materialize, materialize_measured
 
 # A path's cost and its number of edges share one integer, so that ``min`` orders by both.
 _EDGE_COUNT_RANGE = 2**20
@@ -95,6 +95,32 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths.select("source", "target", cost, edge_count.cast("int").alias("edges"))
 
 
+def fewest_step_paths(edges: DataFrame) -> DataFrame:
+    """For each ``source`` and ``target`` that it reaches, the ``path``: an array of edge rows.
+
+    Takes one edge per pair. Of equally short paths each step takes the smallest next node. Those
+    steps are then chained by doubling, so long paths take few passes.
+    """
+    distances = shortest_paths(edges.withColumn("cost", F.lit(1)))
+    distances = distances.selectExpr("source AS via", "target", "edges AS remaining")
+    first = edges.selectExpr("source", "target AS via", "array(struct(*)) AS path")
+    onward = first.join(distances, "via").where("source <> target")
+    options = union_all([onward, first.selectExpr("*", "via AS target", "0 AS remaining")])
+    best = F.min(F.struct("remaining", "via", "path")).alias("best")
+    paths = options.groupBy("source", "target").agg(best).select("source", "target", "best.*")
+    paths, measured = materialize_measured(paths, longest=F.max("remaining"))
+    for _ in range((measured["longest"] or 0).bit_length()):
+        tails = paths.selectExpr("source AS via", "target", "via AS reached", "path AS tail")
+        longer = paths.join(tails, ["via", "target"], "left").selectExpr(
+            "source",
+            "target",
+            "coalesce(reached, via) AS via",
+            "coalesce(concat(path, tail), path) AS path",
+        )
+        paths = materialize(longer)
+    return paths.select("source", "target", "path")
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Every ``node`` with its PageRank ``score`` over edges with a positive ``weight``.
 

@@ -1,4 +1,4 @@
-"""Choosing among rows that share a key."""
+"""Choosing among rows that share a key, and adding up changes to rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# In a log of changes: how often a row was added, or withdrawn if negative. Null counts as 1.
+SIGN = "change_sign"
+
 
 def keep_first(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], few_copies: bool = False
@@ -45,3 +48,37 @@ def upsert(
         return f"IF({first}._present, {first}.`{name}`, {second}.`{name}`) AS `{name}`"
 
     return old.join(new, list(key), "full").selectExpr(*map(merged, stored.columns))
+
+
+def update_known(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give the stored rows the other columns of their key's update, even where those are null."""
+    values = F.struct(*updates.drop(*key).columns).alias("_update")
+    joined = stored.join(updates.select(*key, values), list(key), "left")
+    changed = {
+        name: F.expr(f"IF(_update IS NULL, `{name}`, _update.`{name}`)")
+        for name in updates.drop(*key).columns
+    }
+    return joined.withColumns(changed).drop("_update")
+
+
+def keep_best(rows: DataFrame, key: Sequence[str], precedence: str) -> DataFrame:
+    """Keep each key's first row in an SQL ordering. Ties fall the same way every time."""
+    order = ", ".join([precedence, *rows.columns])
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows to add and to withdraw, by their sign, that turn the one frame into the other."""
+    withdrawn, added = before.withColumn(SIGN, F.lit(-1)), after.withColumn(SIGN, F.lit(1))
+    return _added_up(withdrawn.unionByName(added)).where(F.col(SIGN) != 0)
+
+
+def outcome_of(changes: DataFrame) -> DataFrame:
+    """The distinct rows that were added more often than withdrawn."""
+    return _added_up(changes).where(F.col(SIGN) > 0).drop(SIGN)
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    total = F.sum(F.coalesce(SIGN, F.lit(1))).alias(SIGN)
+    return changes.groupBy(changes.drop(SIGN).columns).agg(total)

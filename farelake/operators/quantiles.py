@@ -17,14 +17,17 @@ def exact_percentiles(
     value: str,
     percents: Mapping[str, int],
     few_values: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, ``value_count`` and one nearest-rank percentile for each entry of ``percents``.
 
     Percentile p is the value at rank ``ceil(n * p / 100)`` among the n values that are not null,
     so 50 gives the lower median. Only a histogram is shuffled and ranked. ``few_values`` says that
-    the number of distinct values is bounded, so that no histogram needs to be split.
+    the number of distinct values is bounded, so that no histogram needs to be split. ``weight``
+    names a column with the number of values that each row stands for.
     """
-    histogram = with_values(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    count = F.sum(weight) if weight else F.count("*")
+    histogram = with_values(rows, value).groupBy(*keys, value).agg(count.alias("_rows"))
     ranked = with_ordered(
         histogram,
         keys,

@@ -110,16 +110,37 @@ def salted_join(
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table that was computed once and measured, so that it can be joined several times."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> Lookup:
+        """Checkpoint ``rows`` and hold their size against the limit for broadcasts."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+        rows, measured = checkpoint_measured(rows, size=size)
+        return cls(rows, (measured["size"] or 0) <= limit)
+
+    def side(self) -> DataFrame:
+        """The rows for a join without hot keys, to be broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Broadcast the rows to ``facts`` if they are small, and salt hot keys otherwise."""
+        if self.is_small:
+            return facts.join(self.side(), list(keys), how)
+        return salted_join(facts, self.rows, keys, how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join with a table that is usually small: broadcast if it measures so, salted otherwise."""
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns))))
-    lookup, measured = checkpoint_measured(lookup, size=size)
-    if (measured["size"] or 0) <= limit:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return Lookup.measure(lookup).join(facts, keys, how)
 
 
 def _sample(

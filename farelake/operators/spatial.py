@@ -12,14 +12,19 @@ _AXES = ("_x", "_y", "_z")
 
 
 def with_nearest_place(
-    points: DataFrame, places: DataFrame, name: str, position: tuple[str, str], radius_km: float
+    points: DataFrame,
+    places: DataFrame,
+    name: str,
+    position: tuple[str, str],
+    radius_km: float,
+    matching: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the ``name`` of the nearest place within the radius and its ``distance_km``, or nulls.
 
-    Both frames have the latitude and longitude columns in ``position``; ties go to the smallest
-    name. Space is cut into cubes as wide as the radius, and each place is listed under its own
-    cube and the 26 around it. A point then finds all its candidates with one lookup, and the
-    points are not shuffled as long as that index is small.
+    Both frames have the latitude and longitude columns in ``position``, and must agree in the
+    ``matching`` columns; ties go to the smallest name. Space is cut into cubes as wide as the
+    radius, and each place is listed under its own cube and the 26 around it. A point then finds all
+    its candidates with one lookup, and the points are not shuffled as long as that index is small.
     """
     latitude, longitude = map(F.col, position)
     is_valid = is_valid_position(latitude, longitude)
@@ -31,13 +36,14 @@ def with_nearest_place(
     index = places
     for axis, own in cube.items():
         index = index.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
-    index = index.groupBy(*_AXES).agg(F.collect_list(F.struct(name, *position)).alias("_places"))
+    cell = [*matching, *_AXES]
+    index = index.groupBy(cell).agg(F.collect_list(F.struct(name, *position)).alias("_places"))
 
     def measure(place):
         distance = distance_km(latitude, longitude, place[position[0]], place[position[1]])
         return F.struct(distance.alias("distance_km"), place[name].alias(name))
 
     near = F.filter(F.transform("_places", measure), lambda place: place.distance_km <= radius_km)
-    found = lookup_join(points.withColumns(cube), index, _AXES, "left")
+    found = lookup_join(points.withColumns(cube), index, cell, "left")
     found = found.withColumn("_nearest", F.array_min(near))
     return found.select(*points.columns, f"_nearest.{name}", "_nearest.distance_km")

@@ -47,7 +47,12 @@ def daily_by_route(taps: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Taps are totalled per location first, so that a hub shelter joins as two rows a day.
     """
-    matched = daily_totals(taps, *LOCATION).join(dimensions.route_matches(), LOCATION)
+    return by_route(daily_totals(taps, *LOCATION), dimensions)
+
+
+def by_route(location_totals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Carry daily totals per location over to the routes that each location counts for."""
+    matched = location_totals.join(dimensions.route_matches(), LOCATION)
     weighted = matched.withColumns({name: F.col(name) * F.col("matches") for name in MEASURES})
     return roll_up(weighted, "route_code", "route_name")
 

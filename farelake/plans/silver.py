@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.text import ascii_upper, normalize_body_number, strip_key
 from farelake.operators.columns import conform, with_values
 from farelake.operators.merge import keep_first, upsert
+from farelake.operators.skew import Lookup
 from farelake.plans.bronze import BUS
 from farelake.schemas import AUDIT_COLUMNS, SILVER
 
@@ -40,6 +41,20 @@ def dedup_earliest(taps: DataFrame, unique_per_feed: bool = False) -> DataFrame:
     return keep_first(taps, SILVER.key, copy_precedence(), few_copies=unique_per_feed)
 
 
+def without_losing_copies(taps: DataFrame) -> DataFrame:
+    """Like :func:`dedup_earliest` for ids that are unique within a feed, but without moving taps.
+
+    The few losing copies are found once, on three columns, and every later pass only leaves them
+    out. Where they are too many to broadcast, the taps are shuffled by id after all.
+    """
+    copy = ["uuid", "sumber"]
+    place = F.row_number().over(Window.partitionBy("uuid").orderBy(*copy_precedence()))
+    losers = Lookup.measure(taps.withColumn("place", place).where("place > 1").select(*copy))
+    if not losers.is_small:
+        return dedup_earliest(taps, unique_per_feed=True)
+    return taps.join(losers.side(), copy, "anti").select(*taps.columns)
+
+
 def standardize(taps: DataFrame) -> DataFrame:
     """Add the standard location and the success flag to taps in the common shape."""
     raw = F.col("lokasi_var")

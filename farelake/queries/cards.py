@@ -79,7 +79,7 @@ FROM card_taps t GROUP BY card_number_var"""
 
 def card_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's entries, chained into journeys under a three-hour ticket."""
-    return journeys.card_journeys(Dataset(spark, data_dir).taps())
+    return journeys.card_journeys(Dataset(spark, data_dir).unshuffled_taps())
 
 
 CARD_JOURNEYS_SQL = f"""
@@ -102,7 +102,7 @@ WHERE waktu_transaksi BETWEEN first_entry AND first_entry + INTERVAL 3 HOUR GROU
 def feeder_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers from each bus route into each shelter."""
     data = Dataset(spark, data_dir)
-    return journeys.feeder_transfer_matrix(data.taps(), data.assignments())
+    return journeys.feeder_transfer_matrix(data.unshuffled_taps(), data.assignments())
 
 
 FEEDER_TRANSFER_MATRIX_SQL = f"""
@@ -120,7 +120,7 @@ GROUP BY ALL"""
 
 def card_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taps where a card's balance does not add up: top-ups, lost taps and wrong deductions."""
-    return card_audit.balance_breaks(Dataset(spark, data_dir).taps())
+    return card_audit.balance_breaks(Dataset(spark, data_dir).unshuffled_taps())
 
 
 CARD_BALANCE_BREAKS_SQL = f"""
@@ -137,7 +137,7 @@ WHERE charge_gap <> 0 OR carry_gap <> 0"""
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries charged again within a minute at the same bus or shelter, for refunds."""
-    return card_audit.double_charges(Dataset(spark, data_dir).taps())
+    return card_audit.double_charges(Dataset(spark, data_dir).unshuffled_taps())
 
 
 DOUBLE_CHARGES_SQL = f"""
@@ -153,7 +153,7 @@ WHERE waktu_transaksi <= previous_time + INTERVAL 60 SECOND"""
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive taps of one card that are too far apart for the time between them."""
-    return card_audit.impossible_travel(Dataset(spark, data_dir).taps())
+    return card_audit.impossible_travel(Dataset(spark, data_dir).unshuffled_taps())
 
 
 IMPOSSIBLE_TRAVEL_SQL = f"""

@@ -6,6 +6,9 @@
 ``bus_tap_csv``, ``shelter_tap_csv``       the unchecked text fields of two tap files
 ``routes``, ``shelter_corridors``,         the text fields of the three dimension files
 ``bus_assignments``
+the same three with ``_fixed``             those files after a review
+``route_stops``                            the timetable's stops along each route
+``erasure_requests``                       the cards whose holders asked to be erased
 =========================================  =====================================================
 
 In the four typed tables ``uuid`` is the primary key. Nothing else is taken for granted.
@@ -20,8 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.analytics.trips import complete_trips
 from farelake.plans.bronze import BUS, SHELTER, Feed, conform_feed, union_feeds
 from farelake.plans.dimensions import Dimensions, tidy_assignments, tidy_routes, tidy_shelters
-from farelake.plans.silver import clean_taps, standardize
-from farelake.schemas import ASSIGNMENTS, BUS_SOURCE, ROUTES, SHELTER_SOURCE, SHELTERS
+from farelake.plans.silver import clean_taps, standardize, without_losing_copies
+from farelake.schemas import (
+    ASSIGNMENTS,
+    BUS_SOURCE,
+    ERASURE_REQUESTS,
+    ROUTE_STOPS,
+    ROUTES,
+    SHELTER_SOURCE,
+    SHELTERS,
+)
 from farelake.session import scratch_folder
 from farelake.sources.warehouse import Warehouse
 
@@ -35,6 +46,11 @@ LAYOUTS = {
     "routes": ROUTES.as_text(),
     "shelter_corridors": SHELTERS.as_text(),
     "bus_assignments": ASSIGNMENTS.as_text(),
+    "routes_fixed": ROUTES.as_text(),
+    "shelter_corridors_fixed": SHELTERS.as_text(),
+    "bus_assignments_fixed": ASSIGNMENTS.as_text(),
+    "route_stops": ROUTE_STOPS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 
@@ -65,6 +81,10 @@ class Dataset:
         """The clean taps of both feeds, one row per id."""
         return clean_taps(union_feeds(self.feeds(), keep_terminal), unique_per_feed=True)
 
+    def unshuffled_taps(self) -> DataFrame:
+        """The rows of :meth:`taps`, for work that orders them by card or reads them repeatedly."""
+        return standardize(without_losing_copies(union_feeds(self.feeds())))
+
     def next_taps(self) -> DataFrame:
         """The clean taps of the following run."""
         return clean_taps(union_feeds(self.next_feeds()), unique_per_feed=True)
@@ -93,6 +113,14 @@ class Dataset:
         """All three tidied dimensions."""
         return Dimensions(tidy_routes(self.table("routes")), self.shelters(), self.assignments())
 
+    def fixed_dimensions(self) -> Dimensions:
+        """All three dimensions after their review, tidied."""
+        return Dimensions(
+            tidy_routes(self.table("routes_fixed")),
+            tidy_shelters(self.table("shelter_corridors_fixed")),
+            tidy_assignments(self.table("bus_assignments_fixed")),
+        )
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse inside the session's checkpoint folder."""

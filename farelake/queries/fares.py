@@ -17,15 +17,19 @@ def stored_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORED_VALUE_BY_DAY_SQL = f"""
-WITH {sql.CARD_TAPS},
+WITH {sql.TAPS},
+mended AS (
+    SELECT * REPLACE (if(coalesce(insert_on_dtm > waktu_transaksi + INTERVAL 365 DAY,
+        year(waktu_transaksi) <= 2000), insert_on_dtm, waktu_transaksi) AS waktu_transaksi)
+    FROM taps WHERE is_pelanggan AND card_number_var IS NOT NULL),
 readings AS (
-    SELECT *, first({sql.BRAND})
+    SELECT * REPLACE (waktu_transaksi::DATE AS tanggal), first({sql.BRAND})
         OVER (PARTITION BY card_number_var ORDER BY waktu_transaksi, uuid) AS brand
-    FROM card_taps WHERE balance_after_int <> 2147483647),
+    FROM mended WHERE balance_after_int <> 2147483647 AND waktu_transaksi IS NOT NULL),
 held AS (
     SELECT brand, d.tanggal, last(balance_after_int ORDER BY waktu_transaksi, uuid) AS balance,
         min(r.tanggal) = d.tanggal AS is_new
-    FROM (SELECT DISTINCT brand, tanggal FROM readings) d JOIN readings r USING (brand)
+    FROM (SELECT DISTINCT tanggal FROM readings) d, readings r
     WHERE r.tanggal <= d.tanggal GROUP BY brand, d.tanggal, card_number_var)
 SELECT brand, tanggal, count(*) FILTER (is_new) AS new_cards,
     (sum(balance) - lag(sum(balance), 1, 0) OVER (PARTITION BY brand ORDER BY tanggal))::BIGINT
@@ -36,7 +40,7 @@ FROM held GROUP BY 1, 2"""
 
 def declined_entry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon riders who were turned away for lack of funds came back, per day."""
-    return fares.decline_recovery(Dataset(spark, data_dir).taps())
+    return fares.decline_recovery(Dataset(spark, data_dir).unshuffled_taps())
 
 
 DECLINED_ENTRY_RECOVERY_SQL = f"""

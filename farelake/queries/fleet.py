@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import bus_runs, fleet, locations
+from farelake.analytics import bus_runs, fleet, locations, stops
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset, scratch_warehouse
 
@@ -110,6 +110,36 @@ SELECT corner[1] AS lat_cell, corner[2] AS lon_cell, count(DISTINCT (y, x)) AS c
 FROM placed JOIN named USING (y, x) GROUP BY ALL"""
 
 
+def bus_stop_ridership(spark: SparkSession, data_dir: str, reach_metres: float = 150) -> DataFrame:
+    """Daily boardings, alightings and takings at the stops of each bus route and off them."""
+    data = Dataset(spark, data_dir)
+    taps, route_stops = data.unshuffled_taps(), data.table("route_stops")
+    return stops.stop_ridership(taps, data.assignments(), route_stops, reach_metres)
+
+
+BUS_STOP_RIDERSHIP_SQL = f"""
+WITH {sql.TAPS}, {sql.ASSIGNED},
+rides AS (
+    SELECT *, coalesce({sql.VALID_POSITION}, false) AS is_valid
+    FROM taps ASOF LEFT JOIN in_force ON lokasi_var = bus AND tanggal >= since
+    WHERE is_pelanggan AND sumber = 'BUS' AND tanggal IS NOT NULL AND gate_in_boo IS NOT NULL),
+stops AS (
+    SELECT {sql.stripped("route_code")} AS route_code, stop_no, p_latitude_flo AS lat,
+        p_longitude_flo AS lon
+    FROM route_stops WHERE stop_no IS NOT NULL AND {sql.VALID_POSITION}),
+nearest AS (
+    SELECT uuid, stop_no,
+        {sql.great_circle_km("p_latitude_flo", "p_longitude_flo", "lat", "lon")} AS km
+    FROM (FROM rides WHERE is_valid) JOIN stops USING (route_code) WHERE km <= 0.15
+    QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY km, stop_no) = 1)
+SELECT tanggal, route_code,
+    CASE WHEN route_code IS NULL THEN 'no_route' WHEN NOT is_valid THEN 'no_position'
+        WHEN stop_no IS NULL THEN 'off_route' ELSE 'at_stop' END AS placement,
+    stop_no, count(*) FILTER (gate_in_boo) AS boardings,
+    count(*) FILTER (NOT gate_in_boo) AS alightings, coalesce(sum(fare_int), 0)::BIGINT AS amount
+FROM rides LEFT JOIN nearest USING (uuid) GROUP BY ALL"""
+
+
 def bus_run_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's day split into runs along its route, with their loads and headways."""
     data = Dataset(spark, data_dir)

@@ -119,4 +119,4 @@ FROM card_taps WHERE gate_in_boo GROUP BY 1"""
 
 def card_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cards scored for cloning, shared free passes and tampering. It needs no cutoff."""
-    return misuse.score_cards(Dataset(spark, data_dir).taps())
+    return misuse.score_cards(Dataset(spark, data_dir).unshuffled_taps())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import network, trips
+from farelake.analytics import network, stops, trips
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset, scratch_warehouse
 
@@ -79,6 +79,40 @@ SELECT at_time, sum(n)::BIGINT AS riders, first(origin ORDER BY n DESC, origin)
 FROM origins GROUP BY 1"""
 
 
+def corridor_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riders on board between neighbouring shelters, per corridor, direction and hour."""
+    data = Dataset(spark, data_dir)
+    return stops.segment_load(data.trips(), data.table("route_stops"))
+
+
+CORRIDOR_SEGMENT_LOAD_SQL = f"""
+WITH RECURSIVE {sql.TRIPS},
+stops AS (
+    SELECT {sql.stripped("route_code")} AS route, stop_no, {sql.stripped("shelter_name_var")} AS a
+    FROM route_stops WHERE route IS NOT NULL AND stop_no IS NOT NULL AND a IS NOT NULL),
+pairs AS (SELECT route, a, lead(a) OVER (PARTITION BY route ORDER BY stop_no, a) AS b FROM stops),
+links AS (FROM (FROM pairs UNION SELECT route, b, a FROM pairs) WHERE a <> b),
+walks AS (
+    SELECT DISTINCT a AS b, a AS destination, 0 AS length FROM links
+    UNION
+    SELECT a, destination, length + 1 FROM walks JOIN links USING (b) WHERE length < 60),
+next_steps AS (
+    SELECT * FROM links JOIN walks USING (b) WHERE a <> destination
+    QUALIFY row_number() OVER (PARTITION BY a, destination ORDER BY length, b, route) = 1),
+ridden AS (
+    SELECT entry_time, exit_time, t.destination, route, a, b, 0 AS k, length + 1 AS n
+    FROM trips t JOIN next_steps s ON a = origin AND s.destination = t.destination
+    UNION ALL
+    SELECT entry_time, exit_time, r.destination, s.route, s.a, s.b, k + 1, n
+    FROM ridden r JOIN next_steps s ON s.a = r.b AND s.destination = r.destination)
+SELECT route AS corridor_code, a AS from_shelter, b AS to_shelter,
+    date_trunc('hour', entry_time
+        + to_microseconds((epoch_us(exit_time) - epoch_us(entry_time)) * k // n)) AS hour_start,
+    count(*) AS riders, count(*) FILTER (k = 0) AS boardings,
+    count(*) FILTER (b = destination) AS alightings
+FROM ridden GROUP BY ALL"""
+
+
 def shelter_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelters scored by their importance in the flow of riders through the network."""
     return network.flow_rank(Dataset(spark, data_dir).trips())

@@ -3,41 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.accounting import RunRefused
+from farelake.jobs.archive import TAP_HISTORY, archive_bronze
+from farelake.jobs.backfill import backfill_route_report, compare_reports
 from farelake.jobs.bronze import load_bronze
 from farelake.jobs.database import database_feeds
-from farelake.jobs.export import export_reports
+from farelake.jobs.dimensions import store_dimensions
+from farelake.jobs.export import export_reports, exported_records
 from farelake.jobs.gold import BY_CARD_TYPE, BY_FARE, BY_ROUTE, REPORTS, Report, merge_gold
 from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report
 from farelake.jobs.inventory import report_rows
 from farelake.jobs.seed import validate_records
 from farelake.jobs.silver import merge_landed, merge_silver
-from farelake.operators.columns import stack_labelled, union_all
+from farelake.operators.columns import union_all
 from farelake.plans.bronze import BUS, SOURCE_TABLES, Feed, union_feeds
 from farelake.plans.run import Run
 from farelake.queries import shared_sql as sql
 from farelake.queries.dataset import Dataset, scratch_warehouse
 from farelake.schemas import (
-    ASSIGNMENTS,
     AUDIT_COLUMNS,
     BRONZE,
     CARD_TYPE_REPORT,
-    ROUTES,
-    SHELTERS,
+    ROUTE_REPORT,
     SILVER,
     WAREHOUSE_TABLES,
 )
 from farelake.session import in_parallel, scratch_folder
-from farelake.sources.csv_files import read_csv_records
 from farelake.sources.jdbc import session_database
 from farelake.sources.warehouse import Warehouse
 
 FIRST_RUN, SECOND_RUN = "run_1", "run_2"
+EXPORT_LOAD_TIME = datetime(2024, 4, 15, 0, 0, 7, 250001)
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,16 +283,70 @@ FROM stored_run_2 n LEFT JOIN stored_run_1 o USING (report, tanggal, group_value
 WHERE report = 'card_type'"""
 
 
+def gold_backfill_after_dimension_fix(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 3, 11),
+    last_day: date = date(2024, 3, 31),
+) -> DataFrame:
+    """The route report before and after some days were recomputed with corrected dimensions."""
+    data = Dataset(spark, data_dir)
+    warehouse = _through_gold(data, Run(FIRST_RUN), [BY_ROUTE])
+    before = warehouse.read(ROUTE_REPORT)
+    store_dimensions(warehouse, data.fixed_dimensions())
+    backfill_route_report(warehouse, Run("backfill_1"), first_day, last_day)
+    return compare_reports(before, warehouse.read(ROUTE_REPORT))
+
+
+GOLD_BACKFILL_AFTER_DIMENSION_FIX_SQL = f"""
+WITH earlier AS ({GOLD_BY_ROUTE_SQL}),
+fresh AS (
+    WITH routes AS (FROM routes_fixed), shelter_corridors AS (FROM shelter_corridors_fixed),
+        bus_assignments AS (FROM bus_assignments_fixed)
+    SELECT * REPLACE ('backfill_1' AS etl_run_id) FROM ({GOLD_BY_ROUTE_SQL})),
+later AS (
+    FROM earlier WHERE tanggal NOT BETWEEN '2024-03-11' AND '2024-03-31'
+    UNION ALL FROM fresh WHERE tanggal BETWEEN '2024-03-11' AND '2024-03-31')
+SELECT tanggal, route_code, gate_in_boo,
+    CASE WHEN o.etl_run_id IS NULL THEN 'added' WHEN n.etl_run_id IS NULL THEN 'removed'
+        WHEN (o.route_name, o.jumlah_pelanggan, o.total_amount)
+            IS DISTINCT FROM (n.route_name, n.jumlah_pelanggan, n.total_amount) THEN 'changed'
+        ELSE 'same' END AS change_type,
+    o.route_name AS old_route_name, n.route_name AS new_route_name,
+    o.jumlah_pelanggan AS old_jumlah_pelanggan, n.jumlah_pelanggan AS new_jumlah_pelanggan,
+    o.total_amount AS old_total_amount, n.total_amount AS new_total_amount, n.etl_run_id
+FROM earlier o FULL JOIN later n USING (tanggal, route_code, gate_in_boo)"""
+
+
+def bronze_run_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of tap versions into which three Bronze runs are folded before two expire."""
+    warehouse, data = scratch_warehouse(spark), Dataset(spark, data_dir)
+    for number, feeds in enumerate([data.feeds(), data.feeds(), data.next_feeds()], 1):
+        load_bronze(warehouse, feeds, Run(f"run_{number}"))
+    archive_bronze(warehouse)
+    return warehouse.read(TAP_HISTORY)
+
+
+BRONZE_RUN_ARCHIVE_SQL = f"""
+WITH {sql.TAPS}, {sql.NEXT_TAPS},
+versions AS (
+    SELECT * EXCLUDE (run), min(run) AS first_run, max(run) AS last_run
+    FROM (SELECT *, unnest([1, 2]) AS run FROM landed UNION ALL SELECT *, 3 FROM landed_next)
+    GROUP BY ALL)
+SELECT sumber, uuid, first_run, last_run,
+    CASE WHEN last_run = 3 THEN NULL
+        WHEN count(*) OVER (PARTITION BY sumber, uuid) = 2 THEN 'changed' ELSE 'gone' END ended_by,
+    waktu_transaksi, tanggal, lokasi_var, {sql.TAP_DETAILS}
+FROM versions"""
+
+
 def export_reports_csv(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2024, 4, 15, 0, 0, 7, 250001)
+    spark: SparkSession, data_dir: str, loaded_at: datetime = EXPORT_LOAD_TIME
 ) -> DataFrame:
     """Export the three reports as CSV and return the literal records of the files."""
-    run = Run(FIRST_RUN, loaded_at)
-    warehouse = _through_gold(Dataset(spark, data_dir), run)
-    export = export_reports(warehouse, scratch_folder(spark, "exports"), run)
-    names = [report.file_name for report in REPORTS]
-    records = {name: read_csv_records(spark, f"{export}/{name}") for name in names}
-    return stack_labelled("file_name", records)
+    run, export_dir = Run(FIRST_RUN, loaded_at), scratch_folder(spark, "exports")
+    export_reports(_through_gold(Dataset(spark, data_dir), run), export_dir, run)
+    return exported_records(spark, export_dir)
 
 
 def _csv_field(text: str) -> str:
@@ -342,11 +397,7 @@ def _through_gold(data: Dataset, run: Run, reports: Sequence[Report] = REPORTS)
     warehouse = scratch_warehouse(data.spark)
     merge_landed(warehouse, union_feeds(data.feeds()), run)
     if BY_ROUTE in reports:
-        tidied = data.dimensions()
-        loads = {ROUTES: tidied.routes, SHELTERS: tidied.shelters, ASSIGNMENTS: tidied.assignments}
-        warehouse.publish(
-            *in_parallel(data.spark, lambda table: warehouse.stage(table, loads[table]), loads)
-        )
+        store_dimensions(warehouse, data.dimensions())
     merge_gold(warehouse, run, reports)
     return warehouse
 

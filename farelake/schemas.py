@@ -21,12 +21,18 @@ class Table:
     A ``varchar(n)`` column is stored as a plain string; the jobs check its limit. ``partition_day``
     is the date or time, as SQL, under whose calendar day each row is filed. Summary tables, whose
     days would make tiny files, use the first day of the week or month.
+
+    Streams change a table by appending only, in one of two ways, and readers see the outcome. An
+    ``is_change_log`` table holds rows that were added and rows that were withdrawn. In a table with
+    a ``precedence``, which is an SQL ordering, the first row of each key counts.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_day: str | None = None
+    is_change_log: bool = False
+    precedence: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -119,6 +125,23 @@ ASSIGNMENTS = Table(
     {"tanggal_realisasi": "date", "bus_body_no": "varchar(20)", "rute_realisasi": "varchar(20)"},
 )
 
+ROUTE_STOPS = Table(
+    "ref_route_stops",
+    {
+        "route_code": "varchar(10)",
+        "stop_no": "int",
+        "shelter_name_var": "varchar(100)",
+        "p_latitude_flo": "double",
+        "p_longitude_flo": "double",
+    },
+)
+ERASURE_REQUESTS = Table(
+    "erasure_requests",
+    {"request_id": "bigint", "card_number_var": "varchar(20)", "requested_at": "timestamp_ntz"},
+    key=("request_id",),
+)
+ERASED_CARDS = Table("erased_cards", {"card_digest": "string"}, key=("card_digest",))
+
 BRONZE = Table("stg_transaksi_raw", {**_TAP_IDENTITY, **_TAP_DETAILS, **AUDIT_COLUMNS})
 SILVER = Table(
     "stg_transaksi_clean",

@@ -16,11 +16,15 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# What the command line sets. Results never depend on these; they only save time.
+# What the command line sets. Results never depend on these; they only save time and memory.
 SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 Item = TypeVar("Item")
@@ -80,6 +84,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
+
+
 def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the returned frame fills in.
 

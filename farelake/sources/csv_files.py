@@ -2,45 +2,115 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+from operator import call
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import conform
 from farelake.schemas import Table
-from farelake.session import observed
+from farelake.session import in_parallel, materialize_measured, observed
 
 RECORDS_PER_PIECE = 250_000
+MALFORMED_TEXT = "malformed_text"
 
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _PIECE_NAME = r"part-(\d+)-(.*)-c(\d+)\.csv"
+# A quote between two ordinary characters can neither open nor close a field.
+_FIELD_QUOTE = r'(?<![^,"\ufeff])"|"(?![^,"])'
 
 
 class MissingColumns(ValueError):
     """A file's header lacks columns without which its rows are useless."""
 
 
-def read_csv(
+class MalformedFile(ValueError):
+    """A file is broken. ``malformed_rows`` is None where its records cannot even be told apart."""
+
+    def __init__(self, path: str, malformed_rows: int | None = None):
+        fault = "a quote that is never closed"
+        if malformed_rows is not None:
+            fault = f"{malformed_rows} records with more or fewer fields than its header"
+        super().__init__(f"{path} has {fault}")
+        self.malformed_rows = malformed_rows
+
+
+@dataclass(frozen=True)
+class ParsedFile:
+    """A file's sound ``records``, and the text and number of its ``malformed`` ones."""
+
+    records: DataFrame
+    malformed: DataFrame
+    malformed_rows: int
+
+
+def parse_csv(
     spark: SparkSession,
     path: str,
     table: Table,
     required: tuple[str, ...] = (),
     multiline: bool = True,
-) -> DataFrame:
-    """Read a file, or a folder of files with one layout, as the table's columns in text form.
+    strict: bool = False,
+) -> ParsedFile:
+    """Parse a file, or a folder of files with one layout, once, as the table's columns in text.
 
     Columns bind by header name: absent ones are null unless ``required``, unknown ones are
     dropped, and empty fields are null. A folder whose files disagree on the header is an error.
+
+    A record with more or fewer fields than the header is malformed, and with ``strict`` refuses
+    the file. A quote that is never closed always does, since it swallows the records after it.
+
     Fields may hold line breaks, so each file is read by one task; deliver a large feed as many
     files, or pass ``multiline=False`` where no field does.
     """
-    records = spark.read.csv(
-        path, header=True, escape='"', multiLine=multiline, enforceSchema=False, encoding="UTF-8"
+    reader = spark.read.options(
+        header=True,
+        escape='"',
+        multiLine=multiline,
+        enforceSchema=False,
+        encoding="UTF-8",
+        columnNameOfCorruptRecord=MALFORMED_TEXT,
     )
-    header = {name.lower() for name in records.columns}
-    missing = [name for name in required if name not in header]
-    if missing:
+    layout = reader.csv(path).schema
+    header = {name.lower() for name in layout.names}
+    if missing := [name for name in required if name not in header]:
         raise MissingColumns(f"{path} has no column {', '.join(missing)}")
-    return conform(records, table.as_text().types)
+
+    reader = reader.schema(layout.add(MALFORMED_TEXT, "string"))
+    fields = reader.csv(path, unescapedQuoteHandling="RAISE_ERROR")
+    check = partial(_check_quotes, spark, path)
+    parse = partial(materialize_measured, fields, malformed=F.count(MALFORMED_TEXT))
+    try:
+        _, (fields, measured) = in_parallel(spark, call, [check, parse])
+    except Py4JJavaError as error:
+        if "Unescaped quote character" not in str(error):
+            raise
+        raise MalformedFile(path) from error
+    if strict and measured["malformed"]:
+        raise MalformedFile(path, measured["malformed"])
+    is_sound = F.col(MALFORMED_TEXT).isNull()
+    records = conform(fields.where(is_sound), table.as_text().types)
+    malformed = fields.where(~is_sound).select(MALFORMED_TEXT)
+    return ParsedFile(records, malformed, measured["malformed"])
+
+
+def read_csv(
+    spark: SparkSession, path: str, table: Table, required: tuple[str, ...] = ()
+) -> DataFrame:
+    """All records of a file as :func:`parse_csv` reads them; any damage refuses the file."""
+    return parse_csv(spark, path, table, required, strict=True).records
+
+
+def _check_quotes(spark: SparkSession, path: str) -> None:
+    """The parser notices an open quote only if another follows. Counting also finds the last."""
+    quotes = F.regexp_count("value", F.lit(_FIELD_QUOTE))
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    files = lines.groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if broken := files.where("quotes % 2 = 1").first():
+        raise MalformedFile(broken.file_path)
 
 
 def write_csv(rows: DataFrame, folder: str, line_end: str = "\n") -> int:

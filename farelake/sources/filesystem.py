@@ -48,5 +48,27 @@ class Folder:
         """Give an entry another name. False if that name is taken."""
         return not self.has(new) and self._system.rename(self._entry(old), self._entry(new))
 
+    def make(self, name: str) -> None:
+        """Create a folder inside this one, unless it is there."""
+        self._system.mkdirs(self._entry(name))
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class OwnFolders(Folder):
+    """Hands out names for new folders inside a root, and removes no folders but those."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._handed_out: set[str] = set()
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before."""
+        self._handed_out.add(name := f"{prefix}{uuid.uuid4().hex}")
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a folder if this very object named it or its parent; tell whether it is gone."""
+        is_own = not self._handed_out.isdisjoint([name, name.rpartition("/")[0]])
+        return is_own and self._system.delete(self._entry(name), True)

@@ -3,16 +3,15 @@
 Plain Parquet cannot be updated in place, and overwriting a folder destroys the old rows before the
 new ones exist. So a job first *stages* its rows in new folders, which no reader knows, and then
 *publishes* them by adding one small catalog file that lists the current folders of every table.
-A job that fails in between has changed nothing. No file is ever overwritten or deleted.
+A job that fails in between has changed nothing. No file is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -20,12 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import conform
+from farelake.operators.merge import SIGN, changes_between, keep_best, outcome_of
 from farelake.schemas import Table
 from farelake.session import observed
-from farelake.sources.filesystem import Folder
+from farelake.sources.filesystem import Folder, OwnFolders
+
+# In a table with a precedence, the partition of the rows that have not yet met their rivals.
+PENDING = "pending"
 
-_DAY = "day_partition"
 _NO_DAY = "unknown"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = threading.Lock()
 
 
@@ -57,12 +60,19 @@ class Staged:
         return {*self.folders.values(), *(self.replacing or ())}
 
 
+def combined(table: Table, parts: Collection[Staged]) -> Staged:
+    """Several staged partitions of one table as one change."""
+    folders = {folder: name for part in parts for folder, name in part.folders.items()}
+    return Staged(table, folders, {name for part in parts for name in part.replacing})
+
+
 class Warehouse:
     """The tables under one root folder, as of opening it or the last publish or refresh."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written = OwnFolders(spark, self.root)
         self._catalogs = Folder(spark, f"{self.root}/catalog")
         published = [name for name in self._catalogs.names() if name.endswith(".json")]
         self._version = int(published[-1].removesuffix(".json")) if published else 0
@@ -70,6 +80,12 @@ class Warehouse:
         self._notes: dict[str, Any] = {}
         self.refresh()
 
+    def reopened(self) -> Warehouse:
+        """The same warehouse for another thread, which then refreshes it on its own."""
+        other = Warehouse(self.spark, self.root)
+        other._written = self._written
+        return other
+
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
         while self._catalogs.has(_catalog_name(self._version + 1)):
@@ -80,10 +96,16 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """Every existing table with the columns and layout that it was stored with."""
-        return [
-            Table(name, entry["columns"], tuple(entry["key"]), entry["partition_day"])
-            for name, entry in self._tables.items()
-        ]
+        layouts = [entry["layout"] for entry in self._tables.values()]
+        return [Table(**layout | {"key": tuple(layout["key"])}) for layout in layouts]
+
+    def has(self, table: Table) -> bool:
+        """Tell whether the table exists."""
+        return table.name in self._tables
+
+    def folders(self, table: Table) -> dict[str, str]:
+        """The table's folders, each with its partition. A folder's rows never change."""
+        return dict(self._folders(table.name))
 
     def partitions(self, table: Table) -> Counter[str]:
         """The days or run ids for which the table has files, and in how many folders."""
@@ -95,20 +117,11 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some days or runs; other files are not even listed."""
-        stored = self._folders(table.name)
-        wanted = [folder for folder in stored if partitions is None or stored[folder] in partitions]
-        return self._scan(table, wanted)
-
-    def locate(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The keys of ``rows`` that are stored, each with its ``day``; no other column is read."""
-        stored = self.read(table).selectExpr(*table.key, f"{table.partition_day} AS day")
-        return stored.join(rows.select(*table.key).distinct(), list(table.key), "semi")
+        return self._rows(table, self._folders(table.name), partitions)
 
     def preview(self, staged: Staged, partitions: Collection[str] | None = None) -> DataFrame:
         """What :meth:`read` will return once the staged rows are published."""
-        after = self._folders_after(staged)
-        wanted = [folder for folder in after if partitions is None or after[folder] in partitions]
-        return self._scan(staged.table, wanted)
+        return self._rows(staged.table, self._folders_after(staged), partitions)
 
     def register_views(self, tables: Iterable[Table] | None = None) -> None:
         """Make the current rows of some or all tables available to ``spark.sql`` by name."""
@@ -117,7 +130,7 @@ class Warehouse:
 
     def create_missing(self, tables: Iterable[Table]) -> list[Table]:
         """Create, empty, those tables that do not exist yet, and return them."""
-        missing = [table for table in tables if table.name not in self._tables]
+        missing = [table for table in tables if not self.has(table)]
         if missing:
             self.publish(*map(Staged, missing))
         return missing
@@ -134,25 +147,37 @@ class Warehouse:
         Rows of other days are added to what those days hold. ``measures`` are aggregates to
         evaluate over the rows while they are written.
         """
-        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        location = f"{self.root}/{folder}"
-        rows = conform(rows, table.types)
-        if table.partition_day:
-            # Rebalancing gathers each day into few files, yet splits a day too large for a task.
-            rows = rows.withColumn(_DAY, _day_label(table.partition_day)).hint("rebalance", _DAY)
-        rows, observation = observed(rows, rows=F.count("*"), **measures)
-        rows.write.parquet(location, partitionBy=_DAY if table.partition_day else None)
-        folders = {folder: ""}
-        if table.partition_day:
-            days = [name for name in Folder(self.spark, location).names() if name.startswith(_DAY)]
-            folders = {f"{folder}/{name}": name.removeprefix(f"{_DAY}=") for name in days}
-        return Staged(table, folders, replacing, observation.get)
+        return self._write(table, conform(rows, table.types), replacing, measures)
 
     def stage_run(self, table: Table, rows: DataFrame, run_id: str, **measures: Column) -> Staged:
         """Write rows that are to replace those of one run, in a table that is kept by run."""
         staged = self.stage(table, rows, **measures)
         return Staged(table, dict.fromkeys(staged.folders, run_id), [run_id], staged.measured)
 
+    def stage_changes(self, table: Table, before: DataFrame, after: DataFrame) -> Staged:
+        """Append to a change log what turns its rows ``before`` into those ``after``."""
+        changes = changes_between(conform(before, table.types), conform(after, table.types))
+        return self._write(table, changes, (), {})
+
+    def stage_rivals(self, table: Table, rows: DataFrame) -> Staged:
+        """Append rows to a table with a precedence, without reading any of it."""
+        best = keep_best(conform(rows, table.types), table.key, table.precedence)
+        staged = self.stage(Table(table.name, table.columns), best)
+        return Staged(table, dict.fromkeys(staged.folders, PENDING), (), staged.measured)
+
+    def stage_settled(self, table: Table) -> Staged:
+        """File the pending rows that win under their days. Only days that lose a row are redone."""
+        filed, pending = self._filed_and_pending(table, self._folders(table.name))
+        rivals = filed.join(pending, list(table.key), "semi")
+        winners = keep_best(rivals.unionByName(pending), table.key, table.precedence)
+        changes = changes_between(rivals, winners)
+        losers = changes.where(F.col(SIGN) < 0)
+        days = days_of(losers, table.partition_day)
+        redone = [folder for folder, day in self._folders(table.name).items() if day in days]
+        staying = self._scan(table, redone).join(losers, list(table.key), "anti")
+        rows = staying.unionByName(changes.where(F.col(SIGN) > 0).drop(SIGN))
+        return self.stage(table, rows, {PENDING, *days})
+
     def publish(self, *staged: Staged, notes: Mapping[str, Mapping] | None = None) -> None:
         """Make staged rows of different tables, and notes by topic, visible in one step."""
         with _PUBLISHING:
@@ -172,11 +197,53 @@ class Warehouse:
         """The data folders of the current tables, which a retention policy has to spare."""
         return [f"{self.root}/{folder}" for name in self._tables for folder in self._folders(name)]
 
+    def discard_old_versions(self, table: Table) -> list[str]:
+        """Remove the versions of a table that this object wrote and that are no longer in use.
+
+        Versions that other processes wrote are never removed. They are returned instead, for
+        whoever looks after the storage. Call this only while no job works on the table.
+        """
+        self.refresh()
+        in_use = self._folders(table.name)
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+
+        def unused(parent: str) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self.root}/{parent}").names():
+                if (folder := f"{parent}/{name}") in partly_in_use:
+                    yield from unused(folder)
+                elif folder not in in_use and "=" in name:
+                    yield folder
+
+        old = list(unused(f"tables/{table.name}"))
+        return [f"{self.root}/{one}" for one in old if not self._written.remove_if_own(one)]
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Collection[str] | None,
+        measures: Mapping[str, Column],
+    ) -> Staged:
+        folder = self._written.new_name(f"tables/{table.name}/version=")
+        location, day = f"{self.root}/{folder}", _day_column(table)
+        if day:
+            # Rebalancing gathers each day into few files, yet splits a day too large for a task.
+            rows = rows.withColumn(day, F.to_date(F.expr(table.partition_day)))
+            rows = rows.hint("rebalance", day)
+        rows, observation = observed(rows, rows=F.count("*"), **measures)
+        rows.write.parquet(location, partitionBy=day)
+        folders = {folder: ""}
+        if day:
+            names = [name for name in Folder(self.spark, location).names() if name.startswith(day)]
+            labels = [name.split("=")[1].replace(_NULL_FOLDER, _NO_DAY) for name in names]
+            folders = {f"{folder}/{name}": label for name, label in zip(names, labels)}
+        return Staged(table, folders, replacing, observation.get)
+
     def _try_publish(self, staged: Iterable[Staged], notes: Mapping[str, Mapping]) -> bool:
         tables = dict(self._tables)
         for change in staged:
             folders = self._folders_after(change)
-            tables[change.table.name] = {**asdict(change.table), "folders": folders}
+            tables[change.table.name] = {"layout": asdict(change.table), "folders": folders}
         all_notes = self._notes | {topic: {**self.notes(topic), **notes[topic]} for topic in notes}
         name = _catalog_name(self._version + 1)
         if self._catalogs.create_text(name, json.dumps({"tables": tables, "notes": all_notes})):
@@ -194,10 +261,41 @@ class Warehouse:
         kept = {folder: part for folder, part in stored.items() if part not in staged.replacing}
         return {**kept, **staged.folders}
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def _rows(
+        self, table: Table, folders: Mapping[str, str], partitions: Collection[str] | None
+    ) -> DataFrame:
+        """Appended rows are settled here. All others are scanned as they lie."""
+        if table.precedence and PENDING in folders.values():
+            filed, pending = self._filed_and_pending(table, folders)
+            contest = filed.join(pending, list(table.key), "semi").unionByName(pending)
+            rows = filed.join(pending, list(table.key), "anti")
+            rows = rows.unionByName(keep_best(contest, table.key, table.precedence))
+            if partitions is not None:
+                rows = rows.where(falls_on(table.partition_day, partitions))
+            return rows
+        if partitions is not None:
+            folders = {folder: part for folder, part in folders.items() if part in partitions}
+        spread = Counter(folders.values())
+        amended = {one for one in folders if table.is_change_log and spread[folders[one]] > 1}
+        rows = self._scan(table, folders.keys() - amended)
+        if amended:
+            rows = rows.union(outcome_of(self._scan(table, amended, {SIGN: "bigint"})))
+        return rows
+
+    def _filed_and_pending(self, table: Table, folders: Mapping[str, str]) -> list[DataFrame]:
+        pending = {folder for folder in folders if folders[folder] == PENDING}
+        return [self._scan(table, some) for some in (folders.keys() - pending, pending)]
+
+    def _scan(
+        self, table: Table, folders: Collection[str], extra: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """With the base path Spark sees the days in the folder names, and prunes by them."""
+        types = {**table.types, **(extra or {})}
         if not folders:
-            return conform(self.spark.sql("SELECT 1 LIMIT 0"), table.types)
-        return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{f}" for f in folders))
+            return conform(self.spark.sql("SELECT 1 LIMIT 0"), types)
+        reader = self.spark.read.schema(Table(table.name, {**types, "version": "string"}).ddl)
+        reader = reader.option("basePath", f"{self.root}/tables/{table.name}")
+        return reader.parquet(*(f"{self.root}/{one}" for one in sorted(folders))).selectExpr(*types)
 
 
 def days_of(rows: DataFrame, *columns: Column | str) -> set[str]:
@@ -211,6 +309,13 @@ def falls_on(column: Column | str, days: Collection[str]) -> Column:
     return _day_label(column).isin(sorted(days))
 
 
+def _day_column(table: Table) -> str | None:
+    """A table that is filed by one of its date columns has that column in its folder names."""
+    if table.types.get(table.partition_day) == "date":
+        return table.partition_day
+    return table.partition_day and "day_partition"
+
+
 def _day_label(column: Column | str) -> Column:
     time = F.expr(column) if isinstance(column, str) else column
     return F.coalesce(F.to_date(time).cast("string"), F.lit(_NO_DAY))

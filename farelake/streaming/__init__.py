@@ -1,8 +1,9 @@
 """Tables that are kept current from streams of tap files.
 
 Taps arrive up to weeks late and some clocks are years off, so no watermark could bound the state
-without dropping rows. The state is therefore the stored table itself, of which each batch rewrites
-only the days that it touches.
+without dropping rows. A batch therefore appends what it changes to the stored table, and looks up
+no more than its own cards or gates on its own days. Only small tables of counts are rewritten, by
+the week or month. Compaction folds the appended rows in.
 """
 
 from farelake.streaming.alerts import TERMINAL_ALERTS

@@ -2,7 +2,8 @@
 
 A late tap can split, lengthen or create a run of failures anywhere in a gate's history, and a run
 may last for days. So each gate's day is summarised by its *stretches*: failures up to a success or
-to midnight. A batch summarises only its own days again, and the alerts follow from the summaries.
+to midnight. A batch summarises only its own gates and days again, and follows their stretches
+to the nearest days with a success, beyond which no alert can change.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 
 from farelake.operators.columns import conform, with_values
 from farelake.operators.ordered import following, previous, running_sum, with_ordered
+from farelake.operators.skew import Lookup
 from farelake.plans.bronze import SHELTER
 from farelake.plans.run import Run
 from farelake.plans.silver import TAP_ORDER
 from farelake.schemas import Table
-from farelake.sources.warehouse import Staged, Warehouse, falls_on
+from farelake.session import checkpoint
+from farelake.sources.warehouse import Staged, Warehouse, days_of
 from farelake.streaming.live_table import LiveTable
 
 _GATE = {"shelter_name_var": "string", "terminal_name_var": "string"}
+_GATE_DAY = [*_GATE, "tanggal"]
 
 LIVE_ALERTS = Table(
     "live_terminal_alerts",
@@ -31,6 +35,8 @@ LIVE_ALERTS = Table(
         "cleared_at": "timestamp_ntz",
     },
     key=("first_uuid",),
+    partition_day="raised_at",
+    is_change_log=True,
 )
 _GATE_TAPS = Table(
     "live_terminal_alerts_taps",
@@ -48,6 +54,12 @@ _STRETCHES = Table(
         "failures": "bigint",
         "cleared_at": "timestamp_ntz",
     },
+    partition_day="tanggal",
+    is_change_log=True,
+)
+# The days on which each gate was used. This index is all that a batch reads of other days.
+_GATE_DAYS = Table(
+    "live_terminal_alerts_days", {**_GATE, "tanggal": "date", "has_success": "boolean"}
 )
 
 
@@ -58,10 +70,9 @@ def day_stretches(gate_taps: DataFrame) -> DataFrame:
     """
     failed, time = F.col("failed"), F.col("waktu_transaksi")
     succeeded = (~failed).cast("int")
-    day = [*_GATE, "tanggal"]
     ordered = with_ordered(
         gate_taps.withColumn("tanggal", F.to_date(time)),
-        day,
+        _GATE_DAY,
         TAP_ORDER,
         successes=running_sum(succeeded),
         after_failure=previous(failed),
@@ -74,7 +85,7 @@ def day_stretches(gate_taps: DataFrame) -> DataFrame:
         F.min(F.when(fails_again, time)),
         F.min(F.when(fails_again & F.col("next.failed"), F.col("next.waktu_transaksi"))),
     )
-    stretches = ordered.where("failed OR after_failure IS NOT FALSE").groupBy(*day, "stretch")
+    stretches = ordered.where("failed OR after_failure IS NOT FALSE").groupBy(*_GATE_DAY, "stretch")
     return stretches.agg(
         F.min(F.when(failed & ~fails_again, F.col("uuid"))).alias("first_uuid"),
         F.array_compact(leading_times).alias("first_times"),
@@ -108,12 +119,39 @@ def _gate_taps(taps: DataFrame) -> DataFrame:
     return with_values(conform(named, _GATE_TAPS.types), *_GATE_TAPS.columns)
 
 
+def _days_in_reach(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The gate-days that a batch has ``touched``, and all up to the nearest known successes.
+
+    Days with a success divide a gate's history into gaps, and belong to the gaps on both sides.
+    """
+    known = known.join(batch, list(_GATE), "semi").withColumn("touched", F.lit(False))
+    touched = batch.selectExpr(*_GATE_DAY, "false AS has_success", "true AS touched")
+    days = known.unionByName(touched).groupBy(_GATE_DAY)
+    days = days.agg(*(F.bool_or(name).alias(name) for name in ("has_success", "touched")))
+    gap_after = F.count_if("has_success").over(Window.partitionBy(*_GATE).orderBy("tanggal"))
+    gaps = days.withColumn("gap", gap_after)
+    gaps = gaps.withColumn("gap", F.expr("explode(sequence(gap - int(has_success), gap))"))
+    gaps = gaps.withColumn("in_reach", F.bool_or("touched").over(Window.partitionBy(*_GATE, "gap")))
+    return gaps.where("in_reach").select(*_GATE_DAY, "touched").distinct()
+
+
 def _update_alerts(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
+    """Runs that the edge of the reach cuts off come out alike before and after, and so cancel."""
     logged = warehouse.stage(_GATE_TAPS, batch, replacing=())
-    untouched = warehouse.read(_STRETCHES).where(~falls_on("tanggal", logged.partitions))
-    renewed = day_stretches(warehouse.preview(logged, logged.partitions))
-    stretches = warehouse.stage(_STRETCHES, untouched.unionByName(renewed))
-    return [logged, stretches, warehouse.stage(LIVE_ALERTS, alerts(warehouse.preview(stretches)))]
+    day = F.to_date("waktu_transaksi").alias("tanggal")
+    used = batch.groupBy(*_GATE, day).agg(F.bool_or(~F.col("failed")).alias("has_success"))
+    reach = Lookup.measure(_days_in_reach(warehouse.read(_GATE_DAYS), used))
+
+    taps = warehouse.preview(logged, logged.partitions).select("*", day)
+    renewed = checkpoint(day_stretches(reach.join(taps, _GATE_DAY).where("touched")))
+    before = reach.join(warehouse.read(_STRETCHES, days_of(reach.rows, "tanggal")), _GATE_DAY)
+    after = before.where("NOT touched").drop("touched").unionByName(renewed)
+    return [
+        logged,
+        warehouse.stage(_GATE_DAYS, used.subtract(warehouse.read(_GATE_DAYS)), replacing=()),
+        warehouse.stage_changes(_STRETCHES, before.where("touched"), renewed),
+        warehouse.stage_changes(LIVE_ALERTS, alerts(before), alerts(after)),
+    ]
 
 
 TERMINAL_ALERTS = LiveTable(LIVE_ALERTS, _gate_taps, _update_alerts, (SHELTER,))

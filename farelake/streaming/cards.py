@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from farelake.plans.run import Run
 from farelake.plans.silver import CARD, card_taps
 from farelake.schemas import BRONZE, Table
 from farelake.sources.warehouse import Staged, Warehouse, days_of, falls_on
-from farelake.streaming.live_table import LiveTable, stage_best_rows
+from farelake.streaming.live_table import LiveTable
 
 SESSION_GAP = timedelta(minutes=45)
 
@@ -31,12 +32,16 @@ LIVE_SESSIONS = Table(
     },
     key=(CARD, "first_tap"),
     partition_day="first_tap",
+    is_change_log=True,
 )
+# Which days hold sessions that run on into later ones. A batch needs no other days but its own.
+_OVERNIGHT = Table("live_card_sessions_overnight", {"first_day": "date", "last_day": "date"})
 LIVE_BALANCES = Table(
     "live_card_balances",
     BRONZE.only(CARD, "uuid", "sumber", "waktu_transaksi", "lokasi_var", "balance_after_int"),
     key=(CARD,),
     partition_day="waktu_transaksi",
+    precedence="waktu_transaksi DESC, uuid DESC, sumber",
 )
 
 
@@ -52,16 +57,21 @@ def _single_tap_sessions(taps: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
-    """Merge new taps with the stored sessions that reach their days; a late tap may join two."""
+    """Merge new taps with the sessions of their cards around their days; a tap may join two."""
     time, gap = F.col("first"), interval(SESSION_GAP)
-    in_reach = days_of(batch, time - gap, time + gap)
-    covered_day = F.explode(F.sequence(F.to_date("first_tap"), F.to_date("last_tap")))
-    covering = warehouse.read(LIVE_SESSIONS).withColumn("day", covered_day)
-    days = days_of(covering.where(falls_on("day", in_reach)), LIVE_SESSIONS.partition_day)
+    days = days_of(batch, time - gap, time + gap)
+    overnight = warehouse.read(_OVERNIGHT)
+    covering = overnight.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    days |= days_of(covering.where(falls_on("day", days)), "first_day")
 
-    stored = warehouse.read(LIVE_SESSIONS, days).toDF(*batch.columns)
-    merged = sessions(stored.unionByName(batch), CARD, SESSION_GAP)
-    return [warehouse.stage(LIVE_SESSIONS, merged.toDF(*LIVE_SESSIONS.columns), days)]
+    before = warehouse.read(LIVE_SESSIONS, days).join(batch, CARD, "semi")
+    merged = sessions(before.toDF(*batch.columns).unionByName(batch), CARD, SESSION_GAP)
+    changes = warehouse.stage_changes(LIVE_SESSIONS, before, merged.toDF(*LIVE_SESSIONS.columns))
+
+    written = warehouse.preview(replace(changes, replacing=None))
+    spans = overnight.union(written.select(F.to_date("first_tap"), F.to_date("last_tap")))
+    longest = spans.groupBy("first_day").agg(F.max("last_day").alias("last_day"))
+    return [changes, warehouse.stage(_OVERNIGHT, longest.where("last_day > first_day"))]
 
 
 def _balance_readings(taps: DataFrame) -> DataFrame:
@@ -69,9 +79,8 @@ def _balance_readings(taps: DataFrame) -> DataFrame:
 
 
 def _update_balances(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
-    """Cards are stored under the day of their latest tap, so dormant ones are left alone."""
-    latest_first = [F.desc("waktu_transaksi"), F.desc("uuid"), F.asc("sumber")]
-    return [stage_best_rows(warehouse, LIVE_BALANCES, batch, latest_first)]
+    """Compaction files a card under the day of its latest tap, so dormant ones are left alone."""
+    return [warehouse.stage_rivals(LIVE_BALANCES, batch)]
 
 
 CARD_SESSIONS = LiveTable(LIVE_SESSIONS, _single_tap_sessions, _extend_sessions)

@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farelake.jobs.incremental import stage_days
-from farelake.operators.columns import conform
+from farelake.jobs.summaries import stage_folded
+from farelake.operators.columns import conform, with_values
 from farelake.plans.bronze import COMMON_SHAPE
 from farelake.plans.run import Run
-from farelake.plans.silver import copy_precedence
-from farelake.schemas import BRONZE, CARD_TYPE_REPORT, SILVER, Table
+from farelake.schemas import AUDIT_COLUMNS, BRONZE, CARD_TYPE_REPORT, SILVER, Table
 from farelake.sources.warehouse import Staged, Warehouse
-from farelake.streaming.live_table import LiveTable, stage_best_rows
+from farelake.streaming.live_table import LiveTable
 
 # The insert time stays with each tap, to judge copies that arrive in later batches.
 LIVE_TAPS = Table(
-    "live_taps", {**SILVER.columns, "insert_on_dtm": "timestamp_ntz"}, SILVER.key, "tanggal"
+    "live_taps",
+    {**SILVER.columns, "insert_on_dtm": "timestamp_ntz"},
+    SILVER.key,
+    partition_day="tanggal",
+    precedence="insert_on_dtm NULLS LAST, sumber",
 )
+# ``priced_taps`` tells when the last fare of a group is withdrawn and its amount is null again.
 LIVE_BY_CARD_TYPE = Table(
-    "live_by_card_type", CARD_TYPE_REPORT.columns, CARD_TYPE_REPORT.key, "tanggal"
-)
-_COUNTED_TAPS = Table(
-    "live_by_card_type_taps",
-    LIVE_TAPS.only(
-        "uuid", "sumber", "insert_on_dtm", "is_pelanggan", "fare_int", *CARD_TYPE_REPORT.key
-    ),
-    SILVER.key,
-    "tanggal",
+    "live_by_card_type",
+    {**CARD_TYPE_REPORT.columns, "priced_taps": "bigint"},
+    CARD_TYPE_REPORT.key,
+    partition_day="trunc(tanggal, 'month')",
 )
 
 
@@ -37,18 +37,48 @@ def _land(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
 
 def _upsert_taps(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
     """A copy that was inserted earlier replaces the stored one whole, however late it comes."""
-    return [stage_best_rows(warehouse, LIVE_TAPS, run.stamp(batch), copy_precedence())]
+    return [warehouse.stage_rivals(LIVE_TAPS, run.stamp(batch))]
+
+
+def _signed_taps(taps: DataFrame) -> DataFrame:
+    """For each id in a batch: its best copy with ``sign`` 1, and its best before with -1.
+
+    The few copies of each id are Spark's keyed state, so a batch looks up only its own ids. Within
+    a stream the current time is that of the batch, also when the batch is repeated.
+    """
+    inserted = F.col("insert_on_dtm")
+    precedence = inserted.isNull().alias("is_undated"), inserted, "sumber"
+    counted = *LIVE_BY_CARD_TYPE.key, "is_pelanggan", "fare_int"
+    stamped = taps.withColumn("batch_time", F.current_timestamp())
+    copies = F.collect_set(F.struct(*precedence, *counted, "batch_time")).alias("copies")
+    known = stamped.groupBy("uuid").agg(copies).withColumn("now", F.current_timestamp())
+
+    def best(some: Column, sign: int) -> Column:
+        return F.struct(F.array_min(some).alias("tap"), F.lit(sign).alias("sign"))
+
+    earlier = F.filter("copies", lambda copy: copy.batch_time != F.col("now"))
+    signed = known.select(F.inline(F.array(best(F.col("copies"), 1), best(earlier, -1))))
+    return with_values(signed.select("tap.*", "sign"), *LIVE_BY_CARD_TYPE.key).where("is_pelanggan")
 
 
 def _update_report(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
-    """Recount the days that gained a tap or may have lost one to a better copy."""
-    taps = stage_best_rows(warehouse, _COUNTED_TAPS, batch, copy_precedence())
-    recounted = warehouse.preview(taps, taps.partitions)
-    return [taps, stage_days(warehouse, LIVE_BY_CARD_TYPE, recounted, taps.partitions, run)]
+    def add_up(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*LIVE_BY_CARD_TYPE.key).agg(
+            *(F.sum(name).alias(name) for name in ("jumlah_pelanggan", "priced_taps")),
+            F.when(F.sum("priced_taps") > 0, F.sum("total_amount")).alias("total_amount"),
+            *(F.max_by(name, "etl_loaded_at").alias(name) for name in AUDIT_COLUMNS),
+        )
+        return groups.where("jumlah_pelanggan > 0")
+
+    changes = batch.groupBy(*LIVE_BY_CARD_TYPE.key).agg(
+        F.sum("sign").alias("jumlah_pelanggan"),
+        F.expr("sum(IF(fare_int IS NULL, 0, sign)) AS priced_taps"),
+        F.expr("sum(sign * bigint(fare_int)) AS total_amount"),
+    )
+    changes = conform(run.stamp(changes), LIVE_BY_CARD_TYPE.types)
+    return [stage_folded(warehouse, LIVE_BY_CARD_TYPE, changes, add_up)]
 
 
 BRONZE_INGEST = LiveTable(BRONZE, lambda taps: taps.select(*COMMON_SHAPE), _land)
 SILVER_UPSERT = LiveTable(LIVE_TAPS, lambda taps: conform(taps, LIVE_TAPS.types), _upsert_taps)
-CARD_TYPE_TOTALS = LiveTable(
-    LIVE_BY_CARD_TYPE, lambda taps: conform(taps, _COUNTED_TAPS.types), _update_report
-)
+CARD_TYPE_TOTALS = LiveTable(LIVE_BY_CARD_TYPE, _signed_taps, _update_report)

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.operators.columns import conform, union_all
-from farelake.operators.merge import keep_first
-from farelake.operators.skew import lookup_join
+from farelake.jobs.erasure import keeping_erased
 from farelake.plans.bronze import BUS, SHELTER, SOURCE_TABLES, Feed, union_feeds
 from farelake.plans.run import Run
 from farelake.plans.silver import standardize
 from farelake.schemas import Table
-from farelake.session import checkpoint
-from farelake.sources.warehouse import Staged, Warehouse, days_of
+from farelake.sources.filesystem import Folder
+from farelake.sources.warehouse import Staged, Warehouse
 
 _PROGRESS = "stream_batches"
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A stream's checkpoint is not the one with which its table was built."""
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table and how a stream of taps keeps it current.
@@ -57,44 +59,35 @@ class LiveTable:
             for feed in self.feeds
         }
         taps = self.select(standardize(union_feeds(streams, keep_terminal=True)))
-        own = Warehouse(warehouse.spark, warehouse.root)
+        own = warehouse.reopened()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             taps.writeStream.foreachBatch(lambda batch, number: self.apply(own, batch, number))
-            .option("checkpointLocation", f"{warehouse.root}/streams/{self.table.name}")
+            .option("checkpointLocation", self._checkpoint(warehouse))
+            .outputMode("update")
             .trigger(**trigger)
             .start()
         )
 
     def apply(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        """Publish a batch's changes together with its number.
+        """Publish a batch's changes together with its number and the identity of its stream.
 
         After a crash Spark offers the last batch again; its number tells whether it got through.
+        With a new checkpoint the numbers would start anew and mean other files, so that is refused.
         """
         warehouse.refresh()
-        if number > warehouse.notes(_PROGRESS).get(self.table.name, -1):
-            staged = self.update(warehouse, batch, Run(f"stream__{number}"))
-            warehouse.publish(*staged, notes={_PROGRESS: {self.table.name: number}})
-
-
-def stage_best_rows(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, precedence: Sequence[Column]
-) -> Staged:
-    """Upsert whole rows so that each key keeps its first in ``precedence``, whenever that arrives.
-
-    Only days that hold a stored row of an incoming key are rewritten, and only those rows are
-    ranked against the incoming ones. Other days are added to.
-    """
-    key, incoming = list(table.key), conform(incoming, table.types)
-    days: set[str] = set()
-    if warehouse.partitions(table):
-        rivals = checkpoint(warehouse.locate(table, incoming))
-        days = days_of(rivals, "day")
-    if not days:
-        return warehouse.stage(table, keep_first(incoming, key, precedence), days)
-
-    marks = rivals.select(*key, F.lit(True).alias("rival"))
-    stored = lookup_join(warehouse.read(table, days), marks, key, "left")
-    contest = conform(stored.where("rival"), table.types).unionByName(incoming)
-    rows = union_all([keep_first(contest, key, precedence), stored.where("rival IS NULL")])
-    return warehouse.stage(table, rows, days)
+        checkpoint = Folder(warehouse.spark, self._checkpoint(warehouse))
+        stream = json.loads(checkpoint.read_text("metadata"))["id"]
+        owner, done = warehouse.notes(_PROGRESS).get(self.table.name, (stream, -1))
+        if owner != stream or number > done + 1:
+            raise ForeignCheckpoint(f"{checkpoint.path} does not match the stored table")
+        if number <= done:
+            # Spark's own state still has to take in the batch.
+            batch.write.format("noop").mode("append").save()
+            return
+        batch = keeping_erased(warehouse, self.table, batch)
+        staged = self.update(warehouse, batch, Run(f"stream__{number}"))
+        warehouse.publish(*staged, notes={_PROGRESS: {self.table.name: (stream, number)}})
+
+    def _checkpoint(self, warehouse: Warehouse) -> str:
+        return f"{warehouse.root}/streams/{self.table.name}"

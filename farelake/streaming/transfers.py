@@ -13,7 +13,6 @@ from farelake.plans.bronze import BUS
 from farelake.plans.run import Run
 from farelake.plans.silver import CARD, card_taps
 from farelake.schemas import BRONZE, Table
-from farelake.session import checkpoint
 from farelake.sources.warehouse import Staged, Warehouse, days_of, falls_on
 from farelake.streaming.live_table import LiveTable
 
@@ -30,8 +29,9 @@ LIVE_TRANSFERS = Table(
     },
     key=("shelter_uuid",),
     partition_day="tanggal",
+    is_change_log=True,
 )
-_ENTRIES = Table(
+TRANSFER_ENTRIES = Table(
     "live_transfers_entries",
     BRONZE.only("uuid", "sumber", CARD, "waktu_transaksi", "lokasi_var"),
     partition_day="waktu_transaksi",
@@ -50,7 +50,7 @@ def match_transfers(entries: DataFrame) -> DataFrame:
     rides = with_ordered(entries.where("is_bus"), [CARD], latest_first, next_best=following(ride))
 
     offer = F.when(F.col("is_bus"), F.struct(ride.alias("best"), "next_best"))
-    timeline = union_all([checkpoint(rides), entries.where("NOT is_bus")])
+    timeline = union_all([rides, entries.where("NOT is_bus")])
     offered = with_ordered(timeline, [CARD], latest_first, offer=following(offer))
     partner = F.expr("IF(offer.best.uuid = uuid, offer.next_best, offer.best)")
     gap = time - partner.waktu_transaksi
@@ -66,18 +66,19 @@ def match_transfers(entries: DataFrame) -> DataFrame:
 
 
 def _entries(taps: DataFrame) -> DataFrame:
-    return conform(card_taps(taps).where("gate_in_boo"), _ENTRIES.types)
+    return conform(card_taps(taps).where("gate_in_boo"), TRANSFER_ENTRIES.types)
 
 
 def _rematch(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[Staged]:
-    """Log the entries, and match again the days on which they can have changed a transfer."""
-    logged = warehouse.stage(_ENTRIES, batch, replacing=())
+    """Log the entries, and match their cards again on the days where a transfer can change."""
+    logged = warehouse.stage(TRANSFER_ENTRIES, batch, replacing=())
     time = F.col("waktu_transaksi")
     days = days_of(batch, time, time + interval(TRANSFER_TIME))
     with_eves = days | days_of(batch, F.date_sub(F.to_date(time), 1))
-    transfers = match_transfers(warehouse.preview(logged, with_eves))
-    transfers = transfers.where(falls_on("tanggal", days))
-    return [logged, warehouse.stage(LIVE_TRANSFERS, transfers, days)]
+    entries = warehouse.preview(logged, with_eves).join(batch, CARD, "semi")
+    before = warehouse.read(LIVE_TRANSFERS, days).join(batch, CARD, "semi")
+    after = match_transfers(entries).where(falls_on("tanggal", days))
+    return [logged, warehouse.stage_changes(LIVE_TRANSFERS, before, after)]
 
 
 BUS_TO_SHELTER_TRANSFERS = LiveTable(LIVE_TRANSFERS, _entries, _rematch)

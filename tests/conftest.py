@@ -28,6 +28,7 @@ def spark() -> SparkSession:
         .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.retainedExecutions", "100000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -63,6 +64,8 @@ def as_if_large(settings) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 16,000 realistic taps."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

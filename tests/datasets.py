@@ -21,6 +21,7 @@ MONDAY = datetime(2024, 3, 4, 8)
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
+    "bigint": pa.int64(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -140,7 +141,7 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list]:
 
     dates = ["3/8/2024", "03/09/2024", "3/10/2024", "3/11/2024", "2/30/2024", "tbd", "", None]
     codes = ["1", "2", "11", "05", "F7", " F7", "two", "lost", "", None]
-    return tables | {
+    tables |= {
         "routes": [
             ("1", "One"),
             ("1\xa0", "One"),
@@ -168,6 +169,24 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list]:
             (None, None, None),
         ],
     }
+    stops = [
+        (
+            rng.choice([*codes, "1\t"]),
+            rng.choice([*range(9), None]),
+            rng.choice([*_SHELTERS, " Hub", "", None, None, None, None, None, None]),
+            rng.choice([*(-14.2 + step / 3000 for step in range(0, 12, 5)), 0.0, None]),
+            rng.choice([*(97.6 + step / 150 for step in (0, 0, 0, 1, 2, 3)), 0.0, math.nan]),
+        )
+        for _ in range(60)
+    ]
+    requested = ["000", "000", " c1\xa0", "00", "", None, "unknown"]
+    return tables | {
+        "routes_fixed": [*tables["routes"][1:7], ("11", "Eleven"), ("lost", "Found")],
+        "shelter_corridors_fixed": tables["shelter_corridors"][5:],
+        "bus_assignments_fixed": tables["bus_assignments"][::2],
+        "route_stops": stops + stops[:9],
+        "erasure_requests": [(number, card, MONDAY) for number, card in enumerate(requested)],
+    }
 
 
 def _awkward_taps(rng: random.Random, ids: Sequence[str]) -> list[dict]:

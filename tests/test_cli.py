@@ -1,9 +1,10 @@
 """The command line, from files to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from farelake import cli
-from farelake.jobs.export import current_export
 from farelake.schemas import BUS_SOURCE, SHELTER_SOURCE
 from farelake.sources.jdbc import session_database
 from tests.compare import rows_of
@@ -24,15 +25,41 @@ def test_files_become_reports_unless_a_strict_run_refuses_them(spark, tmp_path):
 
     assert cli.main(["seed", "--warehouse", root, "--shelter", taps]) == 0
     assert cli.main([*daily, "--strict"]) == 1
-    assert current_export(spark, exports) is None
+    assert not Path(exports).exists()
     assert cli.main(daily) == 0
-    assert current_export(spark, exports) is not None
+    assert len(list(Path(exports).glob("output_by_*.csv"))) == 3
 
     statement = "SELECT card_type_var, jumlah_pelanggan, total_amount FROM cube_by_card_type"
     assert cli.main(["sql", "--warehouse", root, statement, "--output", result]) == 0
     assert rows_of(spark.read.parquet(result)) == [("Blue", 2, 3500)]
 
 
+def test_stages_and_upkeep_run_one_by_one(spark, tmp_path, capsys):
+    root = ["--warehouse", str(tmp_path / "warehouse")]
+    run, records = [*root, "--run-id", "1"], [as_record(tap("a"))]
+    taps = write_csv_file(tmp_path / "taps.csv", list(SHELTER_SOURCE.columns), records)
+    requests = write_csv_file(tmp_path / "requests.csv", ["card_number_var"], [["001"]])
+    files = [f"--{name}={path}" for name, path in vars(write_dimension_files(tmp_path)).items()]
+    assert cli.main(["seed", *root, "--shelter", taps]) == 0
+    assert cli.main(["silver", *run]) == 1
+    for command in (
+        ["bronze", *run, *files],
+        ["silver", *run],
+        ["gold", *run],
+        ["dimensions", *run, *files],
+        ["backfill", *root, "--run-id=fix", "--first-day=2024-03-04", "--last-day=2024-03-04"],
+        ["archive", *root, "--keep-runs=0"],
+        ["erase", *root, "--requests", requests],
+    ):
+        assert cli.main(command) == 0
+
+    left_over = capsys.readouterr().out.split()
+    assert left_over and all(Path(folder).is_dir() for folder in left_over)
+    statement = "SELECT card_number_var, route_code, etl_run_id FROM tap_history, cube_by_route"
+    cli.main(["sql", *root, statement, "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(None, "2", "fix")]
+
+
 def test_a_database_can_hold_the_sources_and_receive_the_reports(spark, tmp_path):
     root = ["--warehouse", str(tmp_path / "warehouse")]
     records = [as_record(tap("a"))]

@@ -9,10 +9,10 @@ from farelake.jobs import gold as gold_job
 from farelake.jobs.accounting import RunRefused, row_counts
 from farelake.jobs.bronze import load_bronze
 from farelake.jobs.compaction import compact
-from farelake.jobs.daily import run_daily
+from farelake.jobs.daily import run_daily, run_gold
 from farelake.jobs.dimensions import DimensionFiles, refresh_dimensions, stored_dimensions
-from farelake.jobs.export import current_export
-from farelake.jobs.gold import BY_CARD_TYPE, BY_ROUTE, GoldFindings, merge_gold
+from farelake.jobs.export import export_reports
+from farelake.jobs.gold import BY_CARD_TYPE, BY_ROUTE, REPORTS, GoldFindings, merge_gold
 from farelake.jobs.incremental import CURRENT_BY_CARD_TYPE, refresh_card_type_report
 from farelake.jobs.inventory import layer_totals, report_rows
 from farelake.jobs.seed import SeedCounts, rejected_table, seed_sources
@@ -28,7 +28,8 @@ from farelake.schemas import (
     ROUTE_REPORT,
     SILVER,
 )
-from farelake.sources.csv_files import MissingColumns
+from farelake.sources.csv_files import MalformedFile, MissingColumns
+from farelake.sources.filesystem import Folder
 from farelake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import MONDAY, as_record, tap, write_csv_file, write_dimension_files
@@ -58,8 +59,8 @@ def stored(warehouse, table, *columns):
     return rows_of(Warehouse(warehouse.spark, warehouse.root).read(table).select(*columns))
 
 
-def exported(spark, export_dir, file_name):
-    (piece,) = Path(current_export(spark, export_dir), file_name).glob("*.csv")
+def exported(export_dir, file_name):
+    (piece,) = Path(export_dir, file_name).glob("*.csv")
     return piece.read_text(encoding="utf-8").splitlines()
 
 
@@ -108,6 +109,41 @@ def test_one_unusable_file_leaves_both_source_tables(warehouse, tmp_path):
     assert stored(warehouse, BUS_SOURCE, "uuid") == []
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_short_and_long_records_are_quarantined_or_refuse_the_file(warehouse, tmp_path, multiline):
+    path = tmp_path / "bus.csv"
+    path.write_text('uuid,fare_int,status_var\na,3500,S\nb,35\nc,3500,S,x\nd,"3,5",\ne,3"5,S\n')
+    with pytest.raises(MalformedFile, match="bus.csv has 2 records"):
+        seed_sources(warehouse, {BUS: str(path)}, multiline, strict=True)
+    assert stored(warehouse, BUS_SOURCE, "uuid") == []
+
+    assert seed_sources(warehouse, {BUS: str(path)}, multiline)[BUS] == SeedCounts(3, 2, 2)
+    assert stored(warehouse, BUS_SOURCE, "uuid") == [("a",), ("d",), ("e",)]
+    assert stored(warehouse, rejected_table(BUS), "malformed_text", "reason") == [
+        ("b,35", "malformed"),
+        ("c,3500,S,x", "malformed"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "records", ['"b,S\nc,S\n', 'b,"S\nc,S\n', 'b,"S\nc,"S"\nd,S\n', '"b,S\nc,S\n"d,S\n']
+)
+def test_an_unclosed_quote_refuses_the_file_and_keeps_the_table(warehouse, tmp_path, records):
+    seed_sources(warehouse, {BUS: write_csv_file(tmp_path / "good.csv", ["uuid"], [["old"]])})
+    path = tmp_path / "broken.csv"
+    path.write_text(f"uuid,status_var\na,S\n{records}")
+    with pytest.raises(MalformedFile, match="broken.csv has a quote that is never closed"):
+        seed_sources(warehouse, {BUS: str(path)})
+    assert stored(warehouse, BUS_SOURCE, "uuid") == [("old",)]
+
+
+def test_a_ragged_dimension_file_refuses_the_refresh(warehouse, files):
+    Path(files.routes).write_text("route_code,route_name\n1,One, express\n")
+    with pytest.raises(MalformedFile, match="1 records"):
+        refresh_dimensions(warehouse, files, Run("1"))
+    assert not warehouse.tables()
+
+
 def test_dimensions_are_tidied_and_replaced_whole(warehouse, files):
     refresh_dimensions(warehouse, files, Run("1"))
     counts = refresh_dimensions(warehouse, files, Run("2"))
@@ -268,7 +304,44 @@ def test_an_incremental_refresh_rewrites_only_changed_days(warehouse, to_silver)
     ]
 
 
-def test_the_daily_run_counts_and_exports_every_match(spark, warehouse, dataset, files, tmp_path):
+def test_a_first_refresh_and_one_after_skipped_runs_equal_the_full_report(warehouse, to_silver):
+    def counts():
+        days = stored(warehouse, CURRENT_BY_CARD_TYPE, "tanggal", "jumlah_pelanggan")
+        return [taps for _, taps in days]
+
+    to_silver("1", bus=[tap("a"), tap("b")])
+    to_silver("2", bus=[tap("c", DAY)])
+    refresh_card_type_report(warehouse, Run("2"))
+    assert counts() == [2, 1]
+    to_silver("3", bus=[tap("a", status_var="VOID")])
+    to_silver("4", bus=[tap("d", 2 * DAY)])
+    run_gold(warehouse, Run("4"))
+    assert counts() == [1, 1, 1]
+
+
+def test_an_export_replaces_the_last_whole_or_not_at_all(
+    spark, warehouse, to_silver, tmp_path, monkeypatch
+):
+    def sizes():
+        return [len(exported(tmp_path / "out", report.file_name)) - 1 for report in REPORTS]
+
+    def refuse_the_last(folder, old, new, rename=Folder.rename):
+        is_last = old.startswith("_drafts") and new == BY_ROUTE.file_name
+        return not is_last and rename(folder, old, new)
+
+    to_silver("1", bus=[tap("a"), tap("b", DAY)])
+    merge_gold(warehouse, Run("1"))
+    export_reports(warehouse, str(tmp_path / "out"), Run("1"))
+    empty = Warehouse(spark, str(tmp_path / "empty"))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="could not rename"):
+        patched.setattr(Folder, "rename", refuse_the_last)
+        export_reports(empty, str(tmp_path / "out"), Run("2"))
+    assert sizes() == [2, 2, 0]
+    export_reports(empty, str(tmp_path / "out"), Run("2"))
+    assert sizes() == [0, 0, 0]
+
+
+def test_the_daily_run_counts_and_exports_every_match(warehouse, dataset, files, tmp_path):
     feeds = dataset(
         bus_taps=[tap("a"), tap("b", no_body_var="ABC1234 "), tap("c", status_var="s")],
         shelter_taps=[tap("a"), tap("d"), tap("e", gate_in_boo=False, fare_int=None)],
@@ -276,7 +349,7 @@ def test_the_daily_run_counts_and_exports_every_match(spark, warehouse, dataset,
     export_dir = str(tmp_path / "exports")
     counts = run_daily(warehouse, Run("day 1", LOAD_TIME), files, export_dir, feeds)
     audit = "day 1,2024-03-09 00:00:07.250000"
-    assert exported(spark, export_dir, BY_ROUTE.file_name) == [
+    assert exported(export_dir, BY_ROUTE.file_name) == [
         ",".join(ROUTE_REPORT.columns),
         f"2024-03-04,11, Eleven,True,1,3500,{audit}",
         f'2024-03-04,2,"Two, ""fast""",False,1,,{audit}',
@@ -302,7 +375,7 @@ def test_a_run_that_stops_in_gold_can_be_started_again(
     def visible():
         reports = report_rows(Warehouse(spark, warehouse.root))
         counts = {count for (count,) in rows_of(reports.select("jumlah_pelanggan"))}
-        return counts, exported(spark, export_dir, BY_CARD_TYPE.file_name)[1].split(",")[3]
+        return counts, exported(export_dir, BY_CARD_TYPE.file_name)[1].split(",")[3]
 
     def fail_for_routes(table, incoming, key, upsert=gold_job.upsert):
         if "route_code" in key:

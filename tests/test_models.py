@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.analytics.bus_runs import reconstruct_runs
+from farelake.analytics.locations import POSITION
 from farelake.models import bus_routes, churn, demand, exits, misuse, segments, tap_failure
 from farelake.queries import models as queries
 from farelake.queries.dataset import Dataset
@@ -133,15 +134,21 @@ def test_planted_misuse_gets_the_highest_scores(dataset):
     taps += commute("copy", 2, p_latitude_flo=-14.3)
     taps += commute("lent pass", 1)
     taps += commute("hacked", balance_after_int=10_000)
-    taps += commute("swapped axes", 2, p_latitude_flo=14.2)
+    taps += commute("far copy", 2, p_latitude_flo=-15.3)
+    taps += commute("lost sign", 2, p_latitude_flo=14.2)
+    for number, row in enumerate(commute("swapped axes", 2)):
+        taps.append(row | dict(zip(POSITION[:: 1 if number % 2 else -1], (-14.2, 47.6))))
     taps += [tap(f"sold/{n}", 10 * n, card_number_var="sold rides") for n in range(60)]
     scores = misuse.score_cards(dataset(bus_taps=taps).taps())
     assert rows_of(scores.where("score > 7").select("card_number_var", "likeliest")) == [
         ("copy", "cloned"),
+        ("far copy", "cloned"),
         ("hacked", "tampered"),
         ("lent pass", "shared_pass"),
         ("sold rides", "overused"),
     ]
+    score = dict(rows_of(scores.select("card_number_var", "score")))
+    assert score["far copy"] >= score["copy"] and score["lost sign"] == score["swapped axes"] == 0
 
 
 def test_runs_end_at_turns_and_pauses(dataset):
@@ -156,14 +163,51 @@ def test_runs_end_at_turns_and_pauses(dataset):
     data = dataset(bus_taps=taps, bus_assignments=[("3/1/2024", bus, "F1") for bus in "AB"])
     runs = reconstruct_runs(data.bus_taps(), data.assignments())
     columns = "no_body_var", "run_no", "direction", "boardings", "peak_load", "headway_seconds"
-    assert rows_of(runs.select(*columns)) == [
-        ("A", 1, 1, 2, 2, None),
-        ("A", 2, -1, 2, 2, None),
-        ("A", 3, -1, 2, 2, 180 * 60),
-        ("B", 1, 1, 3, 3, 12 * 60),
+    # Stop 2 is the middle. The lines through the runs pass it at minutes 8 3/7, 25, 201 2/3 and 17.
+    assert rows_of(runs.select(*columns, "wrong_fixes", "is_reliable")) == [
+        ("A", 1, 1, 2, 2, None, 0, True),
+        ("A", 2, -1, 2, 2, None, 0, True),
+        ("A", 3, -1, 2, 2, 12_100 - 1500, 0, False),
+        ("B", 1, 1, 3, 3, 1020 - 506, 1, True),
     ]
 
 
+def at_km(bus, minute, km, copy=0):
+    latitude = -14.2 + km / 111.195
+    return tap(f"{bus}/{minute}/{copy}", minute, no_body_var=bus, p_latitude_flo=latitude)
+
+
+def test_runs_do_not_depend_on_how_often_taps_come(dataset):
+    def shuttle(bus, every):
+        return [at_km(bus, at, 10 - abs(at % 100 - 50) / 5) for at in range(0, 401, every)]
+
+    outvoted = [at_km("dense", 20, 4, copy=1), at_km("dense", 20, 9, copy=2)]
+    data = dataset(bus_taps=shuttle("dense", 1) + outvoted + shuttle("sparse", 10))
+    runs = reconstruct_runs(data.bus_taps(), data.assignments())
+    assert rows_of(runs.select("no_body_var", "run_no", "direction", "ended_at")) == [
+        (bus, run, 1 if run % 2 else -1, MONDAY + timedelta(minutes=50 * run))
+        for bus in ("dense", "sparse")
+        for run in range(1, 9)
+    ]
+
+
+def test_a_long_route_keeps_its_ends_although_most_taps_are_in_town(dataset):
+    town = [at_km("A", minute, minute / 20) for minute in range(40)]
+    data = dataset(bus_taps=town + [at_km("A", 40 + km, km) for km in (20, 40, 60, 80)])
+    runs = reconstruct_runs(data.bus_taps(), data.assignments())
+    assert rows_of(runs.select("length_km", "fixes", "wrong_fixes")) == [(80.0, 44, 0)]
+
+
+def test_outages_are_left_out_of_the_forecast_unless_asked_for(dataset):
+    sizes = enumerate([10, 1, 10])
+    taps = [tap(f"{day}/{n}", day * DAY) for day, size in sizes for n in range(size)]
+    data = dataset(shelter_taps=taps, shelter_corridors=[("Harbour", "1", None)])
+    inputs = data.shelter_taps(), data.shelters(), MONDAY.date() + timedelta(days=3), 1
+    assert demand.forecast_entries(*inputs).first().predicted == pytest.approx(10)
+    with_outage = demand.forecast_entries(*inputs, outage_share=0)
+    assert with_outage.first().predicted == pytest.approx(7, abs=0.01)
+
+
 def test_every_bus_tap_is_in_one_run(spark, awkward_dir, as_if_large):
     data = Dataset(spark, awkward_dir)
     runs = reconstruct_runs(data.bus_taps(), data.assignments())

@@ -9,10 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake import streaming
+from farelake.jobs.compaction import compact
+from farelake.jobs.erasure import erase_cards
 from farelake.plans.bronze import BUS, SHELTER, SOURCE_TABLES
 from farelake.schemas import SHELTERS
 from farelake.session import local_frame
 from farelake.sources.warehouse import Warehouse
+from farelake.streaming.live_table import LiveTable
 from tests.compare import rows_of
 from tests.datasets import MONDAY, tap, write_table
 
@@ -76,6 +79,92 @@ def test_a_batch_that_crashed_after_publishing_is_not_applied_again(deliver, mon
     assert rows_of(deliver(streaming.CORRIDOR_HOURLY, shelter=[tap("b")]).select("taps")) == [(2,)]
 
 
+def test_keyed_state_takes_in_a_batch_that_was_published_before_a_crash(deliver, monkeypatch):
+    def publish_and_crash(*arguments, publish=Warehouse.publish, **notes):
+        publish(*arguments, **notes)
+        raise OSError("lost the cluster")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Warehouse, "publish", publish_and_crash)
+        deliver(streaming.CARD_TYPE_TOTALS, shelter=[tap("a")])
+    report = deliver(streaming.CARD_TYPE_TOTALS, bus=[tap("a", fare_int=1)])
+    assert rows_of(report.select("jumlah_pelanggan", "total_amount")) == [(1, 1)]
+
+
+def test_a_foreign_checkpoint_is_refused_instead_of_skipping_files(deliver, tmp_path, monkeypatch):
+    deliver(streaming.BRONZE_INGEST, bus=[tap("a")])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="match"):
+        patched.setattr(LiveTable, "_checkpoint", lambda *_: str(tmp_path / "new checkpoint"))
+        deliver(streaming.BRONZE_INGEST, bus=[tap("b")])
+    assert rows_of(deliver(streaming.BRONZE_INGEST).select("uuid")) == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize(
+    "name, may_read, may_rewrite",
+    [
+        ("silver", set(), set()),
+        ("card-balances", set(), set()),
+        ("card-type-report", {"2024-03-01"}, {"2024-03-01"}),
+        ("card-sessions", {"2024-03-19", ""}, {""}),
+        ("transfers", {"2024-03-18", "2024-03-19"}, set()),
+        ("terminal-alerts", {"2024-03-18", "2024-03-19", "2024-03-20", ""}, set()),
+    ],
+)
+def test_one_late_tap_costs_its_own_day_and_not_the_history(
+    warehouse, deliver, monkeypatch, name, may_read, may_rewrite
+):
+    """The report is filed by month, and the empty label is a small index of days."""
+
+    def folders():
+        return {item for table in warehouse.tables() for item in warehouse.folders(table).items()}
+
+    def recorded_update(*arguments):
+        with monkeypatch.context() as patched:
+            patched.setattr(Warehouse, "_scan", recorded_scan)
+            return live.update(*arguments)
+
+    def recorded_scan(own, table, names, *extra, scan=Warehouse._scan):
+        read.update(names)
+        return scan(own, table, names, *extra)
+
+    live, read = streaming.LIVE_TABLES[name], set()
+    rides = [tap(f"bus {day}", day * DAY) for day in range(30)]
+    entries = [
+        tap(f"{day}/{step}", day * DAY + step, status_var=status)
+        for day in range(30)
+        for step, status in enumerate("SFFFS")
+    ]
+    deliver(live, bus=rides, shelter=entries)
+    before = folders()
+    deliver(replace(live, update=recorded_update), shelter=[tap("late", 15 * DAY + 2.5)])
+    assert {label for folder, label in before if folder in read} == may_read
+    assert {label for _, label in before - folders()} == may_rewrite
+
+    settled = rows_of(warehouse.read(live.table))
+    compact(warehouse, max_folders=1)
+    assert set(warehouse.partitions(live.table).values()) == {1}
+    assert rows_of(warehouse.read(live.table)) == settled
+
+
+def test_compaction_rewrites_only_days_that_lose_a_tap(warehouse, deliver):
+    deliver(streaming.SILVER_UPSERT, shelter=[tap("a"), tap("b", DAY), tap("c", DAY)])
+    compact(warehouse)
+    before = warehouse.folders(streaming.SILVER_UPSERT.table).items()
+    deliver(streaming.SILVER_UPSERT, bus=[tap("a", 3 * DAY), tap("b", -DAY)])
+    compact(warehouse)
+    table = streaming.SILVER_UPSERT.table
+    assert [day for _, day in before & warehouse.folders(table).items()] == ["2024-03-04"]
+    kept = warehouse.read(table).select("uuid", "sumber")
+    assert rows_of(kept) == [("a", "HALTE"), ("b", "BUS"), ("c", "HALTE")]
+
+
+def test_a_stream_does_not_bring_an_erased_card_back(spark, warehouse, deliver):
+    deliver(streaming.CARD_BALANCES, shelter=[tap("a"), tap("b", card_number_var="002")])
+    erase_cards(warehouse, spark.sql("SELECT '001' AS card_number_var"))
+    balances = deliver(streaming.CARD_BALANCES, bus=[tap("c", DAY)])
+    assert rows_of(balances.select("card_number_var")) == [("002",)]
+
+
 def test_a_better_copy_replaces_the_stored_tap_whole(deliver):
     deliver(streaming.SILVER_UPSERT, shelter=[tap("a", DAY), tap("b")])
     taps = deliver(streaming.SILVER_UPSERT, bus=[tap("a", fare_int=1), tap("b", DAY)])
