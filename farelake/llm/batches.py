@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
 
 
+def whole_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`split_words`, but with each text as its own single word."""
+    return texts, np.arange(len(texts) + 1)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     coded = words.dictionary_encode()
@@ -94,9 +99,11 @@ def chain_hashes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, and remembers a bounded number of words between calls."""
 
+    # Every call goes through all remembered words once, so calls should not be too small.
+    SLAB_BYTES = 6 * 2**20
     _MEMORY_BYTES = 32 * 2**20
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[bytes]]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.binary())
@@ -111,8 +118,7 @@ class WordEncoder:
         places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = pa.array(self._encode_words(new.to_numpy(False).tolist()), pa.binary())
-        ids = pa.concat_arrays([self._ids, encoded])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)]) if len(new) else self._ids
         if ids.nbytes + self._words.nbytes + new.nbytes <= self._MEMORY_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)

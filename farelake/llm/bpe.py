@@ -9,8 +9,6 @@ Words repeat so often that every task can afford its own replay, which spares th
 from __future__ import annotations
 
 import base64
-import heapq
-from collections import defaultdict
 from collections.abc import Mapping
 from itertools import chain
 
@@ -28,8 +26,10 @@ from farelake.llm.batches import (
     flat_bytes,
     offsets_of,
     slabs,
+    whole_texts,
 )
 from farelake.llm.frames import texts
+from farelake.llm.merge_replay import encode_words, merge_table, tokens_by_id
 
 # Contractions, then letters, digits or other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,17 +52,21 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    tables = docs.sparkSession.sparkContext.broadcast((tokens_by_id(ranks), merge_table(ranks)))
 
     def encode_share(batches: Batches) -> Batches:
         split = regex.compile(pattern).findall
-        encoder = WordEncoder(lambda words: encode_words(words, vocabulary.value))
-        for slab in slabs(batches, "text"):
-            words = [split(text) for text in slab["text"].to_pylist()]
-            ids, offsets = encoder.encode(
-                pa.array(list(chain.from_iterable(words)), pa.string()),
-                offsets_of(list(map(len, words))),
-            )
+        by_word = WordEncoder(lambda words: encode_words(words, *tables.value))
+
+        def encode_phrases(phrases: pa.Array) -> pa.Array:
+            words = list(map(split, phrases.to_numpy(zero_copy_only=False)))
+            flat = pa.array(list(chain.from_iterable(words)), pa.string())
+            return binaries(*by_word.encode(flat, offsets_of(list(map(len, words)))))
+
+        by_phrase = WordEncoder(encode_phrases)
+        divide = _phrases if pattern == SPLIT_PATTERN else whole_texts
+        for slab in slabs(batches, "text", WordEncoder.SLAB_BYTES):
+            ids, offsets = by_phrase.encode(*divide(slab["text"]))
             columns = [slab["doc_id"], np.diff(offsets), binaries(ids, offsets)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
@@ -74,9 +78,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     Null ids decode to no bytes. An id outside the vocabulary fails the job.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    in_order = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(in_order)
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(tokens_by_id(ranks))
 
     def decode_slab(packed: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(packed)
@@ -94,61 +96,16 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
 
 
-def encode_words(words: list[str], ranks: Ranks) -> list[bytes]:
-    """The packed ids of each word. A word that is a token itself takes no part in the replay."""
-    spelled = [word.encode() for word in words]
-    merged = iter(_replay_merges([word for word in spelled if word not in ranks], ranks))
-    ids = ([ranks[word]] if word in ranks else next(merged) for word in spelled)
-    return [np.array(of_word, TOKEN).tobytes() for of_word in ids]
-
-
-def _replay_merges(words: list[bytes], ranks: Ranks) -> list[list[int]]:
-    """Apply the lowest-ranked merge everywhere, from the left, until none applies.
+def _phrases(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space beside a visible ASCII character, and count each text's parts.
 
-    A token is known by the position of its first byte. ``end`` and ``before`` link it to its
-    neighbours, and ``pending`` is the rank of merging it with the next. Index entries that no
-    longer agree with ``pending`` are out of date and skipped.
+    No match of the standard pattern reaches across such a cut, so it need only see distinct parts.
     """
-    corpus = b"".join(words)
-    bounds = offsets_of(list(map(len, words))).tolist()
-    is_bound = set(bounds)
-    end, before = list(range(1, len(corpus) + 1)), list(range(-1, len(corpus)))
-    pending: list[int | None] = [None] * len(corpus)
-    index: dict[int, list[int]] = defaultdict(list)
-    queue: list[int] = []
-
-    def enter(left: int) -> None:
-        right = end[left]
-        rank = pending[left] = None if right in is_bound else ranks.get(corpus[left : end[right]])
-        if rank is not None:
-            if rank not in index:
-                heapq.heappush(queue, rank)
-            index[rank].append(left)
-
-    for position in range(len(corpus)):
-        enter(position)
-
-    while queue:
-        rank = queue[0]
-        positions = index[rank]
-        positions.sort(reverse=True)
-        # A merge may open the way for one of lower rank, which then goes first.
-        while positions and queue[0] == rank:
-            left = positions.pop()
-            if pending[left] == rank:
-                right = end[left]
-                pending[right], end[left], before[end[right]] = None, end[right], left
-                enter(left)
-                if left not in is_bound:
-                    enter(before[left])
-        if queue[0] == rank:
-            del index[heapq.heappop(queue)]
-
-    def tokens(position: int, stop: int) -> list[int]:
-        found = []
-        while position < stop:
-            found.append(ranks[corpus[position : end[position]]])
-            position = end[position]
-        return found
-
-    return list(map(tokens, bounds, bounds[1:]))
+    data, offsets = flat_bytes(column)
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    beside_visible = is_visible[:-2] | (is_visible[2:] & ~is_cut[2:-1])
+    is_cut[1:-2] |= (data[1:-1] == 0x20) & beside_visible
+    cuts = np.flatnonzero(is_cut)
+    return binaries(data, cuts).view(pa.string()), cuts.searchsorted(offsets)

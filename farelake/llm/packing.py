@@ -24,6 +24,7 @@ from farelake.llm.batches import (
     ranges,
     slabs,
     split_words,
+    whole_texts,
 )
 from farelake.llm.frames import store, texts
 from farelake.llm.packing_plan import Pattern, plan_sequences
@@ -43,14 +44,13 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, window: int =
     gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    by_word = _ignores_white_space(tokenizer)
+    divide = split_words if _ignores_white_space(tokenizer) else whole_texts
 
     def cut_share(batches: Batches) -> Batches:
         own = Tokenizer.from_str(definition.value)
-        encoder = WordEncoder(lambda words: _encode_each(own, words))
+        encoder = WordEncoder(lambda words: pa.array(_encode_each(own, words.to_pylist())))
         for slab in slabs(batches, "text"):
-            whole_texts = slab["text"], np.arange(len(slab) + 1)
-            ids, offsets = encoder.encode(*(split_words(slab["text"]) if by_word else whole_texts))
+            ids, offsets = encoder.encode(*divide(slab["text"]))
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // window)
             rows = np.repeat(np.arange(len(slab)), counts)

@@ -1,27 +1,31 @@
 """Merge replay against the tiktoken library, and the round trip."""
 
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelake.llm import bpe
+from farelake.llm.merge_replay import encode_words, merge_table, tokens_by_id
 from farelake.llm.queries import BYTE_RANKS_FILE, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, bag, prose
+from tests.llm.corpora import ODD_ROWS, bag
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def packed_by_tiktoken(ranks, texts):
-    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def packed_by_tiktoken(ranks, texts, pattern=bpe.SPLIT_PATTERN):
+    encoding = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return [np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes() for text in texts]
 
 
 def test_ids_equal_tiktokens_and_decode_to_the_text(documents):
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE))
     every_sign = " ".join(f"a{chr(point)}{chr(point)}1" for point in range(0x800))
-    rows = [*ODD_ROWS, (1, "We'll   see,\n\n  they've 1,234!  "), (2, every_sign), (3, prose(3, 500))]
+    rows = [*ODD_ROWS, (1, "We'll   see,\n\n  they've 1,234!  "), (2, every_sign)]
     expected = [
         (doc_id, len(ids) // 4, ids, (text or "").encode())
         for (doc_id, text), ids in zip(rows, packed_by_tiktoken(ranks, [text for _, text in rows]))
@@ -29,14 +33,24 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(documents):
     assert bag(bpe.decode(bpe.encode(documents(rows), ranks), ranks)) == bag(expected)
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=400)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=4), unique=True, max_size=20),
     st.lists(st.text("ab", min_size=1, max_size=14), max_size=6),
 )
 def test_replay_is_right_for_any_order_of_ranks(tokens, words):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    assert bpe.encode_words(words, ranks) == packed_by_tiktoken(ranks, words)
+    encoded = encode_words(pa.array(words, pa.string()), tokens_by_id(ranks), merge_table(ranks))
+    assert encoded.to_pylist() == packed_by_tiktoken(ranks, words)
+
+
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+\s?|\s"])
+def test_all_mixtures_of_white_space_split_as_the_pattern_says(documents, pattern):
+    ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE))
+    ranks |= {token.encode(): 60_000 + n for n, token in enumerate(["  ", "a ", " \n", "\n "])}
+    texts = ["".join(signs) for size in range(6) for signs in product("aé \n\xa0", repeat=size)]
+    found = bpe.encode(documents(list(enumerate(texts))), ranks, pattern).select("doc_id", "ids")
+    assert bag(found) == bag(enumerate(packed_by_tiktoken(ranks, texts, pattern)))
 
 
 def test_empty_table_and_incomplete_vocabulary(documents):
