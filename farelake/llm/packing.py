@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,12 +47,12 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, window: int =
     gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    divide = split_words if _ignores_white_space(tokenizer) else whole_texts
+    by_word = _ignores_white_space(tokenizer)
+    divide, encode = (split_words, _encode_words) if by_word else (whole_texts, _encode_texts)
 
     def cut_share(batches: Batches) -> Batches:
-        own = Tokenizer.from_str(definition.value)
-        encoder = WordEncoder(lambda words: pa.array(_encode_each(own, words.to_pylist())))
-        for slab in slabs(batches, "text"):
+        encoder = WordEncoder(partial(encode, Tokenizer.from_str(definition.value)))
+        for slab in slabs(batches, "text", WordEncoder.SLAB_BYTES):
             ids, offsets = encoder.encode(*divide(slab["text"]))
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // window)
@@ -107,18 +110,26 @@ def assemble(placed: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words, so that each word needs encoding only once."""
     probe = " One two\tthree's,\n\n4 5\r\n- -\x0b\x0csix  "
-    return b"".join(_encode_each(tokenizer, probe.split())) == _encode_each(tokenizer, [probe])[0]
+    by_word = _encode_texts(tokenizer, pa.array(probe.split())).to_pylist()
+    return [b"".join(by_word)] == _encode_texts(tokenizer, pa.array([probe])).to_pylist()
 
 
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _encode_texts(tokenizer: Tokenizer, column: pa.Array) -> pa.Array:
+    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in column.to_pylist())
+    return pa.array([np.array(one.ids, TOKEN).tobytes() for one in encoded], pa.binary())
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Many words in one call take half the time, and the tokens' offsets part them again."""
     packed = []
     for begin in range(0, len(words), _WORDS_PER_CALL):
         some = words[begin : begin + _WORDS_PER_CALL]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
-        data, bounds = np.array(encoded.ids, TOKEN).tobytes(), offsets_of(counts) * TOKEN.itemsize
-        packed += [data[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-    return packed
+        encoded = tokenizer.encode(" ".join(some.to_numpy(False)), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        word_starts = offsets_of(pc.utf8_length(some).to_numpy() + 1)
+        ids = np.array(encoded.ids, TOKEN)
+        packed.append(binaries(ids, token_starts.searchsorted(word_starts)))
+    return pa.concat_arrays(packed)
 
 
 def _ranked(stored: DataFrame) -> DataFrame:
