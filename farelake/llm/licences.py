@@ -23,7 +23,7 @@ from farelake.llm.frames import ascii_lower, indexes, let, texts
 from farelake.llm.licence_texts import TEMPLATES, Template
 
 # After lower-casing: digits, a to z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[0-9a-z\x80-\U0010ffff]+"
 _ANCHORS_PER_TEMPLATE = 4
 # How many words a notice with key phrases may have gained or lost, such as the name of a product.
 _SLACK_WORDS = 8
