@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from farelake.queries.dataset import LAYOUTS
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Evaluate a statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 
@@ -61,6 +61,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all actions inside the block, writes and checkpoints included, once it ends."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def finished() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsCount()
+
+    plans, before = [], finished()
+    yield plans
+    actions = store.executionsList(before, finished() - before).iterator()
+    while actions.hasNext():
+        plans.append(actions.next().physicalPlanDescription())
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

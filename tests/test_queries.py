@@ -6,7 +6,7 @@ import pytest
 
 from farelake.queries import steps
 from farelake.queries.catalog import QUERIES, TOPICS, sql_of
-from tests.compare import assert_matches_sql, check_each, plan_of
+from tests.compare import assert_matches_sql, check_each, plan_of, recorded_plans
 
 ALL_PAIRS_OR_ROW_WISE_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -26,14 +26,15 @@ def test_results_match_sql_on_sample_data(spark, sample_dir, queries, subtests):
 def test_awkward_data_with_hot_keys_split(spark, awkward_dir, as_if_large, queries, subtests):
     def check(query):
         result = query(spark, awkward_dir)
-        plan = plan_of(result)
-        assert not [step for step in ALL_PAIRS_OR_ROW_WISE_PYTHON if step in plan]
         if sql_of(query):
             assert_matches_sql(result, sql_of(query), awkward_dir)
         else:
             result.toArrow()
 
-    check_each(queries, check, subtests)
+    with recorded_plans(spark) as plans:
+        check_each(queries, check, subtests)
+    assert len(plans) >= len(queries)
+    assert not {step for step in ALL_PAIRS_OR_ROW_WISE_PYTHON for plan in plans if step in plan}
 
 
 def test_empty_tables(spark, empty_dir, queries, subtests):
