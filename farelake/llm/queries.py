@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 TOXIC_FROM_SCORE = 0.3
 
+# Fragments of the DuckDB statements that state some of the results.
+_CASES = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+_COMPONENTS = """reach AS (
+    SELECT a AS member, a FROM links UNION SELECT member, b FROM reach JOIN links USING (a)),
+components AS (SELECT member, min(a) AS smallest FROM reach GROUP BY 1)"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A Parquet table of the dataset folder."""
@@ -70,16 +77,60 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
+LINE_DEDUP_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+    SELECT *, regexp_replace(translate(line, {_CASES}), '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
+    FROM lines),
+judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '')) kept_sha256
+FROM judged GROUP BY 1"""
+
+
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.95 or more, and the group that they put it in."""
     return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
 
 
+EMBEDDING_DEDUP_SQL = f"""
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x <> 0]) > 0),
+links AS (
+    SELECT a.vec_id AS a, b.vec_id AS b FROM usable a, usable b
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.95),
+{_COMPONENTS}
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
+    coalesce(smallest, vec_id) AS component_id, component_id = vec_id AS kept
+FROM embeddings LEFT JOIN components ON member = vec_id"""
+
+
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, by three-word shingles at a similarity of 0.9."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), words=3, threshold=0.9)
 
 
+NGRAM_JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE spelled AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_CASES}), '[^ \t-\r]+') AS w FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2])
+        FOR i IN range(1, greatest(len(w) - 1, 2))]) AS shingle
+    FROM spelled WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))),
+{_COMPONENTS}
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
+    coalesce(smallest, doc_id) AS component_id
+FROM documents d LEFT JOIN components ON member = doc_id"""
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids, each with the checksum ``ids_crc32``."""
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir))

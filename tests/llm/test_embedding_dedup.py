@@ -13,7 +13,8 @@ from tests.llm.corpora import bag, components
 def test_equals_brute_force(table, dimensions, cell_values):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((40, dimensions))[np.minimum(draw.integers(0, 60, 500), 39)]
-    vectors = (centres + draw.uniform(0.1, 0.3, (500, 1)) * draw.standard_normal(centres.shape)).astype("f4")
+    noise = draw.uniform(0.1, 0.3, (500, 1)) * draw.standard_normal(centres.shape)
+    vectors = (centres + noise).astype("f4")
     vectors[450:] = vectors[:50]
     units = vectors / np.linalg.norm(vectors.astype("f8"), axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
@@ -30,7 +31,8 @@ def test_odd_vectors(table):
     rows += [(22, [1.0, 0.0, 0.0]), (23, [-1.0, 0.0]), *enumerate(unusable)]
     expected = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]
     expected += [(n, 0, n, True) for n in (22, 23, *range(len(unusable)))]
-    assert bag(near_duplicate_vectors(table(rows, "vec_id long, embedding array<double>"))) == bag(expected)
+    found = near_duplicate_vectors(table(rows, "vec_id long, embedding array<double>"))
+    assert bag(found) == bag(expected)
 
 
 def test_empty_table(table):

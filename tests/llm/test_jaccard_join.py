@@ -11,11 +11,13 @@ from tests.llm.corpora import ODD_ROWS, bag, components, edited, lower, prose, w
 
 def brute_force(rows, width, percent):
     spelled = [words(lower(text)) for _, text in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in spelled]
+    starts = [range(max(len(own) - width + 1, bool(own))) for own in spelled]
+    sets = [{tuple(own[at : at + width]) for at in some} for own, some in zip(spelled, starts)]
     links = [
         (a, b)
         for a, b in combinations(range(len(rows)), 2)
-        if (both := len(sets[a] & sets[b])) and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
+        if (both := len(sets[a] & sets[b]))
+        and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
     ]
     for (doc_id, _), own, group in zip(rows, sets, components(len(rows), links)):
         yield doc_id, len(own), min(rows[member][0] for member in group)

@@ -8,7 +8,11 @@ from farelake.llm.licence_texts import Template
 from farelake.llm.licences import scan_licences, summarize_matches
 from tests.llm.corpora import ODD_ROWS, bag, lower, prose
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def brute_force(doc_id, text):
@@ -20,7 +24,8 @@ def brute_force(doc_id, text):
         if spelled[at : at + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(spelled), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(spelled), len(places), first, last, labels
 
 
 def test_base_places_equal_a_plain_search(documents):
@@ -40,7 +45,8 @@ def test_base_places_equal_a_plain_search(documents):
 def test_notices_may_vary_but_need_their_key_phrases(documents):
     granted = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of the Acme "
-        "Widget software and associated documentation files (the Software), to deal in the Software "
+        "Widget software and associated documentation files (the Software), to deal in the "
+        "Software "
     )
     texts = [
         granted + "without restriction",
@@ -49,7 +55,8 @@ def test_notices_may_vary_but_need_their_key_phrases(documents):
         "Licensed under the GNU General Public License, version 3. All rights reserved.",
         prose(1, 200),
     ]
-    found = summarize_matches(scan_licences(documents(list(enumerate(texts))))).orderBy("doc_id").collect()
+    scanned = scan_licences(documents(list(enumerate(texts))))
+    found = sorted(summarize_matches(scanned).collect())
     assert [row.labels for row in found] == ["mit", "", "", "all-rights-reserved,gpl-3", ""]
     assert 0.8 < found[0].score < 1 and [row.score for row in found[1:]] == [0, 0, 1, 0]
 

@@ -19,7 +19,10 @@ def brute_force(rows, min_documents):
 
 def test_equals_plain_python_at_the_threshold(documents):
     spellings = ["Sign Up É", " sign up É\r", "\tSIGN UP É\x0c"]
-    rows = [(n, f"{line}\n\n{prose(n, 9)}\nsign up é{n // 2}\n{line}\n") for n, line in enumerate(spellings)]
+    rows = [
+        (n, f"{line}\n\n{prose(n, 9)}\nsign up é{n // 2}\n{line}\n")
+        for n, line in enumerate(spellings)
+    ]
     rows += [(5, "twice\ntwice\ntwice"), (6, "twice"), (6, "twice"), (None, "sign up É"), *ODD_ROWS]
     found = drop_common_lines(documents(rows), min_documents=3)
     assert found.columns == [*documents(rows).columns, "n_lines", "n_dropped"]

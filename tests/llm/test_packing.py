@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelake.llm import packing
@@ -21,18 +22,21 @@ def test_sequences_hold_every_id_once(documents, name):
     expected = []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        expected += [(doc_id, at, len(ids), ids[at : at + window].tobytes()) for at in range(0, len(ids), window)]
+        starts = range(0, len(ids), window)
+        expected += [(doc_id, at, len(ids), ids[at : at + window].tobytes()) for at in starts]
 
     placed = packing.pack(packing.cut_pieces(documents(rows), tokenizer, 2, window), window).cache()
     assert bag(placed.select("doc_id", "start", "doc_tokens", "ids")) == bag(expected)
     filled = defaultdict(bytes)
     for piece in sorted(placed.collect(), key=lambda piece: piece.offset):
-        assert 4 * piece.offset == len(filled[piece.sequence_id]) and 4 * piece.length == len(piece.ids)
+        assert 4 * piece.offset == len(filled[piece.sequence_id])
+        assert 4 * piece.length == len(piece.ids)
         filled[piece.sequence_id] += piece.ids
     assert sum(map(len, filled.values())) > 0.99 * 4 * window * len(filled)
     for sequence in packing.assemble(placed, 0xFF80, window).collect():
         missing = 0 if sequence.n_tokens.bit_count() == 1 else window - sequence.n_tokens
-        assert missing >= 0 and sequence.ids == filled[sequence.sequence_id] + b"\x80\xff\0\0" * missing
+        assert missing >= 0
+        assert sequence.ids == filled[sequence.sequence_id] + b"\x80\xff\0\0" * missing
 
 
 @settings(deadline=None, max_examples=40)
@@ -60,4 +64,4 @@ def test_empty_table_and_faulty_pieces(documents, table):
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER_FILE))
     assert packing.pack(packing.cut_pieces(documents([]), tokenizer, 2)).collect() == []
     with pytest.raises(ValueError, match="no length from 1 to 8"):
-        packing.pack(documents([(1, "")]).selectExpr("doc_id", "0 AS start", "9 AS length"), window=8)
+        packing.pack(table([(1, 9)], "doc_id long, n long").withColumn("length", F.col("n")), 8)

@@ -15,13 +15,16 @@ def counts(text):
     repeated = {at + step for at, one in enumerate(windows) if often[one] > 1 for step in range(3)}
     lines = [line for line in (text or "").split("\n") if words(line)]
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
-    return len(spelled), sum(map(len, spelled)), symbols, len(lines) - len(set(lines)), len(repeated)
+    dup_lines = len(lines) - len(set(lines))
+    return len(spelled), sum(map(len, spelled)), symbols, dup_lines, len(repeated)
 
 
 def test_counts_equal_plain_python(documents):
-    rows = [*ODD_ROWS, (1, "a b c x a b c"), (2, "a a a a"), (3, "a b\n \n \na b\na b \n<é>"), (4, "a a a")]
+    texts = ["a b c x a b c", "a a a a", "a a a", "a b\n \n \na b\na b \n<é>"]
+    rows = [*enumerate(texts), *ODD_ROWS]
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    found = quality.measure(documents(rows).withColumn("n_words", F.lit("stale"))).select("doc_id", *names)
+    stale = documents(rows).withColumn("n_words", F.lit("stale"))
+    found = quality.measure(stale).select("doc_id", *names)
     assert bag(found) == bag((doc_id, *counts(text)) for doc_id, text in rows)
 
 
@@ -43,15 +46,18 @@ def test_each_rule_rejects_its_kind_of_junk_and_prose_stays(documents):
         "half repeated": " ".join(spelled[:90] + spelled[:30]),
     }
     judged = quality.judge_quality(documents(list(enumerate(texts.values()))))
-    assert {list(texts)[row.doc_id] for row in judged.where("kept").collect()} == {"50 words", "half repeated"}
+    kept = {list(texts)[row.doc_id] for row in judged.where("kept").collect()}
+    assert kept == {"50 words", "half repeated"}
 
 
 def test_cascade_is_ordered_by_rejection_per_cost(documents):
-    busy = F.aggregate(F.sequence(F.lit(1), F.length("text") * 2000), F.lit(0), lambda a, b: (a + b) % 7)
+    steps = F.sequence(F.lit(1), F.length("text") * 2000)
+    busy = F.aggregate(steps, F.lit(0), lambda a, b: (a + b) % 7)
     rules = {"never": F.col("doc_id") < 0, "costly": busy >= 0, "cheap": F.col("doc_id") >= 2}
     docs = documents([(number, prose(number, 60)) for number in range(20)])
     profiles = quality.profile_rules(docs, rules)
-    assert [(one.name, one.rejected_share) for one in profiles] == [("cheap", 0.9), ("costly", 1), ("never", 0)]
+    order = [(one.name, one.rejected_share) for one in profiles]
+    assert order == [("cheap", 0.9), ("costly", 1), ("never", 0)]
 
 
 def test_later_rules_are_not_evaluated(documents, monkeypatch):

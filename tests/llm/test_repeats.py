@@ -14,7 +14,9 @@ from tests.llm.corpora import ODD_ROWS, bag, edited, prose
 
 def brute_force(rows, width):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    often = Counter(data[at : at + width] for _, data in encoded for at in range(len(data) - width + 1))
+    often = Counter(
+        data[at : at + width] for _, data in encoded for at in range(len(data) - width + 1)
+    )
     for doc_id, data in encoded:
         gone = np.zeros(len(data) + 1, bool)
         for at in range(len(data) - width + 1):
@@ -25,7 +27,8 @@ def brute_force(rows, width):
 
 
 def removed(docs, **options):
-    return bag(remove_repeats(docs, **options).selectExpr("doc_id", "n_bytes", "size(spans)", "kept"))
+    cleaned = remove_repeats(docs, **options)
+    return bag(cleaned.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"))
 
 
 def test_equals_brute_force(documents):

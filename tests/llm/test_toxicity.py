@@ -26,7 +26,8 @@ def scores(docs, labels):
 def test_unseen_toxic_texts_are_caught_and_others_left_alone(documents):
     rows = [(n, (prose if n % 6 else insulting)(n, 10 + n % 300)) for n in range(900)]
     rows += [(1000, prose(1, 5000) + " " + insulting(2, 200)), *ODD_ROWS]
-    labels = [*((n, int(n % 6 == 0)) for n in range(600)), (0, 0), (601, None), (None, 1), (9001, 0), (9002, 0)]
+    labels = [(n, int(n % 6 == 0)) for n in range(600)]
+    labels += [(0, 0), (601, None), (None, 1), (9001, 0), (9002, 0)]
     found = scores(documents(rows), labels)
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, score in found)
     assert {doc_id for doc_id, score in found if score >= 0.3} == {*range(0, 900, 6), 1000}

@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 from farelake.llm.wrappers import extract_main_text, main_texts
 from tests.llm.corpora import bag, edited, prose
 
+SCRAPS = "< > </ <p> </p> <div> </div> <![ <!-- & &#x a <svg> ] <article>".split()
+
 
 def article(number):
     return [prose(number, 5), *(prose(1000 * number + n + 1, 30) for n in range(1 + number % 4))]
@@ -20,8 +22,9 @@ def unlabelled_page(number):
     alert = "<div>Closed on holidays</div>" * (number % 3 == 0)
     return (
         f"<html><body>{alert}<div>The Daily Nonsense</div><div>{prose(9000 + number % 2, 40)}</div>"
-        f"<div>{marked_up(article(number))}<p>Thanks for reading!<div>Offer {number % 2}</div></div>"
-        f"<ul><li><a href='/{number}'>{prose(7000 + number, 6)}</a></ul><div>{prose(8000, 300)}</div>"
+        f"<div>{marked_up(article(number))}<p>Thanks for reading!<div>Offer {number % 2}</div>"
+        f"</div><ul><li><a href='/{number}'>{prose(7000 + number, 6)}</a></ul>"
+        f"<div>{prose(8000, 300)}</div>"
     )
 
 
@@ -34,23 +37,25 @@ def test_declared_furniture_goes_even_from_a_lone_page():
     page = """<title>T</title><script>var a="</p>"</script><form><header><h1>Site</h1></header>
         <nav>Home</nav><div class="with-sidebar"><div class="cookieBanner">We use cookies</div>
         <article><header><h1>Fish &amp; chips</h1></header><!-- note -->
-        <p><b>Hot\n and <i>fresh</i>,<br>dai<span>ly</span><button>Like</button> &#8364;5<p hidden>no
+        <p><b>Hot\n and <i>fresh</i>,<br>dai<span>ly</span><button>Like</button> &#8364;5
+        <p hidden>no
         <ul><li>cod<li><a href=/h>had</a>dock and more</ul><div class=ad-slot>Buy</div>
         <form><label>Mail</label></form><section id=comments><p>First!</section></article>
         <aside>More</aside></div><footer>&copy;</footer></form>"""
-    assert main_texts([page]) == ["Fish & chips\n\nHot and fresh, daily €5\n\ncod\n\nhaddock and more"]
+    blocks = ["Fish & chips", "Hot and fresh, daily €5", "cod", "haddock and more"]
+    assert main_texts([page]) == ["\n\n".join(blocks)]
 
 
 def test_unlabelled_comments_stay_outside_the_region():
     pages = [
-        f"<div><div>{marked_up(article(n))}</div><div><div><p>{prose(500 + n, 150)}</div></div></div>"
+        f"<div><div>{marked_up(article(n))}</div><div><div><p>{prose(500 + n, 150)}"
         for n in range(1, 6)
     ]
     assert main_texts(pages) == ["\n\n".join(article(n)) for n in range(1, 6)]
 
 
 def test_copies_of_an_article_are_not_template():
-    versions = [[*article(3)[:-1], edited(article(3)[-1], n, 3)] for n in range(9)] + [article(3)] * 3
+    versions = [[*article(3)[:-1], edited(article(3)[-1], n, n % 4)] for n in range(12)]
     pages = [f"<article>{marked_up(blocks)}</article>" for blocks in versions]
     assert main_texts(pages) == ["\n\n".join(blocks) for blocks in versions]
 
@@ -59,20 +64,23 @@ def test_very_deep_and_very_wide_pages_lose_nothing():
     blocks = [[f"{page} {n}" for n in range(3000)] for page in "abcd"]
     wide = ["".join(f"<div>{block}</div>" for block in page) for page in blocks[:2]]
     deep = ["".join(f"<div>{block}" for block in page) for page in blocks[2:]]
-    assert main_texts([f"<article>{html}" for html in wide + deep]) == list(map("\n\n".join, blocks))
+    found = main_texts([f"<article>{html}" for html in wide + deep])
+    assert found == list(map("\n\n".join, blocks))
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <![ <!-- & &#x a <svg> ] <article>".split())).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join), max_size=4))
 def test_broken_markup_never_fails(pages):
     assert len(main_texts(pages)) == len(pages)
 
 
 def test_hot_hosts_and_odd_rows(table):
-    rows = [(n, f"https://{'NEWS' if n % 2 else 'news'}.example.org:80/{n}", unlabelled_page(n)) for n in range(1, 150)]
+    hosts = "https://news.example.org", "http://me@NEWS.example.org:80"
+    rows = [(n, f"{hosts[n % 2]}/{n}", unlabelled_page(n)) for n in range(1, 150)]
     expected = [(n, url, "\n\n".join(article(n))) for n, url, _ in rows]
-    rows += [rows[0], (200, None, "<p>alone"), (201, "", "<p>alone"), (202, "//a.example", None), (None, None, "")]
-    expected += [expected[0], (200, None, "alone"), (201, "", "alone"), (202, "//a.example", ""), (None, None, "")]
+    odd = [(200, None, "alone"), (201, "", "alone"), (202, "//a.example", None), (None, None, "")]
+    rows += [rows[0], *odd]
+    expected += [expected[0], *((n, url, text or "") for n, url, text in odd)]
     ddl = "page_id long, url string, html string"
     assert bag(extract_main_text(table(rows, ddl), cohort_pages=40)) == bag(expected)
     assert extract_main_text(table([], ddl)).collect() == []
