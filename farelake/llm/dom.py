@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FEATURE_FLAG = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -57,13 +58,19 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Node:
-    """A block element. ``names`` are the words of its class, id and role."""
+    """A block element. ``names`` are the words of its class, id and role.
+
+    It ``is_furniture`` if the markup declares it a menu, advert, form, comment or the like, and
+    ``is_title`` if it is the heading that the page's title repeats.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     depth: int = 0
     children: list[Node] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    is_furniture: bool = False
+    is_title: bool = False
 
     def walk(self) -> Iterator[Node]:
         """This node and all below it."""
@@ -75,6 +82,10 @@ class Node:
         """Whether this node or one below it has one of the tags."""
         return any(node.tag in tags for node in self.walk())
 
+    def chars(self) -> int:
+        """The characters outside links, in this node and below it."""
+        return sum(len(b.text) - b.link_chars for node in self.walk() for b in node.blocks)
+
 
 def parse(html: str) -> Node:
     """The tree of a page, without scripts, styles, hidden elements and empty ones."""
@@ -83,19 +94,35 @@ def parse(html: str) -> Node:
     reader.close()
     reader.end_block()
     _drop_empty(reader.root)
+    _mark_title(reader.root, " ".join(reader.title.split()))
+    _mark_furniture(reader.root, reader.root.chars(), in_article=False)
     return reader.root
 
 
-def is_furniture(node: Node, in_article: bool) -> bool:
-    """Whether the markup itself declares a node to be a menu, advert, form, comment or the like."""
-    if node.tag in _FURNITURE_TAGS or (node.tag == "article" and in_article):
-        return True
-    if node.tag == "header" or node.names == ("header",):
-        return not in_article
-    if node.tag == "form" or not _FURNITURE_WORDS.isdisjoint(node.names):
-        # Some sites wrap the whole page in a form, or in a class such as "with-sidebar".
-        return not (node.holds("main") or (node.holds("h1") and node.holds("p")))
-    return False
+def _mark_title(root: Node, title: str) -> None:
+    """Titles often add the site's name or are cut short, so the longest agreement counts."""
+
+    def agreement(node: Node) -> int:
+        text = node.blocks[0].text
+        return min(len(text), len(title)) if text in title or text.startswith(title) else 0
+
+    headings = [node for node in root.walk() if node.tag in HEADINGS and node.blocks]
+    if headings and agreement(best := max(headings, key=agreement)):
+        best.is_title = True
+
+
+def _mark_furniture(parent: Node, page_chars: int, in_article: bool) -> None:
+    for node in parent.children:
+        is_header = (node.tag == "header" or "header" in node.names) and not in_article
+        if node.tag in _FURNITURE_TAGS or (node.tag == "article" and in_article):
+            node.is_furniture = True
+        elif is_header or node.tag == "form" or not _FURNITURE_WORDS.isdisjoint(node.names):
+            # Some sites wrap the whole page in a form, or in a class such as "sidebar-layout".
+            has_headline = any(one.is_title or one.tag == "h1" for one in node.walk())
+            is_page = has_headline and (node.tag == "article" or 3 * node.chars() > page_chars)
+            node.is_furniture = not (is_page or node.holds("main"))
+        if not node.is_furniture:
+            _mark_furniture(node, page_chars, in_article or node.tag == "article")
 
 
 def _drop_empty(node: Node) -> bool:
@@ -114,18 +141,20 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.root = Node("body")
+        self.root, self.title = Node("body"), ""
         self._stack = [_Open("", self.root, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link, self._link_chars, self._blocks = False, 0, 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
-            if tag == "hr":
+            if tag == "hr" or (tag == "br" and self._after_break):
                 self.end_block()
             elif tag == "br":
                 self.handle_data(" ")
+                self._after_break = True
             return
         if tag in _BLOCKS:
             while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDS.get(tag, ()):
@@ -154,6 +183,9 @@ class _Reader(HTMLParser):
         if not self._stack[-1].is_unseen:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
+            self._after_break &= data.isspace()
+        elif self._stack[-1].tag == "title":
+            self.title = self.title or data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip it as browsers do. The inherited method fails on sections that it does not know."""
@@ -186,7 +218,8 @@ def _child(parent: Node, tag: str, values: dict[str, str]) -> Node:
     if values.get("role") in ("main", "article"):
         tag = values["role"]
     spelled = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = tuple(sorted({word.lower() for word in _NAME_WORDS.findall(spelled)}))
+    words = _NAME_WORDS.findall(_FEATURE_FLAG.sub("", spelled))
+    names = tuple(sorted({word.lower() for word in words}))
     is_wide = len(parent.children) >= _MOST_CHILDREN
     if is_wide:
         names = tuple(name for name in names if name in _FURNITURE_WORDS)[:1]

@@ -2,7 +2,7 @@
 
 The trees of a host's pages are aligned by simple tree matching (Yang, 1991) and merged into one
 wrapper, whose slots remember the texts that they held. What stays the same from page to page, or
-rotates through a few values, is template. The content is the region whose slots vary most.
+rotates through a few values, is template. The content is what varies around the headline.
 
 Reader comments and personalised adverts vary as much as an article does, and a host's only page has
 nothing to be compared with. So what the markup itself declares to be furniture is left out as well.
@@ -10,11 +10,12 @@ nothing to be compared with. So what the markup itself declares to be furniture
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched, groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,15 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import Batches, slabs
-from farelake.llm.dom import HEADINGS, PROSE, Block, Node, is_furniture, parse
+from farelake.llm.dom import HEADINGS, PROSE, Block, Node, parse
 from farelake.llm.frames import text_or_empty
 from farelake.operators.skew import lookup_join
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
+# How sections of reader comments are headed, in English, French, Spanish and German.
+_COMMENTS_HEADING = re.compile(r"(?i)comment|repl(?:y|ies)|responses|comentario|kommentar")
+
 _CONSTANT_SHARE = 0.8
 _LINK_SHARE = 0.7
+_LONGEST_BYLINE = 100
 # Inside a declared article, a text is template only if at least this many pages agree on it.
 _PAGES_TO_OVERRULE = 4
 
@@ -156,9 +161,12 @@ class _Wrapper:
         self._merge(self._root, tree, _match(self._root, tree)[1], wording not in self._seen)
         self._seen.add(wording)
 
-    def content(self, tree: Node) -> Iterator[Block]:
-        """The blocks of a page's content region that are not template, and its headline."""
-        region = self._region(tree)
+    def content(self, tree: Node) -> set[Block]:
+        """A page's headline, and the blocks of its content region that are not template."""
+        path = self._path_to_headline(tree)
+        if path and (begun := self._first_text_after(path[-1], tree)):
+            self._mark_comments(tree, begun)
+        region = self._region_around(path) if path else self._region_within(tree)
         nodes = list(_unfurnished(region))
         slots = [self._slots[node] for node in nodes]
         least_pages = 2
@@ -166,11 +174,11 @@ class _Wrapper:
             # Articles that mostly agree are copies of one another, not a template.
             are_copies = 2 * sum(s.varying_chars for s in slots) < sum(s.chars for s in slots)
             least_pages = len(self._seen) + 1 if are_copies else _PAGES_TO_OVERRULE
+        found = set(path[-1].blocks[:1] if path else ())
         for node, slot in zip(nodes, slots):
             if not slot.is_menu:
-                yield from (b for b in node.blocks if not slot.is_template(b.text, least_pages))
-        if not region.holds("h1"):
-            yield from self._headlines(tree)[:1]
+                found.update(b for b in node.blocks if not slot.is_template(b.text, least_pages))
+        return found
 
     def _merge(self, slot: _Slot, node: Node, alignment: Alignment, counts: bool) -> None:
         self._slots[node] = slot
@@ -187,16 +195,72 @@ class _Wrapper:
             cursor = slot.children.index(own) + 1
             self._merge(own, child, below, counts)
 
-    def _region(self, node: Node) -> Node:
+    def _path_to_headline(self, tree: Node) -> list[Node]:
+        """The way down to the varying heading that the title repeats, or else to the first h1."""
+        visible = list(_unfurnished(tree))
+        options = [
+            *(node for node in visible if node.is_title),
+            *(node for node in visible if node.tag == "h1" and node.blocks),
+            *(node for node in tree.walk() if node.is_title),
+        ]
+        headline = next(filter(self._opens_varying, options), None)
+        path = [tree] if headline else []
+        while path and path[-1] is not headline:
+            path.append(next(child for child in path[-1].children if headline in child.walk()))
+        return path
+
+    def _mark_comments(self, parent: Node, begun: int) -> None:
+        """Mark the lists of boxes under a standing heading that come after the text has ``begun``.
+
+        Inside a declared article they are taken for its sections.
+        """
+        for node in parent.children:
+            if node.children and node.tag != "article":
+                heading, *rest = node.children
+                if heading.tag in HEADINGS and heading.blocks and heading.blocks[0].order > begun:
+                    if _COMMENTS_HEADING.search(heading.blocks[0].text):
+                        node.is_furniture |= all(one.tag != "p" for one in rest)
+                    elif not self._opens_varying(heading):
+                        node.is_furniture |= all(one.tag in ("div", "article") for one in rest)
+                self._mark_comments(node, begun)
+
+    def _first_text_after(self, headline: Node, tree: Node) -> int | None:
+        """The place on the page of the first varying text that follows the headline."""
+        following = (
+            block.order
+            for node in _unfurnished(tree)
+            for block in node.blocks
+            if block.order > headline.blocks[0].order
+            and (node.tag == "p" or len(block.text) > _LONGEST_BYLINE)
+            and not self._slots[node].is_template(block.text, 2)
+        )
+        return min(following, default=None)
+
+    def _region_around(self, path: list[Node]) -> Node:
+        """Go up from the headline until the text that belongs to it is inside."""
+        path = list(takewhile(lambda node: not node.is_furniture, path[:-1]))
+        if article := next((node for node in path if node.tag == "article"), None):
+            return article
+        total = self._weight(path[0])
+        while len(path) > 1:
+            *_, parent, node = path
+            siblings = [one for one in parent.children if one is not node and not one.is_furniture]
+            body = self._weight(node, without=HEADINGS)
+            if body >= total / 5 and all(self._own_prose(one) <= body for one in siblings):
+                break
+            path.pop()
+        inner = self._region_within(path[-1])
+        return inner if inner.tag == "article" else path[-1]
+
+    def _region_within(self, node: Node) -> Node:
         """Go down for as long as one child holds the article, or most of what varies."""
         while node.tag != "article":
-            weights = {c: self._weight(c) for c in node.children if not is_furniture(c, False)}
+            weights = {one: self._weight(one) for one in node.children if not one.is_furniture}
             total = self._slots[node].content_per_page + sum(weights.values())
             boxes = [child for child in weights if _is_container(child)]
             declared = [c for c in boxes if c.holds("article", "main") and weights[c] >= total / 10]
-            titled = [c for c in boxes if weights[c] >= total / 5 and self._has_titled_text(c)]
-            dominant = [c for c in boxes if weights[c] > total / 2]
-            best = max(declared or titled or dominant, key=weights.get, default=None)
+            dominant = [child for child in boxes if weights[child] > total / 2]
+            best = max(declared or dominant, key=weights.get, default=None)
             if best is None:
                 break
             others = [child for child in weights if child is not best and weights[child]]
@@ -205,15 +269,16 @@ class _Wrapper:
             node = best
         return node
 
-    def _weight(self, node: Node) -> float:
-        return sum(self._slots[below].content_per_page for below in _unfurnished(node))
+    def _opens_varying(self, node: Node) -> bool:
+        return not self._slots[node].is_template(node.blocks[0].text, 2)
 
-    def _headlines(self, node: Node) -> list[Block]:
-        titles = [(one, self._slots[one]) for one in _unfurnished(node) if one.tag == "h1"]
-        return [b for one, slot in titles for b in one.blocks if not slot.is_template(b.text, 2)]
+    def _weight(self, node: Node, without: frozenset[str] = frozenset()) -> float:
+        counted = (one for one in _unfurnished(node) if one.tag not in without)
+        return sum(self._slots[one].content_per_page for one in counted)
 
-    def _has_titled_text(self, node: Node) -> bool:
-        return bool(self._headlines(node)) and node.holds("p")
+    def _own_prose(self, node: Node) -> float:
+        paragraphs = (self._weight(child) for child in node.children if child.tag == "p")
+        return self._slots[node].content_per_page + sum(paragraphs)
 
 
 def _is_container(node: Node) -> bool:
@@ -224,12 +289,11 @@ def _continues(part: Node, sibling: Node) -> bool:
     """Whether a sibling looks like more of the same text: a paragraph, or a section of one kind."""
     is_named = bool(part.names) or part.tag == "section"
     is_twin = is_named and (part.tag, part.names) == (sibling.tag, sibling.names)
-    return is_twin or (sibling.tag in PROSE and sibling.tag != "h1")
+    return is_twin or sibling.tag in PROSE
 
 
-def _unfurnished(node: Node, in_article: bool = False) -> Iterator[Node]:
+def _unfurnished(node: Node) -> Iterator[Node]:
     yield node
-    in_article = in_article or node.tag == "article"
     for child in node.children:
-        if not is_furniture(child, in_article):
-            yield from _unfurnished(child, in_article)
+        if not child.is_furniture:
+            yield from _unfurnished(child)

@@ -1,10 +1,12 @@
 """Wrapper induction on small sites that are made up for the tests."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelake.llm.wrappers import extract_main_text, main_texts
 from tests.llm.corpora import bag, edited, prose
+from tests.llm.sites import LAYOUTS, site_page
 
 SCRAPS = "< > </ <p> </p> <div> </div> <![ <!-- & &#x a <svg> ] <article>".split()
 
@@ -33,6 +35,13 @@ def test_constant_and_rotating_nodes_become_template():
     assert found == ["\n\n".join(article(number)) for number in range(1, 13)]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("n_pages", [3, 40])
+def test_sites_of_many_layouts(layout, n_pages):
+    pages, expected = zip(*(site_page(layout, number) for number in range(n_pages)))
+    assert main_texts(pages) == list(expected)
+
+
 def test_declared_furniture_goes_even_from_a_lone_page():
     page = """<title>T</title><script>var a="</p>"</script><form><header><h1>Site</h1></header>
         <nav>Home</nav><div class="with-sidebar"><div class="cookieBanner">We use cookies</div>
