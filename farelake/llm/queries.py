@@ -21,6 +21,8 @@ WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 TOXIC_FROM_SCORE = 0.3
 
+_SMALL_FILE = 128 * 2**20
+
 # Fragments of the DuckDB statements that state some of the results.
 _CASES = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 _COMPONENTS = """reach AS (
@@ -33,6 +35,14 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents, dealt to all cores if they are one small file, which one task would read."""
+    docs = read_table(spark, sf_dir, "documents")
+    if len(docs.inputFiles()) > 1 or docs.where(f"_metadata.file_size > {_SMALL_FILE}").take(1):
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -41,7 +51,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), ranks)
+    encoded = bpe.encode(spread_documents(spark, sf_dir), ranks)
     return bpe.decode(encoded, ranks).select(
         "doc_id",
         "n_tokens",
@@ -52,7 +62,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's word and repetition counts, and whether the quality rules keep it."""
-    judged = quality.judge_quality(read_table(spark, sf_dir, "documents"))
+    judged = quality.judge_quality(spread_documents(spark, sf_dir))
     base_failed = F.array_contains(F.array(*quality.base_rules().values()), True)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
@@ -143,13 +153,13 @@ def sequence_packing(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens."""
-    pieces = checked_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    pieces = checked_pieces(spread_documents(spark, sf_dir), tokenizer_dir)
     return packing.pack(pieces.drop("ids"))
 
 
 def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
-    scanned = licences.scan_licences(read_table(spark, sf_dir, "documents"))
+    scanned = licences.scan_licences(spread_documents(spark, sf_dir))
     return licences.summarize_matches(scanned)
 
 
