@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -20,6 +21,8 @@ URL_SETTING = "spark.farelake.jdbc.url"
 
 _ROWS_PER_REQUEST = 10_000
 _PREFIX_DIGITS = 4
+# What can stand in an SQL literal of any dialect as it is.
+_PLAIN_TEXT = re.compile(r"[\w:/. -]*")
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,11 @@ class Database:
         """Read the whole table, one range of its single key column per connection."""
         (key,) = table.key
         options = {"fetchsize": str(_ROWS_PER_REQUEST), "preferTimestampNTZ": "true"}
-        rows = spark.read.jdbc(
-            self.url,
-            table.name,
-            predicates=key_ranges(key, self.connections),
-            properties={**options, **self.options},
-        )
+        options |= self.options
+        ends = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table.name}) key_ends'
+        lowest, highest = spark.read.jdbc(self.url, ends, properties=options).first()
+        ranges = key_ranges(key, self.connections, lowest or "", highest or "")
+        rows = spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
         return conform(rows, table.types)
 
 
@@ -85,14 +87,15 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-def key_ranges(key: str, count: int) -> list[str]:
+def key_ranges(key: str, count: int, lowest: str, highest: str) -> list[str]:
     """SQL conditions of which every row meets exactly one, whatever its key holds.
 
-    The ranges are even for hexadecimal ids, and the database can answer them from its key index.
+    The ranges are even for ids that are hexadecimal after the prefix that they all share, and the
+    database can answer them from its key index.
     """
-    column = f'"{key}"'
+    column, shared = f'"{key}"', _PLAIN_TEXT.match(os.path.commonprefix([lowest, highest]))[0]
     steps = {part * 16**_PREFIX_DIGITS // count for part in range(1, count)}
-    bounds = [f"'{step:0{_PREFIX_DIGITS}x}'" for step in sorted(steps)]
+    bounds = [f"'{shared}{step:0{_PREFIX_DIGITS}x}'" for step in sorted(steps)]
     if not bounds:
         return ["1 = 1"]
     inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]

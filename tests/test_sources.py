@@ -116,3 +116,11 @@ def test_a_table_loaded_twice_reads_back_once_with_any_number_of_readers(spark,
         for connections in (1, 3, 20):
             extracted = replace(database, connections=connections).read(spark, BUS_SOURCE)
             assert_matches_sql(extracted, "FROM bus_taps", awkward_dir)
+
+
+def test_ids_with_a_common_prefix_are_read_in_even_ranges(spark):
+    ids = spark.range(256).selectExpr("format_string('TX-%02x0000', id) AS uuid")
+    with session_database(spark) as database:
+        database.replace_rows(BUS_SOURCE, ids)
+        readers = database.read(spark, BUS_SOURCE).groupBy(F.spark_partition_id()).count()
+        assert rows_of(readers) == [(reader, 64) for reader in range(4)]
