@@ -8,15 +8,19 @@ table gives no rows. Repeated rows are copies, of which the third stage keeps on
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.frames import store
 from farelake.llm.jaccard_join import drop_near_duplicates
 from farelake.llm.line_dedup import drop_common_lines
-from farelake.llm.packing import pack
+from farelake.llm.packing import assemble, pack
 from farelake.llm.queries import TOXIC_FROM_SCORE, checked_pieces, read_table, toxicity_model
 from farelake.llm.repeats import remove_repeats
+from farelake.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,17 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that ten documents or more share. Every document stays."""
-    return _like(docs, drop_common_lines(docs, min_documents=10))
+    return _applied(drop_common_lines, docs, min_documents=10)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near copies, by five-word shingles at a similarity of 0.8."""
-    return _like(docs, drop_near_duplicates(docs, words=5, threshold=0.8))
+    return _applied(drop_near_duplicates, docs, words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out all occurrences of repeated passages of 200 bytes or more. Every document stays."""
-    return _like(docs, remove_repeats(docs, min_length=200))
+    return _applied(remove_repeats, docs, min_length=200)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +65,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _like(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
-    counted = rewritten.withColumn("n_chars", F.length("text").cast("long"))
-    return counted.drop(*(set(counted.columns) - set(docs.columns)))
+def main() -> None:
+    """Run the pipeline on a dataset folder and write its padded training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0)
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), options.data)
+    assemble(pieces, options.pad_id).write.parquet(options.output)
+
+
+def _applied(operator: Callable[..., DataFrame], docs: DataFrame, **settings: float) -> DataFrame:
+    """Further columns travel under numbers, so that no result of the operator replaces them."""
+    known = ("doc_id", "text", "n_chars")
+    names = [name if name in known else f"column_{at}" for at, name in enumerate(docs.columns)]
+    result = operator(docs.toDF(*names), **settings)
+    counted = result.withColumn("n_chars", F.length("text").cast("long"))
+    return counted.select(*names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
