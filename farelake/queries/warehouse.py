@@ -343,9 +343,10 @@ FROM versions"""
 def export_reports_csv(
     spark: SparkSession, data_dir: str, loaded_at: datetime = EXPORT_LOAD_TIME
 ) -> DataFrame:
-    """Export the three reports as CSV and return the literal records of the files."""
+    """Export the three reports as CSV over an earlier, empty export, and return their records."""
     run, export_dir = Run(FIRST_RUN, loaded_at), scratch_folder(spark, "exports")
-    export_reports(_through_gold(Dataset(spark, data_dir), run), export_dir, run)
+    for warehouse in (scratch_warehouse(spark), _through_gold(Dataset(spark, data_dir), run)):
+        export_reports(warehouse, export_dir, run)
     return exported_records(spark, export_dir)
 
 

@@ -73,13 +73,13 @@ class LiveTable:
         """Publish a batch's changes together with its number and the identity of its stream.
 
         After a crash Spark offers the last batch again; its number tells whether it got through.
-        With a new checkpoint the numbers would start anew and mean other files, so that is refused.
+        In a new or restored checkpoint the numbers would mean other files, so those are refused.
         """
         warehouse.refresh()
         checkpoint = Folder(warehouse.spark, self._checkpoint(warehouse))
         stream = json.loads(checkpoint.read_text("metadata"))["id"]
         owner, done = warehouse.notes(_PROGRESS).get(self.table.name, (stream, -1))
-        if owner != stream or number > done + 1:
+        if owner != stream or number not in (done, done + 1):
             raise ForeignCheckpoint(f"{checkpoint.path} does not match the stored table")
         if number <= done:
             # Spark's own state still has to take in the batch.
