@@ -5,9 +5,15 @@ similar sets must share tokens among their rarest few, so only those prefixes ar
 two tokens longer than needed, and a pair must in return share three, which chance rarely brings
 about (Wang and others, 2012).
 
-Groups of copies never turn into all their pairs. Equal sets are merged first. Then each set is
-verified against one well-connected partner, which unites most near copies at linear cost. The full
-join only has to pair what those links have not yet connected.
+Groups of copies never turn into all their pairs:
+
+1. Equal sets are merged.
+2. Each set is verified against one hub, which unites most near copies at linear cost.
+3. The sets with one hub are its crowd. Those that miss the hub meet the rest of their crowd inside
+   tasks, which return only the links that connect something new.
+4. The join on prefixes pairs what is neither connected nor of one crowd.
+
+No pair is verified twice.
 """
 
 from __future__ import annotations
@@ -22,16 +28,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import Batches, binaries, offsets_of, ranges, slabs
+from farelake.llm.batches import Batches, binaries, flat_bytes, offsets_of, ranges, slabs
 from farelake.llm.frames import join_counted, put_back, set_aside, store
 from farelake.llm.shingles import ordered_sets, rarity_classes
 from farelake.operators.graph import connected_components
-from farelake.operators.skew import salted_join
+from farelake.operators.skew import HotKeys, salted_join
+
+_PAIR = ["source", "target"]
+_LINKS = "source long, target long"
 
 _SHARED_TOKENS = 3
 _SUFFIX_FILTER_DEPTH = 3
 # A token's postings are paired in tiles with at most about this many on each side.
 _TILE_POSTINGS = 1024
+# The same for the tokens of a crowd's sets. Each set weighs extra, to bound their number as well.
+_TILE_TOKENS = 2**19
+_SET_WEIGHT = 1024
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -108,6 +120,29 @@ class _Similarity:
             verdicts = list(map(_suffixes_share, *(slab[name].to_pylist() for name in names)))
             yield slab.select(["source", "target"]).filter(pa.array(verdicts, pa.bool_()))
 
+    def links_in_tile(self, tile: pa.Table) -> pa.Table:
+        """Hold each probing stray against all probed sets that it is not yet connected with."""
+        nodes, is_stray, probes, is_probed = (
+            tile[name].to_numpy() for name in ("node", "is_stray", "probes", "is_probed")
+        )
+        data, bounds = flat_bytes(tile["tokens"].combine_chunks())
+        _, _, tokens, holders = np.unique_all(data.view(np.int64))
+        starts, sizes = bounds[:-1] // 8, np.diff(bounds) // 8
+        sharable = np.add.reduceat(holders[tokens] > 1, starts)
+        labels, links = np.where(is_stray, np.arange(len(tile)), -1), []
+        for one in np.flatnonzero(probes):
+            needed = -(-self.part * (sizes + sizes[one]) // (self.part + self.whole))
+            is_open = is_probed & (labels != labels[one]) & (~is_stray | (nodes > nodes[one]))
+            others = np.flatnonzero(is_open & (np.minimum(sharable, sharable[one]) >= needed))
+            is_own = np.zeros(len(holders), bool)
+            is_own[tokens[starts[one] : starts[one] + sizes[one]]] = True
+            hits = is_own[tokens[ranges(starts[others], sizes[others])]]
+            linked = others[np.add.reduceat(hits, offsets_of(sizes[others])[:-1]) >= needed[others]]
+            reached, firsts = np.unique(labels[linked], return_index=True)
+            labels[np.isin(labels, reached)] = labels[one]
+            links += [(one, other) for other in linked[firsts]]
+        return pa.table(list(nodes[np.array(links, int).reshape(-1, 2).T]), ["source", "target"])
+
 
 def _keepers(rows: DataFrame, words: int, threshold: float) -> DataFrame:
     """Per row: its ``row_key``, its set's ``size``, and the smallest row key of its group."""
@@ -138,12 +173,18 @@ def _keepers(rows: DataFrame, words: int, threshold: float) -> DataFrame:
 
 def _components(rows: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
     postings = _shared_postings(sets)
-    tried = store(_pairs_with_hubs(postings, similarity))
-    components = connected_components(_verified(tried, rows, sets, similarity))
-
-    pairs = _pairs_across(store(_labelled(postings, components)), similarity)
-    untried = store(pairs.join(tried, ["source", "target"], "left_anti"))
-    links = _verified(untried, rows, sets, similarity)
+    members = store(_crowd_members(postings, similarity))
+    with_hubs = members.selectExpr(*_PAIR, "0 AS source_seen", "0 AS target_seen", "lacking")
+    tokens = _whole_sets(with_hubs, rows, sets, similarity)
+    links = _verified(with_hubs.distinct(), tokens, similarity)
+    components = connected_components(links.union(_stray_links(members, links, tokens, similarity)))
+
+    crowded = _labelled(postings, components).join(members.select("node", "crowd"), "node", "left")
+    crowded = store(crowded.withColumn("crowd", F.coalesce("crowd", "node")))
+    pairs = store(_pairs_across(crowded, similarity))
+    if pairs.isEmpty():
+        return components
+    links = _verified(pairs, _whole_sets(pairs, rows, sets, similarity), similarity)
     if links.isEmpty():
         return components
     return connected_components(links.union(components.where("node <> component")))
@@ -172,36 +213,72 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     return store(shared.drop("n_rows"))
 
 
-def _pairs_with_hubs(postings: DataFrame, similarity: _Similarity) -> DataFrame:
-    """For each set at most one pair: with the hub that it meets most often."""
+def _crowd_members(postings: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each set's ``crowd``, which is the hub that it meets most often, and the two as a pair."""
     sizes = F.col("size"), F.col("hub_size")
     meetings = postings.where((F.col("node") != F.col("hub")) & similarity.sizes_allow(*sizes))
-    meetings = meetings.groupBy("node", "hub", similarity.overlap_needed(*sizes).alias("lacking"))
-    meetings = meetings.count().where(f"count >= least(lacking, {_SHARED_TOKENS})")
-    best = meetings.groupBy("node").agg(F.max(F.struct("count", "hub", "lacking")).alias("best"))
-    return best.select(
+    lacking = similarity.overlap_needed(*sizes).alias("lacking")
+    meetings = meetings.groupBy("node", "size", "hub", lacking).count()
+    meetings = meetings.where(f"count >= least(lacking, {_SHARED_TOKENS})").groupBy("node", "size")
+    return meetings.agg(F.max(F.struct("count", "hub", "lacking")).alias("best")).select(
+        "node",
+        "size",
+        F.col("best.hub").alias("crowd"),
         F.least("node", "best.hub").alias("source"),
         F.greatest("node", "best.hub").alias("target"),
-        F.lit(0).alias("source_seen"),
-        F.lit(0).alias("target_seen"),
         "best.lacking",
-    ).distinct()
+    )
+
+
+def _stray_links(
+    members: DataFrame, hub_links: DataFrame, tokens: DataFrame, similarity: _Similarity
+) -> DataFrame:
+    """Links that connect the sets which miss their hub with the rest of their crowd.
+
+    A tile is one row of a crowd's strays and one column of all its members.
+    """
+    members = members.join(hub_links.withColumn("is_stray", F.lit(False)), _PAIR, "left")
+    members = members.fillna(True, "is_stray")
+    weight = (F.col("size") + _SET_WEIGHT) / _TILE_TOKENS
+    crowds = members.groupBy("crowd").agg(
+        F.count("*").alias("n_rows"),
+        F.ceil(F.sum(F.when(F.col("is_stray"), weight))).alias("height"),
+        F.ceil(F.sum(weight)).alias("width"),
+    )
+    placed = join_counted(members, store(crowds.where("height > 0 AND n_rows > 1")), "crowd")
+    tiles = placed.join(tokens, "node").selectExpr(
+        "*",
+        "pmod(xxhash64(node), height) AS row",
+        "pmod(xxhash64(node), width) AS column",
+        "sequence(column, height * width - 1, width) AS down",
+        "sequence(row * width, row * width + width - 1) AS across",
+    )
+    visited = F.expr("IF(is_stray, array_union(down, across), down)")
+    tiles = tiles.withColumn("tile", F.explode(visited)).selectExpr(
+        *("crowd", "tile", "node", "tokens", "is_stray"),
+        "is_stray AND tile DIV width = row AS probes",
+        "tile % width = column AS is_probed",
+    )
+    by_tile = tiles.groupBy("crowd", "tile")
+    return by_tile.applyInArrow(lambda tile: similarity.links_in_tile(tile), _LINKS)
 
 
 def _pairs_across(postings: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The pairs from different components that pass the prefix, length and positional filters.
+    """The pairs still in doubt that pass the prefix, length and positional filters.
 
-    Under each token, only the sets outside its largest component look for partners.
+    Under each token, only the sets outside its largest component or crowd look for partners. Crowds
+    are told from components by a negative number.
     """
-    shares = postings.groupBy("token", "component").count()
+    groups = F.array("component", -1 - F.col("crowd"))
+    shares = postings.withColumn("group", F.explode(groups)).groupBy("token", "group").count()
     tokens = shares.groupBy("token").agg(
-        F.sum("count").alias("n_rows"),
-        (F.sum("count") - F.max("count")).alias("n_outside"),
-        F.max_by("component", "count").alias("largest"),
+        F.expr("sum(count) DIV 2 AS n_rows"),
+        F.expr("sum(count) DIV 2 - max(count) AS n_outside"),
+        F.max_by("group", "count").alias("largest"),
     )
     contested = join_counted(postings, store(tokens.where("n_outside > 0")), "token")
-    is_outside = F.col("component") != F.col("largest")
-    entry = F.struct("node", "size", "position", "component", is_outside.alias("is_outside"))
+    is_outside = ~F.array_contains(groups, F.col("largest"))
+    entry = F.struct("node", "size", "position", "component", "crowd", is_outside.alias("outside"))
 
     def tiled(side: DataFrame, name: str, own: str, opposite: str) -> DataFrame:
         mine, theirs = (F.ceil(F.col(count) / _TILE_POSTINGS) for count in (own, opposite))
@@ -220,7 +297,9 @@ def _pairs_across(postings: DataFrame, similarity: _Similarity) -> DataFrame:
     remaining = F.least(one["size"] - one["position"], other["size"] - other["position"])
     met = met.where(
         (one["component"] != other["component"])
-        & (~other["is_outside"] | (one["node"] < other["node"]))
+        & ~one["crowd"].isin(other["crowd"], other["node"])
+        & (one["node"] != other["crowd"])
+        & (~other["outside"] | (one["node"] < other["node"]))
         & similarity.sizes_allow(one["size"], other["size"])
         & (remaining + (_SHARED_TOKENS - 1) >= needed)
     )
@@ -236,19 +315,21 @@ def _pairs_across(postings: DataFrame, similarity: _Similarity) -> DataFrame:
     return pairs.withColumn("lacking", F.col("needed") - F.col("shared")).drop("needed", "shared")
 
 
-def _verified(
+def _whole_sets(
     pairs: DataFrame, rows: DataFrame, sets: DataFrame, similarity: _Similarity
 ) -> DataFrame:
     """Only the texts that take part in a pair are shingled again, once each."""
-    if pairs.isEmpty():
-        return pairs.select("source", "target")
-    involved = pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    involved = pairs.select(F.explode(F.array(*_PAIR)).alias("node")).distinct()
     wanted = sets.join(involved, "node", "left_semi").select("node", "row_key")
     spelled = rows.join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text")
-    tokens = store(spelled.mapInArrow(similarity.whole_sets, "node long, tokens binary"))
-    for end in ("source", "target"):
-        pairs = salted_join(pairs, tokens.toDF(end, f"{end}_tokens"), [end])
-    return store(pairs.mapInArrow(similarity.links, "source long, target long"))
+    return store(spelled.mapInArrow(similarity.whole_sets, "node long, tokens binary"))
+
+
+def _verified(pairs: DataFrame, tokens: DataFrame, similarity: _Similarity) -> DataFrame:
+    hot = {end: HotKeys.find(pairs, [end]) for end in _PAIR}
+    for end in _PAIR:
+        pairs = salted_join(pairs, tokens.toDF(end, f"{end}_tokens"), [end], hot=hot[end])
+    return store(pairs.mapInArrow(similarity.links, _LINKS))
 
 
 def _suffixes_share(one: bytes, one_seen: int, other: bytes, other_seen: int, lacking: int) -> bool:

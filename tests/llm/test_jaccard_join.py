@@ -25,6 +25,7 @@ def brute_force(rows, width, percent):
 
 def corpus():
     texts = [edited(prose(n % 5, 40 + 70 * (n % 5)), n, n % 8) for n in range(160)]
+    texts += [edited(prose(7, 70), n, 1) for n in range(120)]
     numbered = [f"w{n}" for n in range(400)]
     texts += [" ".join(numbered[3 * n : 3 * n + 100]) for n in range(30)]
     texts += [" ".join(numbered[300 : 300 + n]) for n in (11, 12, 19, 22)]
@@ -39,6 +40,7 @@ def test_equals_brute_force(documents):
 
 def test_one_row_of_each_group_stays_however_work_is_split(documents, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_TILE_POSTINGS", 4)
+    monkeypatch.setattr(jaccard_join, "_TILE_TOKENS", 6000)
     docs = documents(corpus())
     found = drop_near_duplicates(docs)
     expected = {

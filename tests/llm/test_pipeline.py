@@ -1,7 +1,5 @@
 """The pipeline's stages on a made-up corpus with planted cases and odd rows."""
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from farelake.llm.frames import store
 from farelake.session import local_frame
@@ -10,7 +8,7 @@ from tests.llm.test_toxicity import insulting
 
 
 def write_corpus(folder, docs, labels):
-    counted = docs.withColumn("n_chars", F.length("text").cast("long"))
+    counted = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "'x' n_lines", "'x' spans")
     counted.write.parquet(f"{folder}/documents.parquet")
     labelled = local_frame(docs.sparkSession, labels, "doc_id long, toxic int")
     labelled.write.parquet(f"{folder}/labels.parquet")
