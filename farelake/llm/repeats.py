@@ -14,7 +14,7 @@ their first ``min_length`` bytes, their window, can meet in a long repeat.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,19 +25,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import Batches, flat_bytes, run_starts, slabs
+from farelake.llm.batches import Batches, flat_bytes, run_starts, slab_bounds, slabs
 from farelake.llm.frames import indexes, join_counted, let, put_back, set_aside, store
 from farelake.llm.suffix_array import Repeats, cut_excerpts, maximal_repeats
 from farelake.operators.skew import salted_join
 
 _CUT_BYTES = 2**20
 _SCAN_BYTES = 2**17
+_FINDS_PER_BATCH = 2**16
 
-# Turns a task's repeats and their bytes into starts, ends and an id of each piece.
-_Report = Callable[[Repeats, np.ndarray], tuple[np.ndarray, ...]]
+# Turns a task's repeats and their bytes into batches of starts, ends and an id of each piece.
+_Finds = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+_Report = Callable[[Repeats, np.ndarray], _Finds]
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 200, crowded: int = 1000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 200, crowded: int = 256) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes that starts elsewhere too.
 
     Texts are UTF-8. All occurrences go, also overlapping ones and those within one document, and no
@@ -67,7 +69,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowded: int = 1000)
     )
 
 
-def repeat_groups(docs: DataFrame, min_length: int = 200, crowded: int = 1000) -> DataFrame:
+def repeat_groups(docs: DataFrame, min_length: int = 200, crowded: int = 256) -> DataFrame:
     """Every occurrence of every repeated passage: ``repeat_id``, ``doc_id``, ``start`` and ``end``.
 
     Tasks see a long repeat in pieces, which are joined here where their occurrences run in step. A
@@ -178,10 +180,10 @@ def _scan(window: int, report: _Report, batches: Batches) -> Batches:
     for slab in _whole_keys(slabs(batches, "bytes", _SCAN_BYTES)):
         data, offsets = flat_bytes(slab["bytes"])
         repeats = maximal_repeats(data, offsets, slab["copies"].to_numpy(), window)
-        starts, ends, pieces = report(repeats, data)
-        rows = offsets.searchsorted(starts, "right") - 1
-        columns = [slab["digest"].take(rows), starts - offsets[rows], ends - offsets[rows], pieces]
-        yield pa.record_batch(columns, ["digest", "start", "end", "piece"])
+        for starts, ends, pieces in report(repeats, data):
+            rows = offsets.searchsorted(starts, "right") - 1
+            columns = [slab["digest"].take(rows), starts - offsets[rows], ends - offsets[rows]]
+            yield pa.record_batch([*columns, pieces], ["digest", "start", "end", "piece"])
 
 
 def _whole_keys(batches: Batches) -> Batches:
@@ -196,20 +198,22 @@ def _whole_keys(batches: Batches) -> Batches:
     yield from held
 
 
-def _all_occurrences(repeats: Repeats, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    starts, lengths = repeats.occurrences()
+def _all_occurrences(repeats: Repeats, data: np.ndarray) -> _Finds:
     examples = zip(repeats.suffixes[repeats.firsts], repeats.lengths)
-    ids = b"".join(xxhash.xxh3_64_digest(data[at : at + size]) for at, size in examples)
-    return starts, starts + lengths, np.repeat(np.frombuffer(ids, np.int64), repeats.counts)
+    digests = b"".join(xxhash.xxh3_64_digest(data[at : at + size]) for at, size in examples)
+    for bounds in slab_bounds(repeats.counts, _FINDS_PER_BATCH):
+        starts, lengths = repeats.occurrences(some := slice(*bounds))
+        pieces = np.repeat(np.frombuffer(digests, np.int64)[some], repeats.counts[some])
+        yield starts, starts + lengths, pieces
 
 
-def _covered_spans(repeats: Repeats, _: np.ndarray) -> tuple[np.ndarray, ...]:
+def _covered_spans(repeats: Repeats, _: np.ndarray) -> _Finds:
     """The occurrences of all repeats, merged where they overlap before they leave the task."""
-    starts, lengths = repeats.occurrences()
+    starts, lengths = repeats.longest_occurrences()
     order = np.argsort(starts)
     starts, reach = starts[order], np.maximum.accumulate((starts + lengths)[order])
     is_first = starts >= np.concatenate([[0], reach])[:-1]
-    return starts[is_first], reach[np.roll(is_first, -1)], np.zeros(is_first.sum(), np.int64)
+    yield starts[is_first], reach[np.roll(is_first, -1)], np.zeros(is_first.sum(), np.int64)
 
 
 def _merge_overlaps(spans: DataFrame, keys: list[str]) -> DataFrame:

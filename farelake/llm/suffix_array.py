@@ -39,9 +39,19 @@ class Repeats:
     counts: np.ndarray
     lengths: np.ndarray
 
-    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
-        """The start and length of every occurrence, repeat by repeat."""
-        return self.suffixes[ranges(self.firsts, self.counts)], np.repeat(self.lengths, self.counts)
+    def occurrences(self, some: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of every occurrence of some repeats, repeat by repeat."""
+        firsts, counts = self.firsts[some], self.counts[some]
+        return self.suffixes[ranges(firsts, counts)], np.repeat(self.lengths[some], counts)
+
+    def longest_occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """At each start only the longest, which covers the many that periodic text nests there."""
+        longest = np.zeros(len(self.suffixes), np.int32)
+        # The scan lists a node after those below it, so going backwards the deepest comes last.
+        nodes = np.column_stack([self.firsts, self.counts, self.lengths]).tolist()
+        for first, count, length in reversed(nodes):
+            longest[first : first + count] = length
+        return self.suffixes[longest > 0], longest[longest > 0]
 
 
 def cut_excerpts(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Excerpts:
