@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import (
@@ -111,9 +111,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = 12 * 2**20) ->
     labelled = store(lookup_join(texts(docs), known, ["doc_id"]).withColumn("fold", fold))
 
     sample = _bounded_sample(labelled, sample_bytes)
-    codes, offsets = _word_codes(sample["text"].combine_chunks())
-    coded = [codes[start:end] for start, end in zip(offsets, offsets[1:])]
-    is_toxic, folds = sample["toxic"].to_numpy() == 1, sample["fold"].to_numpy()
+    coded = [np.frombuffer(row.codes, np.uint64) for row in sample]
+    is_toxic = np.array([row.toxic for row in sample], bool)
+    folds = np.array([row.fold for row in sample], int)
     usable = _first_of_near_copies(coded)
 
     def trained_on(chosen: np.ndarray) -> Dictionaries:
@@ -124,13 +124,20 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = 12 * 2**20) ->
     return ToxicityModel(trained_on(usable), *_calibrate(labelled, unseen_by_fold))
 
 
-def _bounded_sample(labelled: DataFrame, sample_bytes: int) -> pa.Table:
+def _bounded_sample(labelled: DataFrame, sample_bytes: int) -> list[Row]:
+    """The drawn texts as word ``codes``, in an order that no partitioning changes."""
+
+    @F.arrow_udf("binary")
+    def codes(column: pa.Array) -> pa.Array:
+        return binaries(*_word_codes(column))
+
     size = F.octet_length("text") + 100
     usable = labelled.where(size <= sample_bytes)
     totals = dict(usable.groupBy("toxic").agg(F.sum(size)).collect())
     share = F.lit([sample_bytes / totals.get(label, 1) for label in (0, 1)])[F.col("toxic")]
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < share * 2**40)
-    return drawn.distinct().toArrow().sort_by([("text", "ascending"), ("toxic", "descending")])
+    coded = drawn.distinct().select(codes("text").alias("codes"), "toxic", "fold")
+    return sorted(coded.collect())
 
 
 def _word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -180,9 +187,9 @@ def _telling_words(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.nd
     if not toxic:
         return np.zeros(0, np.uint64)
     distinct = [np.unique(codes) for codes in toxic + ordinary]
-    text = np.repeat(np.arange(len(distinct)), list(map(len, distinct)))
-    words, _, word, total = np.unique_all(np.concatenate(distinct))
-    word, text = word[text < len(toxic)], text[text < len(toxic)]
+    words, total = np.unique(np.concatenate(distinct), return_counts=True)
+    word = words.searchsorted(np.concatenate(distinct[: len(toxic)]))
+    text = np.repeat(np.arange(len(toxic)), list(map(len, distinct[: len(toxic)])))
     hits = np.bincount(word, minlength=len(words))
     holders, bounds = text[np.argsort(word)], offsets_of(hits)
 
