@@ -9,13 +9,13 @@ Words repeat so often that every task can afford its own replay, which spares th
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import (
@@ -36,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Ranks = Mapping[bytes, int]
 
+_ENCODED = "doc_id long, n_tokens long, ids binary"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: on each line a token's bytes in Base64 and its rank, which is its id."""
@@ -50,9 +52,34 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     have no ids. Each row is encoded alone, whatever its id; other columns are ignored. An empty
     table gives no rows.
     """
+    return texts(docs).mapInArrow(_encoder(docs.sparkSession, ranks, pattern), _ENCODED)
+
+
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the bytes that ``ids`` stand for, replacing a column of that name.
+
+    Null ids decode to no bytes. An id outside the vocabulary fails the job.
+    """
+    decoded = F.arrow_udf(_decoder(encoded.sparkSession, ranks), "binary")
+    return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    encode_share = _encoder(docs.sparkSession, ranks, pattern)
+    decode_ids = _decoder(docs.sparkSession, ranks)
+
+    def there_and_back(batches: Batches) -> Batches:
+        for batch in encode_share(batches):
+            yield batch.append_column("decoded", decode_ids(batch["ids"]))
+
+    return texts(docs).mapInArrow(there_and_back, f"{_ENCODED}, decoded binary")
+
+
+def _encoder(spark: SparkSession, ranks: Ranks, pattern: str) -> Callable[[Batches], Batches]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
-    tables = docs.sparkSession.sparkContext.broadcast((tokens_by_id(ranks), merge_table(ranks)))
+    tables = spark.sparkContext.broadcast((tokens_by_id(ranks), merge_table(ranks)))
 
     def encode_share(batches: Batches) -> Batches:
         split = regex.compile(pattern).findall
@@ -70,15 +97,11 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
             columns = [slab["doc_id"], np.diff(offsets), binaries(ids, offsets)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
-    return texts(docs).mapInArrow(encode_share, "doc_id long, n_tokens long, ids binary")
-
+    return encode_share
 
-def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` stand for, replacing a column of that name.
 
-    Null ids decode to no bytes. An id outside the vocabulary fails the job.
-    """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(tokens_by_id(ranks))
+def _decoder(spark: SparkSession, ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
+    vocabulary = spark.sparkContext.broadcast(tokens_by_id(ranks))
 
     def decode_slab(packed: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(packed)
@@ -88,12 +111,11 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
         text, bounds = flat_bytes(tokens)
         return binaries(text, bounds[offsets // TOKEN.itemsize])
 
-    @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
+    def decode_ids(ids: pa.Array) -> pa.Array:
         parts = slabs([pa.record_batch([ids], ["ids"])], "ids")
         return pa.concat_arrays([decode_slab(part["ids"]) for part in parts])
 
-    return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
+    return decode_ids
 
 
 def _phrases(column: pa.Array) -> tuple[pa.Array, np.ndarray]:

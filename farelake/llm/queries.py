@@ -51,8 +51,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(spread_documents(spark, sf_dir), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(spread_documents(spark, sf_dir), ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -31,6 +31,7 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(documents):
         for (doc_id, text), ids in zip(rows, packed_by_tiktoken(ranks, [text for _, text in rows]))
     ]
     assert bag(bpe.decode(bpe.encode(documents(rows), ranks), ranks)) == bag(expected)
+    assert bag(bpe.round_trip(documents(rows), ranks)) == bag(expected)
 
 
 @settings(deadline=None, max_examples=400)
