@@ -46,31 +46,37 @@ _TILE_TOKENS = 2**19
 _SET_WEIGHT = 1024
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, counter_bits: int = 22
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A document's set holds its
     distinct runs of ``words`` words, or all its words as one if it has fewer. Two documents link if
     their sets have a Jaccard similarity of ``threshold`` or more; shingles are compared by hash.
+    Their rarity is counted in ``2 ** counter_bits`` counters. More of them save a very large corpus
+    candidates, and change no result.
 
     Null and wordless texts link with nothing. Repeated rows are copies of each other and all come
     back. A null id is smaller than any other. Other columns are ignored, and an empty table gives
     no rows.
     """
-    return _keepers(set_aside(docs), words, threshold).select(
+    return _keepers(set_aside(docs), words, threshold, counter_bits).select(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("keeper.doc_id").alias("component_id"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, counter_bits: int = 22
+) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
     All columns are kept, and a null text becomes the empty one.
     """
     rows = set_aside(docs)
-    keepers = _keepers(rows, words, threshold).where("row_key = keeper")
+    keepers = _keepers(rows, words, threshold, counter_bits).where("row_key = keeper")
     staying = rows.join(keepers, "row_key", "left_semi").dropDuplicates(["row_key"])
     return put_back(staying, docs.columns, text=F.col("text"))
 
@@ -144,12 +150,12 @@ class _Similarity:
         return pa.table(list(nodes[np.array(links, int).reshape(-1, 2).T]), ["source", "target"])
 
 
-def _keepers(rows: DataFrame, words: int, threshold: float) -> DataFrame:
+def _keepers(rows: DataFrame, words: int, threshold: float, counter_bits: int) -> DataFrame:
     """Per row: its ``row_key``, its set's ``size``, and the smallest row key of its group."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles have a word or more, and the threshold lies above 0 and up to 1")
     rows = rows.select("row_key", "text")
-    classes = rows.sparkSession.sparkContext.broadcast(rarity_classes(rows, words))
+    classes = rows.sparkSession.sparkContext.broadcast(rarity_classes(rows, words, counter_bits))
     ratio = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
     similarity = _Similarity(words, *ratio, classes)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from farelake.llm.batches import (
     Batches,
+    binaries,
     chain_hashes,
     hash_words,
     offsets_of,
@@ -19,33 +20,37 @@ from farelake.llm.batches import (
     split_words,
 )
 
-_COUNTERS = 2**22
-_STRIPES = 64
+_LEAST_STRIPE = 256
 # A token is a non-negative long: a rarity class above the leading bits of the shingle's hash.
 _HASH_BITS = 52
 _CLASSES = 2 ** (63 - _HASH_BITS)
 _CLASSES_PER_DOUBLING = 56
 
 
-def rarity_classes(rows: DataFrame, words: int) -> np.ndarray:
+def rarity_classes(rows: DataFrame, words: int, counter_bits: int) -> np.ndarray:
     """Count over all ``text`` the documents that hold each shingle, in a fixed set of counters.
 
     Shingles that share a counter share its class. That blurs the order among the rarest, which
-    costs a few candidates and never a result, since prefix filtering is exact under any fixed
-    order. In return the shingles are not shuffled, and the order takes 8 MiB for any corpus.
+    costs some candidates and never a result, since prefix filtering is exact under any fixed order.
+    In return the shingles are not shuffled, and the order takes two bytes a counter for any corpus.
+    The tasks' counters are added up in stripes, a few for each shuffle partition.
     """
+    counters = 2**counter_bits
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripes = max(min(4 * 2 ** partitions.bit_length(), counters // _LEAST_STRIPE), 1)
+    width = counters // stripes
 
     def count_share(batches: Batches) -> Batches:
-        counts = np.zeros(_COUNTERS, np.uint32)
+        counts = np.zeros(counters, np.uint32)
         for slab in slabs(batches, "text"):
             hashes, _ = _sorted_sets(*_shingle_hashes(slab["text"], words))
-            np.add.at(counts, _counter_of(hashes), np.uint32(1))
-        for stripe, part in enumerate(np.split(counts, _STRIPES)):
-            if part.any():
-                yield pa.record_batch({"stripe": [stripe], "values": [part.tobytes()]})
+            np.add.at(counts, _counter_of(hashes, counters), np.uint32(1))
+        if counts.any():
+            parts = binaries(counts, width * np.arange(stripes + 1))
+            yield pa.record_batch({"stripe": np.arange(stripes), "values": parts})
 
     def classify(batches: Batches) -> Batches:
-        totals = defaultdict(lambda: np.zeros(_COUNTERS // _STRIPES, np.int64))
+        totals = defaultdict(lambda: np.zeros(width, np.int64))
         for batch in batches:
             for stripe, part in zip(batch["stripe"].to_pylist(), batch["values"]):
                 totals[stripe] += np.frombuffer(part.as_buffer(), np.uint32)
@@ -56,7 +61,7 @@ def rarity_classes(rows: DataFrame, words: int) -> np.ndarray:
 
     schema = "stripe long, values binary"
     shares = rows.select("text").mapInArrow(count_share, schema)
-    classes = np.zeros((_STRIPES, _COUNTERS // _STRIPES), np.uint16)
+    classes = np.zeros((stripes, width), np.uint16)
     for stripe, values in shares.repartition("stripe").mapInArrow(classify, schema).collect():
         classes[stripe] = np.frombuffer(values, np.uint16)
     return classes.ravel()
@@ -67,12 +72,12 @@ def ordered_sets(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of each text in ascending order, rarest first, and the texts' offsets."""
     hashes, offsets = _shingle_hashes(column, words)
-    rarity = classes[_counter_of(hashes)].astype(np.int64) << _HASH_BITS
+    rarity = classes[_counter_of(hashes, len(classes))].astype(np.int64) << _HASH_BITS
     return _sorted_sets(rarity | (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64), offsets)
 
 
-def _counter_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (_COUNTERS - 1)
+def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return hashes.view(np.int64) & (counters - 1)
 
 
 def _shingle_hashes(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

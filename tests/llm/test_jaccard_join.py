@@ -42,7 +42,7 @@ def test_one_row_of_each_group_stays_however_work_is_split(documents, as_if_larg
     monkeypatch.setattr(jaccard_join, "_TILE_POSTINGS", 4)
     monkeypatch.setattr(jaccard_join, "_TILE_TOKENS", 6000)
     docs = documents(corpus())
-    found = drop_near_duplicates(docs)
+    found = drop_near_duplicates(docs, counter_bits=6)
     expected = {
         (doc_id, text or "")
         for (doc_id, text), (_, _, smallest) in zip(corpus(), brute_force(corpus(), 5, 80))
