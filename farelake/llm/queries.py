@@ -169,8 +169,8 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """True for the quarter of the documents whose labels no model may learn from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """True for the quarter of the documents whose labels no model may learn from; never null."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
