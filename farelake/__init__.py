@@ -1,3 +1,3 @@
 """Fare-card tap warehouse and transit analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -108,7 +108,7 @@ class Warehouse:
         return dict(self._folders(table.name))
 
     def partitions(self, table: Table) -> Counter[str]:
-        """The days or run ids for which the table has files, and in how many folders."""
+        """The table's days or run ids, in the order they first came, and their folder counts."""
         return Counter(self._folders(table.name).values())
 
     def notes(self, topic: str) -> dict[str, Any]:
@@ -259,7 +259,9 @@ class Warehouse:
     def _folders_after(self, staged: Staged) -> dict[str, str]:
         stored = {} if staged.replacing is None else self._folders(staged.table.name)
         kept = {folder: part for folder, part in stored.items() if part not in staged.replacing}
-        return {**kept, **staged.folders}
+        ages = {part: age for age, part in enumerate(dict.fromkeys(stored.values()))}
+        folders = {**kept, **staged.folders}
+        return dict(sorted(folders.items(), key=lambda entry: ages.get(entry[1], len(ages))))
 
     def _rows(
         self, table: Table, folders: Mapping[str, str], partitions: Collection[str] | None
