@@ -41,6 +41,7 @@ from farelake.operators.skew import lookup_join
 
 _WINDOW_WORDS = 32
 _THRESHOLDS = (2, 4, 8, 12)
+_FOLDS = 5
 _DICTIONARY_BYTES = 16 * 2**10
 # How many times more often a word must occur in toxic texts to tell them apart.
 _LEAST_LIFT = 10
@@ -107,7 +108,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = 12 * 2**20) ->
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    fold = F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
+    fold = F.pmod(F.xxhash64(text_or_empty()), F.lit(_FOLDS))
     labelled = store(lookup_join(texts(docs), known, ["doc_id"]).withColumn("fold", fold))
 
     sample = _bounded_sample(labelled, sample_bytes)
@@ -120,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = 12 * 2**20) ->
         classes = (np.flatnonzero(chosen & side) for side in (is_toxic, ~is_toxic))
         return _train_dictionaries(*([coded[row] for row in rows] for rows in classes))
 
-    unseen_by_fold = [trained_on(usable & (folds != number)) for number in (0, 1)]
+    unseen_by_fold = [trained_on(usable & (folds != number)) for number in range(_FOLDS)]
     return ToxicityModel(trained_on(usable), *_calibrate(labelled, unseen_by_fold))
 
 
