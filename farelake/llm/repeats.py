@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowded: int = 256) -
     each other, null is an id like any other, and an empty table gives no rows.
     """
     rows = set_aside(docs)
-    found = _Search(min_length, crowded, _covered_spans).run(rows)
+    found = _Search(min_length, crowded, by_piece=False).run(rows)
     spans = _merge_overlaps(found, ["owner"]).groupBy(F.col("owner").alias("row_key"))
     spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
@@ -76,7 +76,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 200, crowded: int = 256) ->
     passage is therefore one group, unless a part of it occurs in further places or it overlaps
     itself; it then comes as several that overlap. Odd rows count as in :func:`remove_repeats`.
     """
-    found = store(_Search(min_length, crowded, _all_occurrences).run(set_aside(docs)).distinct())
+    found = store(_Search(min_length, crowded, by_piece=True).run(set_aside(docs)).distinct())
     origins = found.groupBy("piece").agg(F.min(F.struct("owner", "start"))["start"].alias("origin"))
     found = salted_join(found, origins, ["piece"]).withColumn("shift", F.expr("start - origin"))
     layouts = found.groupBy("piece").agg(F.bit_xor(F.xxhash64("owner", "shift")).alias("layout"))
@@ -87,11 +87,11 @@ def repeat_groups(docs: DataFrame, min_length: int = 200, crowded: int = 256) ->
 
 @dataclass(frozen=True)
 class _Search:
-    """The Spark jobs of one search."""
+    """The Spark jobs of one search. Unless it goes ``by_piece``, overlapping finds are merged."""
 
     window: int
     crowded: int
-    report: _Report
+    by_piece: bool
 
     def run(self, rows: DataFrame) -> DataFrame:
         """``owner``, which is the row's key, and ``start``, ``end`` and ``piece`` of each find."""
@@ -116,8 +116,10 @@ class _Search:
         else:
             again = distinct(join_counted(placed, crowded, "key")).drop("key")
             deeper = self._find(store(again.withColumnRenamed("digest", "owner")), anchors[1:])
+            if not self.by_piece:
+                deeper = _merge_overlaps(deeper, ["owner", "piece"])
             direct = self._scanned(distinct(join_counted(placed, crowded, "key", "left_anti")))
-            found = direct.union(deeper)
+            found = direct.unionByName(deeper.withColumnRenamed("owner", "digest"))
         located = salted_join(placed.select("digest", "owner", "offset"), found, ["digest"])
         shifted = [f"offset + {side} AS {side}" for side in ("start", "end")]
         return located.selectExpr("owner", *shifted, "piece")
@@ -137,7 +139,7 @@ class _Search:
 
     def _scanned(self, excerpts: DataFrame) -> DataFrame:
         by_anchor = excerpts.repartition("key").sortWithinPartitions("key")
-        scan = partial(_scan, self.window, self.report)
+        scan = partial(_scan, self.window, _all_occurrences if self.by_piece else _covered_spans)
         return store(by_anchor.mapInArrow(scan, "digest binary, start long, end long, piece long"))
 
 

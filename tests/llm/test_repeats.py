@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,11 +59,12 @@ def test_text_keeps_whole_characters_and_other_columns(documents):
     assert bag(found) == bag([(1, "11", b"1\xc3\xb11", "extra"), (2, "22", b"2\xc5\xb22", "extra")])
 
 
-def test_a_passage_is_one_group_with_all_its_occurrences(documents):
+@pytest.mark.parametrize("crowded", [256, 1])
+def test_a_passage_is_one_group_with_all_its_occurrences(documents, crowded):
     long, short = prose(1, 400), prose(2, 60)
     rows = [(1, f"1{long}1"), (2, f"22{long}2{short}4"), (3, f"333{long}3"), (4, f"5{short}5")]
     groups: dict[int, set] = {}
-    for row in repeat_groups(documents(rows)).collect():
+    for row in repeat_groups(documents(rows), crowded=crowded).collect():
         groups.setdefault(row.repeat_id, set()).add((row.doc_id, row.start, row.end - row.start))
     n_long, n_short = len(long.encode()), len(short.encode())
     assert sorted(groups.values(), key=len) == [
