@@ -45,6 +45,8 @@ _FOLDS = 5
 _DICTIONARY_BYTES = 16 * 2**10
 # How many times more often a word must occur in toxic texts to tell them apart.
 _LEAST_LIFT = 10
+# One word may get in by chance if it is in this share of toxic texts, and far fewer rare ones.
+_COMMON_SHARE, _RARE_FALSE_WORDS = 0.01, 0.01
 # Zstandard stores a window as it is unless it saves enough, and seeks no match in the last bytes.
 # Framing each window keeps either from hiding a single word.
 _HEAD, _TAIL = bytes(32), bytes(range(1, 17))
@@ -197,6 +199,9 @@ def _telling_words(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.nd
     prior = len(toxic) / (len(distinct) + 1)
     sides = (hits, prior), (total - hits, 1 - prior)
     surprise = sum(n * np.log(np.maximum(n, 1) / (total * share)) for n, share in sides)
+    as_frequent = np.cumsum(np.bincount(total)[::-1])[::-1][total]
+    tolerated = np.where(hits >= _COMMON_SHARE * len(toxic), 1, _RARE_FALSE_WORDS)
+    is_beyond_chance = surprise >= np.log(as_frequent / tolerated)
     leads = (hits >= 2) & (hits * len(ordinary) >= _LEAST_LIFT * (total - hits) * len(toxic))
 
     is_open, chosen = np.ones(len(toxic), bool), []
@@ -207,7 +212,7 @@ def _telling_words(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.nd
         explained = is_open[own].sum()
         if explained < -claimed:
             heapq.heappush(queue, (-explained, one))
-        elif explained >= 2 or surprise[one] >= np.log(np.count_nonzero(total >= total[one])):
+        elif explained >= 2 or is_beyond_chance[one]:
             chosen.append(one)
             is_open[own] = False
     return words[chosen]
