@@ -9,7 +9,7 @@ Words repeat so often that every task can afford its own replay, which spares th
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from farelake.llm.batches import (
     TOKEN,
@@ -82,11 +83,11 @@ def _encoder(spark: SparkSession, ranks: Ranks, pattern: str) -> Callable[[Batch
     tables = spark.sparkContext.broadcast((tokens_by_id(ranks), merge_table(ranks)))
 
     def encode_share(batches: Batches) -> Batches:
-        split = regex.compile(pattern).findall
+        compiled = regex.compile(pattern)
         by_word = WordEncoder(lambda words: encode_words(words, *tables.value))
 
         def encode_phrases(phrases: pa.Array) -> pa.Array:
-            words = list(map(split, phrases.to_numpy(zero_copy_only=False)))
+            words = _matches(compiled, phrases.to_numpy(zero_copy_only=False))
             flat = pa.array(list(chain.from_iterable(words)), pa.string())
             return binaries(*by_word.encode(flat, offsets_of(list(map(len, words)))))
 
@@ -118,6 +119,23 @@ def _decoder(spark: SparkSession, ranks: Ranks) -> Callable[[pa.Array], pa.Array
     return decode_ids
 
 
+def _matches(pattern: regex.Pattern, phrases: Sequence[str]) -> list[list[str]]:
+    """The matches in each phrase, by the Unicode tables of the tokenizer libraries.
+
+    The ``regex`` module may follow a later version of Unicode. What it alone knows as a letter or
+    digit is shown to it as a sign, or a model would be trained on ids that it is never served.
+    """
+    used = "".join(set("".join(phrases)))
+    known = normalizers.Replace(Regex(r"\p{Cn}"), "\N{REPLACEMENT CHARACTER}").normalize_str(used)
+    if known == used:
+        return list(map(pattern.findall, phrases))
+    masks = str.maketrans(used, known)
+    return [
+        [phrase[match.start() : match.end()] for match in pattern.finditer(phrase.translate(masks))]
+        for phrase in phrases
+    ]
+
+
 def _phrases(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space beside a visible ASCII character, and count each text's parts.
 

@@ -1,6 +1,6 @@
 """Merge replay against the tiktoken library, and the round trip."""
 
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,16 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(documents):
     assert bag(bpe.round_trip(documents(rows), ranks)) == bag(expected)
 
 
+def test_every_code_point_splits_as_in_tiktoken(documents):
+    # These merges apply only where the character after the "a" or "1" is a letter or a digit.
+    tokens = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
+    signs = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = [" ".join(f"a{sign}1{sign}" for sign in some) for some in batched(signs, 4096)]
+    found = bpe.encode(documents(list(enumerate(texts))), ranks).select("doc_id", "ids")
+    assert bag(found) == bag(enumerate(packed_by_tiktoken(ranks, texts)))
+
+
 @settings(deadline=None, max_examples=400)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=4), unique=True, max_size=20),
