@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched, groupby, takewhile
+from itertools import groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
@@ -40,11 +40,14 @@ _LONGEST_BYLINE = 100
 _PAGES_TO_OVERRULE = 4
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, cohort_pages: int = 64, cohort_chars: int = 32 * 2**20
+) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, its blocks between empty lines.
 
     A host's pages are dealt into cohorts of about ``cohort_pages``, and each cohort induces the
-    wrapper for itself. So every page is parsed once and takes part, and no host is hot.
+    wrapper for itself. So every page is parsed once and takes part, and no host is hot. A cohort
+    of very large pages is divided at ``cohort_chars`` of markup, which bounds a task's memory.
 
     Null, empty and textless ``html`` gives the empty text. A page without a host in its ``url`` is
     judged alone. Repeated pages count once towards the template and all come back. Other columns
@@ -63,7 +66,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     def extract_cohorts(batches: Batches) -> Batches:
         records = (record for slab in slabs(batches, "html") for record in slab.to_pylist())
         for _, members in groupby(records, itemgetter("cohort")):
-            for some in batched(members, 4 * cohort_pages):
+            for some in _portions(members, 4 * cohort_pages, cohort_chars):
                 found = main_texts([page["html"] for page in some])
                 results = [page | {"text": text} for page, text in zip(some, found)]
                 yield pa.RecordBatch.from_pylist(results, _RESULT)
@@ -81,6 +84,19 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     return ["\n\n".join(block.text for block in sorted(wrapper.content(tree))) for tree in trees]
 
 
+def _portions(pages: Iterable[dict], most_pages: int, most_chars: int) -> Iterator[list[dict]]:
+    """Cut where a limit is passed, but leave enough pages on both sides to show a template."""
+    held, chars = [], 0
+    for page in pages:
+        held.append(page)
+        chars += len(page["html"])
+        if (len(held) > most_pages or chars > most_chars) and len(held) >= 2 * _PAGES_TO_OVERRULE:
+            yield held[: len(held) // 2]
+            held = held[len(held) // 2 :]
+            chars = sum(len(one["html"]) for one in held)
+    yield held
+
+
 @dataclass(eq=False)
 class _Slot:
     """A node of the wrapper: how many ``pages`` fill it, and on how many it held each text."""

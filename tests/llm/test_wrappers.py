@@ -83,6 +83,14 @@ def test_broken_markup_never_fails(pages):
     assert len(main_texts(pages)) == len(pages)
 
 
+def test_a_divided_cohort_leaves_no_page_without_others_to_compare(table):
+    standing = f"<p>{prose(8000, 300)}"
+    rows = [(n, "//big.example", f"<div>{marked_up(article(n))}{standing}") for n in range(1, 22)]
+    pages = table(rows, "page_id long, url string, html string")
+    expected = [(n, url, "\n\n".join(article(n))) for n, url, _ in rows]
+    assert bag(extract_main_text(pages, cohort_chars=1)) == bag(expected)
+
+
 def test_hot_hosts_and_odd_rows(table):
     hosts = "https://news.example.org", "http://me@NEWS.example.org:80"
     rows = [(n, f"{hosts[n % 2]}/{n}", unlabelled_page(n)) for n in range(1, 150)]
