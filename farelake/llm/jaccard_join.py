@@ -13,7 +13,7 @@ Groups of copies never turn into all their pairs:
    tasks, which return only the links that connect something new.
 4. The join on prefixes pairs what is neither connected nor of one crowd.
 
-No pair is verified twice.
+No pair is verified twice. :func:`similar_pairs` leaves out steps 2 and 3, to list every link.
 """
 
 from __future__ import annotations
@@ -81,6 +81,58 @@ def drop_near_duplicates(
     return put_back(staying, docs.columns, text=F.col("text"))
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """All links of a corpus. Documents with equal sets are one class, named by its smallest id.
+
+    ``members`` has each row's ``doc_id``, its ``class_id`` and ``n_links``, the other rows that it
+    links with. ``pairs`` has each two linked classes once: ``class_id``, the larger ``other_id``,
+    ``n_shared`` shingles and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, counter_bits: int = 22
+) -> SimilarPairs:
+    """The links behind :func:`near_duplicate_groups`, with the same sets and rules for odd rows.
+
+    Exact copies cost one row each, but n different texts that all link are n * (n - 1) / 2 pairs.
+    Use this to audit a threshold or to see why texts were grouped, and the groups to deduplicate.
+    """
+    rows = set_aside(docs).select("row_key", "text")
+    similarity = _similarity(rows, words, threshold, counter_bits)
+    members, sets = _distinct_sets(rows, similarity)
+    alone = _shared_postings(sets).selectExpr("*", "node AS component", "node AS crowd")
+    candidates = store(_pairs_across(alone, similarity))
+    links = _verified(candidates, _whole_sets(candidates, rows, sets, similarity), similarity)
+    classes = sets.select("node", F.struct("row_key.doc_id", "digest", "size", "copies"))
+    links = store(_with_both_ends(links, classes, "class"))
+
+    ends = "source_class", "target_class"
+    one, other = F.least(*ends), F.greatest(*ends)
+    shared = similarity.overlap_needed(one["size"], other["size"]) + F.col("surplus")
+    pairs = links.select(
+        one["doc_id"].alias("class_id"),
+        other["doc_id"].alias("other_id"),
+        shared.alias("n_shared"),
+        (shared / (one["size"] + other["size"] - shared)).alias("jaccard"),
+    )
+    partners = (
+        sets.selectExpr("digest", "copies - 1 AS n_links")
+        .union(links.select(one["digest"], other["copies"]))
+        .union(links.select(other["digest"], one["copies"]))
+    )
+    degrees = partners.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+    degrees = degrees.join(sets.selectExpr("digest", "row_key AS first"), "digest")
+    placed = salted_join(members.select("row_key", "digest"), degrees, ["digest"], "left")
+    class_id = "coalesce(first, row_key).doc_id AS class_id"
+    members = placed.selectExpr("row_key.doc_id", class_id, "coalesce(n_links, 0) AS n_links")
+    return SimilarPairs(members, pairs)
+
+
 @dataclass(frozen=True)
 class _Similarity:
     """The settings of one join, and all that follows from them. The threshold is ``part/whole``."""
@@ -120,11 +172,12 @@ class _Similarity:
             yield pa.record_batch({"node": slab["node"], "tokens": tokens})
 
     def links(self, batches: Batches) -> Batches:
-        """The candidate pairs whose suffixes hold the overlap that their prefixes still lack."""
+        """The pairs whose suffixes hold the overlap that their prefixes lack, with the surplus."""
         names = "source_tokens", "source_seen", "target_tokens", "target_seen", "lacking"
         for slab in slabs(batches, "source_tokens"):
-            verdicts = list(map(_suffixes_share, *(slab[name].to_pylist() for name in names)))
-            yield slab.select(["source", "target"]).filter(pa.array(verdicts, pa.bool_()))
+            found = map(_suffix_surplus, *(slab[name].to_pylist() for name in names))
+            surplus = np.fromiter(found, np.int64)
+            yield slab.select(_PAIR).append_column("surplus", surplus).filter(surplus >= 0)
 
     def links_in_tile(self, tile: pa.Table) -> pa.Table:
         """Hold each probing stray against all probed sets that it is not yet connected with."""
@@ -150,15 +203,16 @@ class _Similarity:
         return pa.table(list(nodes[np.array(links, int).reshape(-1, 2).T]), ["source", "target"])
 
 
-def _keepers(rows: DataFrame, words: int, threshold: float, counter_bits: int) -> DataFrame:
-    """Per row: its ``row_key``, its set's ``size``, and the smallest row key of its group."""
+def _similarity(rows: DataFrame, words: int, threshold: float, counter_bits: int) -> _Similarity:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles have a word or more, and the threshold lies above 0 and up to 1")
-    rows = rows.select("row_key", "text")
     classes = rows.sparkSession.sparkContext.broadcast(rarity_classes(rows, words, counter_bits))
     ratio = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
-    similarity = _Similarity(words, *ratio, classes)
+    return _Similarity(words, *ratio, classes)
+
 
+def _distinct_sets(rows: DataFrame, similarity: _Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``digest`` of its set, and each set that is not empty as one ``node``."""
     schema = f"row_key {dict(rows.dtypes)['row_key']}, size long, digest binary, prefix array<long>"
     members = store(rows.mapInArrow(similarity.prefixes, schema))
     sets = members.where("size > 0").groupBy("digest", "size")
@@ -167,8 +221,14 @@ def _keepers(rows: DataFrame, words: int, threshold: float, counter_bits: int) -
         F.count("*").alias("copies"),
         F.first("prefix").alias("prefix"),
     )
-    sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
+    return members, store(sets.withColumn("node", F.monotonically_increasing_id()))
+
 
+def _keepers(rows: DataFrame, words: int, threshold: float, counter_bits: int) -> DataFrame:
+    """Per row: its ``row_key``, its set's ``size``, and the smallest row key of its group."""
+    rows = rows.select("row_key", "text")
+    similarity = _similarity(rows, words, threshold, counter_bits)
+    members, sets = _distinct_sets(rows, similarity)
     groups = _labelled(sets.drop("prefix"), _components(rows, sets, similarity))
     groups = store(groups.select("digest", "row_key", "component"))
     smallest = groups.groupBy("component").agg(F.min("row_key").alias("keeper"))
@@ -182,7 +242,7 @@ def _components(rows: DataFrame, sets: DataFrame, similarity: _Similarity) -> Da
     members = store(_crowd_members(postings, similarity))
     with_hubs = members.selectExpr(*_PAIR, "0 AS source_seen", "0 AS target_seen", "lacking")
     tokens = _whole_sets(with_hubs, rows, sets, similarity)
-    links = _verified(with_hubs.distinct(), tokens, similarity)
+    links = _verified(with_hubs.distinct(), tokens, similarity).select(_PAIR)
     components = connected_components(links.union(_stray_links(members, links, tokens, similarity)))
 
     crowded = _labelled(postings, components).join(members.select("node", "crowd"), "node", "left")
@@ -193,7 +253,7 @@ def _components(rows: DataFrame, sets: DataFrame, similarity: _Similarity) -> Da
     links = _verified(pairs, _whole_sets(pairs, rows, sets, similarity), similarity)
     if links.isEmpty():
         return components
-    return connected_components(links.union(components.where("node <> component")))
+    return connected_components(links.select(_PAIR).union(components.where("node <> component")))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -332,18 +392,25 @@ def _whole_sets(
 
 
 def _verified(pairs: DataFrame, tokens: DataFrame, similarity: _Similarity) -> DataFrame:
+    spelled = _with_both_ends(pairs, tokens, "tokens")
+    return store(spelled.mapInArrow(similarity.links, f"{_LINKS}, surplus long"))
+
+
+def _with_both_ends(pairs: DataFrame, by_node: DataFrame, name: str) -> DataFrame:
+    """Add the value that ``by_node`` has for each end, as ``source_`` and ``target_`` + name."""
     hot = {end: HotKeys.find(pairs, [end]) for end in _PAIR}
     for end in _PAIR:
-        pairs = salted_join(pairs, tokens.toDF(end, f"{end}_tokens"), [end], hot=hot[end])
-    return store(pairs.mapInArrow(similarity.links, _LINKS))
+        pairs = salted_join(pairs, by_node.toDF(end, f"{end}_{name}"), [end], hot=hot[end])
+    return pairs
 
 
-def _suffixes_share(one: bytes, one_seen: int, other: bytes, other_seen: int, lacking: int) -> bool:
+def _suffix_surplus(one: bytes, one_seen: int, other: bytes, other_seen: int, lacking: int) -> int:
+    """How many more tokens than ``lacking`` the suffixes share; negative if too few."""
     left = np.frombuffer(one, np.int64)[one_seen:]
     right = np.frombuffer(other, np.int64)[other_seen:]
     if _least_difference(left, right, _SUFFIX_FILTER_DEPTH) > len(left) + len(right) - 2 * lacking:
-        return False
-    return len(np.intersect1d(left, right, assume_unique=True)) >= lacking
+        return -1
+    return len(np.intersect1d(left, right, assume_unique=True)) - lacking
 
 
 def _least_difference(left: np.ndarray, right: np.ndarray, depth: int) -> int:

@@ -1,15 +1,16 @@
 """The Jaccard join against comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from farelake.llm import jaccard_join
-from farelake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from farelake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import ODD_ROWS, bag, components, edited, lower, prose, words
 
 
-def brute_force(rows, width, percent):
+def sets_and_links(rows, width, percent):
     spelled = [words(lower(text)) for _, text in rows]
     starts = [range(max(len(own) - width + 1, bool(own))) for own in spelled]
     sets = [{tuple(own[at : at + width]) for at in some} for own, some in zip(spelled, starts)]
@@ -19,6 +20,11 @@ def brute_force(rows, width, percent):
         if (both := len(sets[a] & sets[b]))
         and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
     ]
+    return sets, links
+
+
+def brute_force(rows, width, percent):
+    sets, links = sets_and_links(rows, width, percent)
     for (doc_id, _), own, group in zip(rows, sets, components(len(rows), links)):
         yield doc_id, len(own), min(rows[member][0] for member in group)
 
@@ -38,6 +44,21 @@ def test_equals_brute_force(documents):
     assert bag(found) == bag(brute_force(corpus(), 3, 90))
 
 
+def test_every_link_is_listed_once_with_its_similarity(documents):
+    sets, links = sets_and_links(corpus(), 5, 80)
+    ids = [doc_id for doc_id, _ in corpus()]
+    classes = [ids[sets.index(own)] if own else doc_id for doc_id, own in zip(ids, sets)]
+    degrees = Counter(row for link in links for row in link)
+    pairs = {
+        (*sorted([classes[a], classes[b]]), both, both / len(sets[a] | sets[b]))
+        for a, b in links
+        if sets[a] != sets[b] and (both := len(sets[a] & sets[b]))
+    }
+    found = similar_pairs(documents(corpus()))
+    assert len(pairs) > 1000 and bag(found.pairs) == bag(pairs)
+    assert bag(found.members) == bag((ids[n], classes[n], degrees[n]) for n in range(len(ids)))
+
+
 def test_one_row_of_each_group_stays_however_work_is_split(documents, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_TILE_POSTINGS", 4)
     monkeypatch.setattr(jaccard_join, "_TILE_TOKENS", 6000)
