@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Callable
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import scratch_folder
+from farelake.session import scratch_folder, shared_folder
+from farelake.sources.filesystem import OwnFolders
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_HEAVY_KEYS = 20_000
+_WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -69,7 +73,8 @@ def store(rows: DataFrame) -> DataFrame:
     once. A job then takes the disk of its largest step, not that of all steps together.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "corpus")
+    working = _WORKING_FOLDER.get()
+    folder = f"{working}/{uuid.uuid4().hex}" if working else scratch_folder(spark, "corpus")
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -79,6 +84,21 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``job`` returns, and free the tables that it stored on the way, also if it fails.
+
+    Those go to a new folder of this call's own, and nothing else is removed.
+    """
+    folders = OwnFolders(spark, shared_folder(spark))
+    name = folders.new_name("farelake/working-")
+    context = copy_context()
+    context.run(_WORKING_FOLDER.set, f"{folders.path}/{name}")
+    try:
+        return store(context.run(job))
+    finally:
+        folders.remove_if_own(name)
+
+
 def join_counted(facts: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or anti join of stored ``facts`` with a stored, narrow summary, one row per key.
 
