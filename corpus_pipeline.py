@@ -3,18 +3,20 @@
 Each stage takes the session, all that the stage before it kept, and the dataset folder. All but the
 last return the columns that they were given, with ``n_chars`` following the text. In every stage a
 null text counts as empty and stays, further columns pass through whatever their names, and an empty
-table gives no rows. Repeated rows are copies, of which the third stage keeps one.
+table gives no rows. Texts are taken whole, however long. Repeated rows are copies, of which the
+third stage keeps one; near copies that tie in their id are decided by a hash of their text.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import store
+from farelake.llm.frames import store_result
 from farelake.llm.jaccard_join import drop_near_duplicates
 from farelake.llm.line_dedup import drop_common_lines
 from farelake.llm.packing import assemble, pack
@@ -58,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the dataset's documents through all stages, storing each result in the shared folder."""
+    """Take the dataset's documents through all stages, storing each result in the shared folder.
+
+    A stage's working tables are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
