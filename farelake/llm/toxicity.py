@@ -33,6 +33,7 @@ from farelake.llm.batches import (
     hash_words,
     offsets_of,
     ranges,
+    run_starts,
     slab_bounds,
     split_words,
 )
@@ -189,35 +190,55 @@ def _telling_words(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.nd
     """
     if not toxic:
         return np.zeros(0, np.uint64)
-    distinct = [np.unique(codes) for codes in toxic + ordinary]
-    words, total = np.unique(np.concatenate(distinct), return_counts=True)
-    word = words.searchsorted(np.concatenate(distinct[: len(toxic)]))
-    text = np.repeat(np.arange(len(toxic)), list(map(len, distinct[: len(toxic)])))
-    hits = np.bincount(word, minlength=len(words))
-    holders, bounds = text[np.argsort(word)], offsets_of(hits)
-
-    prior = len(toxic) / (len(distinct) + 1)
-    sides = (hits, prior), (total - hits, 1 - prior)
-    surprise = sum(n * np.log(np.maximum(n, 1) / (total * share)) for n, share in sides)
-    as_frequent = np.cumsum(np.bincount(total)[::-1])[::-1][total]
-    tolerated = np.where(hits >= _COMMON_SHARE * len(toxic), 1, _RARE_FALSE_WORDS)
-    is_beyond_chance = surprise >= np.log(as_frequent / tolerated)
-    leads = (hits >= 2) & (hits * len(ordinary) >= _LEAST_LIFT * (total - hits) * len(toxic))
+    words, is_beyond_chance = _leading_words(toxic, ordinary)
+    holders: dict[int, list[int]] = {word: [] for word in words.tolist()}
+    for text, codes in enumerate(toxic):
+        for word in holders.keys() & codes.tolist():
+            holders[word].append(text)
 
     is_open, chosen = np.ones(len(toxic), bool), []
-    queue = sorted((-hits[one], one) for one in np.flatnonzero(leads))
+    queue = sorted((-len(own), one, own) for one, own in enumerate(holders.values()))
     while queue:
-        claimed, one = heapq.heappop(queue)
-        own = holders[bounds[one] : bounds[one + 1]]
+        claimed, one, own = heapq.heappop(queue)
         explained = is_open[own].sum()
         if explained < -claimed:
-            heapq.heappush(queue, (-explained, one))
+            heapq.heappush(queue, (-explained, one, own))
         elif explained >= 2 or is_beyond_chance[one]:
             chosen.append(one)
             is_open[own] = False
     return words[chosen]
 
 
+def _leading_words(
+    toxic: list[np.ndarray], ordinary: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that are far more common in toxic texts, and for which that is beyond chance."""
+    every, total = _text_counts(toxic + ordinary)
+    as_frequent = np.cumsum(np.bincount(total)[::-1])[::-1]
+    words, hits = _text_counts(toxic)
+    total = total[every.searchsorted(words)]
+    leads = (hits >= 2) & (hits * len(ordinary) >= _LEAST_LIFT * (total - hits) * len(toxic))
+    words, hits, total = words[leads], hits[leads], total[leads]
+
+    prior = len(toxic) / (len(toxic) + len(ordinary) + 1)
+    sides = (hits, prior), (total - hits, 1 - prior)
+    surprise = sum(n * np.log(np.maximum(n, 1) / (total * share)) for n, share in sides)
+    tolerated = np.where(hits >= _COMMON_SHARE * len(toxic), 1, _RARE_FALSE_WORDS)
+    return words, surprise >= np.log(as_frequent[total] / tolerated)
+
+
+def _text_counts(coded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and how many texts hold each. One buffer is sorted in place."""
+    held, filled = np.empty(sum(map(len, coded)), np.uint64), 0
+    for codes in map(np.sort, coded):
+        own = codes[run_starts(codes)]
+        held[filled : filled + len(own)] = own
+        filled += len(own)
+    held[:filled].sort()
+    firsts = run_starts(held[:filled])
+    return held[firsts], np.diff(firsts, append=filled)
+
+
 def _calibrate(
     labelled: DataFrame, unseen_by_fold: Sequence[Dictionaries]
 ) -> tuple[int, tuple[float, ...]]:
