@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -43,10 +43,6 @@ _FEATURE_FLAG = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper and further elements share a node with others. This bounds matching and loses no text.
-_MOST_DEPTH = 60
-_MOST_CHILDREN = 40
-
 
 class Block(NamedTuple):
     """A run of text between block boundaries, with its place on the page."""
@@ -66,25 +62,33 @@ class Node:
 
     tag: str
     names: tuple[str, ...] = ()
-    depth: int = 0
     children: list[Node] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
     is_furniture: bool = False
     is_title: bool = False
 
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    def holds(self, *tags: str) -> bool:
-        """Whether this node or one below it has one of the tags."""
-        return any(node.tag in tags for node in self.walk())
-
-    def chars(self) -> int:
-        """The characters outside links, in this node and below it."""
-        return sum(len(b.text) - b.link_chars for node in self.walk() for b in node.blocks)
+    @property
+    def texts(self) -> set[str]:
+        """The distinct texts of the node's own blocks."""
+        return {block.text for block in self.blocks}
+
+    def walk(self, furniture: bool = True) -> Iterator[Node]:
+        """This node and all below it, parents first, with or without the ``furniture`` below."""
+        pending = [self]
+        while pending:
+            node = pending.pop()
+            yield node
+            if node.children:
+                pending += [one for one in node.children[::-1] if furniture or not one.is_furniture]
+
+    def totals(self, measure: Callable[[Node], float], furniture: bool = True) -> dict[Node, float]:
+        """For each node of :meth:`walk`, the sum of ``measure`` over it and those below it."""
+        sums: dict[Node, float] = {}
+        for node in reversed(list(self.walk(furniture))):
+            sums[node] = measure(node)
+            for child in node.children:
+                sums[node] += sums.get(child, 0)
+        return sums
 
 
 def parse(html: str) -> Node:
@@ -95,7 +99,7 @@ def parse(html: str) -> Node:
     reader.end_block()
     _drop_empty(reader.root)
     _mark_title(reader.root, " ".join(reader.title.split()))
-    _mark_furniture(reader.root, reader.root.chars(), in_article=False)
+    _mark_furniture(reader.root)
     return reader.root
 
 
@@ -111,23 +115,27 @@ def _mark_title(root: Node, title: str) -> None:
         best.is_title = True
 
 
-def _mark_furniture(parent: Node, page_chars: int, in_article: bool) -> None:
-    for node in parent.children:
+def _mark_furniture(root: Node) -> None:
+    chars = root.totals(lambda node: sum(len(b.text) - b.link_chars for b in node.blocks))
+    headlines = root.totals(lambda node: node.is_title or node.tag == "h1")
+    mains = root.totals(lambda node: node.tag == "main")
+    pending = [(node, False) for node in root.children]
+    while pending:
+        node, in_article = pending.pop()
         is_header = (node.tag == "header" or "header" in node.names) and not in_article
         if node.tag in _FURNITURE_TAGS or (node.tag == "article" and in_article):
             node.is_furniture = True
         elif is_header or node.tag == "form" or not _FURNITURE_WORDS.isdisjoint(node.names):
             # Some sites wrap the whole page in a form, or in a class such as "sidebar-layout".
-            has_headline = any(one.is_title or one.tag == "h1" for one in node.walk())
-            is_page = has_headline and (node.tag == "article" or 3 * node.chars() > page_chars)
-            node.is_furniture = not (is_page or node.holds("main"))
+            is_page = headlines[node] and (node.tag == "article" or 3 * chars[node] > chars[root])
+            node.is_furniture = not (is_page or mains[node])
         if not node.is_furniture:
-            _mark_furniture(node, page_chars, in_article or node.tag == "article")
+            pending += [(child, in_article or node.tag == "article") for child in node.children]
 
 
-def _drop_empty(node: Node) -> bool:
-    node.children = [child for child in node.children if _drop_empty(child)]
-    return bool(node.children or node.blocks)
+def _drop_empty(root: Node) -> None:
+    for node in reversed(list(root.walk())):
+        node.children = [child for child in node.children if child.children or child.blocks]
 
 
 class _Open(NamedTuple):
@@ -144,6 +152,7 @@ class _Reader(HTMLParser):
         self.root, self.title = Node("body"), ""
         self._stack = [_Open("", self.root, False)]
         self._open_tags: Counter[str] = Counter()
+        self._prose: dict[tuple[Node, str, tuple[str, ...]], Node] = {}
         self._parts: list[str] = []
         self._in_link, self._link_chars, self._blocks = False, 0, 0
         self._after_break = False
@@ -166,7 +175,7 @@ class _Reader(HTMLParser):
             self._open(tag, top.node, True)
         elif tag in _BLOCKS:
             self.end_block()
-            self._open(tag, _child(top.node, tag, values), False)
+            self._open(tag, self._child(top.node, tag, values), False)
         elif tag == "a":
             self._in_link = "href" in values
 
@@ -211,21 +220,13 @@ class _Reader(HTMLParser):
         self._open_tags[tag] -= 1
         return tag
 
-
-def _child(parent: Node, tag: str, values: dict[str, str]) -> Node:
-    if parent.depth >= _MOST_DEPTH:
-        return parent
-    if values.get("role") in ("main", "article"):
-        tag = values["role"]
-    spelled = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = _NAME_WORDS.findall(_FEATURE_FLAG.sub("", spelled))
-    names = tuple(sorted({word.lower() for word in words}))
-    is_wide = len(parent.children) >= _MOST_CHILDREN
-    if is_wide:
-        names = tuple(name for name in names if name in _FURNITURE_WORDS)[:1]
-    if is_wide or tag in PROSE:
-        for sibling in reversed(parent.children):
-            if (sibling.tag, sibling.names) == (tag, names):
-                return sibling
-    parent.children.append(Node(tag, names, parent.depth + 1))
-    return parent.children[-1]
+    def _child(self, parent: Node, tag: str, values: dict[str, str]) -> Node:
+        if values.get("role") in ("main", "article"):
+            tag = values["role"]
+        spelled = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        words = _NAME_WORDS.findall(_FEATURE_FLAG.sub("", spelled))
+        node = Node(tag, tuple(sorted({word.lower() for word in words})))
+        first = self._prose.setdefault((parent, tag, node.names), node) if tag in PROSE else node
+        if first is node:
+            parent.children.append(node)
+        return first

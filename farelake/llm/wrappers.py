@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.alignment import Slot, merge
 from farelake.llm.batches import Batches, slabs
 from farelake.llm.dom import HEADINGS, PROSE, Block, Node, parse
 from farelake.llm.frames import text_or_empty
@@ -98,12 +99,10 @@ def _portions(pages: Iterable[dict], most_pages: int, most_chars: int) -> Iterat
 
 
 @dataclass(eq=False)
-class _Slot:
-    """A node of the wrapper: how many ``pages`` fill it, and on how many it held each text."""
+class _Tally:
+    """How many ``pages`` fill a slot, and on how many it held each text."""
 
     tag: str
-    names: tuple[str, ...] = ()
-    children: list[_Slot] = field(default_factory=list)
     pages: int = 0
     values: Counter[str] = field(default_factory=Counter)
     link_chars: int = 0
@@ -138,43 +137,25 @@ class _Slot:
         return max(own - self.link_chars, 0) / max(self.pages, 1)
 
 
-Alignment = list[tuple[int, int, "Alignment"]]
-
-
-def _match(slot: _Slot, node: Node) -> tuple[int, Alignment]:
-    """Simple tree matching: the heaviest mapping that keeps parents and the order of siblings.
-
-    Nodes can match if their tags and some name agree. Equal names and a text that the slot has held
-    add weight, which tells look-alike siblings apart. An alignment pairs the places of children.
-    """
-    if slot.tag != node.tag or not (slot.names == node.names or {*slot.names} & {*node.names}):
-        return 0, []
-    best: list[tuple[int, Alignment]] = [(0, [])] * (len(node.children) + 1)
-    for at, own in enumerate(slot.children):
-        row = best[:1]
-        for place, child in enumerate(node.children):
-            weight, below = _match(own, child)
-            choice = max(row[place], best[place + 1], key=itemgetter(0))
-            if weight and best[place][0] + weight > choice[0]:
-                choice = best[place][0] + weight, [*best[place][1], (at, place, below)]
-            row.append(choice)
-        best = row
-    is_known = any(block.text in slot.values for block in node.blocks)
-    return 1 + (slot.names == node.names) + 2 * is_known + best[-1][0], best[-1][1]
-
-
 class _Wrapper:
     """The merged trees of some pages. All pages are added before content is asked for."""
 
     def __init__(self) -> None:
-        self._root = _Slot("body")
-        self._slots: dict[Node, _Slot] = {}
+        self._root = Slot("body")
+        self._tallies: dict[Slot, _Tally] = {}
+        self._slots: dict[Node, _Tally] = {}
         self._seen: set[tuple[str, ...]] = set()
 
     def add(self, tree: Node) -> None:
         """Align a page with the wrapper, and give its unmatched nodes new slots."""
         wording = tuple(block.text for node in _unfurnished(tree) for block in node.blocks)
-        self._merge(self._root, tree, _match(self._root, tree)[1], wording not in self._seen)
+        is_new = wording not in self._seen
+        for node, slot in merge(self._root, tree).items():
+            tally = self._slots[node] = self._tallies.setdefault(slot, _Tally(slot.tag))
+            if is_new and node.blocks:
+                tally.pages += 1
+                tally.values.update(node.texts)
+                tally.link_chars += sum(block.link_chars for block in node.blocks)
         self._seen.add(wording)
 
     def content(self, tree: Node) -> set[Block]:
@@ -196,21 +177,6 @@ class _Wrapper:
                 found.update(b for b in node.blocks if not slot.is_template(b.text, least_pages))
         return found
 
-    def _merge(self, slot: _Slot, node: Node, alignment: Alignment, counts: bool) -> None:
-        self._slots[node] = slot
-        if counts and node.blocks:
-            slot.pages += 1
-            slot.values.update({block.text for block in node.blocks})
-            slot.link_chars += sum(block.link_chars for block in node.blocks)
-        matched = {place: (slot.children[at], below) for at, place, below in alignment}
-        cursor = 0
-        for place, child in enumerate(node.children):
-            own, below = matched.get(place) or (_Slot(child.tag, child.names), [])
-            if place not in matched:
-                slot.children.insert(cursor, own)
-            cursor = slot.children.index(own) + 1
-            self._merge(own, child, below, counts)
-
     def _path_to_headline(self, tree: Node) -> list[Node]:
         """The way down to the varying heading that the title repeats, or else to the first h1."""
         visible = list(_unfurnished(tree))
@@ -220,17 +186,20 @@ class _Wrapper:
             *(node for node in tree.walk() if node.is_title),
         ]
         headline = next(filter(self._opens_varying, options), None)
-        path = [tree] if headline else []
-        while path and path[-1] is not headline:
-            path.append(next(child for child in path[-1].children if headline in child.walk()))
-        return path
+        parents = {child: node for node in tree.walk() for child in node.children}
+        path = [headline] if headline else []
+        while path and path[-1] is not tree:
+            path.append(parents[path[-1]])
+        return path[::-1]
 
-    def _mark_comments(self, parent: Node, begun: int) -> None:
+    def _mark_comments(self, tree: Node, begun: int) -> None:
         """Mark the lists of boxes under a standing heading that come after the text has ``begun``.
 
         Inside a declared article they are taken for its sections.
         """
-        for node in parent.children:
+        pending = list(tree.children)
+        while pending:
+            node = pending.pop()
             if node.children and node.tag != "article":
                 heading, *rest = node.children
                 if heading.tag in HEADINGS and heading.blocks and heading.blocks[0].order > begun:
@@ -238,7 +207,7 @@ class _Wrapper:
                         node.is_furniture |= all(one.tag != "p" for one in rest)
                     elif not self._opens_varying(heading):
                         node.is_furniture |= all(one.tag in ("div", "article") for one in rest)
-                self._mark_comments(node, begun)
+                pending += node.children
 
     def _first_text_after(self, headline: Node, tree: Node) -> int | None:
         """The place on the page of the first varying text that follows the headline."""
@@ -257,12 +226,13 @@ class _Wrapper:
         path = list(takewhile(lambda node: not node.is_furniture, path[:-1]))
         if article := next((node for node in path if node.tag == "article"), None):
             return article
-        total = self._weight(path[0])
+        weights, bodies = self._weights(path[0]), self._weights(path[0], without=HEADINGS)
+        total = weights[path[0]]
         while len(path) > 1:
             *_, parent, node = path
             siblings = [one for one in parent.children if one is not node and not one.is_furniture]
-            body = self._weight(node, without=HEADINGS)
-            if body >= total / 5 and all(self._own_prose(one) <= body for one in siblings):
+            body = bodies[node]
+            if body >= total / 5 and all(self._own_prose(one, weights) <= body for one in siblings):
                 break
             path.pop()
         inner = self._region_within(path[-1])
@@ -270,11 +240,13 @@ class _Wrapper:
 
     def _region_within(self, node: Node) -> Node:
         """Go down for as long as one child holds the article, or most of what varies."""
+        below = self._weights(node)
+        articles = node.totals(lambda one: one.tag in ("article", "main"))
         while node.tag != "article":
-            weights = {one: self._weight(one) for one in node.children if not one.is_furniture}
+            weights = {one: below[one] for one in node.children if not one.is_furniture}
             total = self._slots[node].content_per_page + sum(weights.values())
             boxes = [child for child in weights if _is_container(child)]
-            declared = [c for c in boxes if c.holds("article", "main") and weights[c] >= total / 10]
+            declared = [c for c in boxes if articles[c] and weights[c] >= total / 10]
             dominant = [child for child in boxes if weights[child] > total / 2]
             best = max(declared or dominant, key=weights.get, default=None)
             if best is None:
@@ -288,12 +260,18 @@ class _Wrapper:
     def _opens_varying(self, node: Node) -> bool:
         return not self._slots[node].is_template(node.blocks[0].text, 2)
 
-    def _weight(self, node: Node, without: frozenset[str] = frozenset()) -> float:
-        counted = (one for one in _unfurnished(node) if one.tag not in without)
-        return sum(self._slots[one].content_per_page for one in counted)
+    def _weights(self, top: Node, without: frozenset[str] = frozenset()) -> dict[Node, float]:
+        def own(node: Node) -> float:
+            return 0 if node.tag in without else self._slots[node].content_per_page
 
-    def _own_prose(self, node: Node) -> float:
-        paragraphs = (self._weight(child) for child in node.children if child.tag == "p")
+        return top.totals(own, furniture=False)
+
+    def _own_prose(self, node: Node, weights: dict[Node, float]) -> float:
+        paragraphs = (
+            weights[child] if child in weights else self._weights(child)[child]
+            for child in node.children
+            if child.tag == "p"
+        )
         return self._slots[node].content_per_page + sum(paragraphs)
 
 
@@ -309,7 +287,4 @@ def _continues(part: Node, sibling: Node) -> bool:
 
 
 def _unfurnished(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        if not child.is_furniture:
-            yield from _unfurnished(child)
+    return node.walk(furniture=False)

@@ -77,6 +77,29 @@ def test_very_deep_and_very_wide_pages_lose_nothing():
     assert found == list(map("\n\n".join, blocks))
 
 
+def long_page(number, n_paragraphs, depth):
+    """A page without <article> that ends in made-up comments and a footer, and its main text."""
+    blocks = [prose(number, 5), *(prose(10_000 * number + n, 30) for n in range(n_paragraphs))]
+    body = "".join(f"<div>{block}</div>" for block in blocks[1:])
+    comments = f"<div><h3>Comments</h3><div>{prose(500 + number, 40)}</div></div>"
+    html = f"{'<div>' * depth}<h1>{blocks[0]}</h1>{body}{comments}<footer>Page {number}</footer>"
+    return html, "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("n_pages", [1, 10])
+@pytest.mark.parametrize("width, depth", [(60, 1), (500, 1), (3, 70), (3, 3000), (100, 100)])
+def test_wide_and_deep_pages_end_before_their_comments(width, depth, n_pages):
+    pages, expected = zip(*(long_page(n + 1, width + n % 4, depth) for n in range(n_pages)))
+    assert main_texts(pages) == list(expected)
+
+
+@pytest.mark.parametrize("width", [41, 200])
+def test_late_paragraphs_are_not_judged_with_the_template_after_them(width):
+    pages, expected = zip(*(long_page(n + 1, width + n % 4, 1) for n in range(10)))
+    ending = f"<div>{prose(8000, 2000)}</div><div><a href=/>{prose(8001, 2000)}</a></div>"
+    assert main_texts([html + ending for html in pages]) == list(expected)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join), max_size=4))
 def test_broken_markup_never_fails(pages):
