@@ -5,15 +5,21 @@ Every node gets a slot of its own, and nothing here recurses, so pages may be of
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict, deque
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from operator import itemgetter
 
 from farelake.llm.dom import Node
+from farelake.llm.outlines import link_nodes, text_hash
 
 # With more possible pairs of siblings than this, partners are looked up instead of all being tried.
 _MOST_TRIED_PAIRS = 64 * 64
+# A written wrapper only guides alignment, so it carries each slot's commonest texts and the slots
+# that one page in so many fills. Nodes in rarer places are named by their own path instead.
+_GUIDING_TEXTS = 64
+_GUIDING_RARITY = 4096
 
 Alignment = list[tuple[int, int, "Alignment"]]
 _Match = tuple[int, Alignment]
@@ -21,21 +27,21 @@ _Match = tuple[int, Alignment]
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the wrapper, and on how many pages it held each of its ``texts``."""
+    """A node of the wrapper: how many ``pages`` have it, and on how many it held its ``texts``."""
 
     tag: str
     names: tuple[str, ...] = ()
     children: list[Slot] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
+    pages: int = 0
 
 
-def merge(wrapper: Slot, tree: Node) -> dict[Node, Slot]:
-    """Align a tree with the wrapper, give its unmatched nodes new slots, and tell each one's."""
-    slots = {}
+def merge(wrapper: Slot, tree: Node | Slot) -> None:
+    """Align a page or another wrapper with the wrapper, and give unmatched nodes new slots."""
     pending = [(wrapper, tree, _align(wrapper, tree))]
     while pending:
         slot, node, alignment = pending.pop()
-        slots[node] = slot
+        slot.pages += node.pages if isinstance(node, Slot) else 1
         slot.texts.update(node.texts)
         matched = {place: (at, below) for at, place, below in alignment}
         after, at = defaultdict(list), -1
@@ -49,10 +55,52 @@ def merge(wrapper: Slot, tree: Node) -> dict[Node, Slot]:
         if after:
             rest = (one for at, own in enumerate(slot.children) for one in (own, *after[at]))
             slot.children = [*after[-1], *rest]
-    return slots
 
 
-def _align(wrapper: Slot, tree: Node) -> Alignment:
+def slot_paths(wrapper: Slot, tree: Node, site: int) -> list[int]:
+    """For each node with text, in walking order, a hash of the ``site`` and the path to its slot.
+
+    The wrapper is not changed, so every task that holds it gives a place the same name.
+    """
+    paths = {}
+    pending = [(site, wrapper, tree, _align(wrapper, tree))]
+    while pending:
+        path, slot, node, alignment = pending.pop()
+        paths[node] = path
+        matched = {place: (at, below) for at, place, below in alignment}
+        unmatched = defaultdict(int)
+        for place, child in enumerate(node.children):
+            if place in matched:
+                at, below = matched[place]
+                pending.append((text_hash(f"{path}/{at}"), slot.children[at], child, below))
+            else:
+                kind = ".".join((child.tag, *child.names))
+                unmatched[kind] += 1
+                pending.append((text_hash(f"{path}/{kind}[{unmatched[kind]}]"), None, child, []))
+    return [paths[node] for node in tree.walk() if node.blocks]
+
+
+def write_wrapper(wrapper: Slot) -> str:
+    """The wrapper as a flat list of slots, whose size does not grow with a large site."""
+    entries, pending = [], [wrapper]
+    while pending:
+        slot = pending.pop()
+        children = [one for one in slot.children if one.pages * _GUIDING_RARITY >= wrapper.pages]
+        texts = sorted(slot.texts.items(), key=lambda item: (-item[1], item[0]))[:_GUIDING_TEXTS]
+        entries.append((len(children), slot.tag, slot.names, texts, slot.pages))
+        pending += children[::-1]
+    return json.dumps(entries, separators=(",", ":"))
+
+
+def read_wrapper(written: str) -> Slot:
+    """Undo :func:`write_wrapper`."""
+    return link_nodes(
+        (Slot(tag, tuple(names), [], Counter(dict(texts)), pages), n_children)
+        for n_children, tag, names, texts, pages in json.loads(written)
+    )
+
+
+def _align(wrapper: Slot, tree: Node | Slot) -> Alignment:
     """Run :func:`_match` on a stack of its own, which answers the pairs that it yields."""
     stack, answer = [_match(wrapper, tree)], None
     while stack:
@@ -65,7 +113,7 @@ def _align(wrapper: Slot, tree: Node) -> Alignment:
     return answer[1]
 
 
-def _match(slot: Slot, node: Node) -> Generator[tuple[Slot, Node], _Match, _Match]:
+def _match(slot: Slot, node: Node | Slot) -> Generator[tuple[Slot, Node | Slot], _Match, _Match]:
     """Simple tree matching: the heaviest mapping below two nodes that keeps parents and order.
 
     An alignment pairs the places of children.
@@ -92,7 +140,7 @@ def _match(slot: Slot, node: Node) -> Generator[tuple[Slot, Node], _Match, _Matc
     return best[-1]
 
 
-def _likeness(slot: Slot, node: Node) -> int:
+def _likeness(slot: Slot, node: Node | Slot) -> int:
     """Zero unless the tags and some name agree.
 
     Equal names and a text that the slot has held add weight, which tells look-alike siblings apart.
@@ -102,7 +150,7 @@ def _likeness(slot: Slot, node: Node) -> int:
     return 1 + (slot.names == node.names) + 2 * any(text in slot.texts for text in node.texts)
 
 
-def _look_up_partners(slot: Slot, node: Node) -> Iterator[tuple[int, int]]:
+def _look_up_partners(slot: Slot, node: Node | Slot) -> Iterator[tuple[int, int]]:
     """Pair long rows of siblings in linear time: by the best clue first, and then in order."""
     free, waiting = dict(enumerate(slot.children)), dict(enumerate(node.children))
     for clues in (_opening_texts, _build, _names):

@@ -10,35 +10,39 @@ nothing to be compared with. So what the markup itself declares to be furniture
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from itertools import groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from farelake.llm.alignment import Slot, merge
-from farelake.llm.batches import Batches, slabs
-from farelake.llm.dom import HEADINGS, PROSE, Block, Node, parse
-from farelake.llm.frames import text_or_empty
-from farelake.operators.skew import lookup_join
+from farelake.llm.alignment import Slot, merge, read_wrapper, slot_paths, write_wrapper
+from farelake.llm.batches import SLAB_BYTES, Batches, slabs
+from farelake.llm.dom import HEADINGS, PROSE, Node, parse
+from farelake.llm.frames import store, store_result, text_or_empty
+from farelake.llm.outlines import read_outline, wording_hash, write_outline
+from farelake.operators.skew import lookup_join, salted_join
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-
-# How sections of reader comments are headed, in English, French, Spanish and German.
-_COMMENTS_HEADING = re.compile(r"(?i)comment|repl(?:y|ies)|responses|comentario|kommentar")
+_FILLS = "array<struct<slot long, link_chars long, texts array<struct<text long, chars long>>>>"
+_WRAPPERS_PER_MERGE = 32
+# About what a record weighs besides its one large value.
+_RECORD_BYTES = 256
 
 _CONSTANT_SHARE = 0.8
 _LINK_SHARE = 0.7
 _LONGEST_BYLINE = 100
 # Inside a declared article, a text is template only if at least this many pages agree on it.
 _PAGES_TO_OVERRULE = 4
+# A text on one page in so many still varies, since large sites show some content more than once.
+_PAGES_PER_REPEAT = 64
 
 
 def extract_main_text(
@@ -46,9 +50,13 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, its blocks between empty lines.
 
-    A host's pages are dealt into cohorts of about ``cohort_pages``, and each cohort induces the
-    wrapper for itself. So every page is parsed once and takes part, and no host is hot. A cohort
-    of very large pages is divided at ``cohort_chars`` of markup, which bounds a task's memory.
+    Copies are merged, and a host's distinct pages are dealt into cohorts of about ``cohort_pages``,
+    divided further at ``cohort_chars`` of markup to bound a task's memory. The cohorts' wrappers
+    are merged into one per host. Every page is aligned with that one, and what is template follows
+    from counts over all distinct pages of the host.
+
+    All this works on outlines. The text is taken from a second reading of ``pages``, which must
+    give the same rows; a page that the first reading lacked is an error.
 
     Null, empty and textless ``html`` gives the empty text. A page without a host in its ``url`` is
     judged alone. Repeated pages count once towards the template and all come back. Other columns
@@ -58,108 +66,246 @@ def extract_main_text(
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), url, text_or_empty("html"), host)
     rows = rows.toDF("page_id", "url", "html", "host")
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    rows = lookup_join(rows, hosts.where("cohorts > 1"), ["host"], "left")
-    draw = F.xxhash64("page_id", "html")
-    cohort = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("cohorts", F.lit(1))))
-    rows = rows.select(F.xxhash64("host", cohort).alias("cohort"), "page_id", "url", "html")
+    site = F.xxhash64(F.isnull("host"), F.coalesce("host", "html"))
+    page = F.unhex(F.substring(F.sha2(F.concat_ws(" ", site, "html"), 256), 1, 32))
+    rows = rows.withColumns({"site": site, "page": page})
+    kept = store_result(pages.sparkSession, lambda: _kept_blocks(rows, cohort_pages, cohort_chars))
 
-    def extract_cohorts(batches: Batches) -> Batches:
-        records = (record for slab in slabs(batches, "html") for record in slab.to_pylist())
-        for _, members in groupby(records, itemgetter("cohort")):
-            for some in _portions(members, 4 * cohort_pages, cohort_chars):
-                found = main_texts([page["html"] for page in some])
-                results = [page | {"text": text} for page, text in zip(some, found)]
-                yield pa.RecordBatch.from_pylist(results, _RESULT)
+    def extract(records: Iterable[dict]) -> Iterator[dict]:
+        for record in records:
+            if record["kept"] is None:
+                raise ValueError("the pages changed between two readings; store them first")
+            yield record | {"text": _text_of(parse(record.pop("html")), record["kept"])}
 
-    ordered = rows.repartition("cohort").sortWithinPartitions("cohort", "page_id", "html")
-    return ordered.mapInArrow(extract_cohorts, "page_id long, url string, text string")
+    rows = rows.select("page", "page_id", "url", "html")
+    rows = salted_join(rows, kept.hint("shuffle_hash"), ["page"], "left")
+    return _map_records(rows, "html", extract, "page_id long, url string, text string")
 
 
 def main_texts(pages: Sequence[str]) -> list[str]:
     """Induce one wrapper from the HTML of pages of one site, and extract each page with it."""
     trees = [parse(html) for html in pages]
-    wrapper = _Wrapper()
-    for tree in trees:
-        wrapper.add(tree)
-    return ["\n\n".join(block.text for block in sorted(wrapper.content(tree))) for tree in trees]
-
-
-def _portions(pages: Iterable[dict], most_pages: int, most_chars: int) -> Iterator[list[dict]]:
-    """Cut where a limit is passed, but leave enough pages on both sides to show a template."""
-    held, chars = [], 0
-    for page in pages:
-        held.append(page)
-        chars += len(page["html"])
-        if (len(held) > most_pages or chars > most_chars) and len(held) >= 2 * _PAGES_TO_OVERRULE:
-            yield held[: len(held) // 2]
-            held = held[len(held) // 2 :]
-            chars = sum(len(one["html"]) for one in held)
-    yield held
-
-
-@dataclass(eq=False)
+    outlines = [read_outline(write_outline(tree)) for tree in trees]
+    originals: dict[int, Node] = {}
+    wrapper = Slot("body")
+    for tree, outline in zip(trees, outlines):
+        if originals.setdefault(wording_hash(tree), outline) is outline:
+            merge(wrapper, outline)
+    wrapper = read_wrapper(write_wrapper(wrapper))
+    paths = {outline: slot_paths(wrapper, outline, 0) for outline in outlines}
+    tallies = _tally(fill for one in originals.values() for fill in _fills(one, paths[one]))
+    return [
+        _text_of(tree, _Judge(outline, paths[outline], tallies).content())
+        for tree, outline in zip(trees, outlines)
+    ]
+
+
+def _kept_blocks(rows: DataFrame, cohort_pages: int, cohort_chars: int) -> DataFrame:
+    """For each distinct ``page``, the numbers of the blocks that are ``kept`` as its main text."""
+
+    def outline(records: Iterable[dict]) -> Iterator[dict]:
+        for record in records:
+            tree = parse(html := record.pop("html"))
+            wording = wording_hash(tree)
+            yield record | {"wording": wording, "chars": len(html), "tree": write_outline(tree)}
+
+    def judge(records: Iterable[dict]) -> Iterator[dict]:
+        for record in records:
+            tallies = {}
+            for tally in record["tallies"] or ():
+                slot, constants = tally.pop("slot"), dict(tally.pop("constants"))
+                tallies[slot] = _Tally(constants=constants, **tally)
+            kept = _Judge(read_outline(record["tree"]), record["slots"], tallies).content()
+            yield {"page": record["page"], "kept": sorted(kept)}
+
+    ddl = "site long, page binary, wording long, chars long, tree string"
+    outlines = _map_records(rows.select("site", "page", "html"), "html", outline, ddl)
+    outlines = store(outlines.dropDuplicates(["page"]))
+    originals = outlines.groupBy("site", "wording").agg(F.min("page").alias("page"))
+    originals = store(_deal(originals.drop("wording"), cohort_pages))
+    placed = store(_place(outlines, _induce(outlines, originals, cohort_chars), cohort_pages))
+    tallies = _tally_table(placed.join(originals, "page", "left_semi").select(F.inline("fills")))
+    wanted = placed.select("page", F.explode("fills.slot").alias("slot"))
+    gathered = F.collect_list(F.struct(*tallies.columns)).alias("tallies")
+    by_page = lookup_join(wanted, tallies, ["slot"]).groupBy("page").agg(gathered)
+    placed = placed.select("page", "tree", F.col("fills.slot").alias("slots"))
+    tallied = placed.join(by_page, "page", "left")
+    return _map_records(tallied, "tree", judge, "page binary, kept array<int>")
+
+
+def _deal(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """Add ``cohort``, which numbers the shares of about ``cohort_pages`` of each site."""
+    sites = rows.groupBy("site").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    rows = lookup_join(rows, sites.where("cohorts > 1"), ["site"], "left")
+    cohort = F.pmod(F.xxhash64("page"), F.coalesce("cohorts", F.lit(1)))
+    return rows.withColumn("cohort", cohort).drop("cohorts")
+
+
+def _induce(outlines: DataFrame, originals: DataFrame, cohort_chars: int) -> DataFrame:
+    """One wrapper per ``site``, merged in levels so that no task holds a whole large host."""
+
+    def merged(trees: DataFrame, read: Callable[[str], Node | Slot]) -> DataFrame:
+        def merge_cohorts(records: Iterable[dict]) -> Iterator[dict]:
+            for (site, cohort), members in groupby(records, itemgetter("site", "cohort")):
+                onward = {"site": site, "cohort": cohort // _WRAPPERS_PER_MERGE}
+                wrapper, chars = Slot("body"), 0
+                for member in members:
+                    if chars > cohort_chars:
+                        yield onward | {"tree": write_wrapper(wrapper)}
+                        wrapper, chars = Slot("body"), 0
+                    merge(wrapper, read(member["tree"]))
+                    chars += member.get("chars", 0)
+                yield onward | {"tree": write_wrapper(wrapper)}
+
+        ordered = trees.repartition("site", "cohort").sortWithinPartitions("site", "cohort", "tree")
+        return _map_records(ordered, "tree", merge_cohorts, "site long, cohort long, tree string")
+
+    trees = originals.join(outlines.select("page", "chars", "tree"), "page")
+    wrappers = merged(merged(trees, read_outline), read_wrapper)
+    last = (originals.agg(F.max("cohort")).first()[0] or 0) // _WRAPPERS_PER_MERGE
+    while last:
+        wrappers, last = merged(wrappers, read_wrapper), last // _WRAPPERS_PER_MERGE
+    return store(wrappers.select("site", "tree"))
+
+
+def _place(outlines: DataFrame, wrappers: DataFrame, cohort_pages: int) -> DataFrame:
+    """Each ``page`` with its ``tree``, and the ``fills`` that it gives its site's slots."""
+
+    def place(records: Iterable[dict]) -> Iterator[dict]:
+        for (site, _), members in groupby(records, itemgetter("site", "cohort")):
+            # The wrapper has no page, so it is sorted to the front of its cohort.
+            wrapper = read_wrapper(next(members)["tree"])
+            for member in members:
+                tree = read_outline(member["tree"])
+                yield member | {"fills": list(_fills(tree, slot_paths(wrapper, tree, site)))}
+
+    dealt = _deal(outlines.select("site", "page", "tree"), cohort_pages)
+    guides = lookup_join(dealt.select("site", "cohort").distinct(), wrappers, ["site"])
+    both = dealt.unionByName(guides, allowMissingColumns=True)
+    ordered = both.repartition("site", "cohort").sortWithinPartitions("site", "cohort", "page")
+    return _map_records(ordered, "tree", place, f"page binary, fills {_FILLS}, tree string")
+
+
+def _map_records(
+    rows: DataFrame, large: str, step: Callable[[Iterable[dict]], Iterator[dict]], ddl: str
+) -> DataFrame:
+    """Stream rows through ``step`` in batches bounded by ``large`` and the result's last column."""
+    result = StructType.fromDDL(ddl)
+    schema, last = to_arrow_schema(result), result.names[-1]
+
+    def run(batches: Batches) -> Batches:
+        held, size = [], 0
+        for record in step(one for slab in slabs(batches, large) for one in slab.to_pylist()):
+            held.append(record)
+            size += len(record[last]) + _RECORD_BYTES
+            if size >= SLAB_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    return rows.mapInArrow(run, result)
+
+
+def _text_of(tree: Node, kept: Iterable[int]) -> str:
+    texts = {block.order: block.text for node in tree.walk() for block in node.blocks}
+    return "\n\n".join(texts[order] for order in sorted(kept))
+
+
+def _fills(outline: Node, paths: Sequence[int]) -> Iterator[dict]:
+    """What a page puts into each slot: its distinct texts, and the characters in links."""
+    for node, slot in zip((node for node in outline.walk() if node.blocks), paths):
+        texts = list({(block.text, block.chars) for block in node.blocks})
+        yield {"slot": slot, "link_chars": sum(b.link_chars for b in node.blocks), "texts": texts}
+
+
+@dataclass
 class _Tally:
-    """How many ``pages`` fill a slot, and on how many it held each text."""
+    """What a slot holds on all distinct ``pages`` that fill it.
+
+    ``varying_chars`` are those that hardly any other page holds. ``constants`` are the texts that
+    nearly all pages hold, each with the number of those pages.
+    """
 
-    tag: str
     pages: int = 0
-    values: Counter[str] = field(default_factory=Counter)
+    chars: int = 0
     link_chars: int = 0
+    varying_chars: int = 0
+    constant_chars: int = 0
+    constants: dict[int, int] = field(default_factory=dict)
 
-    @cached_property
-    def chars(self) -> int:
-        """The characters that the slot held on all pages together."""
-        return sum(len(text) * pages for text, pages in self.values.items())
-
-    @cached_property
-    def varying_chars(self) -> int:
-        """Those of them that only one page holds."""
-        return sum(len(text) for text, pages in self.values.items() if pages == 1)
-
-    @cached_property
-    def is_menu(self) -> bool:
+    def is_menu(self, tag: str) -> bool:
         """Whether the slot holds little else than links."""
-        is_prose = self.tag == "p" or self.tag in HEADINGS
+        is_prose = tag == "p" or tag in HEADINGS
         return not is_prose and self.link_chars > _LINK_SHARE * self.chars
 
-    def is_template(self, text: str, least_pages: int) -> bool:
+    def is_template(self, tag: str, text: int, least_pages: float) -> bool:
         """Whether this text stands on nearly all pages, or nearly all texts of the slot recur."""
-        if self.values[text] >= max(_CONSTANT_SHARE * self.pages, least_pages):
-            return True
-        is_rotating = self.varying_chars < (1 - _CONSTANT_SHARE) * self.chars
-        return is_rotating and self.pages >= 2 * _PAGES_TO_OVERRULE and self.tag not in PROSE
+        return self.constants.get(text, 0) >= least_pages or self._rotates(tag)
 
-    @cached_property
-    def content_per_page(self) -> float:
+    def content_per_page(self, tag: str) -> float:
         """The characters that the slot typically adds to a page besides template and links."""
-        own = sum(len(t) * n for t, n in self.values.items() if not self.is_template(t, 2))
+        own = 0 if self._rotates(tag) else self.chars - self.constant_chars
         return max(own - self.link_chars, 0) / max(self.pages, 1)
 
+    def _rotates(self, tag: str) -> bool:
+        is_rotating = self.varying_chars < (1 - _CONSTANT_SHARE) * self.chars
+        return is_rotating and self.pages >= 2 * _PAGES_TO_OVERRULE and tag not in PROSE
+
+
+def _tally(fills: Iterable[dict]) -> dict[int, _Tally]:
+    """The tally of each slot, for pages that are all in memory."""
+    tallies, counts = defaultdict(_Tally), Counter()
+    for fill in fills:
+        tallies[fill["slot"]].pages += 1
+        tallies[fill["slot"]].link_chars += fill["link_chars"]
+        counts.update((fill["slot"], *text) for text in fill["texts"])
+    for (slot, text, chars), holders in counts.items():
+        tally = tallies[slot]
+        tally.chars += chars * holders
+        if holders <= math.ceil(tally.pages / _PAGES_PER_REPEAT):
+            tally.varying_chars += chars
+        elif holders >= _CONSTANT_SHARE * tally.pages:
+            tally.constant_chars += chars * holders
+            tally.constants[text] = holders
+    return tallies
+
+
+def _tally_table(fills: DataFrame) -> DataFrame:
+    """:func:`_tally` for any number of pages: each ``slot`` with the fields of its tally."""
+    sizes = fills.groupBy("slot").agg(
+        F.count("*").alias("pages"), F.sum("link_chars").alias("link_chars")
+    )
+    counts = store(fills.select("slot", F.inline("texts")).groupBy("slot", "text", "chars").count())
+    holders = F.col("count")
+    chars = F.col("chars") * holders
+    is_varying = holders <= F.ceil(F.col("pages") / _PAGES_PER_REPEAT)
+    is_constant = (holders > 1) & (holders >= _CONSTANT_SHARE * F.col("pages"))
+    constants = F.collect_list(F.when(is_constant, F.struct("text", holders)))
+    return (
+        lookup_join(counts, sizes, ["slot"])
+        .groupBy(*sizes.columns)
+        .agg(
+            F.sum(chars).alias("chars"),
+            F.sum(F.when(is_varying, chars).otherwise(0)).alias("varying_chars"),
+            F.sum(F.when(is_constant, chars).otherwise(0)).alias("constant_chars"),
+            F.map_from_entries(constants).alias("constants"),
+        )
+    )
+
+
+class _Judge:
+    """Finds the content in a page's outline, given its slot paths and their tallies."""
+
+    def __init__(self, outline: Node, paths: Sequence[int], tallies: dict[int, _Tally]) -> None:
+        self._tree = outline
+        self._slots = dict.fromkeys(outline.walk(), _Tally())
+        filled = [node for node in self._slots if node.blocks]
+        self._slots |= {node: tallies[path] for node, path in zip(filled, paths) if path in tallies}
 
-class _Wrapper:
-    """The merged trees of some pages. All pages are added before content is asked for."""
-
-    def __init__(self) -> None:
-        self._root = Slot("body")
-        self._tallies: dict[Slot, _Tally] = {}
-        self._slots: dict[Node, _Tally] = {}
-        self._seen: set[tuple[str, ...]] = set()
-
-    def add(self, tree: Node) -> None:
-        """Align a page with the wrapper, and give its unmatched nodes new slots."""
-        wording = tuple(block.text for node in _unfurnished(tree) for block in node.blocks)
-        is_new = wording not in self._seen
-        for node, slot in merge(self._root, tree).items():
-            tally = self._slots[node] = self._tallies.setdefault(slot, _Tally(slot.tag))
-            if is_new and node.blocks:
-                tally.pages += 1
-                tally.values.update(node.texts)
-                tally.link_chars += sum(block.link_chars for block in node.blocks)
-        self._seen.add(wording)
-
-    def content(self, tree: Node) -> set[Block]:
-        """A page's headline, and the blocks of its content region that are not template."""
+    def content(self) -> set[int]:
+        """The numbers of the headline, and of the content region's blocks that are not template."""
+        tree = self._tree
         path = self._path_to_headline(tree)
         if path and (begun := self._first_text_after(path[-1], tree)):
             self._mark_comments(tree, begun)
@@ -170,12 +316,12 @@ class _Wrapper:
         if region.tag == "article":
             # Articles that mostly agree are copies of one another, not a template.
             are_copies = 2 * sum(s.varying_chars for s in slots) < sum(s.chars for s in slots)
-            least_pages = len(self._seen) + 1 if are_copies else _PAGES_TO_OVERRULE
-        found = set(path[-1].blocks[:1] if path else ())
+            least_pages = math.inf if are_copies else _PAGES_TO_OVERRULE
+        found = path[-1].blocks[:1] if path else []
         for node, slot in zip(nodes, slots):
-            if not slot.is_menu:
-                found.update(b for b in node.blocks if not slot.is_template(b.text, least_pages))
-        return found
+            if not slot.is_menu(tag := node.tag):
+                found += [b for b in node.blocks if not slot.is_template(tag, b.text, least_pages)]
+        return {block.order for block in found}
 
     def _path_to_headline(self, tree: Node) -> list[Node]:
         """The way down to the varying heading that the title repeats, or else to the first h1."""
@@ -203,7 +349,7 @@ class _Wrapper:
             if node.children and node.tag != "article":
                 heading, *rest = node.children
                 if heading.tag in HEADINGS and heading.blocks and heading.blocks[0].order > begun:
-                    if _COMMENTS_HEADING.search(heading.blocks[0].text):
+                    if heading.blocks[0].heads_comments:
                         node.is_furniture |= all(one.tag != "p" for one in rest)
                     elif not self._opens_varying(heading):
                         node.is_furniture |= all(one.tag in ("div", "article") for one in rest)
@@ -216,8 +362,8 @@ class _Wrapper:
             for node in _unfurnished(tree)
             for block in node.blocks
             if block.order > headline.blocks[0].order
-            and (node.tag == "p" or len(block.text) > _LONGEST_BYLINE)
-            and not self._slots[node].is_template(block.text, 2)
+            and (node.tag == "p" or block.chars > _LONGEST_BYLINE)
+            and not self._slots[node].is_template(node.tag, block.text, 2)
         )
         return min(following, default=None)
 
@@ -244,7 +390,7 @@ class _Wrapper:
         articles = node.totals(lambda one: one.tag in ("article", "main"))
         while node.tag != "article":
             weights = {one: below[one] for one in node.children if not one.is_furniture}
-            total = self._slots[node].content_per_page + sum(weights.values())
+            total = self._slots[node].content_per_page(node.tag) + sum(weights.values())
             boxes = [child for child in weights if _is_container(child)]
             declared = [c for c in boxes if articles[c] and weights[c] >= total / 10]
             dominant = [child for child in boxes if weights[child] > total / 2]
@@ -258,11 +404,11 @@ class _Wrapper:
         return node
 
     def _opens_varying(self, node: Node) -> bool:
-        return not self._slots[node].is_template(node.blocks[0].text, 2)
+        return not self._slots[node].is_template(node.tag, node.blocks[0].text, 2)
 
     def _weights(self, top: Node, without: frozenset[str] = frozenset()) -> dict[Node, float]:
         def own(node: Node) -> float:
-            return 0 if node.tag in without else self._slots[node].content_per_page
+            return 0 if node.tag in without else self._slots[node].content_per_page(node.tag)
 
         return top.totals(own, furniture=False)
 
@@ -272,7 +418,7 @@ class _Wrapper:
             for child in node.children
             if child.tag == "p"
         )
-        return self._slots[node].content_per_page + sum(paragraphs)
+        return self._slots[node].content_per_page(node.tag) + sum(paragraphs)
 
 
 def _is_container(node: Node) -> bool:

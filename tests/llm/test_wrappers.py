@@ -124,3 +124,33 @@ def test_hot_hosts_and_odd_rows(table):
     ddl = "page_id long, url string, html string"
     assert bag(extract_main_text(table(rows, ddl), cohort_pages=40)) == bag(expected)
     assert extract_main_text(table([], ddl)).collect() == []
+
+
+@pytest.mark.parametrize("extra", ["", "<script>seen({0})</script><aside>Visitor {0}</aside>"])
+def test_a_crowd_of_copies_does_not_hide_the_template(table, extra):
+    numbers = list(enumerate([*range(1, 13), *[1] * 5000]))
+    rows = [(at, "//a.example", unlabelled_page(n) + extra.format(at)) for at, n in numbers]
+    found = extract_main_text(table(rows, "page_id long, url string, html string"))
+    expected = [(at, "//a.example", "\n\n".join(article(n))) for at, n in numbers]
+    assert bag(found) == bag(expected)
+
+
+def test_template_is_counted_over_all_cohorts_of_a_host(table, as_if_large):
+    sites = {layout: [site_page(layout, n) for n in range(40)] for layout in LAYOUTS}
+    sites["unlabelled"] = [(unlabelled_page(n), "\n\n".join(article(n))) for n in range(1, 13)]
+    cases = [
+        (n, f"//{host}.example", *page) for host in sites for n, page in enumerate(sites[host])
+    ]
+    pages = table([case[:3] for case in cases], "page_id long, url string, html string")
+    expected = [(n, url, text) for n, url, _, text in cases]
+    assert bag(extract_main_text(pages, cohort_pages=1)) == bag(expected)
+
+
+def test_articles_that_a_large_host_shows_twice_are_not_rotating_template(table):
+    blocks = [(prose(n // 2, 5), prose(1000 + n // 2, 60), f"Seen {n} times") for n in range(300)]
+    pages = ["<div><h1>{}</h1><div>{}</div><p>{}</div>".format(*page) for page in blocks]
+    expected = list(map("\n\n".join, blocks))
+    assert main_texts(pages) == expected
+    rows = [(n, "//a.example", html) for n, html in enumerate(pages)]
+    found = extract_main_text(table(rows, "page_id long, url string, html string"))
+    assert bag(found.select("page_id", "text")) == bag(enumerate(expected))
