@@ -2,7 +2,8 @@
 
 Most taps are landed again unchanged by every run. The history holds each version of a tap once,
 with the numbers of the first and last run that had it. Versions that a later run has ended are
-never read or written again by a fold.
+never read or written again by a fold. Taps are compared by digest, and the unchanged ones are not
+shuffled while the others are few.
 """
 
 from __future__ import annotations
@@ -11,16 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.jobs.accounting import RunRefused
-from farelake.operators.merge import changes_between
+from farelake.operators.columns import any_of, union_all, with_values
+from farelake.operators.digests import checksum, row_digest
+from farelake.operators.merge import SIGN, changes_between
+from farelake.operators.skew import Lookup, max_broadcast_bytes
 from farelake.plans.bronze import COMMON_SHAPE
 from farelake.schemas import BRONZE, Table
-from farelake.session import in_parallel
-from farelake.sources.warehouse import Staged, Warehouse, combined
+from farelake.session import checkpoint, in_parallel
+from farelake.sources.warehouse import Staged, Warehouse, combined, days_of, falls_on
 
 _TAP = ["sumber", "uuid"]
 _VALUES = [name for name in COMMON_SHAPE if name not in _TAP]
 _OPEN = "open"
 _FOLDED = "archived_runs"
+_DIGEST_ROW_BYTES = 32
 
 TAP_HISTORY = Table(
     "tap_history",
@@ -38,8 +43,8 @@ TAP_HISTORY = Table(
 def archive_bronze(warehouse: Warehouse, keep_runs: int = 1) -> list[str]:
     """Fold all new runs in the order they were landed, then expire all but the latest few.
 
-    A run leaves Bronze only once the history is seen to give back exactly its taps. Returns the
-    ids of the expired runs.
+    A run leaves Bronze only once the taps that the history gives back have the count and checksum
+    of its own. Returns the ids of the expired runs.
     """
     runs = list(warehouse.partitions(BRONZE))
     for run_id in runs:
@@ -47,7 +52,7 @@ def archive_bronze(warehouse: Warehouse, keep_runs: int = 1) -> list[str]:
 
     def check(run_id: str) -> None:
         landed = warehouse.read(BRONZE, [run_id]).select(*COMMON_SHAPE)
-        if not changes_between(landed, restore_run(warehouse, run_id)).isEmpty():
+        if checksum(landed) != checksum(restore_run(warehouse, run_id)):
             raise RunRefused(f"the history does not give back run {run_id}; none expires", None)
 
     expired = runs[: max(len(runs) - keep_runs, 0)]
@@ -62,17 +67,21 @@ def fold_run(warehouse: Warehouse, run_id: str) -> None:
     if run_id in folded:
         return
     number = len(folded) + 1
-    before = warehouse.read(TAP_HISTORY, [_OPEN])
-    known = before.select(*_TAP, "first_run", F.struct(*_VALUES).alias("known"))
-    first_run = F.when(F.col("known") == F.struct(*_VALUES), F.col("first_run")).otherwise(number)
-    current = warehouse.read(BRONZE, [run_id]).join(known, _TAP, "left")
-    current = current.withColumns({"first_run": first_run, "last_run": F.lit(number)})
-    opened = warehouse.stage_run(TAP_HISTORY, current, _OPEN)
-
-    successors = warehouse.preview(opened, [_OPEN]).selectExpr(*_TAP, "first_run AS successor")
-    ended = before.join(successors, _TAP, "left").where("successor IS DISTINCT FROM first_run")
-    ended = ended.withColumn("ended_by", F.expr("IF(successor IS NULL, 'gone', 'changed')"))
-    closed = warehouse.stage_run(TAP_HISTORY, ended, str(number))
+    digest = row_digest(COMMON_SHAPE)
+    before = warehouse.read(TAP_HISTORY, [_OPEN]).withColumn("digest", digest)
+    landed = warehouse.read(BRONZE, [run_id]).withColumn("digest", digest)
+    unchanged = before.limit(0)
+    if (differing := _few_differences(before, landed)) is not None:
+        unchanged, before = _split(before, differing)
+        _, landed = _split(landed, differing)
+
+    known = with_values(before, *_TAP).select("digest", "first_run")
+    current = landed.join(known, "digest", "left").fillna(number, "first_run")
+    versions = union_all([unchanged, current]).withColumn("last_run", F.lit(number))
+    opened = warehouse.stage_run(TAP_HISTORY, versions, _OPEN)
+
+    successors = warehouse.preview(opened, [_OPEN]) if differing is None else current
+    closed = warehouse.stage_run(TAP_HISTORY, _ended(before, successors), str(number))
     warehouse.publish(combined(TAP_HISTORY, [opened, closed]), notes={_FOLDED: {run_id: number}})
 
 
@@ -82,3 +91,32 @@ def restore_run(warehouse: Warehouse, run_id: str) -> DataFrame:
     later = [one for one in warehouse.partitions(TAP_HISTORY) if one == _OPEN or int(one) > number]
     versions = warehouse.read(TAP_HISTORY, later)
     return versions.where(F.col("first_run") <= number).select(*COMMON_SHAPE)
+
+
+def _ended(before: DataFrame, opened: DataFrame) -> DataFrame:
+    """The versions that do not go on. Those of days without any resent tap are not shuffled."""
+    tap_hash = F.xxhash64(*_TAP).alias("tap_hash")
+    resent = before.select(tap_hash, "tanggal").join(opened.select(tap_hash), "tap_hash", "semi")
+    may_go_on = falls_on("tanggal", days_of(resent, "tanggal"))
+    successors = opened.selectExpr(*_TAP, "first_run AS successor")
+    followed = before.where(may_go_on).join(successors, _TAP, "left")
+    ended = union_all([followed, before.where(~may_go_on)])
+    ended = ended.where("successor IS DISTINCT FROM first_run")
+    return ended.withColumn("ended_by", F.expr("IF(successor IS NULL, 'gone', 'changed')"))
+
+
+def _few_differences(before: DataFrame, landed: DataFrame) -> DataFrame | None:
+    """The digests that one side has more often than the other, if they are worth a broadcast."""
+    held, limit = before.count(), max_broadcast_bytes(before.sparkSession)
+    if not held or abs(landed.count() - held) * _DIGEST_ROW_BYTES > limit:
+        return None
+    changes = changes_between(before.select("digest"), landed.select("digest"))
+    differing = Lookup.measure(changes.drop(SIGN), _DIGEST_ROW_BYTES)
+    return differing.side() if differing.is_small else None
+
+
+def _split(taps: DataFrame, differing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The taps that both sides hold alike, and the others. A tap without an id equals none."""
+    marked = taps.join(differing.withColumn("differs", F.lit(True)), "digest", "left")
+    differs = any_of([F.col("differs").isNotNull(), *(F.col(name).isNull() for name in _TAP)])
+    return marked.where(~differs).drop("differs"), checkpoint(marked.where(differs).drop("differs"))

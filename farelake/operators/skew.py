@@ -41,6 +41,11 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a lookup is broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def whole_key(keys: Sequence[str]) -> Column:
     """The key columns as one value, in which null equals null."""
     return F.struct(*keys)
@@ -118,12 +123,14 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> Lookup:
-        """Checkpoint ``rows`` and hold their size against the limit for broadcasts."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-        rows, measured = checkpoint_measured(rows, size=size)
-        return cls(rows, (measured["size"] or 0) <= limit)
+    def measure(cls, rows: DataFrame, row_bytes: int | None = None) -> Lookup:
+        """Checkpoint ``rows`` and hold their size against the limit for broadcasts.
+
+        Rows are measured as text, unless they all have the same size and ``row_bytes`` gives it.
+        """
+        size = F.lit(row_bytes) if row_bytes else F.octet_length(F.to_json(F.struct(*rows.columns)))
+        rows, measured = checkpoint_measured(rows, size=F.sum(size))
+        return cls(rows, (measured["size"] or 0) <= max_broadcast_bytes(rows.sparkSession))
 
     def side(self) -> DataFrame:
         """The rows for a join without hot keys, to be broadcast if they are small."""

@@ -27,6 +27,9 @@ from farelake.sources.filesystem import Folder, OwnFolders
 # In a table with a precedence, the partition of the rows that have not yet met their rivals.
 PENDING = "pending"
 
+# Ids and card numbers are most of a tap, and the default codec can hardly shorten them.
+COMPRESSION = "zstd"
+
 _NO_DAY = "unknown"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = threading.Lock()
@@ -231,7 +234,7 @@ class Warehouse:
             rows = rows.withColumn(day, F.to_date(F.expr(table.partition_day)))
             rows = rows.hint("rebalance", day)
         rows, observation = observed(rows, rows=F.count("*"), **measures)
-        rows.write.parquet(location, partitionBy=day)
+        rows.write.parquet(location, partitionBy=day, compression=COMPRESSION)
         folders = {folder: ""}
         if day:
             names = [name for name in Folder(self.spark, location).names() if name.startswith(day)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -77,6 +78,11 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(actions.next().physicalPlanDescription())
 
 
+def shuffles_of(column: str, plans: Iterable[str]) -> int:
+    """How many shuffles carry a column, in recorded plans that are not adaptive."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "".join(plans)))
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

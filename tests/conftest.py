@@ -61,6 +61,13 @@ def as_if_large(settings) -> None:
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
 
 
+@pytest.fixture
+def fixed_plans(settings) -> None:
+    """Plan each step once, and broadcast nothing just because the test's tables are tiny."""
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 16,000 realistic taps."""
