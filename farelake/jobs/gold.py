@@ -36,8 +36,9 @@ class Report:
 
     def groups(self, totals: DataFrame, dimensions: Dimensions) -> DataFrame:
         """The report's groups, from daily totals by at least its own columns."""
-        own = gold.roll_up(totals, *self.by)
-        return gold.by_route(own, dimensions) if self.table is ROUTE_REPORT else own
+        if self.table is ROUTE_REPORT:
+            return gold.by_route(totals, dimensions)
+        return gold.roll_up(totals, *self.by)
 
 
 BY_CARD_TYPE = Report("card_type", CARD_TYPE_REPORT, "output_by_card_type.csv", ("card_type_var",))

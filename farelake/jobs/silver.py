@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from farelake.jobs.accounting import RunRefused, publish_stage
 from farelake.operators.checks import over_limit
-from farelake.operators.columns import union_all
-from farelake.operators.merge import update_known
+from farelake.operators.columns import conform, union_all
+from farelake.operators.layout import PIECE, in_day_pieces, lies_by_day
+from farelake.operators.merge import update_known, upsert_stacked
 from farelake.operators.skew import Lookup
 from farelake.plans.run import Run
-from farelake.plans.silver import UPDATABLE_COLUMNS, clean_taps
+from farelake.plans.silver import (
+    HASH_ROW_BYTES,
+    UPDATABLE_COLUMNS,
+    clean_in_place,
+    clean_taps,
+    id_hash,
+)
 from farelake.schemas import BRONZE, SILVER
+from farelake.session import checkpoint
 from farelake.sources.warehouse import Warehouse, days_of
 
 log = logging.getLogger(__name__)
@@ -44,14 +52,19 @@ def merge_landed(
     a column named in ``enforce``. Other over-long text is stored whole and reported.
 
     A stored tap never moves to another day. So only the days that hold a resent tap are
-    rewritten; new taps are added to their days, and of all other days only the ids are read. The
-    stored rows pass by the few columns that can change, and are not shuffled while those are small.
+    rewritten; new taps are added to their days, and of all other days only the ids are read.
+    Stored rows meet their updates in the one shuffle that files both by day. Where no tap is known
+    yet and the new ones already lie by day, that shuffle is saved too.
     """
-    offered = run.stamp(clean_taps(landed))
-    _check(landed, offered, run, enforce)
+    _check(landed, run.stamp(clean_taps(landed)), run, enforce)
+    unmoved = clean_in_place(landed)
+    rows, days = run.stamp(clean_taps(landed) if unmoved is None else unmoved), set()
+    if warehouse.partitions(SILVER):
+        rows, days = _merged(warehouse, landed, rows)
 
-    rows, days = _merged(warehouse, offered) if warehouse.partitions(SILVER) else (offered, ())
-    staged = warehouse.stage(SILVER, rows, days, **_measures(run, SILVER.text_limits))
+    is_filed = bool(days) or (unmoved is not None and lies_by_day(landed, "tanggal"))
+    stage = warehouse.stage_in_place if is_filed else warehouse.stage
+    staged = stage(SILVER, rows, days, **_measures(run, SILVER.text_limits))
 
     findings = _findings(staged.measured)
     publish_stage(warehouse, run, [staged], {"silver": findings.offered_rows})
@@ -60,14 +73,31 @@ def merge_landed(
     return findings
 
 
-def _merged(warehouse: Warehouse, offered: DataFrame) -> tuple[DataFrame, set[str]]:
+def _merged(
+    warehouse: Warehouse, landed: DataFrame, offered: DataFrame
+) -> tuple[DataFrame, set[str]]:
     """The new taps with all rows of the days that hold a resent one, and those days."""
-    known = warehouse.read(SILVER).select("uuid", "tanggal")
-    resent = Lookup.measure(known.join(offered.select("uuid", *UPDATABLE_COLUMNS), "uuid"))
-    days = days_of(resent.rows, "tanggal")
-    updates = resent.side().drop("tanggal")
-    updated = update_known(warehouse.read(SILVER, days), updates, SILVER.key)
-    return union_all([updated, offered.join(updates, "uuid", "anti")]), days
+    known = warehouse.read(SILVER).select(id_hash().alias("id_hash"), "tanggal")
+    sent = landed.select(id_hash().alias("id_hash"), F.col("tanggal").alias("sent_day"))
+    resent = known.join(sent.distinct(), "id_hash").selectExpr(
+        "tanggal", "IF(sent_day <=> tanggal, NULL, id_hash) AS redated"
+    )
+    resent = checkpoint(resent.distinct())
+    days = days_of(resent, "tanggal")
+    if not days:
+        return offered, days
+
+    # A tap that is resent under another date has to go to the day on which it is stored.
+    stored = warehouse.read(SILVER, days)
+    redated = Lookup.measure(resent.select("redated").dropna(), HASH_ROW_BYTES)
+    homes = stored.select("uuid", "tanggal")
+    homes = Lookup.measure(homes.join(redated.side(), id_hash() == F.col("redated"), "semi"))
+    incoming = update_known(conform(offered, SILVER.types), homes.side(), SILVER.key)
+
+    both = union_all([stored, incoming.withColumn("is_incoming", F.lit(True))])
+    filed = in_day_pieces(both, "tanggal", "uuid", sized_like=union_all([stored, landed]))
+    key, is_incoming = ["tanggal", PIECE, *SILVER.key], F.col("is_incoming").isNotNull()
+    return upsert_stacked(filed, key, is_incoming, UPDATABLE_COLUMNS), days
 
 
 def _check(landed: DataFrame, offered: DataFrame, run: Run, enforce: Collection[str]) -> None:

@@ -54,11 +54,22 @@ def update_known(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> D
     """Give the stored rows the other columns of their key's update, even where those are null."""
     values = F.struct(*updates.drop(*key).columns).alias("_update")
     joined = stored.join(updates.select(*key, values), list(key), "left")
-    changed = {
-        name: F.expr(f"IF(_update IS NULL, `{name}`, _update.`{name}`)")
-        for name in updates.drop(*key).columns
-    }
-    return joined.withColumns(changed).drop("_update")
+    return _updated(joined, updates.drop(*key).columns)
+
+
+def upsert_stacked(
+    rows: DataFrame, key: Sequence[str], is_incoming: Column, update: Collection[str]
+) -> DataFrame:
+    """:func:`upsert` for stored and incoming rows in one frame, each side's keys being unique.
+
+    Unlike a join it needs no shuffle where the rows are partitioned by any part of the key.
+    """
+    pair = Window.partitionBy(*key).orderBy(is_incoming)
+    is_first = F.lag(F.lit(False), default=True).over(pair)
+    paired = rows.withColumns(
+        {"_is_first": is_first, "_update": F.lead(F.struct(*update)).over(pair)}
+    )
+    return _updated(paired.where("_is_first").drop("_is_first"), update)
 
 
 def keep_best(rows: DataFrame, key: Sequence[str], precedence: str) -> DataFrame:
@@ -79,6 +90,11 @@ def outcome_of(changes: DataFrame) -> DataFrame:
     return _added_up(changes).where(F.col(SIGN) > 0).drop(SIGN)
 
 
+def _updated(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    changed = {name: F.expr(f"IF(_update IS NULL, `{name}`, _update.`{name}`)") for name in names}
+    return rows.withColumns(changed).drop("_update")
+
+
 def _added_up(changes: DataFrame) -> DataFrame:
     total = F.sum(F.coalesce(SIGN, F.lit(1))).alias(SIGN)
     return changes.groupBy(changes.drop(SIGN).columns).agg(total)

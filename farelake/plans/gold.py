@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.checks import key_violation
+from farelake.operators.skew import Lookup
 from farelake.plans.dimensions import LOCATION, Dimensions
 from farelake.plans.silver import successful
 
@@ -51,8 +52,8 @@ def daily_by_route(taps: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def by_route(location_totals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Carry daily totals per location over to the routes that each location counts for."""
-    matched = location_totals.join(dimensions.route_matches(), LOCATION)
+    """Carry daily totals per location, or finer ones, over to the routes that each location counts for."""
+    matched = location_totals.join(Lookup.measure(dimensions.route_matches()).side(), LOCATION)
     weighted = matched.withColumns({name: F.col(name) * F.col("matches") for name in MEASURES})
     return roll_up(weighted, "route_code", "route_name")
 

@@ -20,6 +20,14 @@ TAP_ORDER = ("waktu_transaksi", "uuid")
 # All that a later run may change in a known tap.
 UPDATABLE_COLUMNS = ("lokasi_standardized", "is_pelanggan", *AUDIT_COLUMNS)
 
+# The size of a row that holds only an :func:`id_hash`.
+HASH_ROW_BYTES = 16
+
+
+def id_hash() -> Column:
+    """A short stand-in for the tap id. Ids may share one, so it only ever selects candidates."""
+    return F.xxhash64("uuid")
+
 
 def is_success() -> Column:
     """True for status ``S`` exactly, and null for an unknown status."""
@@ -67,6 +75,21 @@ def clean_taps(taps: DataFrame, unique_per_feed: bool = False) -> DataFrame:
     return standardize(dedup_earliest(taps, unique_per_feed))
 
 
+def clean_in_place(taps: DataFrame) -> DataFrame | None:
+    """Like :func:`clean_taps`, but only the taps whose id may occur twice are shuffled.
+
+    None if such ids are too many to broadcast. The taps are read three times.
+    """
+    counts = taps.groupBy(id_hash().alias("id_hash")).count()
+    repeated = Lookup.measure(counts.where("count > 1").select("id_hash"), HASH_ROW_BYTES)
+    if not repeated.is_small:
+        return None
+    single, copies = (
+        taps.join(repeated.side(), id_hash() == F.col("id_hash"), how) for how in ("anti", "semi")
+    )
+    return standardize(single).unionByName(clean_taps(copies))
+
+
 def merge_taps(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Insert new taps and update known ones in part: a corrected fare or time never lands."""
     return upsert(stored, conform(offered, SILVER.types), SILVER.key, UPDATABLE_COLUMNS)

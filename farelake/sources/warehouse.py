@@ -152,6 +152,12 @@ class Warehouse:
         """
         return self._write(table, conform(rows, table.types), replacing, measures)
 
+    def stage_in_place(
+        self, table: Table, rows: DataFrame, replacing: Collection[str], **measures: Column
+    ) -> Staged:
+        """Like :meth:`stage` for rows that already lie by day, which are not shuffled again."""
+        return self._write(table, conform(rows, table.types), replacing, measures, gather=False)
+
     def stage_run(self, table: Table, rows: DataFrame, run_id: str, **measures: Column) -> Staged:
         """Write rows that are to replace those of one run, in a table that is kept by run."""
         staged = self.stage(table, rows, **measures)
@@ -226,13 +232,14 @@ class Warehouse:
         rows: DataFrame,
         replacing: Collection[str] | None,
         measures: Mapping[str, Column],
+        gather: bool = True,
     ) -> Staged:
         folder = self._written.new_name(f"tables/{table.name}/version=")
         location, day = f"{self.root}/{folder}", _day_column(table)
         if day:
-            # Rebalancing gathers each day into few files, yet splits a day too large for a task.
             rows = rows.withColumn(day, F.to_date(F.expr(table.partition_day)))
-            rows = rows.hint("rebalance", day)
+            # Rebalancing gathers each day into few files, yet splits a day too large for a task.
+            rows = rows.hint("rebalance", day) if gather else rows
         rows, observation = observed(rows, rows=F.count("*"), **measures)
         rows.write.parquet(location, partitionBy=day, compression=COMPRESSION)
         folders = {folder: ""}
