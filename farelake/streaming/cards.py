@@ -64,7 +64,7 @@ def _extend_sessions(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[S
     covering = overnight.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     days |= days_of(covering.where(falls_on("day", days)), "first_day")
 
-    before = warehouse.read(LIVE_SESSIONS, days).join(batch, CARD, "semi")
+    before = _within_reach(warehouse.read(LIVE_SESSIONS, days), batch)
     merged = sessions(before.toDF(*batch.columns).unionByName(batch), CARD, SESSION_GAP)
     changes = warehouse.stage_changes(LIVE_SESSIONS, before, merged.toDF(*LIVE_SESSIONS.columns))
 
@@ -74,6 +74,15 @@ def _extend_sessions(warehouse: Warehouse, batch: DataFrame, run: Run) -> list[S
     return [changes, warehouse.stage(_OVERNIGHT, longest.where("last_day > first_day"))]
 
 
+def _within_reach(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The sessions of each card on the days around its own new taps, and its overnight ones."""
+    time, gap = F.col("first"), interval(SESSION_GAP)
+    days = F.explode(F.array(F.to_date(time - gap), F.to_date(time + gap), F.lit(None)))
+    reach = batch.select(F.col(CARD).alias("card"), days.alias("day")).distinct()
+    only_day = F.when(F.to_date("first_tap") == F.to_date("last_tap"), F.to_date("first_tap"))
+    return stored.join(reach, (F.col(CARD) == reach.card) & only_day.eqNullSafe(reach.day), "semi")
+
+
 def _balance_readings(taps: DataFrame) -> DataFrame:
     return conform(card_taps(taps, "balance_after_int"), LIVE_BALANCES.types)
 
