@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.columns import sum_or_zero
 from farelake.operators.sampling import stratified_sample
 from farelake.plans.dimensions import LOCATION, Dimensions
-from farelake.plans.silver import card_brand, successful
+from farelake.plans.silver import CARD, card_brand, successful
 
 SUBTOTAL_COLUMNS = ("tanggal", "sumber", "card_type_var", "gate_in_boo")
 
@@ -17,23 +19,43 @@ def subtotals(taps: DataFrame) -> DataFrame:
     """Taps, exact distinct cards and revenue for every subset of ``SUBTOTAL_COLUMNS``.
 
     ``rolled_up`` has a bit set for each column left out, the first column's being the highest.
-    A cube with a distinct count would shuffle every card sixteen times. Here each card's totals
-    are gathered once and expanded where they lie, so only the finished groups are shuffled again.
+    A cube with a distinct count would keep track of every card in all sixteen subsets. Here a
+    card's totals are kept only per day and over all days. Each is compared with the card's few
+    others of that period, and counts the card in the groups that no earlier one falls into. The
+    subsets are then plain sums, for which a task holds no more than the finished groups.
     """
-    card, bits = "card_number_var", len(SUBTOTAL_COLUMNS)
-    totals = successful(taps).groupBy(card, *SUBTOTAL_COLUMNS)
+    day, *others = SUBTOTAL_COLUMNS
+    bits = {name: 2**place for place, name in enumerate(reversed(SUBTOTAL_COLUMNS))}
+    rolled_up = F.col("rolled_up")
+
+    def expand(rows: DataFrame, subsets: Column, names: Sequence[str]) -> DataFrame:
+        kept = {name: F.when(rolled_up.bitwiseAND(bits[name]) == 0, F.col(name)) for name in names}
+        return rows.withColumn("rolled_up", F.explode(subsets)).withColumns(kept)
+
+    def differing_bits(other: Column) -> Column:
+        return sum(
+            F.when(other[name].eqNullSafe(F.col(name)), 0).otherwise(bits[name]) for name in others
+        )
+
+    periods = expand(successful(taps), F.lit([0, bits[day]]), [day])
+    totals = periods.groupBy(CARD, "rolled_up", *SUBTOTAL_COLUMNS)
     totals = totals.agg(F.count("*").alias("taps"), F.sum("fare_int").alias("amount"))
-    subsets = F.explode(F.lit(list(range(2**bits))))
-    masked = {
-        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(SUBTOTAL_COLUMNS))
-    }
-    expanded = totals.repartition(card).withColumn("rolled_up", subsets).withColumns(masked)
-
-    group = ["rolled_up", *SUBTOTAL_COLUMNS]
-    tap_count, amount = F.sum("taps").alias("taps"), F.sum("amount").alias("amount")
-    per_card = expanded.groupBy(card, *group).agg(tap_count, amount)
-    return per_card.groupBy(*group).agg(tap_count, F.count(card).alias("cards"), amount)
+
+    has_card = F.col(CARD).isNotNull()
+    period = Window.partitionBy(CARD, "rolled_up", day).orderBy(*others)
+    earlier = F.collect_list(F.when(has_card, F.struct(*others)))
+    earlier = earlier.over(period.rowsBetween(Window.unboundedPreceding, -1))
+    compared = totals.withColumn("earlier", earlier).withColumn(
+        "differences", F.array_distinct(F.transform("earlier", differing_bits))
+    )
+
+    expanded = expand(compared, F.sequence(rolled_up, rolled_up + bits[day] - 1), others)
+    is_counted = F.exists("differences", lambda some: some.bitwiseOR(rolled_up) == rolled_up)
+    return expanded.groupBy("rolled_up", *SUBTOTAL_COLUMNS).agg(
+        F.sum("taps").alias("taps"),
+        F.count_if(has_card & ~is_counted).alias("cards"),
+        F.sum("amount").alias("amount"),
+    )
 
 
 def card_type_settlement(taps: DataFrame) -> DataFrame:
